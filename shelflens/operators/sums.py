@@ -17,9 +17,9 @@ _PIECES = "start long, values array<double>"
 
 
 def sum_vectors(rows: DataFrame, key: str, vector: str, unit_length: bool = False) -> DataFrame:
-    """The element-wise sum of `vector` per `key`, each vector first scaled to length 1 if asked."""
+    """The element-wise sum of the non-null `vector` per `key`, each first scaled to length 1 if asked."""
     scaled = rows.select(key, vector, (norm(vector) if unit_length else F.lit(1.0)).alias("_length"))
-    elements = scaled.select(key, "_length", F.posexplode(vector).alias("_axis", "_value"))
+    elements = scaled.select(key, "_length", F.posexplode_outer(vector).alias("_axis", "_value"))
     value = F.coalesce(F.try_divide("_value", "_length"), F.lit(0.0))
     sums = elements.groupBy(key, "_axis").agg(F.sum(value).alias("_sum"))
     return sums.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_axis", "_sum")))["_sum"].alias(vector))

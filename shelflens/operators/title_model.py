@@ -36,7 +36,7 @@ def fit_title_model(examples: DataFrame, width: int, penalty: float = 1.0, frequ
     explained = WordVectors(model, width).add_sums(examples, F.col("words"), "explained")
     rare = F.array_except("words", F.split(F.lit(" ".join(frequent.to_pylist())), " "))
     unexplained = explained.withColumns({"rare": rare, "length": norm("embedding")}).where("size(rare) > 0")
-    share = F.expr("zip_with(target, explained, (wanted, got) -> (wanted - got) / size(rare))")
+    share = F.expr("zip_with(target, explained, (wanted, got) -> try_divide(wanted - got, size(rare)))")
     shares = unexplained.withColumn("target", divided("embedding", F.col("length"))).withColumn("weights", share)
     sums = sum_vectors(shares.select(F.explode("rare").alias("word"), "weights"), "word", "weights")
     shrunk = sums.join(counts, "word").select("word", divided("weights", F.col("count") + penalty).alias("weights"))
