@@ -12,7 +12,6 @@ from shelflens.encoders.base import Encoder
 from shelflens.encoders.words import WordVectors
 from shelflens.functions.matrices import to_matrix
 from shelflens.functions.pictures import picture_vector
-from shelflens.functions.scoring import slabs
 from shelflens.functions.text import words
 from shelflens.sources.saved import SavedTable
 
@@ -33,11 +32,8 @@ class FeatureTableEncoder(Encoder, kind="feature_table"):
 
     def embed_pictures(self, rows: DataFrame, content: str, into: str) -> DataFrame:
         shared = self._pixel_weights
-
-        def sum_pixels(pixels: np.ndarray) -> np.ndarray:
-            return np.vstack([_pixel_feature_counts(pixels[some]) @ shared.value for some in slabs(len(pixels), 256)])
-
-        return rows.withColumn(into, picture_vector(content, sum_pixels, self.width))
+        sums = picture_vector(content, lambda pixels: _pixel_feature_counts(pixels) @ shared.value, self.width)
+        return rows.withColumn(into, sums)
 
     def weight_rows(self, spark: SparkSession) -> DataFrame:
         return self.weights

@@ -29,13 +29,13 @@ class WordVectors:
         if self.table.fits_broadcast:
             return rows.withColumn(into, self._summed_in_task(words))
 
-        keyed = rows.withColumn("_words", words).withColumn("_text", F.sha2(F.array_join("_words", " "), 256))
-        texts = keyed.select("_text", "_words").dropDuplicates(["_text"])
+        keyed = stage(rows.withColumn("_words", words).withColumn("_text", F.sha2(F.array_join("_words", " "), 256)))
+        texts = keyed.rows.select("_text", "_words").dropDuplicates(["_text"])
         uses = texts.select("_text", F.explode("_words").alias("word"))
-        sums = sum_vectors(lookup(uses, {"word": self.table.rows}, "inner"), "_text", "weights")
-        summed = lookup(keyed.drop("_words"), {"_text": sums.toDF("_text", into)})
+        sums = sum_vectors(lookup(uses, {"word": self.table}, "inner"), "_text", "weights")
+        summed = lookup(keyed, {"_text": sums.toDF("_text", into)})
         zeros = F.when(F.col("_text").isNotNull(), F.array_repeat(F.lit(0.0), self.width))
-        return summed.withColumn(into, F.coalesce(into, zeros)).drop("_text")
+        return summed.withColumn(into, F.coalesce(into, zeros)).drop("_text", "_words")
 
     @cached_property
     def _shared(self) -> Broadcast:

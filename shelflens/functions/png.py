@@ -17,8 +17,8 @@ _GREY, _RGB, _PALETTE, _RGBA = 0, 2, 3, 6
 _CHANNELS = {_GREY: 1, _RGB: 3, _PALETTE: 1, _RGBA: 4}
 # PNG row filters, after 0 for none.
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
-# Inflated bytes that may wait for more pictures of their shape.
-_PENDING_BYTES = 2 * 2**20
+# Pictures wait for others of their shape until there are this many, or until all that wait take this many bytes.
+_STACK_PICTURES, _PENDING_BYTES = 256, 16 * 2**20
 
 
 class _Inflated(NamedTuple):
@@ -38,9 +38,13 @@ def decode_pictures(contents: Iterable[bytes | None]) -> Iterator[tuple[np.ndarr
             picture = _inflate(content or b"")
         except (ValueError, OverflowError, struct.error, zlib.error):
             continue
-        pending[picture.colour_type, picture.scanlines.shape][position] = picture
+        shape = picture.colour_type, picture.scanlines.shape
+        pending[shape][position] = picture
         pending_bytes += picture.scanlines.size
-        if pending_bytes > _PENDING_BYTES:
+        if len(pending[shape]) == _STACK_PICTURES:
+            pending_bytes -= _STACK_PICTURES * picture.scanlines.size
+            yield from _to_rgb({shape: pending.pop(shape)})
+        elif pending_bytes > _PENDING_BYTES:
             yield from _to_rgb(pending)
             pending, pending_bytes = defaultdict(dict), 0
     yield from _to_rgb(pending)
@@ -105,8 +109,9 @@ def _unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
     width = stored.shape[2]
     framed = np.zeros((height + 1, width + 1, channels, count), np.int16)
     framed[1:, 1:] = stored.transpose(1, 2, 3, 0)
-    pixels = framed.reshape(-1, channels, count)
-    filters = np.ascontiguousarray(scanlines[:, :, 0].T)[:, None, :]
+    pixels = framed.reshape(-1, channels * count)
+    filters = np.tile(scanlines[:, :, 0].T, channels)
+    uses = np.array([filters == kind for kind in (_SUB, _UP, _AVERAGE, _PAETH)], np.int16)
 
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
@@ -114,10 +119,10 @@ def _unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
         corner, up, left, here = (
             pixels[first + shift : last + shift + 1 : width] for shift in (0, 1, width + 1, width + 2)
         )
-        kind = filters[top : bottom + 1]
-        here += (kind == _SUB) * left + (kind == _UP) * up + (kind == _AVERAGE) * ((left + up) >> 1)
-        here += (kind == _PAETH) * _paeth(left, up, corner)
-        here &= 0xFF
+        corner, up, left = corner.copy(), up.copy(), left.copy()
+        by_sub, by_up, by_average, by_paeth = uses[:, top : bottom + 1]
+        predicted = by_sub * left + by_up * up + by_average * ((left + up) >> 1) + by_paeth * _paeth(left, up, corner)
+        here[:] = (predicted + here) & 0xFF
     return np.ascontiguousarray(framed[1:, 1:].transpose(3, 0, 1, 2), np.uint8)
 
 

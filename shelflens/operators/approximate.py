@@ -17,7 +17,7 @@ from shelflens.operators.cells import Cells
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.sources.models import load_matrices, save_matrices
 from shelflens.sources.saved import SavedTable, replaced_by_key
-from shelflens.sources.staging import stage
+from shelflens.sources.staging import Staged, rows_of, stage
 from shelflens.sources.storage import read_manifest, unique_name, write_manifest
 
 DEFAULT_RECALL = 0.97
@@ -34,7 +34,7 @@ class CellIndex:
     key: str = "path"
 
     @classmethod
-    def build(cls, corpus: DataFrame, key: str = "path") -> Self:
+    def build(cls, corpus: DataFrame | Staged, key: str = "path") -> Self:
         """Learn cells and file the corpus by them. A crowded cell spans several partitions."""
         vectors = stage(corpus)
         cells = Cells.train(vectors)
@@ -76,8 +76,8 @@ class CellIndex:
 
 
 def approximate_nearest(
-    queries: DataFrame,
-    corpus: DataFrame,
+    queries: DataFrame | Staged,
+    corpus: DataFrame | Staged,
     k: int = DEFAULT_K,
     *,
     recall: float = DEFAULT_RECALL,
@@ -85,7 +85,7 @@ def approximate_nearest(
     corpus_key: str = "path",
 ) -> DataFrame:
     """Index the distinct `corpus` rows and search them once."""
-    return CellIndex.build(corpus, corpus_key).staged().search(queries, k, recall, query_key)
+    return CellIndex.build(corpus, corpus_key).staged().search(rows_of(queries), k, recall, query_key)
 
 
 class SavedCellIndex:

@@ -10,20 +10,20 @@ def highest_known(probes: DataFrame, facts: DataFrame, key: str, time: str, valu
     """Give each probe, as `name`, the highest `value` among its key's facts that are not later than it.
 
     Both frames have the columns `key` and `time`. Probes and facts are never paired. They lie on one
-    timeline per key, cut into hours; a running maximum within the hour is combined with the maximum of all
-    hours before. So a key with a large share of the rows is spread over as many tasks as it has hours.
+    timeline per key, cut into minutes; a running maximum within the minute is combined with the maximum of
+    all minutes before. So even a key with a large share of the rows is spread over many tasks.
     """
     others = [column for column in probes.columns if column not in (key, time)]
     moments = facts.where(F.col(key).isNotNull()).groupBy(key, time).agg(F.max(value).alias("_fact"))
     asked = probes.select(key, time, F.struct(*others).alias("_probe"))
     timeline = asked.unionByName(moments, allowMissingColumns=True)
-    hour = F.unix_date(F.to_date(time)) * 24 + F.hour(time)
-    timeline = stage(timeline.withColumn("_hour", hour)).rows
+    minute = (F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
+    timeline = stage(timeline.withColumn("_minute", minute)).rows
 
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hourly = timeline.groupBy(key, "_hour").agg(F.max("_fact").alias("_fact"))
-    # What the earlier hours knew enters each hour as a fact without a time, which sorts first.
-    carried = hourly.withColumn("_fact", F.max("_fact").over(earlier_hours))
-    so_far = Window.partitionBy(key, "_hour").orderBy(time)
+    earlier_minutes = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    by_minute = timeline.groupBy(key, "_minute").agg(F.max("_fact").alias("_fact"))
+    # What the earlier minutes knew enters each minute as a fact without a time, which sorts first.
+    carried = by_minute.withColumn("_fact", F.max("_fact").over(earlier_minutes))
+    so_far = Window.partitionBy(key, "_minute").orderBy(time)
     known = timeline.unionByName(carried, allowMissingColumns=True).withColumn(name, F.max("_fact").over(so_far))
     return known.where(F.col("_probe").isNotNull()).select(key, time, "_probe.*", name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.encoders import Encoder
-from shelflens.operators.catalog import product_records
+from shelflens.operators.catalog import product_pages
 from shelflens.operators.corpus import catalog_pictures, corpus_entries, require_aligned
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import distinct_encoded
@@ -52,7 +52,7 @@ class SearchBundle:
         side_by_side(
             spark,
             write_corpus,
-            lambda: SavedTable(spark, at["products"]).replace(product_records(shop.catalog, shop.status)),
+            lambda: SavedTable(spark, at["products"]).replace(product_pages(shop.catalog, shop.status)),
             lambda: encoder.save(spark, at["encoder"]),
         )
         write_manifest(spark, path, {"artifacts": artifacts}, after=previous)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.operators.skew import latest_per_key, lookup
-from shelflens.operators.status import STATUS_COLUMNS, status_lists
+from shelflens.operators.status import STATUS_COLUMNS, status_lists, status_pages
 
 # The descriptive catalog columns, and the names under which clients receive them.
 INFORMATION_FIELDS = {
@@ -52,6 +52,6 @@ def last_record_per_product(enriched_catalog: DataFrame, columns: Sequence[str]
     return enriched_catalog.join(winners, "row_no", "left_semi").select(*columns)
 
 
-def product_records(catalog: DataFrame, status: DataFrame) -> DataFrame:
-    """The product lookup, straight from the sources. Superseded rows go before any lists are attached."""
-    return current_rows(described(catalog)).join(status_lists(status), "product_id").select(*PRODUCT_COLUMNS)
+def product_pages(catalog: DataFrame, status: DataFrame) -> DataFrame:
+    """The enriched catalog in rows of bounded size: each product's current row with each page of its lists."""
+    return lookup(status_pages(status), {"product_id": current_rows(described(catalog))}, "inner")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.encoders.base import Encoder
-from shelflens.functions.paths import file_name, product_of_path
+from shelflens.functions.paths import file_name, is_listed, product_of_path
 from shelflens.functions.text import to_base64
+from shelflens.operators.skew import is_small
 from shelflens.operators.store import indexable
 from shelflens.sources.staging import spread
 
@@ -28,9 +29,21 @@ def embedded(pictures: DataFrame, encoder: Encoder) -> DataFrame:
     return vectors.withColumn("error", F.when(F.col("embedding").isNull(), UNREADABLE))
 
 
+def screened_vectors(files: DataFrame, catalog: DataFrame, encoder: Encoder) -> DataFrame:
+    """The path, embedding and error of every indexable file.
+
+    Matching files with a large catalog takes a shuffle. It is then done after embedding, on the vectors,
+    which costs the few listed files that no row names but spares moving all picture bytes.
+    """
+    if is_small(catalog.select("image")):
+        return embedded(catalog_pictures(files, catalog), encoder).drop("content")
+    listed = spread(files.select("path", "content").where(is_listed("path")))
+    return indexable(embedded(listed, encoder).drop("content"), catalog)
+
+
 def corpus_vectors(files: DataFrame, catalog: DataFrame, encoder: Encoder) -> DataFrame:
     """The path and embedding of every indexable file that is a readable picture."""
-    return embedded(catalog_pictures(files, catalog), encoder).where("error IS NULL").select("path", "embedding")
+    return screened_vectors(files, catalog, encoder).where("error IS NULL").drop("error")
 
 
 def corpus_entries(pictures: DataFrame, encoder: Encoder) -> DataFrame:

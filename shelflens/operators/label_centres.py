@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflens.operators.nearest import nearest
 from shelflens.operators.sums import sum_vectors
+from shelflens.sources.staging import stage
 
 
 def label_centres(examples: DataFrame, label: str) -> DataFrame:
@@ -14,5 +15,4 @@ def label_centres(examples: DataFrame, label: str) -> DataFrame:
 
 def nearest_label(items: DataFrame, key: str, centres: DataFrame, name: str) -> DataFrame:
     """Replace each item's embedding by the label with the best centre, as `name`, and that `score`."""
-    labelled = nearest(items, centres.toDF(name, "embedding"), 1, query_key=key, corpus_key=name, small_corpus=True)
-    return labelled.drop("rank")
+    return nearest(items, stage(centres.toDF(name, "embedding")), 1, query_key=key, corpus_key=name).drop("rank")

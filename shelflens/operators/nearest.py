@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shelflens.functions.matrices import flatten_lists, place_in_run, positions_by_value, row_ids, to_matrix, unit_rows, value_ids
+from shelflens.functions.matrices import (
+    flatten_lists,
+    place_in_run,
+    positions_by_value,
+    row_ids,
+    to_matrix,
+    unit_rows,
+    value_ids,
+)
 from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, rounded, slabs
 from shelflens.functions.vectors import fingerprint
 from shelflens.operators.skew import lookup
@@ -26,8 +34,8 @@ _SCORES_AT_ONCE = 2**23
 
 
 def nearest(
-    queries: DataFrame,
-    corpus: DataFrame,
+    queries: DataFrame | Staged,
+    corpus: DataFrame | Staged,
     k: int | Column = DEFAULT_K,
     *,
     query_key: str | list[str] = "query_id",
@@ -37,12 +45,12 @@ def nearest(
     one_per: str | None = None,
     unlike: tuple[str, float] | None = None,
     decode: Callable[[pa.ChunkedArray], np.ndarray] = to_matrix,
-    small_corpus: bool = False,
 ) -> DataFrame:
     """The `k` corpus rows with the highest cosine for each query, ties going to the lower `corpus_key`.
 
     Both sides have finite vectors of one width in `embedding`. A hit has all other columns of its query
-    and its corpus row, a `score`, and a `rank` from 1. Repeated corpus rows count once.
+    and its corpus row, a `score`, and a `rank` from 1. Repeated corpus rows count once. Stage the corpus
+    beforehand if it is likelier than the queries to fit a broadcast.
 
     :param k: a number, or an expression over the query's columns. A query with k below 1 has no hits.
     :param query_key: the columns that identify a query.
@@ -51,27 +59,24 @@ def nearest(
     :param one_per: a corpus column. Only the best row of each value is a hit, and ties go to the lower value.
     :param unlike: a query column with a non-empty list of vectors, and the score with one that rules a row out.
     :param decode: turns the corpus's `embedding` column into a matrix, for vectors that are stored compressed.
-    :param small_corpus: measure the corpus first, as the side that is likelier to fit a broadcast.
     """
-    queries = queries.withColumn(_K, F.lit(k).cast("bigint")).where(f"{_K} > 0")
+    queries = queries.transform(lambda rows: rows.withColumn(_K, F.lit(k).cast("bigint")).where(f"{_K} > 0"))
     if unlike:
-        queries = queries.withColumnRenamed(unlike[0], _AVOID)
+        queries = queries.transform(lambda rows: rows.withColumnRenamed(unlike[0], _AVOID))
     if within:
-        queries, corpus = _with_groups(queries, within), _with_groups(corpus, within)
+        queries, corpus = (side.transform(lambda rows: _with_groups(rows, within)) for side in (queries, corpus))
     keys = [query_key] if isinstance(query_key, str) else query_key
     limit = str(k) if isinstance(k, int) else _K
     search = _Search(keys, corpus_key, limit, one_per or corpus_key, per, unlike and unlike[1], decode)
 
-    if small_corpus:
-        corpus = stage(corpus)
-        if corpus.fits_broadcast:
-            return search.run(queries, corpus)
+    if isinstance(corpus, Staged) and corpus.fits_broadcast:
+        return search.run(queries, corpus)
     asked = stage(queries)
     if asked.fits_broadcast:
         return search.run(asked, corpus)
 
     # With many queries it pays to search once for all that are equal, and to hand the hits out afterwards.
-    defining = [name for name in queries.columns if name in _SEARCH_COLUMNS]
+    defining = [name for name in asked.rows.columns if name in _SEARCH_COLUMNS]
     marked = asked.rows.withColumn(_SAME, fingerprint(*defining))
     distinct = marked.select(_SAME, *defining).dropDuplicates([_SAME])
     hits = replace(search, query_keys=[_SAME]).run(distinct, corpus)
@@ -79,11 +84,12 @@ def nearest(
 
 
 def nearest_others(
-    items: DataFrame, k: int, key: str, other: str, search: Callable[..., DataFrame] = nearest
+    items: DataFrame | Staged, k: int, key: str, other: str, search: Callable[..., DataFrame] = nearest
 ) -> DataFrame:
-    """For each of the distinct `items`, its `k` nearest others: columns `key`, rank, `other` and score."""
-    vectors = stage(items.select(key, _VECTOR)).rows
-    hits = search(vectors, vectors.withColumnRenamed(key, other), k + 1, query_key=key, corpus_key=other)
+    """For distinct rows of `key` and embedding, the `k` nearest others of each: `key`, rank, `other` and score."""
+    vectors = stage(items)
+    others = vectors.transform(lambda rows: rows.withColumnRenamed(key, other))
+    hits = search(vectors, others, k + 1, query_key=key, corpus_key=other)
     rank = F.row_number().over(Window.partitionBy(key).orderBy("rank"))
     ranked = hits.where(F.col(key) != F.col(other)).select(key, rank.alias("rank"), other, "score")
     return ranked.where(F.col("rank") <= k)
@@ -137,7 +143,8 @@ class _Search:
     def run(self, queries: DataFrame | Staged, corpus: DataFrame | Staged) -> DataFrame:
         fields = [*rows_of(queries).schema, *rows_of(corpus).schema]
         schema = StructType([field for field in fields if field.name not in (_VECTOR, _AVOID, GROUPS)])
-        hits, complete = compare(queries, corpus, self._search_tile, schema.add("score", "double").add("rank", "integer"))
+        schema.add("score", "double").add("rank", "integer")
+        hits, complete = compare(queries, corpus, self._search_tile, schema)
         return (hits if complete else self._merge(hits)).drop(_K)
 
     def _merge(self, hits: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Numbering rows in a global order without sending them through one task."""
 
-from itertools import accumulate
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +14,8 @@ def number_rows(rows: DataFrame, order_by: str, name: str) -> DataFrame:
     per range is collected.
     """
     ordered = stage(stage(rows).rows.orderBy(order_by).withColumn("_range", F.spark_partition_id())).numbered
-    ranges = sorted(ordered.groupBy("_range").agg(F.min(SERIAL), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = [(number, start - first) for (number, first, _), start in zip(ranges, starts)]
-    shifted = ordered.join(F.broadcast(rows.sparkSession.createDataFrame(shifts, "_range int, _shift long")), "_range")
+    ranges = ordered.groupBy("_range").agg(F.min(SERIAL), F.count("*")).toArrow().sort_by("_range")
+    number, first, size = (column.to_numpy() for column in ranges.columns)
+    shifts = rows.sparkSession.createDataFrame(pa.table({"_range": number, "_shift": size.cumsum() - size - first}))
+    shifted = ordered.join(F.broadcast(shifts), "_range")
     return shifted.select((F.col(SERIAL) + F.col("_shift")).alias(name), *rows.columns)

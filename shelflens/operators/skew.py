@@ -18,29 +18,44 @@ def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
     return parts.where("parts > 1").orderBy(F.desc("parts"), key).limit(MOST_CROWDED_KEYS)
 
 
-def lookup(rows: DataFrame | Staged, tables: dict[str, DataFrame], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame | Staged, tables: dict[str, DataFrame | Staged], how: str = "left") -> DataFrame:
     """Join `rows` to each of `tables` on the column that it is listed under; `how` is left or inner.
 
-    `rows` may be skewed in any way, while a table has few rows per key. A table that is too large for
-    Spark to broadcast is cut down to the wanted keys first if `rows` are few, so that it is never shuffled
-    whole. If `rows` are many, their crowded keys are salted.
+    `rows` may be skewed in any way, while a table has few rows per key. A small table is broadcast. A large
+    one is cut down to the wanted keys first if `rows` are few, so that it is never shuffled whole. If `rows`
+    are many, their crowded keys are salted.
     """
-    if not all(map(_is_small, tables.values())):
+    small = {key for key, table in tables.items() if is_small(table)}
+    if small != tables.keys():
         rows = stage(rows)
     joined = rows.numbered if isinstance(rows, Staged) else rows
     for key, table in tables.items():
-        if not _is_small(table):
-            if rows.fits_broadcast:
-                table = table.join(F.broadcast(rows_of(rows).select(key)), key, "left_semi")
-            if rows.count > ROWS_PER_KEY.get(table.sparkSession):
-                crowded = stage(crowded_keys(rows_of(rows), key))
-                if crowded.count:
-                    joined = _salted_join(joined, table, key, crowded.rows, how)
-                    continue
-        joined = joined.join(table, key, how)
+        if key in small:
+            joined = joined.join(F.broadcast(table.rows) if isinstance(table, Staged) else table, key, how)
+            continue
+        wanted = with_keys_of(rows_of(table), key, rows) if rows.fits_broadcast else rows_of(table)
+        crowded = rows.count > ROWS_PER_KEY.get(wanted.sparkSession) and stage(crowded_keys(rows.rows, key))
+        if crowded and crowded.count:
+            joined = _salted_join(joined, wanted, key, crowded.rows, how)
+        else:
+            joined = joined.join(wanted, key, how)
     return joined.drop(SERIAL)
 
 
+def with_keys_of(rows: DataFrame, key: str, wanted: Staged) -> DataFrame:
+    """The `rows` whose `key` occurs in `wanted`. Both sides may be skewed."""
+    if wanted.fits_broadcast:
+        return rows.join(F.broadcast(wanted.rows.select(key)), key, "left_semi")
+    return lookup(rows, {key: stage(wanted.rows.select(key).distinct())}, "inner")
+
+
+def is_small(table: DataFrame | Staged) -> bool:
+    """Whether a join with `table` is a broadcast: by its measured size, or else by Spark's own threshold."""
+    if isinstance(table, Staged):
+        return table.fits_broadcast
+    return estimated_size(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], *totals: Column) -> DataFrame:
     """Each key's row with the highest `order`, nulls lowest, whole; `totals` are further aggregates.
 
@@ -52,13 +67,6 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], *totals:
     return latest.select(*keys, *(f"_latest.{name}" for name in others if name not in total_names), *total_names)
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Whether Spark will choose a broadcast join by itself, which no skew can unbalance."""
-    spark = table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_size(table) <= min(threshold, BROADCAST_BYTES.get(spark))
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, crowded: DataFrame, how: str) -> DataFrame:
     """Deal the rows of each crowded key out to its parts, and copy its table rows to all of them."""
 

@@ -35,11 +35,21 @@ def status_pages(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> Da
     return folded.selectExpr("product_id", "page", *(f"reports.{name} AS {name}" for name in _LISTED))
 
 
+def joined_pages(pages: DataFrame) -> DataFrame:
+    """One row per product, with its pages laid end to end. Further columns must be equal on all its pages.
+
+    This is the one step that holds a product's whole history, so leave it to results that need it in one row.
+    """
+    further = [name for name in pages.columns if name not in ("product_id", "page", *_LISTED)]
+    in_order = F.expr(f"sort_array(collect_list(struct(page, {', '.join(_LISTED)}))) AS pages")
+    products = pages.repartition("product_id").groupBy("product_id")
+    joined = products.agg(in_order, *(F.first(name).alias(name) for name in further))
+    return joined.selectExpr("product_id", *further, *(f"flatten(pages.{name}) AS {name}" for name in _LISTED))
+
+
 def status_lists(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """One row per product, with report_no and the status columns as lists: its sorted pages, end to end."""
-    pages = F.expr(f"sort_array(collect_list(struct(page, {', '.join(_LISTED)}))) AS pages")
-    products = status_pages(status, order).repartition("product_id").groupBy("product_id").agg(pages)
-    return products.selectExpr("product_id", *(f"flatten(pages.{name}) AS {name}" for name in _LISTED))
+    """One row per product, with report_no and the status columns as whole lists."""
+    return joined_pages(status_pages(status, order))
 
 
 def merge_status_lists(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflens.encoders import EncoderChoice, choose_encoder
 from shelflens.functions.paths import is_listed, picture_path
 from shelflens.functions.vectors import divided, norm
-from shelflens.operators.corpus import catalog_pictures, corpus_entries, embedded, require_aligned
+from shelflens.operators.corpus import catalog_pictures, corpus_entries, require_aligned, screened_vectors
 from shelflens.operators.numbering import number_rows
 from shelflens.operators.saved_vectors import distinct_usable
 from shelflens.operators.store import existing_picture_paths, indexable, newest_versions, screened_members
@@ -58,8 +58,7 @@ def build_image_embeddings(
     shop, tables = ShopData(spark, data_dir), _database(spark, database, out_dir)
     tables.check_free("image_embeddings", overwrite)
     tables.check_free("image_embeddings_quarantine", overwrite)
-    pictures = catalog_pictures(shop.files, shop.catalog)
-    vectors = stage(embedded(pictures, choose_encoder(shop, encoder)).drop("content")).rows
+    vectors = stage(screened_vectors(shop.files, shop.catalog, choose_encoder(shop, encoder))).rows
     tables.save(vectors.where("error IS NOT NULL").select("path", "error"), "image_embeddings_quarantine", overwrite)
     return tables.save(vectors.where("error IS NULL").select("path", "embedding"), "image_embeddings", overwrite)
 

@@ -41,7 +41,7 @@ def zero_shot_tags(spark: SparkSession, data_dir: str, *, encoder: EncoderChoice
     values = shop.catalog.unpivot([], ["product_type", "colour"], "attribute", "tag").withColumn("tag", cleaned("tag"))
     tags = model.embed_texts(values.where("tag IS NOT NULL").distinct(), "tag", "embedding")
     pictures = corpus_vectors(shop.files, shop.catalog, model)
-    best = nearest(pictures, tags, 1, query_key="path", corpus_key="tag", per="attribute", small_corpus=True)
+    best = nearest(pictures, stage(tags), 1, query_key="path", corpus_key="tag", per="attribute")
     return best.select("path", "attribute", "tag", "score")
 
 

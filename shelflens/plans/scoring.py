@@ -3,11 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflens.encoders import EncoderChoice, choose_encoder
 from shelflens.functions.paths import file_name, product_of_path
 from shelflens.operators.bundle import SearchBundle
-from shelflens.operators.catalog import enriched, last_record_per_product
+from shelflens.operators.catalog import product_pages
 from shelflens.operators.corpus import corpus_entries
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import distinct_encoded
@@ -31,19 +32,19 @@ def publish_search_bundle(
     SearchBundle.publish(shop, choose_encoder(shop, encoder), path)
     bundle = SearchBundle.load(spark, path)
 
-    def describe(artifact: str, rows: DataFrame, values: str, numbers: str) -> DataFrame:
+    def describe(artifact: str, rows: DataFrame, entries: str, values: str, numbers: str) -> DataFrame:
         return rows.selectExpr(
             f"'{artifact}' AS artifact",
-            "count(*) AS n_rows",
+            f"count({entries}) AS n_rows",
             f"coalesce(sum({values}), 0) AS n_values",
             f"coalesce(sum(aggregate({numbers}, 0L, (sum, x) -> sum + coalesce(bigint(x), 0))), 0) AS total",
         )
 
     return appended(
         [
-            describe("encoder", bundle.encoder.weight_rows(spark), "size(weights)", "weights"),
-            describe("corpus", bundle.corpus, "octet_length(bs64)", "embedding"),
-            describe("products", bundle.products, "size(units_sold)", "units_sold"),
+            describe("encoder", bundle.encoder.weight_rows(spark), "*", "size(weights)", "weights"),
+            describe("corpus", bundle.corpus, "*", "octet_length(bs64)", "embedding"),
+            describe("products", bundle.products, "DISTINCT product_id", "size(units_sold)", "units_sold"),
         ]
     )
 
@@ -117,16 +118,15 @@ def rebuild_and_score(
     corpus, records, asked = side_by_side(
         spark,
         picture_stages,
-        lambda: saved("enriched_catalog", lambda: enriched(catalog, status)),
+        lambda: saved("enriched_catalog", lambda: product_pages(catalog, status)),
         lambda: screened("encoded_requests", lambda: distinct_encoded(requests, model)),
     )
     return saved("hits", lambda: _described_hits(asked, corpus, records, k))
 
 
-def _described_hits(requests: DataFrame, corpus: DataFrame, enriched_catalog: DataFrame, k: int) -> DataFrame:
-    products = last_record_per_product(enriched_catalog).selectExpr(
-        "product_id", "information.ProductTitle AS product_title", "bigint(size(week_no)) AS n_reports"
-    )
+def _described_hits(requests: DataFrame, corpus: DataFrame, pages: DataFrame, k: int) -> DataFrame:
+    titled = pages.groupBy("product_id", F.col("information.ProductTitle").alias("product_title"))
+    products = titled.agg(F.sum(F.size("week_no")).alias("n_reports"))
     names = {"product_id": product_of_path("path"), "image_name": file_name("path")}
     answers = lookup(question_hits(requests, corpus, k).withColumns(names), {"product_id": products})
     answered = lookup(requests.select("request_id", "question"), {"question": answers}, "inner")

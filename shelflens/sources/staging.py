@@ -35,6 +35,10 @@ class Staged:
     def fits_broadcast(self) -> bool:
         return self.size <= BROADCAST_BYTES.get(self.numbered.sparkSession)
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Staged":
+        """A view that keeps the measures, so `change` may rename, drop or add constants but not multiply data."""
+        return Staged(change(self.numbered), self.count, self.size)
+
 
 def stage(frame: DataFrame | Staged) -> Staged:
     """Compute `frame` once into a checkpoint, measuring it in the same pass."""

@@ -14,7 +14,7 @@ from shelflens.sources.saved import SavedTable, ScreenedTable, combined
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
-from shelflens.streaming.runner import Pace, run_into
+from shelflens.streaming.runner import Pace, first_arrivals, run_into
 
 
 def stream_unpack_archives(
@@ -51,7 +51,7 @@ def stream_embed_new_images(
     model, catalog = choose_encoder(shop, encoder), shop.catalog
     table = ScreenedTable(spark, f"{output_folder(spark, out_dir)}/streamed_corpus")
     files = pace.read(spark, data_dir, "image_files").where(is_listed("path")).select("path", "content")
-    unseen = files.dropDuplicates(["path"])
+    unseen = first_arrivals(files, "path")
     run_into(table, unseen, lambda new: corpus_entries(indexable(new, catalog), model), pace, stateful=True)
     return table.accepted().select("path", "image_name", "embedding", "bs64")
 

@@ -1,8 +1,4 @@
-"""Streams over the shoppers' requests.
-
-A request counts once however late its copy comes, so there is no watermark, and the state store keeps
-every request_id, and nothing else of a request, on disk.
-"""
+"""Streams over the shoppers' requests. A request counts once, however late it or its copy comes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +9,7 @@ from shelflens.plans.scoring import open_bundle
 from shelflens.sources.saved import SavedTable, combined
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
-from shelflens.streaming.runner import Pace, run_into
+from shelflens.streaming.runner import Pace, first_arrivals, run_into
 
 _TRAFFIC_COUNTS = {
     "n_requests": "count(*)",
@@ -62,4 +58,4 @@ def stream_request_traffic(
 
 
 def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return pace.read(spark, data_dir, "search_requests").dropDuplicates(["request_id"])
+    return first_arrivals(pace.read(spark, data_dir, "search_requests"), "request_id")

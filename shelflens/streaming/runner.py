@@ -1,11 +1,14 @@
 """Running a stream into a saved table, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelflens.functions.matrices import value_ids
 from shelflens.sources.saved import SavedTable
 from shelflens.sources.staging import stage
 from shelflens.sources.tables import stream_table
@@ -28,6 +31,20 @@ class Pace:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each `key` that the stream ever brings. Run it with ``stateful=True``.
+
+    A copy may come arbitrarily late, so there is no watermark: the state store keeps every key, and nothing
+    else of a row, on disk. Unlike an aggregation it has no map side, so copies are thinned before its shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(value_ids(batch[key]), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def run_into(
     table: SavedTable, stream: DataFrame, changes: Callable[[DataFrame], DataFrame], pace: Pace, stateful: bool = False
 ) -> None:
