@@ -2,9 +2,10 @@
 
 from shelflens.encoders.base import Encoder
 from shelflens.encoders.feature_table import FeatureTableEncoder
+from shelflens.encoders.neural import NeuralEncoder
 from shelflens.sources.tables import ShopData
 
-__all__ = ["Encoder", "EncoderChoice", "FeatureTableEncoder", "choose_encoder"]
+__all__ = ["Encoder", "EncoderChoice", "FeatureTableEncoder", "NeuralEncoder", "choose_encoder"]
 
 # A model, the folder of a saved one, or None for the shop's own encoder_weights table.
 EncoderChoice = Encoder | str | None

@@ -1,11 +1,12 @@
 """What the jobs need from a model that puts texts and pictures into one vector space."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.sources.storage import read_manifest, unique_name, write_manifest
+from shelflens.sources.storage import current_release, new_release, read_bytes, write_bytes
 
 
 class Encoder(ABC):
@@ -42,15 +43,14 @@ class Encoder(ABC):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model so that `Encoder.load` restores it without knowing its kind."""
-        previous, folder = read_manifest(spark, path), unique_name("model")
-        content = {"kind": self.kind, "folder": folder, "settings": self.write(spark, f"{path}/{folder}")}
-        write_manifest(spark, path, content, after=previous)
+        with new_release(spark, path) as folder:
+            description = {"kind": self.kind, "settings": self.write(spark, f"{folder}/model")}
+            write_bytes(spark, f"{folder}/encoder.json", json.dumps(description).encode())
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Encoder":
-        manifest = read_manifest(spark, path)
-        if manifest is None:
-            raise FileNotFoundError(f"no complete encoder in {path}")
-        if manifest["kind"] not in Encoder._kinds:
-            raise LookupError(f"import the module that defines the encoder kind {manifest['kind']!r} first")
-        return Encoder._kinds[manifest["kind"]].read(spark, f"{path}/{manifest['folder']}", manifest["settings"])
+        folder = current_release(spark, path)
+        description = json.loads(read_bytes(spark, f"{folder}/encoder.json"))
+        if description["kind"] not in Encoder._kinds:
+            raise LookupError(f"import the module that defines the encoder kind {description['kind']!r} first")
+        return Encoder._kinds[description["kind"]].read(spark, f"{folder}/model", description["settings"])

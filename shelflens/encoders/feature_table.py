@@ -32,7 +32,7 @@ class FeatureTableEncoder(Encoder, kind="feature_table"):
 
     def embed_pictures(self, rows: DataFrame, content: str, into: str) -> DataFrame:
         shared = self._pixel_weights
-        sums = picture_vector(content, lambda pixels: _pixel_feature_counts(pixels) @ shared.value, self.width)
+        sums = picture_vector(content, lambda pixels: _pixel_feature_counts(pixels) @ shared.value)
         return rows.withColumn(into, sums)
 
     def weight_rows(self, spark: SparkSession) -> DataFrame:

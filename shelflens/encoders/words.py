@@ -9,8 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.matrices import contiguous, flatten_lists, place_in_run, to_lists, to_matrix
-from shelflens.functions.scoring import slabs
+from shelflens.functions.matrices import contiguous, flatten_lists, place_in_run, slabs, to_lists, to_matrix
 from shelflens.operators.skew import lookup
 from shelflens.operators.sums import sum_vectors
 from shelflens.sources.staging import stage

@@ -1,7 +1,15 @@
 """Moving vector columns between Arrow and NumPy inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def slabs(length: int, step: int = 1024) -> Iterator[slice]:
+    """Consecutive slices that cover `length` rows, for work whose memory must stay bounded."""
+    return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -9,13 +17,29 @@ def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """One matrix row per list. Fails unless all lists are equally long, and `width` long if given."""
-    lists = contiguous(column)
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    """One matrix row per list or packed vector. Fails unless all are equally long, and `width` long if given."""
+    vectors = contiguous(column)
+    is_packed = vectors.type in (pa.binary(), pa.large_binary())
+    lengths = pc.divide(pc.binary_length(vectors), 4) if is_packed else vectors.value_lengths()
+    lengths = lengths.fill_null(0).to_numpy()
     width = width or int(lengths.max(initial=1))
     if (lengths != width).any():
         raise ValueError(f"expected vectors of {width} numbers, found widths {np.unique(lengths).tolist()}")
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+    if not is_packed:
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+    return from_bytes(vectors, 4 * width).view(np.float32)
+
+
+def from_bytes(values: pa.Array, size: int) -> np.ndarray:
+    """One row of a byte matrix for each binary value, all of which are `size` bytes long."""
+    fixed = values.cast(pa.binary(size))
+    return np.frombuffer(fixed.buffers()[1] or b"", np.uint8, len(fixed) * size, fixed.offset * size).reshape(-1, size)
+
+
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """One binary value per matrix row."""
+    kind, data = pa.binary(matrix.shape[1] * matrix.itemsize), pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(kind, len(matrix), [None, data]).cast(pa.binary())
 
 
 def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
@@ -44,9 +68,7 @@ def value_ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def row_ids(matrix: np.ndarray) -> np.ndarray:
     """Equal numbers for equal matrix rows, counting from 0 in order of first appearance."""
-    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
-    data = pa.py_buffer(np.ascontiguousarray(matrix))
-    return value_ids(pa.Array.from_buffers(kind, len(matrix), [None, data]))
+    return value_ids(to_bytes(matrix))
 
 
 def positions_by_value(column: pa.Array | pa.ChunkedArray) -> dict:

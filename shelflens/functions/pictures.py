@@ -1,23 +1,23 @@
 """Expressions over columns of picture bytes. Each is null where the bytes are no readable picture."""
 
 import hashlib
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.jpeg import encode_jpegs
 from shelflens.functions.matrices import to_lists
-from shelflens.functions.png import decode_pictures
+from shelflens.functions.png import decode_pngs
+from shelflens.settings import PICTURE_DECODER
 
 JPEG_QUALITY = 75
 
-
-def rgb_pixels(content: Column | str) -> Column:
-    """A struct of width, height and `rgb`: rows from the top, three bytes per pixel."""
-    return _sized(content, "rgb", lambda pixels: [one.tobytes() for one in pixels])
+# Takes file contents, and yields stacks of the readable ones: their positions and their RGB pixels.
+Decoder = Callable[[Iterable[bytes]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def rgb_digest(content: Column | str) -> Column:
@@ -32,13 +32,16 @@ def as_jpeg(content: Column | str, quality: int = JPEG_QUALITY) -> Column:
     return _sized(content, "jpeg", lambda pixels: encode_jpegs(pixels, quality))
 
 
-def picture_vector(content: Column | str, model: Callable[[np.ndarray], np.ndarray], width: int) -> Column:
+def picture_vector(content: Column | str, model: Callable[[np.ndarray], np.ndarray]) -> Column:
     """The vector that `model` gives each picture. It is called on stacks of equally shaped RGB pictures."""
+    decode = _decoder()
 
     def embed(contents: list[bytes]) -> pa.Array:
+        embedded = [(positions, model(pixels)) for positions, pixels in decode(contents)]
+        width = embedded[0][1].shape[1] if embedded else 0
         vectors, readable = np.zeros((len(contents), width), np.float32), np.zeros(len(contents), bool)
-        for positions, pixels in decode_pictures(contents):
-            vectors[positions], readable[positions] = model(pixels), True
+        for positions, some in embedded:
+            vectors[positions], readable[positions] = some, True
         return to_lists(vectors, readable)
 
     return per_distinct_value(content, embed, "array<float>")
@@ -57,11 +60,35 @@ def per_distinct_value(column: Column | str, convert: Callable[[list], pa.Array]
 
 
 def _sized(content: Column | str, name: str, convert: Callable[[np.ndarray], list[bytes]]) -> Column:
+    decode = _decoder()
+
     def describe(contents: list[bytes]) -> pa.Array:
         rows = [None] * len(contents)
-        for positions, pixels in decode_pictures(contents):
+        for positions, pixels in decode(contents):
             for position, data in zip(positions, convert(pixels)):
                 rows[position] = (pixels.shape[2], pixels.shape[1], data)
         return pa.array(rows, pa.struct([("width", pa.int32()), ("height", pa.int32()), (name, pa.binary())]))
 
     return per_distinct_value(content, describe, f"struct<width: int, height: int, {name}: binary>")
+
+
+def _decoder() -> Decoder:
+    decoders, chosen = {"png": decode_pngs, "pillow": _decode_with_pillow}, PICTURE_DECODER.get(SparkSession.active())
+    if chosen not in decoders:
+        raise ValueError(f"{PICTURE_DECODER.key} must be one of {sorted(decoders)}, got {chosen!r}")
+    return decoders[chosen]
+
+
+def _decode_with_pillow(contents: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    try:
+        from PIL import Image
+    except ImportError as missing:
+        raise ImportError("the picture decoder 'pillow' needs the package Pillow on every executor") from missing
+
+    for position, content in enumerate(contents):
+        try:
+            with Image.open(io.BytesIO(content)) as picture:
+                pixels = np.asarray(picture.convert("RGB"))
+        except (OSError, SyntaxError, ValueError, Image.DecompressionBombError):
+            continue
+        yield np.array([position]), pixels[None]

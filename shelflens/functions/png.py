@@ -27,7 +27,7 @@ class _Inflated(NamedTuple):
     palette: np.ndarray
 
 
-def decode_pictures(contents: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def decode_pngs(contents: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the positions and the RGB pixels (picture, row, column, channel) of readable contents.
 
     Grey and palette are expanded and alpha is dropped. Anything unreadable is left out.
@@ -50,6 +50,15 @@ def decode_pictures(contents: Iterable[bytes | None]) -> Iterator[tuple[np.ndarr
     yield from _to_rgb(pending)
 
 
+def encode_png(pixels: np.ndarray) -> bytes:
+    """A PNG file of RGB `pixels` (row, column, channel)."""
+    height, width, _ = pixels.shape
+    scanlines = np.insert(np.diff(pixels.reshape(height, -1), axis=0, prepend=np.uint8(0)), 0, _UP, axis=1)
+    header = struct.pack(">IIBBBBB", width, height, 8, _RGB, 0, 0, 0)
+    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(scanlines.tobytes()), b"IEND"]
+    return _SIGNATURE + b"".join((len(one) - 4).to_bytes(4) + one + zlib.crc32(one).to_bytes(4) for one in chunks)
+
+
 def _chunks(content: bytes) -> dict[bytes, bytes]:
     """The data of each chunk type up to the end marker, with checksums verified."""
     found, start = defaultdict(list), len(_SIGNATURE)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from shelflens.functions.matrices import place_in_run, unit_rows
+from shelflens.functions.matrices import place_in_run, slabs, unit_rows
 from shelflens.functions.vectors import SCORE_DECIMALS
 
 SCORE_STEP = 10.0**-SCORE_DECIMALS
@@ -16,8 +16,11 @@ SCORE_STEP = 10.0**-SCORE_DECIMALS
 # Query rows, corpus rows and their scores, as three arrays of equal length.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_SLAB_ROWS, _SLAB_COLUMNS = 1024, 4096
-_PAIRS_AT_ONCE = 4096
+# Takes some query rows and some corpus rows, and marks the pairs that may not be hits.
+Veto = Callable[[slice, slice], np.ndarray]
+
+_SLAB_ROWS, _SLAB_COLUMNS = 512, 2048
+_PAIRS_AT_ONCE = 256
 
 
 class Directions:
@@ -39,78 +42,82 @@ def rounded(cosines: np.ndarray) -> np.ndarray:
     return np.trunc(cosines * scale + np.copysign(0.5, cosines)) / scale + 0.0
 
 
-def slabs(length: int, step: int = _SLAB_ROWS) -> Iterator[slice]:
-    return (slice(start, min(start + step, length)) for start in range(0, length, step))
-
-
 def pairs_above(queries: Directions, corpus: Directions, threshold: float) -> Iterator[Pairs]:
     """All pairs that score at least `threshold`, a bounded number at a time."""
-    for rows in slabs(len(queries)):
+    floor = np.full(len(queries), threshold - corpus.margin, np.float32)
+    for rows in slabs(len(queries), _SLAB_ROWS):
         for columns in slabs(len(corpus), _SLAB_COLUMNS):
-            close = queries.rough[rows] @ corpus.rough[columns].T >= threshold - corpus.margin
-            row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], close)
+            rough = queries.rough[rows] @ corpus.rough[columns].T
+            row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], rough, floor[rows])
             keep = score >= threshold
             if keep.any():
                 yield row[keep] + rows.start, column[keep] + columns.start, score[keep]
 
 
 def best_pairs(
-    queries: Directions,
-    corpus: Directions,
-    k: np.ndarray,
-    owner: np.ndarray,
-    veto: Callable[[slice, slice], np.ndarray] | None = None,
+    queries: Directions, corpus: Directions, k: np.ndarray, owner: np.ndarray, veto: Veto | None = None
 ) -> Pairs:
     """The best `k[row]` pairs of each query row, ordered by row, falling score and corpus position.
 
-    `owner` numbers the corpus rows in ascending order; only an owner's best row counts. `veto` marks the
-    pairs of a slab that are not allowed.
+    `owner` numbers the corpus rows in ascending order, and only an owner's best row counts.
     """
-    found = [_best_of_slab(queries, rows, corpus, k[rows], owner, veto) for rows in slabs(len(queries))]
-    return tuple(map(np.concatenate, zip(*found)))
+    return _joined([_best_of_slab(queries, rows, corpus, k[rows], owner, veto) for rows in slabs(len(k), _SLAB_ROWS)])
 
 
 def _best_of_slab(
-    queries: Directions, rows: slice, corpus: Directions, k: np.ndarray, owner: np.ndarray, veto: Callable | None
+    queries: Directions, rows: slice, corpus: Directions, k: np.ndarray, owner: np.ndarray, veto: Veto | None
 ) -> Pairs:
-    row, column, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    # A rough score below its query's floor cannot be among the best. It starts below any cosine.
-    floor = np.full(len(k), -2, np.float32)
+    """Walk through the corpus with a floor for each query, below which a rough score cannot be among its best."""
+    found, unmerged, floor = [], 0, None
     for columns in slabs(len(corpus), _SLAB_COLUMNS):
         rough = queries.rough[rows] @ corpus.rough[columns].T
         if veto:
             rough[veto(rows, columns)] = -np.inf
-        live = np.flatnonzero(rough.max(axis=1) >= floor)
-        if not len(live):
-            continue
-        rough = rough[live] if len(live) < len(k) else rough
-        floor[live] = np.maximum(floor[live], _reached_by(k[live], rough, owner[columns]) - 2 * corpus.margin)
-        new = _rescore(queries.exact[rows][live], corpus.exact[columns], rough >= floor[live, None])
-        row, column = np.append(row, live[new[0]]), np.append(column, new[1] + columns.start)
-        score = np.append(score, new[2])
-
-        order = np.lexsort((column, -score, row))
-        order = order[np.sort(np.unique((row * (owner[-1] + 1) + owner[column])[order], return_index=True)[1])]
-        order = order[place_in_run(row[order]) < k[row[order]]]
-        row, column, score = row[order], column[order], score[order]
-        last = place_in_run(row) == k[row] - 1
-        floor[row[last]] = score[last] - corpus.margin
+        if floor is None:
+            floor = _reached_by(k, rough, owner[columns]) - 2 * corpus.margin
+        row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], rough, floor)
+        found.append((row, column + columns.start, score))
+        unmerged += len(row)
+        if unmerged > k.sum():
+            row, column, score = _keep_best(found, k, owner)
+            found, unmerged = [(row, column, score)], 0
+            last = place_in_run(row) == k[row] - 1
+            floor[row[last]] = score[last] - corpus.margin
+    row, column, score = _keep_best(found, k, owner) if unmerged else _joined(found)
     return row + rows.start, column, score
 
 
 def _reached_by(k: np.ndarray, rough: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For each row, a score that at least k owners reach: the k-th highest peak among runs of whole owners."""
+    """For each row, a score that k owners reach: the k-th highest peak among runs of whole owners.
+
+    With fewer than k runs, it is lower than any cosine.
+    """
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    starts = starts[:: max(1, len(starts) // (8 * int(k.max())))]
-    peaks = np.sort(np.maximum.reduceat(rough, starts, axis=1), axis=1)
-    return np.where(k <= len(starts), peaks[np.arange(len(k)), -np.minimum(k, len(starts))], -np.inf)
+    starts = starts[:: max(1, len(starts) // (4 * int(k.max())))]
+    peaks = np.sort(np.maximum.reduceat(rough, starts, axis=1), axis=1).clip(min=-2)
+    return np.where(k <= len(starts), peaks[np.arange(len(k)), -np.minimum(k, len(starts))], -2)
 
 
-def _rescore(queries: np.ndarray, corpus: np.ndarray, wanted: np.ndarray) -> Pairs:
-    row, column = np.divmod(np.flatnonzero(wanted), wanted.shape[1])
-    if len(row) > wanted.size // 32:
+def _rescore(queries: np.ndarray, corpus: np.ndarray, rough: np.ndarray, floor: np.ndarray) -> Pairs:
+    """The exact scores of the pairs whose `rough` score reaches the `floor` of their row."""
+    live = np.flatnonzero(rough.max(axis=1) >= floor)
+    row, column = np.divmod(np.flatnonzero(rough[live] >= floor[live, None]), rough.shape[1])
+    row = live[row]
+    if len(row) > rough.size // 32:
         return row, column, rounded((queries @ corpus.T)[row, column])
     cosines = np.empty(len(row))
     for some in slabs(len(row), _PAIRS_AT_ONCE):
         cosines[some] = np.einsum("ij,ij->i", queries[row[some]], corpus[column[some]])
     return row, column, rounded(cosines)
+
+
+def _keep_best(found: list[Pairs], k: np.ndarray, owner: np.ndarray) -> Pairs:
+    row, column, score = _joined(found)
+    order = np.lexsort((column, -score, row))
+    order = order[np.sort(np.unique((row * (owner[-1] + 1) + owner[column])[order], return_index=True)[1])]
+    order = order[place_in_run(row[order]) < k[row[order]]]
+    return row[order], column[order], score[order]
+
+
+def _joined(found: list[Pairs]) -> Pairs:
+    return tuple(map(np.concatenate, zip(*found)))

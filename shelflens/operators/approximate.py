@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from shelflens.functions.matrices import to_matrix
 from shelflens.operators.cells import Cells
 from shelflens.operators.nearest import DEFAULT_K, nearest
+from shelflens.operators.tiles import packed
 from shelflens.sources.models import load_matrices, save_matrices
 from shelflens.sources.saved import SavedTable, replaced_by_key
 from shelflens.sources.staging import Staged, rows_of, stage
-from shelflens.sources.storage import read_manifest, unique_name, write_manifest
+from shelflens.sources.storage import current_release, new_release, read_manifest
 
 DEFAULT_RECALL = 0.97
 
@@ -27,37 +28,32 @@ _TRIAL_QUERIES = 512
 
 @dataclass
 class CellIndex:
-    """Corpus rows with distinct `key`, an `embedding` and the number of their `cell`."""
+    """Corpus rows with distinct `key`, a packed `embedding` and the number of their `cell`."""
 
     cells: Cells
-    entries: DataFrame
+    entries: DataFrame | Staged
     key: str = "path"
 
     @classmethod
     def build(cls, corpus: DataFrame | Staged, key: str = "path") -> Self:
-        """Learn cells and file the corpus by them. A crowded cell spans several partitions."""
+        """Learn cells and file the corpus by them."""
         vectors = stage(corpus)
         cells = Cells.train(vectors)
-        filed = stage(vectors.rows.withColumn("cell", cells.home())).rows
-        return cls(cells, filed.repartitionByRange("cell", key).sortWithinPartitions("cell"), key)
-
-    def staged(self) -> Self:
-        """The same index with its entries checkpointed, for searching it without saving it."""
-        return CellIndex(self.cells, stage(self.entries).rows, self.key)
+        return cls(cells, stage(_filed(vectors.rows, cells)), key)
 
     @cached_property
     def sizes(self) -> np.ndarray:
         """The number of entries in each cell."""
-        counts = self.entries.groupBy("cell").count().toArrow()
+        counts = rows_of(self.entries).groupBy("cell").count().toArrow()
         return np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), max(1, len(self.cells.centres)))
 
     def gaps_for(self, queries: DataFrame, k: int, recalls: list[float], query_key: str = "query_id") -> list[float]:
         """For each wanted recall, the `gap` to search with. It costs one scan of the index."""
         trial = queries.select(query_key, "embedding").orderBy(F.xxhash64(query_key)).limit(_TRIAL_QUERIES)
-        trial = stage(trial.withColumnRenamed(query_key, "trial")).rows
-        entries = self.entries.select(self.key, "embedding", "cell")
+        trial = stage(trial.withColumnRenamed(query_key, "trial"))
+        entries = rows_of(self.entries).select(self.key, "embedding", "cell")
         hits = nearest(trial, entries, k, query_key="trial", corpus_key=self.key).select("trial", "cell")
-        needed = hits.join(F.broadcast(trial), "trial").toArrow()
+        needed = hits.join(F.broadcast(trial.rows), "trial").toArrow()
         if not needed.num_rows:
             return [0.0] * len(recalls)
         gaps = self.cells.gaps_to(to_matrix(needed["embedding"]), needed["cell"].to_numpy())
@@ -70,9 +66,16 @@ class CellIndex:
         return self.probe(queries, k, self.gaps_for(queries, k, [recall], query_key)[0], query_key)
 
     def probe(self, queries: DataFrame, k: int, gap: float, query_key: str = "query_id") -> DataFrame:
-        """Search with a known `gap`, as for later batches of the same kind of queries."""
-        probing = queries.withColumn("cell", self.cells.probes(gap, self.sizes, least_rows=k))
-        return nearest(probing, self.entries, k, query_key=query_key, corpus_key=self.key, within="cell")
+        """Search with a known `gap`, as for later batches of the same kind of queries.
+
+        A batch with fewer queries than there are cells reads only the cells that it probes.
+        """
+        probing = stage(packed(queries.withColumn("cell", self.cells.probes(gap, self.sizes, least_rows=k))))
+        entries = self.entries
+        if probing.count < len(self.sizes):
+            probed = probing.rows.select(F.explode("cell").alias("cell")).distinct().toArrow()["cell"].to_pylist()
+            entries = rows_of(entries).where(F.col("cell").isin(probed))
+        return nearest(probing, entries, k, query_key=query_key, corpus_key=self.key, within="cell")
 
 
 def approximate_nearest(
@@ -85,7 +88,7 @@ def approximate_nearest(
     corpus_key: str = "path",
 ) -> DataFrame:
     """Index the distinct `corpus` rows and search them once."""
-    return CellIndex.build(corpus, corpus_key).staged().search(rows_of(queries), k, recall, query_key)
+    return CellIndex.build(corpus, corpus_key).search(rows_of(queries), k, recall, query_key)
 
 
 class SavedCellIndex:
@@ -98,12 +101,14 @@ class SavedCellIndex:
         return read_manifest(self.spark, self.path) is not None
 
     def build(self, corpus: DataFrame) -> Self:
-        """Index distinct rows of path and embedding from scratch. Centres and entries change over together."""
-        previous, build = read_manifest(self.spark, self.path), unique_name("build")
+        """Index distinct rows of path and embedding from scratch. Centres and entries change over together.
+
+        Entries are stored in the order of their cells, and a crowded cell spans several files.
+        """
         index = CellIndex.build(corpus.select("path", "embedding"))
-        save_matrices(self.spark, f"{self.path}/{build}/centres", centres=index.cells.centres)
-        self._entries(build).replace(index.entries)
-        write_manifest(self.spark, self.path, {"build": build}, after=previous)
+        with new_release(self.spark, self.path) as folder:
+            save_matrices(self.spark, f"{folder}/centres", centres=index.cells.centres)
+            self._entries(folder).replace(rows_of(index.entries).orderBy("cell", "path"))
         return self
 
     def update(self, added: DataFrame, removed: DataFrame, batch: int) -> Self:
@@ -111,26 +116,26 @@ class SavedCellIndex:
 
         Removal wins over addition. Only the changes are written, and a batch number is applied once.
         """
+        folder = current_release(self.spark, self.path)
 
         def changes() -> DataFrame:
             gone = removed.select("path").distinct()
             new = added.select("path", "embedding").join(gone, "path", "left_anti")
-            return new.withColumn("cell", self._cells().home()).unionByName(gone, allowMissingColumns=True)
+            return _filed(new, self._cells(folder)).unionByName(gone, allowMissingColumns=True)
 
-        self._entries(self._build()).apply(batch, changes)
+        self._entries(folder).apply(batch, changes)
         return self
 
     def load(self) -> CellIndex:
-        return CellIndex(self._cells(), self._entries(self._build()).read().where(F.col("cell").isNotNull()))
+        folder = current_release(self.spark, self.path)
+        return CellIndex(self._cells(folder), self._entries(folder).read().where(F.col("cell").isNotNull()))
+
+    def _cells(self, folder: str) -> Cells:
+        return Cells(self.spark, *load_matrices(self.spark, f"{folder}/centres", "centres"))
 
-    def _build(self) -> str:
-        manifest = read_manifest(self.spark, self.path)
-        if manifest is None:
-            raise FileNotFoundError(f"no complete index in {self.path}")
-        return manifest["build"]
+    def _entries(self, folder: str) -> SavedTable:
+        return SavedTable(self.spark, f"{folder}/entries", replaced_by_key("path"))
 
-    def _cells(self) -> Cells:
-        return Cells(self.spark, *load_matrices(self.spark, f"{self.path}/{self._build()}/centres", "centres"))
 
-    def _entries(self, build: str) -> SavedTable:
-        return SavedTable(self.spark, f"{self.path}/{build}/entries", replaced_by_key("path"))
+def _filed(vectors: DataFrame, cells: Cells) -> DataFrame:
+    return packed(vectors.withColumn("cell", cells.home()))

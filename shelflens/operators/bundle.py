@@ -4,17 +4,18 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelflens.encoders import Encoder
+from shelflens.encoders import Encoder, EncoderChoice, choose_encoder
+from shelflens.operators.approximate import CellIndex, SavedCellIndex
 from shelflens.operators.catalog import product_pages
-from shelflens.operators.corpus import catalog_pictures, corpus_entries, require_aligned
+from shelflens.operators.corpus import catalog_pictures, corpus_entries, corpus_vectors, require_aligned
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import distinct_encoded
 from shelflens.operators.responses import question_hits, responses
+from shelflens.operators.skew import lookup
 from shelflens.sources.saved import SavedTable, ScreenedTable
 from shelflens.sources.staging import side_by_side, spread, stage
-from shelflens.sources.storage import read_manifest, unique_name, write_manifest
+from shelflens.sources.storage import current_release, new_release, read_manifest
 from shelflens.sources.tables import ShopData
 
 _ARTIFACTS = ["encoder", "corpus", "products", "example_request"]
@@ -26,53 +27,88 @@ class SearchBundle:
     corpus: DataFrame
     products: DataFrame
     example_request: DataFrame
+    index: SavedCellIndex | None = None
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         return read_manifest(spark, path) is not None
 
     @staticmethod
-    def publish(shop: ShopData, encoder: Encoder, path: str) -> None:
-        """Write a new release under `path`.
+    def publish(shop: ShopData, encoder: Encoder, path: str, indexed: bool = False) -> None:
+        """Write a new release under `path`; if `indexed`, with an index for approximate search.
 
         The list of artifacts is written last. Until then, scorers load the release before, or none.
         """
-        spark, release = shop.spark, unique_name("release")
-        previous = read_manifest(spark, path)
-        artifacts = {name: f"{release}/{name}" for name in _ARTIFACTS}
-        at = {name: f"{path}/{folder}" for name, folder in artifacts.items()}
-        entries = corpus_entries(catalog_pictures(shop.files, shop.catalog), encoder)
-
-        def write_corpus() -> None:
-            corpus = ScreenedTable(spark, at["corpus"]).replace(entries).accepted()
-            require_aligned(corpus)
-            first = corpus.orderBy("path").limit(1).select(F.col("bs64").alias("text"))
-            SavedTable(spark, at["example_request"]).replace(first)
-
-        side_by_side(
-            spark,
-            write_corpus,
-            lambda: SavedTable(spark, at["products"]).replace(product_pages(shop.catalog, shop.status)),
-            lambda: encoder.save(spark, at["encoder"]),
-        )
-        write_manifest(spark, path, {"artifacts": artifacts}, after=previous)
+        spark = shop.spark
+
+        def write_corpus(folder: str) -> None:
+            entries = corpus_entries(catalog_pictures(shop.files, shop.catalog), encoder)
+            corpus = ScreenedTable(spark, f"{folder}/corpus").replace(entries).accepted()
+            first = lookup(corpus.select("path").orderBy("path").limit(1), {"path": corpus.select("path", "bs64")})
+            side_by_side(
+                spark,
+                lambda: require_aligned(corpus),
+                lambda: SavedTable(spark, f"{folder}/example_request").replace(first.selectExpr("bs64 AS text")),
+            )
+            if indexed:
+                SavedCellIndex(spark, f"{folder}/index").build(corpus)
+
+        with new_release(spark, path, artifacts=[*_ARTIFACTS, "index"] if indexed else _ARTIFACTS) as folder:
+            side_by_side(
+                spark,
+                lambda: write_corpus(folder),
+                lambda: SavedTable(spark, f"{folder}/products").replace(product_pages(shop.catalog, shop.status)),
+                lambda: encoder.save(spark, f"{folder}/encoder"),
+            )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The newest complete release. No source table is needed."""
-        manifest = read_manifest(spark, path)
-        if manifest is None:
-            raise FileNotFoundError(f"no complete search bundle in {path}")
-        at = {name: f"{path}/{folder}" for name, folder in manifest["artifacts"].items()}
+        folder = current_release(spark, path)
+        index = SavedCellIndex(spark, f"{folder}/index")
         return cls(
-            Encoder.load(spark, at["encoder"]),
-            ScreenedTable(spark, at["corpus"]).accepted(),
-            SavedTable(spark, at["products"]).read(),
-            SavedTable(spark, at["example_request"]).read(),
+            Encoder.load(spark, f"{folder}/encoder"),
+            ScreenedTable(spark, f"{folder}/corpus").accepted(),
+            SavedTable(spark, f"{folder}/products").read(),
+            SavedTable(spark, f"{folder}/example_request").read(),
+            index if index.exists() else None,
         )
 
-    def score(self, requests: DataFrame, k: int = DEFAULT_K, info: str = "all", strict: bool = False) -> DataFrame:
-        """Answer rows of request_id and text with request_id, error and a JSON response, each request once."""
+    @property
+    def vectors(self) -> DataFrame:
+        """The corpus without its pictures, which a search need not read."""
+        return spread(self.corpus.select("path", "embedding"))
+
+    def score(
+        self,
+        requests: DataFrame,
+        k: int = DEFAULT_K,
+        info: str = "all",
+        strict: bool = False,
+        recall: float | None = None,
+    ) -> DataFrame:
+        """Answer rows of request_id and text with request_id, error and a JSON response, each request once.
+
+        With a `recall`, the search is approximate. It uses the bundle's index, or else builds one for this call.
+        """
         asked = stage(distinct_encoded(requests.select("request_id", "text"), self.encoder)).rows
-        hits = question_hits(asked.where("error IS NULL"), spread(self.corpus.select("path", "embedding")), k)
+        valid = asked.where("error IS NULL")
+        if recall is None:
+            hits = question_hits(valid, self.vectors, k)
+        else:
+            hits = question_hits(valid, self.index.load() if self.index else CellIndex.build(self.vectors), k, recall)
         return responses(asked, hits, self.corpus, self.products, info, strict)
+
+
+def encoder_and_vectors(shop: ShopData, encoder: EncoderChoice, bundle_dir: str | None) -> tuple[Encoder, DataFrame]:
+    """An encoder, and the path and embedding of every corpus picture by that encoder.
+
+    Both come from the bundle in `bundle_dir` if one is named, which spares embedding the pictures again.
+    """
+    if bundle_dir is None:
+        model = choose_encoder(shop, encoder)
+        return model, corpus_vectors(shop.files, shop.catalog, model)
+    if encoder is not None:
+        raise ValueError("a bundle brings its own encoder; pass either encoder or bundle_dir")
+    bundle = SearchBundle.load(shop.spark, bundle_dir)
+    return bundle.encoder, bundle.vectors

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.matrices import to_matrix, true_columns
-from shelflens.functions.scoring import Directions, slabs
+from shelflens.functions.matrices import slabs, to_matrix, true_columns
+from shelflens.functions.scoring import Directions
 from shelflens.operators.clustering import improve_centres, random_directions, training_rows
 from shelflens.sources.staging import Staged
 
@@ -89,8 +89,8 @@ class Cells:
         def cells(vectors: pa.Array) -> pa.Array:
             directions = Directions(to_matrix(vectors))
             centres = _or_single_cell(shared.value, directions.rough.shape[1])
-            pieces = slabs(len(directions), _SCORES_AT_ONCE // len(centres))
-            return pa.concat_arrays([choose(directions.rough[rows] @ centres.T, centres, directions.margin) for rows in pieces])
+            pieces = (directions.rough[rows] for rows in slabs(len(directions), _SCORES_AT_ONCE // len(centres)))
+            return pa.concat_arrays([choose(piece @ centres.T, centres, directions.margin) for piece in pieces])
 
         return cells("embedding")
 

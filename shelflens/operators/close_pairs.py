@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflens.functions.matrices import to_matrix
-from shelflens.functions.scoring import SCORE_STEP, Directions, Pairs, pairs_above, slabs
+from shelflens.functions.matrices import slabs, to_matrix
+from shelflens.functions.scoring import SCORE_STEP, Directions, Pairs, pairs_above
 from shelflens.functions.vectors import is_zero
-from shelflens.operators.components import merge_labels
 from shelflens.operators.cells import Cells
-from shelflens.operators.tiles import GROUPS, compare
+from shelflens.operators.components import merge_labels
+from shelflens.operators.tiles import GROUPS, compare, packed
 from shelflens.sources.staging import Staged, stage
 
 # Group 2c brings the queries at home in cell c, or visiting it, to the corpus rows at home there.
@@ -109,7 +109,7 @@ def _directed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _located(rows: Staged, cells: Cells, reach: float) -> DataFrame:
-    return rows.rows.withColumn("cells", cells.around(reach)).select("key", "embedding", "cells.*")
+    return packed(rows.rows.withColumn("cells", cells.around(reach))).select("key", "embedding", "cells.*")
 
 
 def _grouped(located: DataFrame, groups: str) -> DataFrame:

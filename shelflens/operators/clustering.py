@@ -5,8 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.matrices import sum_rows, to_matrix, unit_rows
-from shelflens.functions.scoring import slabs
+from shelflens.functions.matrices import slabs, sum_rows, to_matrix, unit_rows
 from shelflens.functions.vectors import is_zero
 from shelflens.operators.sums import sum_over_batches
 from shelflens.sources.staging import SERIAL, Staged, stage

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelflens.operators.skew import lookup
 from shelflens.settings import EDGES_PER_TASK
-from shelflens.sources.staging import stage
+from shelflens.sources.staging import stage, stage_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,13 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = stage(_choose_leaders(remaining.rows, seed=len(merges))).rows
         ends = lookup(remaining, {end: merged.toDF(end, f"new_{end}") for end in "ab"})
         contracted = ends.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        remaining = stage(contracted.where("a <> b").distinct())
+        remaining = stage_as_table(contracted.where("a <> b").distinct())
         merges.append(merged)
 
     components = _finish(remaining.rows)
     for merged in reversed(merges):
         followed = lookup(merged, {"leader": components.toDF("leader", "component")})
-        components = stage(followed.select("node", F.coalesce("component", "leader").alias("component"))).rows
+        components = stage_as_table(followed.selectExpr("node", "coalesce(component, leader) AS component")).rows
     return components
 
 
@@ -44,8 +44,8 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least(struct(xxhash64({seed}, a) AS draw, a AS leader), struct(xxhash64({seed}, b) AS draw, b AS leader))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
+    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS leader)" for end in "ab")
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS offer")
     return offers.groupBy("node").agg(F.min_by("offer.leader", "offer.draw").alias("leader"))
 
 

@@ -7,8 +7,8 @@ from shelflens.encoders.base import Encoder
 from shelflens.functions.paths import file_name, is_listed, product_of_path
 from shelflens.functions.text import to_base64
 from shelflens.operators.skew import is_small
-from shelflens.operators.store import indexable
-from shelflens.sources.staging import spread
+from shelflens.operators.store import indexable, named_paths
+from shelflens.sources.staging import spread, stage
 
 UNREADABLE = "unreadable_picture"
 CORPUS_COLUMNS = ["path", "image_name", "product_id", "embedding", "bs64"]
@@ -20,7 +20,21 @@ class CorpusError(RuntimeError):
 
 def catalog_pictures(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """The path and content of the indexable files, spread out for work on their pixels."""
-    return indexable(spread(files.select("path", "content")), catalog)
+    return named_pictures(spread(files.select("path", "content")), catalog)
+
+
+def named_pictures(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The indexable `files`, picked without shuffling their bytes where that can be done.
+
+    A small catalog is broadcast. A large one is matched with the paths alone first, and if it names all but
+    a few listed files, those few are broadcast instead. Only failing that are the files shuffled, once.
+    """
+    if not is_small(catalog.select("image")):
+        listed = files.where(is_listed("path"))
+        unnamed = stage(listed.select("path").join(named_paths(catalog).distinct(), "path", "left_anti"))
+        if unnamed.fits_broadcast:
+            return listed.join(F.broadcast(unnamed.rows), "path", "left_anti")
+    return indexable(files, catalog)
 
 
 def embedded(pictures: DataFrame, encoder: Encoder) -> DataFrame:

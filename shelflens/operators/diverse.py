@@ -44,7 +44,7 @@ def diverse_nearest(
         unfinished = walked.where(is_open).select("query_id", "kept")
         if unfinished.isEmpty():
             break
-        again = queries.join(unfinished, "query_id").select("query_id", "embedding", F.col("kept.embedding").alias("shown"))
+        again = queries.join(unfinished, "query_id").selectExpr("query_id", "embedding", "kept.embedding AS shown")
         hits = nearest(again, corpus, shortlist, unlike=("shown", alike_from))
 
     kept = appended(finished).select("query_id", F.posexplode("kept").alias("position", "hit"))

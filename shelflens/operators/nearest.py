@@ -15,11 +15,13 @@ from shelflens.functions.matrices import (
     place_in_run,
     positions_by_value,
     row_ids,
+    slabs,
+    to_bytes,
     to_matrix,
     unit_rows,
     value_ids,
 )
-from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, rounded, slabs
+from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, rounded
 from shelflens.functions.vectors import fingerprint
 from shelflens.operators.skew import lookup
 from shelflens.operators.tiles import GROUPS, compare
@@ -109,12 +111,15 @@ def place_of_target(queries: DataFrame, corpus: DataFrame, corpus_key: str = "pa
         before, after = np.searchsorted(keys, targets, "left"), np.searchsorted(keys, targets, "right")
         # Rows before the target are ahead from an equal score on, rows after it from the next higher score.
         equal = asked["target_score"].to_numpy() - SCORE_STEP / 2
-        left, right = unit_rows(to_matrix(asked[_VECTOR])), unit_rows(to_matrix(entries[_VECTOR]))
-        ahead = np.zeros(len(left), np.int64)
-        for rows in slabs(len(left), max(1, _SCORES_AT_ONCE // len(right))):
-            for row, cosines in enumerate(left[rows] @ right.T, rows.start):
-                ahead[row] += np.count_nonzero(cosines[: before[row]] >= equal[row])
-                ahead[row] += np.count_nonzero(cosines[after[row] :] >= equal[row] + SCORE_STEP)
+        left, right = to_matrix(asked[_VECTOR]), unit_rows(to_matrix(entries[_VECTOR]))
+        # Queries with equal vectors share one row of cosines.
+        alike, ahead = list(positions_by_value(to_bytes(left)).values()), np.zeros(len(left), np.int64)
+        for some in slabs(len(alike), max(1, _SCORES_AT_ONCE // len(right))):
+            distinct = unit_rows(left[[rows[0] for rows in alike[some]]])
+            for rows, cosines in zip(alike[some], distinct @ right.T):
+                for row in rows:
+                    ahead[row] += np.count_nonzero(cosines[: before[row]] >= equal[row])
+                    ahead[row] += np.count_nonzero(cosines[after[row] :] >= equal[row] + SCORE_STEP)
         yield asked.select(carried.names).append_column("ahead", pa.array(ahead))
 
     schema = StructType(list(carried)).add("ahead", "long")

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.matrices import sum_rows, to_matrix, unit_rows
-from shelflens.functions.scoring import slabs
+from shelflens.functions.matrices import contiguous, from_bytes, slabs, sum_rows, to_bytes, to_matrix, unit_rows
 from shelflens.operators.clustering import random_directions, training_rows
 from shelflens.operators.nearest import nearest
 from shelflens.operators.sums import sum_over_batches
@@ -44,8 +43,7 @@ class ProductQuantizer:
 
         @F.arrow_udf("binary")
         def compress(vectors: pa.Array) -> pa.Array:
-            codes = _nearest_codewords(unit_rows(to_matrix(vectors)), codebook)
-            return pa.array([code.tobytes() for code in codes], pa.binary())
+            return to_bytes(_nearest_codewords(unit_rows(to_matrix(vectors)), codebook))
 
         return compress(vector)
 
@@ -54,7 +52,7 @@ class ProductQuantizer:
         codebook = self.codebook
 
         def expand(column: pa.ChunkedArray) -> np.ndarray:
-            codes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+            codes = from_bytes(contiguous(column), len(codebook))
             return codebook[np.arange(len(codebook)), codes].reshape(len(codes), -1)
 
         return nearest(queries, compressed.withColumnRenamed("code", "embedding"), k, decode=expand)

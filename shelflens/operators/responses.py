@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.paths import file_name, product_of_path
+from shelflens.operators.approximate import DEFAULT_RECALL, CellIndex
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.skew import lookup, with_keys_of
 from shelflens.operators.status import joined_pages
@@ -27,15 +28,24 @@ _INFO_MODES = {"all": "hits.info", "last": "slice(hits.info, -1, 1)"}
 _NO_HITS = '{"images":[],"bs64_images":[],"info":[]}'
 
 
-def question_hits(valid_requests: DataFrame, corpus: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The question, path, score and rank of the `k` best pictures for each distinct question."""
+def question_hits(
+    valid_requests: DataFrame, corpus: DataFrame | CellIndex, k: int = DEFAULT_K, recall: float = DEFAULT_RECALL
+) -> DataFrame:
+    """The question, path, score and rank of the `k` best pictures for each distinct question.
+
+    Plain vectors are searched exactly, and an index at the wanted `recall`.
+    """
     questions = valid_requests.select("question", "embedding").dropDuplicates(["question"])
+    if isinstance(corpus, CellIndex):
+        return corpus.search(stage(questions).rows, k, recall, query_key="question")
     return nearest(questions, corpus.select("path", "embedding"), k, query_key="question")
 
 
-def request_hits(valid_requests: DataFrame, corpus: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def request_hits(
+    valid_requests: DataFrame, corpus: DataFrame | CellIndex, k: int = DEFAULT_K, recall: float = DEFAULT_RECALL
+) -> DataFrame:
     """The hits of each request, with its own columns. The requests are read twice, so save or stage them."""
-    answers = question_hits(valid_requests, corpus, k)
+    answers = question_hits(valid_requests, corpus, k, recall)
     return lookup(valid_requests.drop("embedding"), {"question": answers}, "inner").drop("question")
 
 

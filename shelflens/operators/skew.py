@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.settings import BROADCAST_BYTES, ROWS_PER_KEY
+from shelflens.settings import ROWS_PER_KEY
 from shelflens.sources.staging import SERIAL, Staged, estimated_size, rows_of, stage
 
 # Only this many keys are split, which bounds the list that is broadcast. No row is lost by that:
 # any further key holds at most this fraction of the rows, and simply stays in one task.
 MOST_CROWDED_KEYS = 65_536
 
+_KEYS_IN_FILTER = 100
+# A sieve has at most this many rows of two numbers, 16 MiB, however many keys go into it.
+_SIEVE_WORDS = 2**20
+
 
 def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of `key` that have too many rows for one task, and the `parts` to split each into."""
@@ -22,8 +26,7 @@ def lookup(rows: DataFrame | Staged, tables: dict[str, DataFrame | Staged], how:
     """Join `rows` to each of `tables` on the column that it is listed under; `how` is left or inner.
 
     `rows` may be skewed in any way, while a table has few rows per key. A small table is broadcast. A large
-    one is cut down to the wanted keys first if `rows` are few, so that it is never shuffled whole. If `rows`
-    are many, their crowded keys are salted.
+    one is narrowed to the wanted keys before it is shuffled, and the crowded keys of `rows` are salted.
     """
     small = {key for key, table in tables.items() if is_small(table)}
     if small != tables.keys():
@@ -32,21 +35,37 @@ def lookup(rows: DataFrame | Staged, tables: dict[str, DataFrame | Staged], how:
     for key, table in tables.items():
         if key in small:
             joined = joined.join(F.broadcast(table.rows) if isinstance(table, Staged) else table, key, how)
-            continue
-        wanted = with_keys_of(rows_of(table), key, rows) if rows.fits_broadcast else rows_of(table)
-        crowded = rows.count > ROWS_PER_KEY.get(wanted.sparkSession) and stage(crowded_keys(rows.rows, key))
-        if crowded and crowded.count:
-            joined = _salted_join(joined, wanted, key, crowded.rows, how)
         else:
-            joined = joined.join(wanted, key, how)
+            joined = _balanced_join(joined, narrowed(rows_of(table), key, rows), key, rows, how)
     return joined.drop(SERIAL)
 
 
+def narrowed(table: DataFrame, key: str, wanted: Staged) -> DataFrame:
+    """`table` without most rows whose `key` is not in `wanted`, dropped where they lie. No wanted row is lost.
+
+    A handful of keys go into the scan as a filter. More are broadcast. Beyond that, they set the bits of a
+    sieve of fixed size, which lets some unwanted rows through. So many keys that they fill it drop nothing.
+    """
+    keys = wanted.rows.select(key)
+    if wanted.fits_broadcast and wanted.count <= _KEYS_IN_FILTER:
+        return table.where(F.col(key).isin([row[key] for row in keys.collect()]))
+    if wanted.fits_broadcast:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    if wanted.count > 64 * _SIEVE_WORDS:
+        return table
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {_SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    keys = keys.withColumn(key, F.col(key).try_cast(table.schema[key].dataType))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return table.join(F.broadcast(sieve), (word == sieve["_word"]) & (bit.bitwiseAND(sieve["_bits"]) != 0), "left_semi")
+
+
 def with_keys_of(rows: DataFrame, key: str, wanted: Staged) -> DataFrame:
-    """The `rows` whose `key` occurs in `wanted`. Both sides may be skewed."""
+    """Exactly the `rows` whose `key` occurs in `wanted`. Both sides may be skewed."""
+    likely = narrowed(rows, key, wanted)
     if wanted.fits_broadcast:
-        return rows.join(F.broadcast(wanted.rows.select(key)), key, "left_semi")
-    return lookup(rows, {key: stage(wanted.rows.select(key).distinct())}, "inner")
+        return likely
+    return lookup(likely, {key: stage(wanted.rows.select(key).distinct())}, "inner")
 
 
 def is_small(table: DataFrame | Staged) -> bool:
@@ -67,12 +86,16 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], *totals:
     return latest.select(*keys, *(f"_latest.{name}" for name in others if name not in total_names), *total_names)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, crowded: DataFrame, how: str) -> DataFrame:
-    """Deal the rows of each crowded key out to its parts, and copy its table rows to all of them."""
+def _balanced_join(rows: DataFrame, table: DataFrame, key: str, measured: Staged, how: str) -> DataFrame:
+    """Deal the rows of each key that is crowded in `measured` out to its parts, and copy its table rows to all."""
+    if measured.count <= ROWS_PER_KEY.get(rows.sparkSession):
+        return rows.join(table, key, how)
+    crowded = stage(crowded_keys(measured.rows, key).toDF("_crowded", "_parts"))
+    if not crowded.count:
+        return rows.join(table, key, how)
 
     def with_parts(frame: DataFrame) -> DataFrame:
-        parts = F.broadcast(crowded.select(F.col(key).alias("_crowded"), F.col("parts").alias("_parts")))
-        matched = frame.join(parts, F.col(key).eqNullSafe(F.col("_crowded")), "left")
+        matched = frame.join(F.broadcast(crowded.rows), F.col(key).eqNullSafe(F.col("_crowded")), "left")
         return matched.drop("_crowded").fillna({"_parts": 1})
 
     dealt = with_parts(rows).withColumn("_salt", F.pmod(F.hash(SERIAL), "_parts"))

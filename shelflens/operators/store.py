@@ -3,26 +3,43 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.paths import is_listed, picture_path
+from shelflens.functions.paths import below_picture_folder, in_picture_folder, is_listed, picture_path
 from shelflens.operators.skew import latest_per_key, lookup
 from shelflens.sources.archives import archive_members
 
 
+def named_paths(catalog: DataFrame) -> DataFrame:
+    """The `path` that each catalog row with a picture name points to."""
+    return catalog.where("image IS NOT NULL").select(picture_path("image").alias("path"))
+
+
 def indexable(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """The listed files that at least one catalog row names, each once."""
-    named = catalog.where("image IS NOT NULL").select(picture_path("image").alias("path")).distinct()
-    return files.where(is_listed("path")).join(named, "path", "left_semi")
+    return files.where(is_listed("path")).join(named_paths(catalog).distinct(), "path", "left_semi")
 
 
 def existing_picture_paths(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """One `path` for each catalog row whose picture is a listed file."""
-    named = catalog.where("image IS NOT NULL").select(picture_path("image").alias("path"))
-    return lookup(named, {"path": files.where(is_listed("path")).select("path")}, "inner")
+    return lookup(named_paths(catalog), {"path": files.where(is_listed("path")).select("path")}, "inner")
+
+
+def folder_counts(files: DataFrame) -> DataFrame:
+    """One row on the picture folder: n_files at any depth, direct n_entries, and n_jpg listed pictures."""
+    return files.where(in_picture_folder("path")).agg(
+        F.count("*").alias("n_files"),
+        F.count_distinct(F.substring_index(below_picture_folder("path"), "/", 1)).alias("n_entries"),
+        F.count_if(is_listed("path")).alias("n_jpg"),
+    )
 
 
 def screened_members(archives: DataFrame) -> DataFrame:
     """The files in `archives`, along with rows whose `error` is 'broken_archive' or 'unsafe_name'."""
-    members = archive_members(archives).where("kind IN ('file', 'broken', 'unsafe')")
+    return screened(archive_members(archives))
+
+
+def screened(members: DataFrame) -> DataFrame:
+    """Turn archive members into files with a `path`, and what can't be unpacked into rows with an `error`."""
+    members = members.where("kind IN ('file', 'broken', 'unsafe')")
     error = F.expr("CASE kind WHEN 'broken' THEN 'broken_archive' WHEN 'unsafe' THEN 'unsafe_name' END")
     return members.withColumn("error", error).drop("kind").withColumnRenamed("name", "path")
 

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.matrices import contiguous, to_lists, to_matrix
-from shelflens.functions.scoring import slabs
+from shelflens.functions.matrices import contiguous, slabs, to_lists, to_matrix
 from shelflens.functions.vectors import norm
 from shelflens.settings import BROADCAST_BYTES
 

@@ -6,6 +6,7 @@ the other is scanned where it lies. Otherwise both are hashed into blocks that m
 of rows that is too large for one tile gets a grid of its own.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflens.functions.matrices import flatten_lists, positions_by_value
+from shelflens.functions.matrices import flatten_lists, positions_by_value, to_bytes, to_matrix
 from shelflens.operators.skew import MOST_CROWDED_KEYS
 from shelflens.settings import TILE_ROWS
 from shelflens.sources.staging import SERIAL, Staged, rows_of, stage
@@ -60,10 +61,26 @@ def compare(
             for found in kernel(*map(pa.Table.from_struct_array, sides), key[1].as_py() if grouped else None):
                 yield from found.to_batches()
 
+    logging.getLogger(__name__).info("tiling %d queries against %d corpus rows", queries.count, corpus.count)
     tiles = _grid_per_group(queries, corpus) if grouped else _grid(queries, corpus)
     return Compared(tiles.groupBy(["tile", "group"] if grouped else "tile").applyInArrow(run_tile, schema), False)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Hold a single-precision `embedding` as plain bytes, for vectors that will be sent to tasks many times.
+
+    Spark hands a list to Python number by number, but bytes in one piece. `to_matrix` reads both forms.
+    """
+    if rows.schema["embedding"].dataType.simpleString() != "array<float>":
+        return rows
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return to_bytes(to_matrix(vectors))
+
+    return rows.withColumn("embedding", pack("embedding"))
+
+
 def _scan(large: DataFrame, small: Staged, kernel: Kernel, schema: StructType | str) -> DataFrame:
     """Call kernel(small side, block of the large side, group) without shuffling the large side."""
     spark = large.sparkSession
@@ -140,7 +157,8 @@ def _both_sides(queries: Staged, corpus: Staged) -> DataFrame:
     def folded(side: Staged, name: str) -> DataFrame:
         routing = [column for column in side.numbered.columns if column in (SERIAL, GROUPS)]
         own = [column for column in side.numbered.columns if column not in routing]
-        return side.numbered.select(*routing, F.lit(name == "query").alias("is_query"), F.struct(*own).alias(name))
+        is_query = F.lit(name == "query").alias("is_query")
+        return packed(side.numbered).select(*routing, is_query, F.struct(*own).alias(name))
 
     return folded(queries, "query").unionByName(folded(corpus, "entry"), allowMissingColumns=True)
 

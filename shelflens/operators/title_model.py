@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.encoders.words import WordVectors
-from shelflens.functions.matrices import contiguous, flatten_lists, to_lists, to_matrix, unit_rows
-from shelflens.functions.scoring import slabs
+from shelflens.functions.matrices import contiguous, flatten_lists, slabs, to_lists, to_matrix, unit_rows
 from shelflens.functions.text import words
 from shelflens.functions.vectors import divided, norm
 from shelflens.operators.sums import sum_over_batches, sum_vectors

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.operators.approximate import DEFAULT_RECALL, CellIndex, SavedCellIndex, approximate_nearest
+from shelflens.operators.graph import entry_node, graph_links, graph_nodes
 from shelflens.operators.nearest import DEFAULT_K, nearest, nearest_others
 from shelflens.operators.quantizer import ProductQuantizer
 from shelflens.operators.saved_vectors import distinct_usable, usable_queries
 from shelflens.settings import VECTOR_WIDTH
 from shelflens.sources.saved import SavedTable, appended
-from shelflens.sources.staging import side_by_side, stage
-from shelflens.sources.storage import output_folder
+from shelflens.sources.staging import rows_of, side_by_side, stage
+from shelflens.sources.storage import new_release, output_folder
 from shelflens.sources.tables import ShopData
 
 # The recall that the report's cheap and thorough settings aim for.
@@ -64,11 +65,11 @@ def approx_index_update(
 def approx_recall_report(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
     """Compare approximate with exact search, query by query, at a cheap and a thorough `effort`."""
     shop = ShopData(spark, data_dir)
-    queries, index = usable_queries(shop.query_vectors), CellIndex.build(distinct_usable(shop.image_vectors)).staged()
+    queries, index = usable_queries(shop.query_vectors), CellIndex.build(distinct_usable(shop.image_vectors))
     gaps = index.gaps_for(queries, k, list(EFFORTS.values()))
     exact, *found = side_by_side(
         spark,
-        partial(nearest, queries, index.entries.drop("cell"), k),
+        partial(nearest, queries, rows_of(index.entries).drop("cell"), k),
         *(partial(index.probe, queries, k, gap) for gap in gaps),
     )
 
@@ -101,3 +102,19 @@ def compressed_vector_search(
     loaded = ProductQuantizer.load(spark, f"{out}/codebook")
     hits = loaded.search(usable_queries(shop.query_vectors), compressed.read(), k)
     return hits.selectExpr("query_id", "rank", "path", "score AS estimate")
+
+
+def navigable_graph_index(
+    spark: SparkSession, data_dir: str, *, most_links: int = 32, out_dir: str | None = None
+) -> DataFrame:
+    """Save ``graph_index``, a layered neighbour graph that an online service can walk to answer a single query.
+
+    Its table ``nodes`` gives each path its vector and its node, which equal vectors share. Its table ``links``,
+    which is returned, lists the neighbours of each node on each layer. Its table ``entry`` says where to start.
+    """
+    vectors = distinct_usable(ShopData(spark, data_dir).image_vectors)
+    with new_release(spark, f"{output_folder(spark, out_dir)}/graph_index") as folder:
+        nodes = SavedTable(spark, f"{folder}/nodes").replace(graph_nodes(vectors))
+        SavedTable(spark, f"{folder}/entry").replace(entry_node(nodes.read()).select("node"))
+        links = SavedTable(spark, f"{folder}/links").replace(graph_links(nodes.read(), most_links))
+    return links.read()

@@ -8,8 +8,9 @@ from shelflens.functions.paths import picture_path, product_of_path
 from shelflens.functions.text import cleaned, to_base64
 from shelflens.functions.vectors import score
 from shelflens.operators.as_of import highest_known
+from shelflens.operators.bundle import encoder_and_vectors
 from shelflens.operators.catalog import current_rows
-from shelflens.operators.corpus import catalog_pictures, corpus_vectors, embedded
+from shelflens.operators.corpus import catalog_pictures, embedded
 from shelflens.operators.nearest import DEFAULT_K, nearest, nearest_others, place_of_target
 from shelflens.operators.requests import distinct_encoded, encoded
 from shelflens.operators.responses import request_hits
@@ -42,22 +43,26 @@ def self_retrieval_check(
     )
 
 
-def title_picture_agreement(spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None) -> DataFrame:
+def title_picture_agreement(
+    spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Score each catalog row's title against its own picture. Low scores point to wrong photos or descriptions."""
     shop = ShopData(spark, data_dir)
-    model = choose_encoder(shop, encoder)
+    model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
     titled = shop.catalog.where("product_title IS NOT NULL")
     rows = titled.select("row_no", "product_id", "product_title", picture_path("image").alias("path"))
-    pictured = lookup(rows, {"path": corpus_vectors(shop.files, shop.catalog, model)}, "inner")
+    pictured = lookup(rows, {"path": corpus}, "inner")
     both = model.embed_texts(pictured, "product_title", "title_embedding")
     return both.select("row_no", "product_id", "path", score("title_embedding", "embedding").alias("score"))
 
 
-def title_retrieval_quality(spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None) -> DataFrame:
+def title_retrieval_quality(
+    spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Per product type, how often a search for a product's title finds its own picture, and the mean 1/rank."""
     shop = ShopData(spark, data_dir)
-    model = choose_encoder(shop, encoder)
-    corpus = stage(corpus_vectors(shop.files, shop.catalog, model)).rows
+    model, vectors = encoder_and_vectors(shop, encoder, bundle_dir)
+    corpus = stage(vectors).rows
     current = current_rows(shop.catalog, "product_type", "product_title", "image").where("product_title IS NOT NULL")
     products = current.withColumns({"product_type": cleaned("product_type"), "target": picture_path("image")})
     pictured = lookup(products, {"target": corpus.toDF("target", "picture")}, "inner")
@@ -78,12 +83,12 @@ def title_retrieval_quality(spark: SparkSession, data_dir: str, *, encoder: Enco
 
 
 def encoder_neighbour_overlap(
-    spark: SparkSession, data_dir: str, *, k: int = 10, encoder: EncoderChoice = None
+    spark: SparkSession, data_dir: str, *, k: int = 10, encoder: EncoderChoice = None, bundle_dir: str | None = None
 ) -> DataFrame:
     """How far the encoder and the saved vectors agree on each picture's `k` neighbours, before a change of model."""
     shop = ShopData(spark, data_dir)
-    own = corpus_vectors(shop.files, shop.catalog, choose_encoder(shop, encoder)).toDF("path", "own")
-    both = stage(own.join(distinct_usable(shop.image_vectors).toDF("path", "saved"), "path")).rows
+    _, own = encoder_and_vectors(shop, encoder, bundle_dir)
+    both = stage(own.toDF("path", "own").join(distinct_usable(shop.image_vectors).toDF("path", "saved"), "path")).rows
 
     def neighbour_lists(space: str) -> DataFrame:
         neighbours = nearest_others(both.select("path", F.col(space).alias("embedding")), k, "path", "other")
@@ -117,11 +122,16 @@ FROM corpus LEFT JOIN hits USING (path) GROUP BY path
 
 
 def out_of_stock_hit_rate(
-    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, encoder: EncoderChoice = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = DEFAULT_K,
+    encoder: EncoderChoice = None,
+    bundle_dir: str | None = None,
 ) -> DataFrame:
     """Per day, how many hits were sold out by the reports that had come in when the request did."""
     shop = ShopData(spark, data_dir)
-    hits = _hits_of_valid_requests(shop, encoder, k)
+    hits = _hits_of_valid_requests(shop, encoder, bundle_dir, k)
     shown = hits.groupBy(product_of_path("path").alias("product_id"), F.col("received_at").alias("moment")).agg(
         F.expr("count(*) AS hits"), F.expr("count_if(rank = 1) AS requests")
     )
@@ -135,12 +145,14 @@ def out_of_stock_hit_rate(
     )
 
 
-def best_score_quantiles(spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None) -> DataFrame:
+def best_score_quantiles(
+    spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Percentiles of the best hit's score for text and for picture requests, to choose a 'no match' cut-off.
 
     They come from mergeable sketches and are off by at most one ten-thousandth of a route's requests.
     """
-    best = _hits_of_valid_requests(ShopData(spark, data_dir), encoder, k=1)
+    best = _hits_of_valid_requests(ShopData(spark, data_dir), encoder, bundle_dir, k=1)
     scores = F.percentile_approx("score", [percentile / 100 for percentile in PERCENTILES], accuracy=10_000)
     routes = best.groupBy("route").agg(F.count("*").alias("n_requests"), scores.alias("score"))
     lists = routes.withColumn("percentile", F.lit(list(PERCENTILES)))
@@ -148,7 +160,7 @@ def best_score_quantiles(spark: SparkSession, data_dir: str, *, encoder: Encoder
     return rows.select("route", "percentile", "n_requests", "score")
 
 
-def _hits_of_valid_requests(shop: ShopData, encoder: EncoderChoice, k: int) -> DataFrame:
-    model = choose_encoder(shop, encoder)
+def _hits_of_valid_requests(shop: ShopData, encoder: EncoderChoice, bundle_dir: str | None, k: int) -> DataFrame:
+    model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
     valid = stage(distinct_encoded(shop.requests, model).where("error IS NULL").drop("error")).rows
-    return request_hits(valid, corpus_vectors(shop.files, shop.catalog, model), k)
+    return request_hits(valid, corpus, k)

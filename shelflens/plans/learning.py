@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.encoders import EncoderChoice, choose_encoder
-from shelflens.functions.text import cleaned
+from shelflens.encoders import EncoderChoice
+from shelflens.functions.text import cleaned, plain_words
 from shelflens.functions.vectors import cosine, is_zero, score
+from shelflens.operators.bundle import encoder_and_vectors
 from shelflens.operators.clustering import cluster_membership, fit_clusters
-from shelflens.operators.corpus import corpus_vectors
 from shelflens.operators.label_centres import label_centres, nearest_label
-from shelflens.operators.nearest import nearest
+from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.projection import Projection
-from shelflens.operators.saved_vectors import distinct_usable, product_vectors
+from shelflens.operators.requests import LONGEST_TYPED_TEXT
+from shelflens.operators.saved_vectors import distinct_usable, product_vectors, searchable
 from shelflens.operators.skew import lookup
 from shelflens.operators.title_model import fit_title_model, predict_from_titles
 from shelflens.plans import sql_terms as sql
@@ -34,13 +35,14 @@ def cluster_corpus(spark: SparkSession, data_dir: str, *, clusters: int = 16, ou
     return vectors.withColumn("member", cluster_membership(spark, deciders, centres)).select("path", "member.*")
 
 
-def zero_shot_tags(spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None) -> DataFrame:
+def zero_shot_tags(
+    spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Tag every corpus picture with the product type and the colour whose name it matches best, without training."""
     shop = ShopData(spark, data_dir)
-    model = choose_encoder(shop, encoder)
+    model, pictures = encoder_and_vectors(shop, encoder, bundle_dir)
     values = shop.catalog.unpivot([], ["product_type", "colour"], "attribute", "tag").withColumn("tag", cleaned("tag"))
     tags = model.embed_texts(values.where("tag IS NOT NULL").distinct(), "tag", "embedding")
-    pictures = corpus_vectors(shop.files, shop.catalog, model)
     best = nearest(pictures, stage(tags), 1, query_key="path", corpus_key="tag", per="attribute")
     return best.select("path", "attribute", "tag", "score")
 
@@ -92,16 +94,30 @@ def learn_title_encoder(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
     With it, typed text can search a corpus whose own model is not at hand.
     """
-    shop, width = ShopData(spark, data_dir), VECTOR_WIDTH.get(spark)
-    vectors = product_vectors(shop.catalog, shop.image_vectors, "product_title").where(~is_zero("embedding"))
-    titled = vectors.selectExpr("product_id", _HELD_OUT, "product_title AS title", "embedding")
-    products = stage(titled.where("title IS NOT NULL")).rows
+    products, width = stage(_titled_products(ShopData(spark, data_dir))).rows, VECTOR_WIDTH.get(spark)
     table = SavedTable(spark, f"{output_folder(spark, out_dir)}/title_model")
     model = table.replace(fit_title_model(products.where("NOT held_out"), width)).read()
     predictions = predict_from_titles(model, width, products, "title", "predicted")
     return predictions.select("product_id", "held_out", "predicted", cosine("predicted", "embedding").alias("score"))
 
 
+def search_saved_vectors_by_text(
+    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, out_dir: str | None = None
+) -> DataFrame:
+    """Answer every typed request from the outside model's saved vectors, by way of the ``title_model``.
+
+    The model is first learnt from all products if `out_dir` has none.
+    """
+    shop, width = ShopData(spark, data_dir), VECTOR_WIDTH.get(spark)
+    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/title_model")
+    model = table.ensure(lambda: fit_title_model(_titled_products(shop), width)).read()
+    typed = shop.requests.where(F.length("text") <= LONGEST_TYPED_TEXT)
+    asked = stage(typed.select("request_id", plain_words("text").alias("words")).distinct())
+    queries = predict_from_titles(model, width, asked.rows.select("words").distinct(), "words", "embedding")
+    hits = nearest(queries, searchable(shop.image_vectors), k, query_key="words")
+    return lookup(asked, {"words": hits}, "inner").select("request_id", "rank", "path", "score")
+
+
 def reduce_vector_width(
     spark: SparkSession, data_dir: str, *, width: int = 32, out_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +137,12 @@ def _typed_products(shop: ShopData) -> DataFrame:
     return products.withColumn("product_type", cleaned("product_type"))
 
 
+def _titled_products(shop: ShopData) -> DataFrame:
+    vectors = product_vectors(shop.catalog, shop.image_vectors, "product_title").where(~is_zero("embedding"))
+    titled = vectors.selectExpr("product_id", _HELD_OUT, "product_title AS title", "embedding")
+    return titled.where("title IS NOT NULL")
+
+
 def _directed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct usable vectors that are not all zeros, staged for several passes."""
     return stage(distinct_usable(ShopData(spark, data_dir).image_vectors.where(~is_zero("embedding")))).rows

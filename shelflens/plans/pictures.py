@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.paths import PICTURE_FOLDER, below_picture_folder, in_picture_folder, is_listed
+from shelflens.functions.paths import PICTURE_FOLDER, is_listed
 from shelflens.functions.pictures import JPEG_QUALITY, as_jpeg, rgb_digest
 from shelflens.functions.text import to_base64
 from shelflens.operators.corpus import UNREADABLE, catalog_pictures
-from shelflens.operators.store import newest_versions, overlaid, screened_members, size_and_digest
+from shelflens.operators.store import folder_counts, newest_versions, overlaid, screened, size_and_digest
 from shelflens.plans import sql_terms as sql
 from shelflens.sources.archives import archive_members
 from shelflens.sources.folders import list_files, read_files, write_files
@@ -15,6 +15,7 @@ from shelflens.sources.saved import SavedTable, ScreenedTable
 from shelflens.sources.staging import spread, stage
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
+from shelflens.sources.zip_files import zip_file_members
 
 
 def folder_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +23,7 @@ def folder_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The three answers differ, and their gaps show subfolders and stray files.
     """
-    inside = ShopData(spark, data_dir).files.where(in_picture_folder("path"))
-    return inside.agg(
-        F.count("*").alias("n_files"),
-        F.count_distinct(F.substring_index(below_picture_folder("path"), "/", 1)).alias("n_entries"),
-        F.count_if(is_listed("path")).alias("n_jpg"),
-    )
+    return folder_counts(ShopData(spark, data_dir).files)
 
 
 FOLDER_COUNTS_SQL = f"""
@@ -37,6 +33,11 @@ FROM image_files WHERE starts_with(path, 'all_images/')
 """
 
 
+def count_stored_files(spark: SparkSession, store_root: str) -> DataFrame:
+    """The three counts of `folder_file_counts` for a real picture folder under `store_root`. No file is opened."""
+    return folder_counts(list_files(spark, store_root, PICTURE_FOLDER, recursive=True))
+
+
 def scan_image_folder(spark: SparkSession, store_root: str) -> DataFrame:
     """Read the ``*.jpg`` files of a real picture folder under `store_root`, giving path, size and sha256.
 
@@ -60,18 +61,24 @@ def unpack_image_archives(
     The last version of each name is chosen first, so every file is written once, by one task, to
     `store_root` (default ``<out_dir>/store``). What was skipped is saved as ``archive_problems``.
     """
-    shop, out = ShopData(spark, data_dir), output_folder(spark, out_dir)
-    members = stage(screened_members(shop.archives)).rows
-    delivered = stage(newest_versions(members.where("error IS NULL"))).rows
-
-    refused = write_files(delivered, store_root or f"{out}/store")
-    unwritable = delivered.join(refused, "path", "left_semi").withColumn("error", F.lit("unwritable_name"))
-    columns = ["archive_path", "member_no", "path", "error"]
-    problems = members.where("error IS NOT NULL").select(*columns).union(unwritable.select(*columns))
-    SavedTable(spark, f"{out}/archive_problems").replace(problems)
+    shop = ShopData(spark, data_dir)
+    delivered = _unpack(stage(archive_members(shop.archives)).rows, store_root, out_dir)
     return overlaid(shop.files, delivered, *size_and_digest())
 
 
+def unpack_zip_folder(
+    spark: SparkSession, zip_folder: str, *, store_root: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Unpack the real ``*.zip`` files in `zip_folder`, later names overwriting, and describe the files written.
+
+    Use it for archives too large for a table cell: each is unpacked by many tasks. In all else it works
+    like `unpack_image_archives`.
+    """
+    archives = list_files(spark, zip_folder).where(F.col("path").endswith(".zip"))
+    delivered = _unpack(zip_file_members(archives, zip_folder), store_root, out_dir)
+    return delivered.select("path", *size_and_digest(), "archive_path")
+
+
 def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored file, to tell which are pictures and which of those show the same pixels."""
     files = spread(ShopData(spark, data_dir).files.select("path", "content"))
@@ -98,3 +105,17 @@ def reencode_corpus_jpeg(
         F.when(F.col("picture").isNull(), UNREADABLE).alias("error"),
     )
     return ScreenedTable(spark, f"{output_folder(spark, out_dir)}/corpus_jpeg").replace(rows).accepted()
+
+
+def _unpack(members: DataFrame, store_root: str | None, out_dir: str | None) -> DataFrame:
+    """Write the newest version of each file among the staged `members`, record the problems, and return the files."""
+    spark = members.sparkSession
+    members, out = screened(members), output_folder(spark, out_dir)
+    delivered = stage(newest_versions(members.where("error IS NULL"))).rows
+
+    refused = write_files(delivered, store_root or f"{out}/store")
+    unwritable = delivered.join(refused, "path", "left_semi").withColumn("error", F.lit("unwritable_name"))
+    columns = ["archive_path", "member_no", "path", "error"]
+    problems = members.where("error IS NOT NULL").select(*columns).union(unwritable.select(*columns))
+    SavedTable(spark, f"{out}/archive_problems").replace(problems)
+    return delivered

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from shelflens.encoders import Encoder, EncoderChoice, choose_encoder
 from shelflens.functions.text import plain_words, to_base64
-from shelflens.operators.corpus import corpus_vectors, embedded
+from shelflens.operators.approximate import DEFAULT_RECALL, CellIndex
+from shelflens.operators.bundle import SearchBundle, encoder_and_vectors
+from shelflens.operators.corpus import embedded
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.requests import LONGEST_TYPED_TEXT, checked, distinct_encoded, encoded
 from shelflens.operators.responses import request_hits
 from shelflens.operators.skew import lookup
 from shelflens.operators.store import indexable
 from shelflens.sources.saved import ScreenedTable
-from shelflens.sources.staging import spread, stage
+from shelflens.sources.staging import side_by_side, spread, stage
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
 
@@ -35,22 +37,51 @@ def encode_requests(
 ) -> DataFrame:
     """Save ``encoded_requests``: text and picture requests in the corpus's vector space, invalid ones set aside."""
     shop = ShopData(spark, data_dir)
-    return _save_encoded(shop, choose_encoder(shop, encoder), out_dir).select("request_id", "route", "embedding")
+    valid = save_encoded_requests(shop, choose_encoder(shop, encoder), out_dir)
+    return valid.select("request_id", "route", "embedding")
 
 
 def search_by_text_or_image(
-    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, encoder: EncoderChoice = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = DEFAULT_K,
+    encoder: EncoderChoice = None,
+    bundle_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Answer every valid request with the paths of the `k` most similar catalog pictures.
 
     Invalid requests are set aside with their error in the quarantine of ``encoded_requests``.
     """
     shop = ShopData(spark, data_dir)
-    model = choose_encoder(shop, encoder)
-    hits = request_hits(_save_encoded(shop, model, out_dir), corpus_vectors(shop.files, shop.catalog, model), k)
+    model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
+    hits = request_hits(save_encoded_requests(shop, model, out_dir), corpus, k)
     return hits.select("request_id", "rank", "path", "score")
 
 
+def approx_request_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = DEFAULT_K,
+    recall: float = DEFAULT_RECALL,
+    encoder: EncoderChoice = None,
+    bundle_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Answer every valid request from a few cells of the corpus, for when both are too large for exact search.
+
+    About the share `recall` of the distinct requests' hits are the exact ones.
+    """
+    shop = ShopData(spark, data_dir)
+    model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
+    valid, index = side_by_side(
+        spark, lambda: save_encoded_requests(shop, model, out_dir), lambda: CellIndex.build(corpus)
+    )
+    return request_hits(valid, index, k, recall).select("request_id", "rank", "path", "score")
+
+
 def search_one_text(
     spark: SparkSession,
     data_dir: str,
@@ -58,36 +89,47 @@ def search_one_text(
     query: str | bytes = "Kid's shoes",
     k: int = DEFAULT_K,
     encoder: EncoderChoice = None,
+    bundle_dir: str | None = None,
 ) -> DataFrame:
     """Run one search over the whole corpus, and return its `k` best pictures in base64, ready to show.
 
     `query` is typed text, a picture's bytes, or a picture in base64 as a client would send it.
     """
     shop = ShopData(spark, data_dir)
-    model, one = choose_encoder(shop, encoder), spark.range(1, numPartitions=1).toDF("query_id")
+    model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
+    one = spark.range(1, numPartitions=1).toDF("query_id")
     if isinstance(query, str):
         asked = encoded(one.withColumn("text", F.lit(query)), model)
     else:
         asked = embedded(one.withColumn("content", F.lit(query)), model)
     refusal = F.raise_error(F.concat(F.lit("the query cannot be searched with: "), "error"))
     vector = asked.select("query_id", F.coalesce("embedding", refusal).alias("embedding"))
-    hits = nearest(vector, corpus_vectors(shop.files, shop.catalog, model), k)
-    shown = lookup(hits, {"path": shop.files.select("path", "content")})
-    return shown.select("rank", "path", "score", to_base64("content").alias("bs64"))
+    hits = nearest(vector, corpus, k)
+    if bundle_dir:
+        shown = lookup(hits, {"path": SearchBundle.load(spark, bundle_dir).corpus.select("path", "bs64")})
+    else:
+        shown = lookup(hits, {"path": shop.files.select("path", "content")}).withColumn("bs64", to_base64("content"))
+    return shown.select("rank", "path", "score", "bs64")
 
 
 def frequent_text_answers(
-    spark: SparkSession, data_dir: str, *, n_texts: int = 100, k: int = DEFAULT_K, encoder: EncoderChoice = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_texts: int = 100,
+    k: int = DEFAULT_K,
+    encoder: EncoderChoice = None,
+    bundle_dir: str | None = None,
 ) -> DataFrame:
     """Precompute the hits of the `n_texts` most frequent typed searches, to serve them from a cache."""
     shop = ShopData(spark, data_dir)
-    model = choose_encoder(shop, encoder)
+    model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
     typed = shop.requests.where(F.length("text") <= LONGEST_TYPED_TEXT)
     texts = typed.select("request_id", plain_words("text").alias("query_text")).where("query_text <> ''").distinct()
     counted = texts.groupBy("query_text").agg(F.count("*").alias("n_requests"))
     frequent = counted.orderBy(F.desc("n_requests"), "query_text").limit(n_texts)
     queries = model.embed_texts(frequent, "query_text", "embedding")
-    hits = nearest(queries, corpus_vectors(shop.files, shop.catalog, model), k, query_key="query_text")
+    hits = nearest(queries, corpus, k, query_key="query_text")
     return hits.select("query_text", "rank", "n_requests", "path", "score")
 
 
@@ -106,6 +148,7 @@ def match_stray_pictures(
     return hits.selectExpr("stray_path", "rank", "path", "score", "digest = stray_digest AS same_bytes")
 
 
-def _save_encoded(shop: ShopData, encoder: Encoder, out_dir: str | None) -> DataFrame:
+def save_encoded_requests(shop: ShopData, encoder: Encoder, out_dir: str | None) -> DataFrame:
+    """Write ``encoded_requests`` with its quarantine, and return the valid requests as read from it."""
     table = ScreenedTable(shop.spark, f"{output_folder(shop.spark, out_dir)}/encoded_requests")
     return table.replace(distinct_encoded(shop.requests.select("request_id", "text"), encoder)).accepted()

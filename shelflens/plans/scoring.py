@@ -22,14 +22,20 @@ from shelflens.sources.tables import ShopData
 
 
 def publish_search_bundle(
-    spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    encoder: EncoderChoice = None,
+    indexed: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Publish encoder, corpus and product lookup as ``bundle``, and describe them as loaded back.
 
-    The counts and totals let an operator compare two releases at a glance.
+    The counts and totals let an operator compare two releases at a glance. With `indexed`, the bundle also
+    holds an index for approximate scoring.
     """
     shop, path = ShopData(spark, data_dir), f"{output_folder(spark, out_dir)}/bundle"
-    SearchBundle.publish(shop, choose_encoder(shop, encoder), path)
+    SearchBundle.publish(shop, choose_encoder(shop, encoder), path, indexed)
     bundle = SearchBundle.load(spark, path)
 
     def describe(artifact: str, rows: DataFrame, entries: str, values: str, numbers: str) -> DataFrame:
@@ -64,16 +70,18 @@ def score_requests(
     k: int = DEFAULT_K,
     info: str = "all",
     strict: bool = False,
+    recall: float | None = None,
     bundle_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Save ``responses``: for each distinct request, JSON with its `k` best pictures and their product records.
 
     The scorer works from a saved bundle; see `open_bundle`. A bad request gets an `error` instead of a
-    response. With `strict`, a hit without a product record fails the job.
+    response. With `strict`, a hit without a product record fails the job. With a `recall`, the search is
+    approximate and finds about that share of the exact hits.
     """
     shop, out = ShopData(spark, data_dir), output_folder(spark, out_dir)
-    answered = open_bundle(shop, bundle_dir, out).score(shop.requests, k, info, strict)
+    answered = open_bundle(shop, bundle_dir, out).score(shop.requests, k, info, strict, recall)
     return SavedTable(spark, f"{out}/responses").replace(answered).read()
 
 

@@ -7,15 +7,18 @@ from pyspark.sql import SparkSession
 
 class Setting(NamedTuple):
     key: str
-    default: int
+    default: int | str
 
-    def get(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+    def get(self, spark: SparkSession) -> int | str:
+        return type(self.default)(spark.conf.get(self.key, str(self.default)))
 
 
 # The width of the vectors in image_vectors and query_vectors. Any other width is unusable.
 VECTOR_WIDTH = Setting("spark.shelflens.vectorWidth", 128)
 
+# What counts as a readable picture: "png" for 8-bit PNG, or "pillow" for JPEG and all else that Pillow opens.
+PICTURE_DECODER = Setting("spark.shelflens.pictureDecoder", "png")
+
 # The rest decide how work is split. They change plans, never exact results.
 
 # The most data that is sent to every executor. Anything larger is shuffled instead.

@@ -5,7 +5,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelflens.functions.paths import is_unsafe
 from shelflens.sources.staging import spread
 
-_MEMBERS = pa.schema(
+MEMBERS = pa.schema(
     [
         ("archive_path", pa.string()),
         ("delivered_at", pa.timestamp("us")),
@@ -27,7 +27,7 @@ _MEMBERS = pa.schema(
 )
 _BATCH_BYTES = 8 * 2**20
 # What zipfile and its decompressors raise on damaged, encrypted or unsupported data.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -47,8 +47,13 @@ def archive_members(archives: DataFrame) -> DataFrame:
     with any damage gives a single row of kind 'broken', and one without members a row of kind 'empty'.
     """
     members = spread(archives.select("archive_path", "delivered_at", "content")).mapInArrow(
-        _unpack, from_arrow_schema(_MEMBERS, prefer_timestamp_ntz=True)
+        _unpack, from_arrow_schema(MEMBERS, prefer_timestamp_ntz=True)
     )
+    return with_kind(members)
+
+
+def with_kind(members: DataFrame) -> DataFrame:
+    """Replace the column `sound` by the `kind` of each row."""
     kind = (
         F.when(~F.col("sound"), "broken")
         .when(F.col("name").isNull(), "empty")
@@ -59,31 +64,39 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return members.withColumn("kind", kind).drop("sound")
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Send `rows` on in batches of bounded size, however much an archive holds."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += len(row.get("content", b"")) + 256
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    yield pa.RecordBatch.from_pylist(pending, schema)
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members leave in batches of bounded size, however much an archive holds."""
-    rows, size = [], 0
-    for batch in batches:
-        for archive in batch.to_pylist():
-            for member in _members(archive.pop("content")):
-                rows.append(archive | member)
-                size += len(member.get("content", b"")) + 256
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
+    archives = (archive for batch in batches for archive in batch.to_pylist())
+    members = (archive | member for archive in archives for member in _members(archive.pop("content")))
+    return in_batches(members, MEMBERS)
 
 
 def _members(content: bytes) -> Iterator[dict]:
+    """Nothing leaves before all members have passed their checksums. Large archives are read twice for that."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        for entry in archive.infolist():
-            with archive.open(entry) as member:
-                while member.read(_BATCH_BYTES):
-                    pass
-    except _DAMAGE:
+        entries = archive.infolist()
+        contents = map(archive.read, entries)
+        if sum(entry.file_size for entry in entries) <= _BATCH_BYTES:
+            contents = list(contents)
+        else:
+            for entry in entries:
+                archive.read(entry)
+    except DAMAGE:
         yield {"sound": False, "member_no": 0}
         return
-    if not archive.infolist():
+    if not entries:
         yield {"sound": True, "member_no": 0}
-    for number, entry in enumerate(archive.infolist(), start=1):
-        yield {"sound": True, "member_no": number, "name": entry.orig_filename, "content": archive.read(entry)}
+    for number, (entry, unpacked) in enumerate(zip(entries, contents), start=1):
+        yield {"sound": True, "member_no": number, "name": entry.orig_filename, "content": unpacked}

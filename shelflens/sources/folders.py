@@ -1,7 +1,8 @@
 """Folders of real files as tables of path, modified_at and content, read and written by tasks.
 
-Spark's binaryFile source leaves out empty files and names that start with an underscore, and holds the
-whole listing in one process. A store has to be checked against its catalog file by file, so it is not used.
+Spark's file sources leave out empty files and names that start with an underscore, and hold the whole listing
+in one process. A store has to be checked against its catalog file by file, so they are used only for what they
+alone can do: following a folder as a stream, and decoding pictures in the JVM.
 """
 
 import errno
@@ -11,15 +12,20 @@ from collections.abc import Iterator
 from itertools import batched
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.paths import is_unsafe
+from shelflens.functions.paths import file_name, is_unsafe
+from shelflens.functions.png import encode_png
+from shelflens.schemas import conform
 from shelflens.sources.staging import stage
-from shelflens.sources.storage import qualified
+from shelflens.sources.storage import qualified, without_wildcards
+from shelflens.sources.tables import file_stream_reader
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_TASK = 20_000
 _NAMES_PER_BATCH = 10_000
 _CONTENTS_PER_BATCH = 256
@@ -32,7 +38,7 @@ def list_files(spark: SparkSession, root: str, folder: str = "", recursive: bool
     location = qualified(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(location)
+        files, base = file_system(location)
         for batch in batches:
             for parent in batch["path"].to_pylist():
                 for entries in batched(_entries(files, posixpath.join(base, parent)), _NAMES_PER_BATCH):
@@ -56,7 +62,7 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
     location, names = qualified(spark, root), stage(paths.select("path"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(location)
+        files, base = file_system(location)
         for batch in batches:
             for some in batched(batch["path"].to_pylist(), _CONTENTS_PER_BATCH):
                 infos = files.get_file_info([posixpath.join(base, path) for path in some])
@@ -69,6 +75,36 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
     return names.rows.repartition(tasks, "path").mapInArrow(read, schema)
 
 
+def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
+    """The files directly in `folder` as a stream, including those that are added later."""
+    reader = file_stream_reader(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
+    location = qualified(spark, root)
+    files = reader.load(without_wildcards(f"{location}/{folder}"), schema=_BINARY_FILE)
+    relative = F.substr("path", F.lit(len(location) + 2)).alias("path")
+    arrived = conform(files.select(relative, F.col("modificationTime").alias("modified_at"), "content"), "image_files")
+    return arrived.where(F.col("path") == F.concat(F.lit(f"{folder}/"), file_name("path")))
+
+
+def read_pictures_as_png(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The pictures directly in `folder`, decoded by the JVM from JPEG, GIF, BMP or PNG and stored again as PNG.
+
+    A file that is no such picture has empty content.
+    """
+
+    @F.arrow_udf("binary")
+    def as_png(images: pa.Array) -> pa.Array:
+        return pa.array([_as_png(**image.as_py()) for image in images], pa.binary())
+
+    images = spark.read.format("image").load(without_wildcards(f"{root}/{folder}"))
+    name = F.url_decode(F.replace(file_name("image.origin"), F.lit("+"), F.lit("%2B")))
+    files = images.select(
+        F.concat(F.lit(f"{folder}/"), name).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        as_png(F.struct("image.height", "image.width", "image.data")).alias("content"),
+    )
+    return conform(files, "image_files")
+
+
 def write_files(rows: DataFrame, root: str) -> DataFrame:
     """Write each row's `content` to its `path` under `root`, overwriting, and return the paths refused.
 
@@ -78,7 +114,7 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
     location = qualified(rows.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(location)
+        files, base = file_system(location)
         for batch in batches:
             refused = [
                 row["path"]
@@ -91,7 +127,7 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
     return stage(marked.mapInArrow(write, "path string")).rows
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location as Hadoop writes it."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
@@ -111,6 +147,14 @@ def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
                     yield entry.name, not entry.is_file()
 
 
+def _as_png(height: int, width: int, data: bytes) -> bytes:
+    """Spark's image source gives a pixel as grey, or as blue, green, red and perhaps alpha."""
+    if not data:
+        return b""
+    samples = np.frombuffer(data, np.uint8).reshape(height, width, -1)
+    return encode_png(samples[..., [0, 0, 0] if samples.shape[2] == 1 else [2, 1, 0]])
+
+
 def _content(files: fs.FileSystem, path: str) -> bytes:
     with files.open_input_stream(path, compression=None) as stream:
         return stream.read()

@@ -6,7 +6,7 @@ Nested columns are JSON. No cell holds a raw line break, so large files can be s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.sources.storage import read_manifest, unique_name, without_wildcards, write_manifest
+from shelflens.sources.storage import current_release, new_release, without_wildcards
 
 _SCHEMA = (
     "row_no bigint, product_id bigint, information string, image string, "
@@ -28,26 +28,16 @@ _DIALECT = {
 
 def write_item_csv(enriched: DataFrame, path: str) -> None:
     """Export the enriched catalog. Once complete, it replaces any earlier export in `path`."""
-    spark, folder = enriched.sparkSession, unique_name("csv")
-    previous = read_manifest(spark, path)
     cells = {name: F.to_json(name, {"ignoreNullFields": "false"}) for name in _NESTED}
     flat = enriched.withColumns(cells | {"image": _replace_all(F.col("image"), _ESCAPES)})
-    flat.select(*_COLUMNS).write.options(**_DIALECT).csv(f"{path}/{folder}")
-    write_manifest(spark, path, {"folder": folder}, after=previous)
-
-
-def item_csv_folder(spark: SparkSession, path: str) -> str:
-    """The folder with the CSV files of the current export."""
-    manifest = read_manifest(spark, path)
-    if manifest is None:
-        raise FileNotFoundError(f"no complete export in {path}")
-    return f"{path}/{manifest['folder']}"
+    with new_release(enriched.sparkSession, path) as folder:
+        flat.select(*_COLUMNS).write.options(**_DIALECT).csv(folder)
 
 
 def read_item_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the current export. A wrong header or a damaged line fails the job."""
     reader = spark.read.schema(_SCHEMA).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    rows = reader.csv(without_wildcards(item_csv_folder(spark, path)))
+    rows = reader.csv(without_wildcards(current_release(spark, path)))
     unescapes = [(escaped, plain) for plain, escaped in reversed(_ESCAPES)]
     return rows.withColumn("image", _replace_all(F.col("image"), unescapes))
 

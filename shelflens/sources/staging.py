@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflens.settings import BROADCAST_BYTES
-from shelflens.sources.storage import shared_folder
+from shelflens.sources.storage import shared_folder, unique_name, without_wildcards
 
 # A number that tells staged rows apart, even equal ones, and stays the same when a task is retried.
 SERIAL = "_serial"
@@ -21,7 +21,7 @@ _LEAST_BYTES_PER_TASK = 128 * 2**10
 
 @dataclass(frozen=True)
 class Staged:
-    """Checkpointed rows with their measured number and size."""
+    """Rows on shared storage, with their measured number and size."""
 
     numbered: DataFrame
     count: int
@@ -42,15 +42,22 @@ class Staged:
 
 def stage(frame: DataFrame | Staged) -> Staged:
     """Compute `frame` once into a checkpoint, measuring it in the same pass."""
-    if isinstance(frame, Staged):
-        return frame
-    shared_folder(frame.sparkSession)
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
-    measured = Observation()
-    observed = frame.observe(measured, F.expr("count(*) AS count"), F.expr(f"sum({row_bytes}) AS size"))
-    numbered = observed.withColumn(SERIAL, F.monotonically_increasing_id()).checkpoint()
-    totals = measured.get
-    return Staged(numbered, totals["count"], totals["size"] or 0)
+    return frame if isinstance(frame, Staged) else _measured(frame, lambda rows: rows.checkpoint())
+
+
+def stage_as_table(frame: DataFrame) -> Staged:
+    """Like `stage`, but into Parquet files. Use it for the state of a long loop.
+
+    A checkpoint inherits the optimizer's size estimate, which joins multiply from pass to pass without bound.
+    """
+    spark = frame.sparkSession
+    folder = f"{shared_folder(spark)}/{unique_name('staged')}"
+
+    def write(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(without_wildcards(folder))
+
+    return _measured(frame, write)
 
 
 def rows_of(frame: DataFrame | Staged) -> DataFrame:
@@ -63,10 +70,12 @@ def estimated_size(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly work per row, unless its file splits do so already."""
+    """Deal a scan of few, small files out to all cores before costly work per row. Others are left as they lie."""
     size, cores = estimated_size(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else frame
+    if size >= cores * _SPLIT_BYTES or tasks <= max(1, len(frame.inputFiles())):
+        return frame
+    return frame.repartition(tasks)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -77,6 +86,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
+def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Staged:
+    shared_folder(frame.sparkSession)
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+    measured = Observation()
+    observed = frame.observe(measured, F.expr("count(*) AS count"), F.expr(f"sum({row_bytes}) AS size"))
+    numbered = store(observed.withColumn(SERIAL, F.monotonically_increasing_id()))
+    totals = measured.get
+    return Staged(numbered, totals["count"], totals["size"] or 0)
+
+
 def _bytes_of(value: str, kind: T.DataType) -> str:
     """SQL for the bytes that a value takes in an Arrow batch."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

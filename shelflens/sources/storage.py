@@ -1,12 +1,17 @@
 """Locations on shared storage, and the small manifests that mark what is complete there."""
 
 import json
+import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 8 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
@@ -26,7 +31,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job saves its tables: `out_dir` if given, else a new folder in the shared one."""
-    return out_dir or f"{shared_folder(spark)}/{unique_name('shelflens')}"
+    if not out_dir:
+        out_dir = f"{shared_folder(spark)}/{unique_name('shelflens')}"
+        logging.getLogger(__name__).info("no out_dir given; saving under %s", out_dir)
+    return out_dir
 
 
 def unique_name(prefix: str) -> str:
@@ -44,17 +52,26 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one file of bounded size, such as a manifest or a model."""
+    files, target = _locate(spark, path)
+    with closing(files.open(target)) as stream:
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_CHUNK_BYTES)), b""))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one new file. Fails if it exists."""
+    files, target = _locate(spark, path)
+    with closing(files.create(target, False)) as stream:
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
+
+
 def read_manifest(spark: SparkSession, folder: str) -> dict | None:
     """The newest manifest in `folder`, or None if nothing was ever completed there."""
     files, pattern = _locate(spark, f"{without_wildcards(folder)}/_manifests/*.json")
     found = files.globStatus(pattern)
-    if not found:
-        return None
-    stream = files.open(found[len(found) - 1].getPath())
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, found[len(found) - 1].getPath().toString())) if found else None
 
 
 def write_manifest(spark: SparkSession, folder: str, content: dict, after: dict | None) -> None:
@@ -62,15 +79,30 @@ def write_manifest(spark: SparkSession, folder: str, content: dict, after: dict
     version = after["version"] + 1 if after else 1
     files, final = _locate(spark, f"{folder}/_manifests/{version:010d}.json")
     draft = final.suffix("." + unique_name("draft"))
-    stream = files.create(draft)
-    try:
-        stream.write(json.dumps(content | {"version": version}, indent=1).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), json.dumps(content | {"version": version}, indent=1).encode())
     if files.exists(final) or not files.rename(draft, final):
         raise RuntimeError(f"another job changed {folder} at the same time")
 
 
+@contextmanager
+def new_release(spark: SparkSession, folder: str, **details) -> Iterator[str]:
+    """Give out a new subfolder for files that belong together. It becomes current only if the block succeeds.
+
+    Until then readers get the release before, or none. `details` are noted in the manifest.
+    """
+    previous, name = read_manifest(spark, folder), unique_name("release")
+    yield f"{folder}/{name}"
+    write_manifest(spark, folder, {"release": name} | details, after=previous)
+
+
+def current_release(spark: SparkSession, folder: str) -> str:
+    """The subfolder that `new_release` completed last."""
+    manifest = read_manifest(spark, folder)
+    if manifest is None:
+        raise FileNotFoundError(f"no complete release in {folder}")
+    return f"{folder}/{manifest['release']}"
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for `path`."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelflens.schemas import SCHEMAS, conform
 from shelflens.sources.storage import without_wildcards
@@ -20,15 +21,28 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(without_wildcards(f"{data_dir}/{table}.parquet")), table)
 
 
+def create_table(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Write `rows` where `read_table` finds them, and return them as read. Fails if the table exists."""
+    writer = conform(rows, table).write.format("parquet").mode("errorifexists")
+    if data_dir.startswith(DATABASE_PREFIX):
+        writer.saveAsTable(f"{data_dir.removeprefix(DATABASE_PREFIX)}.{table}")
+    else:
+        writer.save(f"{data_dir}/{table}.parquet")
+    return read_table(rows.sparkSession, data_dir, table)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files of a table as a stream, including those that are added later."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch)
     if data_dir.startswith(DATABASE_PREFIX):
         return conform(reader.table(f"{data_dir.removeprefix(DATABASE_PREFIX)}.{table}"), table)
-    # Spark's file stream refuses a single file by name but takes it by pattern. Its default is to
-    # ignore files that are a week older than the newest, which would lose late deliveries.
-    pattern = f"{without_wildcards(data_dir)}/{{{table}.parquet}}"
-    return reader.schema(SCHEMAS[table]).option("maxFileAge", "36500d").parquet(pattern)
+    # Spark's file stream refuses a single file by name but takes it by pattern.
+    return reader.schema(SCHEMAS[table]).parquet(f"{without_wildcards(data_dir)}/{{{table}.parquet}}")
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes files of any age. Spark's default ignores those a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 class ShopData:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflens.encoders import EncoderChoice, choose_encoder
-from shelflens.functions.paths import is_listed
-from shelflens.operators.corpus import corpus_entries
+from shelflens.functions.paths import PICTURE_FOLDER, is_listed
+from shelflens.operators.corpus import corpus_entries, named_pictures
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.saved_vectors import searchable, usable_queries
-from shelflens.operators.store import indexable, newest_versions, screened_members, size_and_digest
+from shelflens.operators.store import newest_versions, screened_members, size_and_digest
 from shelflens.plans import sql_terms as sql
+from shelflens.sources.folders import stream_files
 from shelflens.sources.saved import SavedTable, ScreenedTable, combined
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import output_folder
@@ -39,20 +40,25 @@ def stream_embed_new_images(
     spark: SparkSession,
     data_dir: str,
     *,
+    store_root: str | None = None,
     encoder: EncoderChoice = None,
     pace: Pace = Pace(),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Embed catalog pictures as they arrive and append them to ``streamed_corpus``, each path once.
 
+    The stream follows the table image_files, or the real picture folder under `store_root` if that is given.
     Unreadable files go to the table's quarantine.
     """
     shop = ShopData(spark, data_dir)
     model, catalog = choose_encoder(shop, encoder), shop.catalog
     table = ScreenedTable(spark, f"{output_folder(spark, out_dir)}/streamed_corpus")
-    files = pace.read(spark, data_dir, "image_files").where(is_listed("path")).select("path", "content")
-    unseen = first_arrivals(files, "path")
-    run_into(table, unseen, lambda new: corpus_entries(indexable(new, catalog), model), pace, stateful=True)
+    if store_root:
+        files = stream_files(spark, store_root, PICTURE_FOLDER, pace.files_per_batch)
+    else:
+        files = pace.read(spark, data_dir, "image_files")
+    unseen = first_arrivals(files.where(is_listed("path")).select("path", "content"), "path")
+    run_into(table, unseen, lambda new: corpus_entries(named_pictures(new, catalog), model), pace, stateful=True)
     return table.accepted().select("path", "image_name", "embedding", "bs64")
 
 

@@ -36,26 +36,27 @@ def stream_score_requests(
     out = output_folder(spark, out_dir)
     bundle = open_bundle(ShopData(spark, data_dir), bundle_dir, out)
     table = SavedTable(spark, f"{out}/streamed_responses")
-    run_into(table, _new_requests(spark, data_dir, pace), lambda new: bundle.score(new, k, info), pace, stateful=True)
+    requests = first_arrivals(pace.read(spark, data_dir, "search_requests"), "request_id")
+    run_into(table, requests, lambda new: bundle.score(new, k, info), pace, stateful=True)
     return table.read()
 
 
 def stream_request_traffic(
     spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), out_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``request_traffic``, the daily counts of text, picture and failed requests, late ones included."""
+    """Keep ``request_traffic``, the daily counts of text, picture and failed requests, late ones included.
+
+    Requests are judged where they lie, so the shuffle that finds the resent ones carries no pictures.
+    """
 
     def count(requests: DataFrame) -> DataFrame:
-        days = checked(requests).groupBy(F.to_date("received_at").alias("day"))
+        days = requests.groupBy(F.to_date("received_at").alias("day"))
         return days.agg(*(F.expr(counter).alias(name) for name, counter in _TRAFFIC_COUNTS.items()))
 
     def add_up(days: DataFrame) -> DataFrame:
         return days.groupBy("day").agg(*(F.sum(name).alias(name) for name in _TRAFFIC_COUNTS))
 
     table = SavedTable(spark, f"{output_folder(spark, out_dir)}/request_traffic", combined(add_up))
-    run_into(table, _new_requests(spark, data_dir, pace), count, pace, stateful=True)
+    judged = checked(pace.read(spark, data_dir, "search_requests")).drop("text", "picture")
+    run_into(table, first_arrivals(judged, "request_id"), count, pace, stateful=True)
     return table.read()
-
-
-def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return first_arrivals(pace.read(spark, data_dir, "search_requests"), "request_id")
