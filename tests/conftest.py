@@ -18,9 +18,17 @@ _SHOPS = os.environ.get("TEST_SHOPS", "sf0.01,awkward:huge").split(",")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that retries a failed task once. Its JVM is tuned for many short jobs."""
     session = build_session(
-        "local[4]",
-        {"spark.sql.shuffle.partitions": "4", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))},
+        "local[4, 2]",
+        {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

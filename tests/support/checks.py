@@ -70,6 +70,14 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def files_under(folder: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def stop_here(*_, **__):
+    raise InterruptedError("the job is stopped for the test")
+
+
 def decode_in_jvm(spark: SparkSession, folder: Path, files: list[bytes]) -> list[np.ndarray]:
     """The RGB pixels of picture files as Spark's image source decodes them."""
     folder.mkdir()

@@ -28,7 +28,7 @@ def png_chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
 
-def png(samples: np.ndarray, colour_type: int = RGB, filters=(0, 1, 2, 3, 4), palette=None, depth=8, interlace=0) -> bytes:
+def png(samples: np.ndarray, colour_type: int = RGB, filters=range(5), palette=None, depth=8, interlace=0) -> bytes:
     """A PNG file of `samples` (row, column, channel) whose rows use `filters` in turn."""
     height, width, channels = samples.shape
     above, data = [0] * (width * channels), bytearray()
@@ -130,7 +130,8 @@ _UNLISTED_NAMES = ["65.JPG", ".66.jpg", "sub/67.jpg", "68.jpg.bak", "69.jpg/inne
 
 
 def _awkward_catalog(random: np.random.Generator) -> list[tuple]:
-    odd_images = [None, "", " 7.jpg ", 'a,"b"\\\t.jpg', "two\r\nlines\r.jpg\n", "%NULL", "%0A", "nul\0.jpg", '""', "#", "80"]
+    odd_images = [None, "", " 7.jpg ", 'a,"b"\\\t.jpg', "two\r\nlines\r.jpg\n", "%NULL", "%0A", "nul\0.jpg"]
+    odd_images += ['""', "#", "80"]
     named = [(product, f"{product}.jpg") for product in range(1, 61)]
     named += list(enumerate(_ODD_NAMES + _UNLISTED_NAMES + odd_images, start=61))
     named += [(None, "3.jpg"), (None, None), (4, "4.jpg"), (5, "6.jpg"), (8, None), (-10, "9.jpg"), (2, "2.jpg")]
@@ -175,7 +176,8 @@ def _awkward_files(random: np.random.Generator) -> list[tuple]:
 
 def _awkward_archives() -> list[tuple]:
     stored = archive(("all_images/1.jpg", b"sound"), ("all_images/2.jpg", b"payload"), compression=zipfile.ZIP_STORED)
-    unsafe = [(name, b"unsafe") for name in ["../up.jpg", "/root.jpg", "all_images//2.jpg", "all_images/./2.jpg", "a/.."]]
+    unsafe_names = ["../up.jpg", "/root.jpg", "all_images//2.jpg", "all_images/./2.jpg", "a/.."]
+    unsafe = [(name, b"unsafe") for name in unsafe_names]
     deliveries = {
         "b.zip": (1, archive(("all_images/", b""), ("all_images/4.jpg", noise_picture(104)), *unsafe)),
         "a.zip": (1, archive(("all_images/4.jpg", b"older"), ("all_images/59.jpg", noise_picture(59)))),
@@ -221,7 +223,8 @@ def _awkward_vectors(random: np.random.Generator) -> dict[str, list[tuple]]:
 
     queries = [(themes[number % 5] + 0.4 * random.normal(size=128)).tolist() for number in range(20)]
     queries += [copied.tolist()] * 16 + [[0.0] * 128, (-themes[3]).tolist(), listed["35.jpg"]] + unusable
+    depths = [None, None, 1, 5, 100, 0, -1]
     return {
         "image_vectors": corpus + corpus[:15] + corpus[1:2] * 20,
-        "query_vectors": [(n, _pick(random, [None, None, 1, 5, 100, 0, -1]), vector) for n, vector in enumerate(queries)],
+        "query_vectors": [(n, _pick(random, depths), vector) for n, vector in enumerate(queries)],
     }

@@ -88,8 +88,10 @@ def words_of(text: str) -> list[str]:
 
 
 def route(text: str | None) -> SimpleNamespace:
-    if text is None or len(text) <= 512:
-        return SimpleNamespace(route=None if text is None else "text", error="no_text" if text is None else None, picture=None)
+    if text is None:
+        return SimpleNamespace(route=None, error="no_text", picture=None)
+    if len(text) <= 512:
+        return SimpleNamespace(route="text", error=None, picture=None)
     digits = re.sub("[^A-Za-z0-9+/=]", "", text)
     if len(digits) % 4 or "=" in digits.removesuffix("=").removesuffix("="):
         return SimpleNamespace(route="image", error="bad_base64", picture=None)
@@ -198,7 +200,8 @@ class PlainShop:
                 for y, row in enumerate(rows)
                 for x, (red, green, blue) in enumerate(row)
             ]
-        return sum((n * self.weights.get(feature, 0) for feature, n in Counter(features).items()), np.zeros(64)).tolist()
+        terms = (n * self.weights.get(feature, 0) for feature, n in Counter(features).items())
+        return sum(terms, np.zeros(64)).tolist()
 
     def indexable(self, files: dict[str, bytes]) -> dict[str, bytes]:
         named = {f"all_images/{row.image}" for row in self.catalog if row.image is not None}

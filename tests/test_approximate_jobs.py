@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from shelflens.plans import approximate, lookalikes
+from shelflens.plans import approximate, lookalikes, request_search
 from shelflens.sources.saved import SavedTable
 from tests.support.checks import assert_rows, assert_same, rows_of
 from tests.support.plain import Space, score
@@ -34,7 +34,13 @@ def assert_mostly_exact(rows, queries, corpus, k, others=False):
 
 
 def test_approximate_hits_have_true_scores_and_high_recall(spark, shop):
-    assert_mostly_exact(rows_of(approximate.approx_vector_search(spark, shop.folder), HITS), shop.queries, shop.saved, 3)
+    rows = rows_of(approximate.approx_vector_search(spark, shop.folder), HITS)
+    assert_mostly_exact(rows, shop.queries, shop.saved, 3)
+
+
+def test_approximate_answers_to_requests_are_mostly_the_exact_ones(spark, shop):
+    rows = rows_of(request_search.approx_request_search(spark, shop.folder), HITS.replace("query", "request"))
+    assert_mostly_exact(rows, {request.request_id: request.vector for request in shop.valid_requests}, shop.corpus, 3)
 
 
 def test_approximate_neighbours_are_mostly_the_exact_ones(spark, shop):

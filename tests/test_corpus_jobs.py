@@ -65,7 +65,9 @@ def test_the_saved_corpus_keeps_path_vector_and_picture_together(spark, shop, tm
     assert_rows(quarantined.select("path"), None, zip(shop.unreadable))
 
 
-@pytest.mark.parametrize("odd_row", [("a", [1.0], "QQ=="), ("b", None, "QQ=="), ("b", [1.0], None), ("b", [1.0, 2.0], "")])
+@pytest.mark.parametrize(
+    "odd_row", [("a", [1.0], "QQ=="), ("b", None, "QQ=="), ("b", [1.0], None), ("b", [1.0, 2.0], "")]
+)
 def test_a_corpus_whose_parts_do_not_line_up_is_refused(spark, odd_row):
     rows = spark.createDataFrame([("a", [1.0], "QQ=="), odd_row], "path string, embedding array<float>, bs64 string")
     with pytest.raises(CorpusError, match="not aligned"):

@@ -95,6 +95,6 @@ def test_quantiles_are_best_scores_at_the_right_positions(spark, shop):
     wanted = [(name, percentile, len(best[name])) for name in best for percentile in (1, 5, 25, 50, 75, 95)]
     assert_same([row[:3] for row in rows], wanted)
     for name, percentile, n, value in rows:
-        scores = sorted(best[name])
+        scores, position = sorted(best[name]), n * percentile / 100
         assert value in scores
-        assert bisect_left(scores, value) - n / 1000 <= n * percentile / 100 <= bisect_right(scores, value) + 1 + n / 1000
+        assert bisect_left(scores, value) - n / 1000 <= position <= bisect_right(scores, value) + 1 + n / 1000

@@ -7,6 +7,7 @@ from shelflens.operators.projection import Projection
 from shelflens.operators.title_model import fit_title_model, predict_from_titles
 from shelflens.plans import learning
 from shelflens.sources.models import load_matrices
+from shelflens.sources.saved import SavedTable
 from tests.support.checks import assert_rows, assert_same, rows_of, settings
 from tests.support.plain import Space, clean, unit, words_of
 
@@ -109,6 +110,21 @@ def test_words_beyond_the_frequent_ones_still_carry_their_weight(spark, open_sho
     assert np.mean(shortfall) <= 0.05
 
 
+def test_typed_requests_search_the_saved_vectors_through_the_title_model(spark, shop, tmp_path):
+    result = learning.search_saved_vectors_by_text(spark, shop.folder, out_dir=str(tmp_path))
+    weights = dict(rows_of(SavedTable(spark, f"{tmp_path}/title_model").read()))
+
+    def hits(text):
+        vector = sum((np.array(weights[word]) for word in {"*", *words_of(text)} & weights.keys()), np.zeros(128))
+        return shop.saved.ranking(vector, 3)
+
+    assert_rows(
+        result,
+        "request_id bigint, rank int, path string, score double",
+        [(one.request_id, *hit) for one in shop.requests if one.route == "text" for hit in hits(one.text)],
+    )
+
+
 def test_reduced_vectors_keep_the_most_variance(spark, shop, tmp_path):
     result = learning.reduce_vector_width(spark, shop.folder, out_dir=str(tmp_path))
     rows = sorted(rows_of(result, "path string, reduced array<double>, residual double"))

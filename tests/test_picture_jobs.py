@@ -4,15 +4,11 @@ import numpy as np
 
 from shelflens.plans import pictures
 from shelflens.sources.saved import SavedTable, ScreenedTable
-from tests.support.checks import assert_rows, assert_same, decode_in_jvm, rows_of
+from tests.support.checks import assert_rows, assert_same, decode_in_jvm, files_under, rows_of
 from tests.support.made_up import START, archive, write_shop
 from tests.support.plain import members_of, pixels_of, sha256
 
 
-def files_under(folder):
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
 def test_decoded_pixels_equal_a_byte_by_byte_decoder(spark, shop):
     def described(content):
         pixels = pixels_of(content)

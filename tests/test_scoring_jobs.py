@@ -5,18 +5,14 @@ from pyspark.errors import SparkRuntimeException
 
 from shelflens.operators import bundle
 from shelflens.operators.bundle import SearchBundle
-from shelflens.plans import scoring
+from shelflens.plans import request_search, scoring
 from shelflens.sources.saved import SavedTable, ScreenedTable
-from tests.support.checks import assert_rows
+from tests.support.checks import assert_rows, rows_of, stop_here
 from tests.support.plain import b64, name_of, product_of
 
 RESPONSES = "request_id bigint, error string, response string"
 
 
-def stop_here(*_):
-    raise InterruptedError("the job is stopped for the test")
-
-
 @pytest.fixture(scope="module")
 def awkward_bundle(spark, open_shop, tmp_path_factory):
     out = tmp_path_factory.mktemp("published")
@@ -64,6 +60,32 @@ def test_a_scorer_with_only_a_bundle_can_ship_the_last_record_alone(spark, awkwa
     assert_rows(result, RESPONSES, awkward.responses(records=slice(-1, None)), parse=["response"])
 
 
+def test_searches_can_work_from_a_bundle_instead_of_the_source_tables(spark, awkward, awkward_bundle, tmp_path):
+    shutil.copy(f"{awkward.folder}/search_requests.parquet", tmp_path)
+    assert_rows(
+        request_search.search_by_text_or_image(spark, str(tmp_path), bundle_dir=awkward_bundle),
+        None,
+        [(one.request_id, *hit) for one in awkward.valid_requests for hit in awkward.corpus.ranking(one.vector, 3)],
+    )
+    assert_rows(
+        request_search.search_one_text(spark, str(tmp_path), query="red dress", bundle_dir=awkward_bundle),
+        None,
+        [(*hit, b64(awkward.files[hit[1]])) for hit in awkward.corpus.ranking(awkward.encode("red dress"), 3)],
+    )
+    with pytest.raises(ValueError, match="its own encoder"):
+        request_search.search_one_text(spark, str(tmp_path), encoder="another", bundle_dir=awkward_bundle)
+
+
+def test_an_indexed_bundle_gives_most_requests_their_exact_response(spark, open_shop, tmp_path, monkeypatch):
+    shop = open_shop("sf0.01")
+    scoring.publish_search_bundle(spark, shop.folder, indexed=True, out_dir=str(tmp_path))
+    monkeypatch.setattr(bundle.CellIndex, "build", stop_here)
+    result = scoring.score_requests(spark, shop.folder, recall=0.98, out_dir=str(tmp_path))
+    pairs = list(zip(sorted(rows_of(result, RESPONSES, parse=["response"])), sorted(shop.responses()), strict=True))
+    assert all(got[:2] == exact[:2] for got, exact in pairs)
+    assert sum(got == exact for got, exact in pairs) >= 0.8 * len(pairs)
+
+
 def test_strict_scoring_fails_only_on_a_hit_without_a_record(spark, awkward, awkward_bundle, open_shop):
     with pytest.raises(SparkRuntimeException, match="no product record for the hit all_images/"):
         scoring.score_requests(spark, awkward.folder, bundle_dir=awkward_bundle, strict=True)
