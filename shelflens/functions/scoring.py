@@ -55,26 +55,40 @@ def pairs_above(queries: Directions, corpus: Directions, threshold: float) -> It
 
 
 def best_pairs(
-    queries: Directions, corpus: Directions, k: np.ndarray, owner: np.ndarray, veto: Veto | None = None
+    queries: Directions,
+    corpus: Directions,
+    k: np.ndarray,
+    owner: np.ndarray,
+    veto: Veto | None = None,
+    least: np.ndarray | None = None,
 ) -> Pairs:
     """The best `k[row]` pairs of each query row, ordered by row, falling score and corpus position.
 
-    `owner` numbers the corpus rows in ascending order, and only an owner's best row counts.
+    `owner` numbers the corpus rows in ascending order, and only an owner's best row counts. Pairs that score
+    less than `least[row]` may be left out.
     """
-    return _joined([_best_of_slab(queries, rows, corpus, k[rows], owner, veto) for rows in slabs(len(k), _SLAB_ROWS)])
+    least = np.full(len(k), -1.0) if least is None else least
+    pieces = slabs(len(k), _SLAB_ROWS)
+    return _joined([_best_of_slab(queries, rows, corpus, k[rows], owner, veto, least[rows]) for rows in pieces])
 
 
 def _best_of_slab(
-    queries: Directions, rows: slice, corpus: Directions, k: np.ndarray, owner: np.ndarray, veto: Veto | None
+    queries: Directions,
+    rows: slice,
+    corpus: Directions,
+    k: np.ndarray,
+    owner: np.ndarray,
+    veto: Veto | None,
+    least: np.ndarray,
 ) -> Pairs:
     """Walk through the corpus with a floor for each query, below which a rough score cannot be among its best."""
-    found, unmerged, floor = [], 0, None
+    found, unmerged, floor = [], 0, np.float32(least - corpus.margin)
     for columns in slabs(len(corpus), _SLAB_COLUMNS):
         rough = queries.rough[rows] @ corpus.rough[columns].T
         if veto:
             rough[veto(rows, columns)] = -np.inf
-        if floor is None:
-            floor = _reached_by(k, rough, owner[columns]) - 2 * corpus.margin
+        if not found:
+            floor = np.maximum(floor, _reached_by(k, rough, owner[columns]) - 2 * corpus.margin)
         row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], rough, floor)
         found.append((row, column + columns.start, score))
         unmerged += len(row)
@@ -88,14 +102,11 @@ def _best_of_slab(
 
 
 def _reached_by(k: np.ndarray, rough: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For each row, a score that k owners reach: the k-th highest peak among runs of whole owners.
-
-    With fewer than k runs, it is lower than any cosine.
-    """
+    """For each row, a score that k owners reach: the k-th highest peak among runs of whole owners."""
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     starts = starts[:: max(1, len(starts) // (4 * int(k.max())))]
-    peaks = np.sort(np.maximum.reduceat(rough, starts, axis=1), axis=1).clip(min=-2)
-    return np.where(k <= len(starts), peaks[np.arange(len(k)), -np.minimum(k, len(starts))], -2)
+    peaks = np.sort(np.maximum.reduceat(rough, starts, axis=1), axis=1)
+    return np.where(k <= len(starts), peaks[np.arange(len(k)), -np.minimum(k, len(starts))], -np.inf)
 
 
 def _rescore(queries: np.ndarray, corpus: np.ndarray, rough: np.ndarray, floor: np.ndarray) -> Pairs:

@@ -3,27 +3,29 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflens.operators.skew import narrowed, split_by_crowding
 from shelflens.sources.staging import stage
 
 
 def highest_known(probes: DataFrame, facts: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
     """Give each probe, as `name`, the highest `value` among its key's facts that are not later than it.
 
-    Both frames have the columns `key` and `time`. Probes and facts are never paired. They lie on one
-    timeline per key, cut into minutes; a running maximum within the minute is combined with the maximum of
-    all minutes before. So even a key with a large share of the rows is spread over many tasks.
+    Both frames have the columns `key` and `time`. Probes and facts are never paired: they lie on one timeline
+    per key, along which a maximum runs. The timeline of a crowded key is cut into minutes, each of which starts
+    from the maximum of all minutes before, so that even this key is spread over many tasks.
     """
     others = [column for column in probes.columns if column not in (key, time)]
-    moments = facts.where(F.col(key).isNotNull()).groupBy(key, time).agg(F.max(value).alias("_fact"))
-    asked = probes.select(key, time, F.struct(*others).alias("_probe"))
-    timeline = asked.unionByName(moments, allowMissingColumns=True)
-    minute = (F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
-    timeline = stage(timeline.withColumn("_minute", minute)).rows
+    asked = stage(probes.select(key, time, F.struct(*others).alias("_probe")))
+    relevant = narrowed(facts.where(F.col(key).isNotNull()), key, asked).select(key, time, value.alias("_fact"))
+    calm, busy, _ = split_by_crowding(asked.rows.unionByName(relevant, allowMissingColumns=True), key)
 
+    minute = (F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
+    busy = busy.withColumn("_minute", minute)
     earlier_minutes = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    by_minute = timeline.groupBy(key, "_minute").agg(F.max("_fact").alias("_fact"))
+    by_minute = busy.groupBy(key, "_minute").agg(F.max("_fact").alias("_fact"))
     # What the earlier minutes knew enters each minute as a fact without a time, which sorts first.
     carried = by_minute.withColumn("_fact", F.max("_fact").over(earlier_minutes))
-    so_far = Window.partitionBy(key, "_minute").orderBy(time)
-    known = timeline.unionByName(carried, allowMissingColumns=True).withColumn(name, F.max("_fact").over(so_far))
+
+    timeline = calm.unionByName(busy, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    known = timeline.withColumn(name, F.max("_fact").over(Window.partitionBy(key, "_minute").orderBy(time)))
     return known.where(F.col("_probe").isNotNull()).select(key, time, "_probe.*", name)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.operators.skew import latest_per_key, lookup
+from shelflens.operators.skew import latest_per_key, lookup, narrowed
 from shelflens.operators.status import STATUS_COLUMNS, status_lists, status_pages
+from shelflens.sources.staging import stage
 
 # The descriptive catalog columns, and the names under which clients receive them.
 INFORMATION_FIELDS = {
@@ -54,4 +55,8 @@ def last_record_per_product(enriched_catalog: DataFrame, columns: Sequence[str]
 
 def product_pages(catalog: DataFrame, status: DataFrame) -> DataFrame:
     """The enriched catalog in rows of bounded size: each product's current row with each page of its lists."""
-    return lookup(status_pages(status), {"product_id": current_rows(described(catalog))}, "inner")
+    pages, current = status_pages(status), current_rows(described(catalog))
+    records, busy = pages.calm.join(current, "product_id"), pages.busy
+    if pages.busy_keys.count:
+        busy = lookup(busy, {"product_id": stage(narrowed(current, "product_id", pages.busy_keys))}, "inner")
+    return records.unionByName(busy, allowMissingColumns=True)

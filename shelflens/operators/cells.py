@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.matrices import slabs, to_matrix, true_columns
@@ -33,7 +33,12 @@ class Cells:
 
     @classmethod
     def train(cls, vectors: Staged) -> Self:
-        """Learn cells for `vectors`.
+        """Learn cells for `vectors`."""
+        return cls.train_on_sample(vectors)[0]
+
+    @classmethod
+    def train_on_sample(cls, vectors: Staged) -> tuple[Self, DataFrame]:
+        """Learn cells for `vectors`, and return them with the rows that they were learnt from.
 
         Sending a vector to a cell costs as much as thousands of comparisons there, so cells are fewer and
         larger than in an index that lives in memory.
@@ -43,11 +48,11 @@ class Cells:
         centres = random_directions(rows, count).astype(np.float32)
         for _ in range(_TRAINING_PASSES if len(centres) > 1 else 0):
             centres = improve_centres(rows, centres)
-        return cls(rows.sparkSession, centres)
+        return cls(rows.sparkSession, centres), rows
 
     def home(self) -> Column:
         """The number of the vector's own cell."""
-        return self._from_cosines("int", lambda cosines, *_: pa.array(cosines.argmax(axis=1), pa.int32()))
+        return self.from_cosines("int", lambda cosines, *_: pa.array(cosines.argmax(axis=1), pa.int32()))
 
     def around(self, reach: float) -> Column:
         """A struct of the vector's `home`, and the other cells whose border with it is `near`, within `reach`."""
@@ -59,7 +64,7 @@ class Cells:
             near[np.arange(len(home)), home] = False
             return pa.StructArray.from_arrays([home, true_columns(near)], ["home", "near"])
 
-        return self._from_cosines("struct<home: int, near: array<int>>", choose)
+        return self.from_cosines("struct<home: int, near: array<int>>", choose)
 
     def probes(self, gap: float, sizes: np.ndarray, least_rows: int) -> Column:
         """The cells whose centre is within `gap` of the best cosine, and more until they hold `least_rows`."""
@@ -72,7 +77,7 @@ class Cells:
                 chosen[row, order[: np.searchsorted(sizes[order].cumsum(), least_rows) + 1]] = True
             return true_columns(chosen & (sizes > 0))
 
-        return self._from_cosines("array<int>", choose)
+        return self.from_cosines("array<int>", choose)
 
     def gaps_to(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The least `gap` with which each vector would probe the cell that is given for it."""
@@ -82,17 +87,20 @@ class Cells:
             gaps[rows] = np.take_along_axis(_gaps(directions.rough[rows] @ centres.T), cells[rows, None], 1)[:, 0]
         return gaps
 
-    def _from_cosines(self, result_type: str, choose: Callable[[np.ndarray, np.ndarray, float], pa.Array]) -> Column:
+    def from_cosines(self, result_type: str, choose: Callable[..., pa.Array], *columns: str) -> Column:
+        """What `choose` makes of the cosines with all centres, the centres, the cosines' error, and `columns`."""
         shared = self.shared
 
         @F.arrow_udf(result_type)
-        def cells(vectors: pa.Array) -> pa.Array:
-            directions = Directions(to_matrix(vectors))
+        def cells(vectors: pa.Array, *further: pa.Array) -> pa.Array:
+            directions, chosen = Directions(to_matrix(vectors)), []
             centres = _or_single_cell(shared.value, directions.rough.shape[1])
-            pieces = (directions.rough[rows] for rows in slabs(len(directions), _SCORES_AT_ONCE // len(centres)))
-            return pa.concat_arrays([choose(piece @ centres.T, centres, directions.margin) for piece in pieces])
+            for rows in slabs(len(directions), _SCORES_AT_ONCE // len(centres)):
+                values = (column[rows].to_numpy() for column in further)
+                chosen.append(choose(directions.rough[rows] @ centres.T, centres, directions.margin, *values))
+            return pa.concat_arrays(chosen)
 
-        return cells("embedding")
+        return cells("embedding", *columns)
 
 
 def _gaps(cosines: np.ndarray) -> np.ndarray:

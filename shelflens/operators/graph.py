@@ -55,9 +55,9 @@ def graph_links(nodes: DataFrame, most_links: int) -> DataFrame:
         for layer, members in enumerate(layers)
         for targets in [*layers, root][layer : layer + 2]
     ]
-    chosen = appended(side_by_side(nodes.sparkSession, *joins)).repartition("layer", "path").distinct()
+    found = appended(side_by_side(nodes.sparkSession, *joins))
 
-    chosen = chosen.withColumn("to_earlier", _draw("neighbour") < _draw("path"))
+    chosen = found.withColumn("to_earlier", _draw("neighbour") < _draw("path"))
     earlier_first = Window.partitionBy("layer", "path").orderBy(F.desc("to_earlier"), F.desc("score"), "neighbour")
     # A node's own links have claim 1. Returned links have 0 for the link of the tree, and 2 or more for the rest.
     both_ways = chosen.withColumn("claim", 2 * (F.row_number().over(earlier_first) - 1)).selectExpr(

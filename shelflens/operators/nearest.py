@@ -23,6 +23,7 @@ from shelflens.functions.matrices import (
 )
 from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, rounded
 from shelflens.functions.vectors import fingerprint
+from shelflens.operators.pruning import FLOOR, pruned
 from shelflens.operators.skew import lookup
 from shelflens.operators.tiles import GROUPS, compare
 from shelflens.sources.staging import Staged, rows_of, stage
@@ -32,6 +33,7 @@ DEFAULT_K = 3
 _VECTOR, _K, _AVOID, _SAME = "embedding", "_k", "_avoid", "_same_search"
 # The columns that define a search. All others are only carried along into the hits.
 _SEARCH_COLUMNS = (_VECTOR, _K, _AVOID, GROUPS)
+_NOT_IN_HITS = (_VECTOR, _AVOID, GROUPS, FLOOR)
 _SCORES_AT_ONCE = 2**23
 
 
@@ -80,9 +82,10 @@ def nearest(
     # With many queries it pays to search once for all that are equal, and to hand the hits out afterwards.
     defining = [name for name in asked.rows.columns if name in _SEARCH_COLUMNS]
     marked = asked.rows.withColumn(_SAME, fingerprint(*defining))
-    distinct = marked.select(_SAME, *defining).dropDuplicates([_SAME])
-    hits = replace(search, query_keys=[_SAME]).run(distinct, corpus)
-    return lookup(marked.drop(*defining), {_SAME: hits}, "inner").drop(_SAME)
+    distinct, once = stage(marked.select(_SAME, *defining).dropDuplicates([_SAME])), replace(search, query_keys=[_SAME])
+    if not (within or per or distinct.fits_broadcast) and decode is to_matrix:
+        distinct, corpus = pruned(distinct, stage(corpus), once.with_floor)
+    return lookup(marked.drop(*defining), {_SAME: once.run(distinct, corpus)}, "inner").drop(_SAME)
 
 
 def nearest_others(
@@ -97,7 +100,7 @@ def nearest_others(
     return ranked.where(F.col("rank") <= k)
 
 
-def place_of_target(queries: DataFrame, corpus: DataFrame, corpus_key: str = "path") -> DataFrame:
+def place_of_target(queries: DataFrame, corpus: Staged, corpus_key: str = "path") -> DataFrame:
     """The `rank`, however large, that a search would give to each query's target.
 
     A query names a corpus row in `target` and holds that row's score in `target_score`. Its other columns
@@ -122,8 +125,11 @@ def place_of_target(queries: DataFrame, corpus: DataFrame, corpus_key: str = "pa
                     ahead[row] += np.count_nonzero(cosines[after[row] :] >= equal[row] + SCORE_STEP)
         yield asked.select(carried.names).append_column("ahead", pa.array(ahead))
 
+    def with_floor(asked: Staged, _corpus: Staged) -> DataFrame:
+        return asked.rows.withColumn(FLOOR, F.col("target_score"))
+
     schema = StructType(list(carried)).add("ahead", "long")
-    counts = compare(queries, corpus.select(corpus_key, _VECTOR), count_ahead, schema).rows
+    counts = compare(*pruned(stage(queries), corpus, with_floor), count_ahead, schema).rows
     return counts.groupBy(*carried.names).agg((F.sum("ahead") + 1).alias("rank"))
 
 
@@ -147,11 +153,18 @@ class _Search:
 
     def run(self, queries: DataFrame | Staged, corpus: DataFrame | Staged) -> DataFrame:
         fields = [*rows_of(queries).schema, *rows_of(corpus).schema]
-        schema = StructType([field for field in fields if field.name not in (_VECTOR, _AVOID, GROUPS)])
+        schema = StructType([field for field in fields if field.name not in _NOT_IN_HITS])
         schema.add("score", "double").add("rank", "integer")
         hits, complete = compare(queries, corpus, self._search_tile, schema)
         return (hits if complete else self._merge(hits)).drop(_K)
 
+    def with_floor(self, queries: Staged, corpus: Staged) -> DataFrame:
+        """Give each query the score of its k-th hit in its own groups, which its k-th hit overall can only beat."""
+        found = self.run(queries, corpus).groupBy(*self.query_keys)
+        worst = found.agg(F.count("*").alias("_hits"), F.min("score").alias(FLOOR))
+        floor = F.when(F.col("_hits") == F.col(_K), F.col(FLOOR)).otherwise(-1.0)
+        return queries.rows.join(worst, self.query_keys, "left").withColumn(FLOOR, floor).drop("_hits")
+
     def _merge(self, hits: DataFrame) -> DataFrame:
         shelf = self.query_keys + ([self.per] if self.per else [])
         if self.owner != self.corpus_key:
@@ -174,14 +187,16 @@ class _Search:
         directions = Directions(matrix[np.unique(same, return_index=True)[1]])
         depth = np.zeros(len(directions), np.int64)
         np.maximum.at(depth, same, k)
-        carried = asked.select([name for name in asked.column_names if name not in (_VECTOR, _AVOID)])
+        least = np.ones(len(directions))
+        np.minimum.at(least, same, asked[FLOOR].to_numpy() if FLOOR in asked.column_names else -1.0)
+        carried = asked.select([name for name in asked.column_names if name not in _NOT_IN_HITS])
 
         for shelf in shelves:
             vectors, owner = self.decode(shelf[_VECTOR]), value_ids(shelf[self.owner])
             useful = _useful_copies(vectors, owner, depth.max())
             candidates = Directions(vectors[useful])
             veto = self._veto(asked, candidates)
-            row, column, score = best_pairs(directions, candidates, depth, owner[useful], veto)
+            row, column, score = best_pairs(directions, candidates, depth, owner[useful], veto, least)
 
             counts = np.bincount(row, minlength=len(directions))
             query = np.repeat(np.arange(len(k)), np.minimum(k, counts[same]))

@@ -1,5 +1,7 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,33 @@ from shelflens.sources.staging import SERIAL, Staged, estimated_size, rows_of, s
 # any further key holds at most this fraction of the rows, and simply stays in one task.
 MOST_CROWDED_KEYS = 65_536
 
+# Wide rows crowd a key sooner than their number says.
+_BYTES_PER_KEY = 64 * 2**20
 _KEYS_IN_FILTER = 100
 # A sieve has at most this many rows of two numbers, 16 MiB, however many keys go into it.
 _SIEVE_WORDS = 2**20
 
 
-def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that have too many rows for one task, and the `parts` to split each into."""
-    limit = ROWS_PER_KEY.get(rows.sparkSession)
-    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
-    return parts.where("parts > 1").orderBy(F.desc("parts"), key).limit(MOST_CROWDED_KEYS)
+class Split(NamedTuple):
+    """The rows of ordinary keys, the rows of crowded keys, and those keys."""
+
+    calm: DataFrame
+    busy: DataFrame
+    busy_keys: Staged
+
+
+def split_by_crowding(rows: DataFrame, key: str) -> Split:
+    """Set the crowded values of `key` apart, so that only their rows need take a costlier plan.
+
+    `rows` is read up to three times, so it should be a scan or staged. Without any crowded key, the optimizer
+    drops whatever is built on `busy`.
+    """
+    crowded = stage(_crowded_keys(rows, key, ROWS_PER_KEY.get(rows.sparkSession)))
+    keys = crowded.transform(lambda found: found.withColumnRenamed("_crowded", key))
+    if not crowded.count:
+        return Split(rows, rows.limit(0), keys)
+    matches = F.col(key).eqNullSafe(F.col("_crowded"))
+    return Split(*(rows.join(F.broadcast(crowded.rows), matches, how) for how in ("left_anti", "left_semi")), keys)
 
 
 def lookup(rows: DataFrame | Staged, tables: dict[str, DataFrame | Staged], how: str = "left") -> DataFrame:
@@ -86,12 +105,16 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], *totals:
     return latest.select(*keys, *(f"_latest.{name}" for name in others if name not in total_names), *total_names)
 
 
+def _crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The values of `key` that have more than `limit` rows, and the number of parts to split each into."""
+    parts = rows.groupBy(F.col(key).alias("_crowded")).agg(F.ceil(F.count("*") / limit).cast("int").alias("_parts"))
+    return parts.where("_parts > 1").orderBy(F.desc("_parts"), "_crowded").limit(MOST_CROWDED_KEYS)
+
+
 def _balanced_join(rows: DataFrame, table: DataFrame, key: str, measured: Staged, how: str) -> DataFrame:
     """Deal the rows of each key that is crowded in `measured` out to its parts, and copy its table rows to all."""
-    if measured.count <= ROWS_PER_KEY.get(rows.sparkSession):
-        return rows.join(table, key, how)
-    crowded = stage(crowded_keys(measured.rows, key).toDF("_crowded", "_parts"))
-    if not crowded.count:
+    limit = min(ROWS_PER_KEY.get(rows.sparkSession), _BYTES_PER_KEY * measured.count // max(1, measured.size) + 1)
+    if measured.count <= limit or not (crowded := stage(_crowded_keys(measured.rows, key, limit))).count:
         return rows.join(table, key, how)
 
     def with_parts(frame: DataFrame) -> DataFrame:

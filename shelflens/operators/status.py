@@ -1,11 +1,10 @@
 """Weekly stock reports: folded into lists per product, or reduced to the one that counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.operators.skew import crowded_keys, latest_per_key
+from shelflens.operators.skew import Split, latest_per_key, split_by_crowding
 from shelflens.settings import ROWS_PER_KEY
-from shelflens.sources.staging import stage
 
 STATUS_COLUMNS = ["week_no", "units_sold", "units_onhand", "status", "oos"]
 
@@ -21,16 +20,16 @@ def product_reports(status: DataFrame) -> DataFrame:
     return status.where("product_id IS NOT NULL").select("product_id", *_LISTED)
 
 
-def status_pages(status: DataFrame) -> DataFrame:
-    """Each product's reports as parallel lists in source order, in pages that sort by the column `page`.
+def status_pages(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> Split:
+    """Each product's reports as parallel lists. Nulls and repeated rows stay.
 
-    An ordinary product has one page. A product with too many reports for one task is paged by ranges of
-    report_no, so its pages are bounded and are sorted in parallel. Nulls and repeated rows stay.
+    An ordinary product is one row, after one shuffle. A product with too many reports for one task has several
+    rows that sort by the column `page`. They cover ranges of report_no, so they are bounded and sorted in parallel.
     """
-    reports = product_reports(status)
-    marked = reports.join(F.broadcast(crowded_keys(reports, "product_id")), "product_id", "left")
-    paged = marked.withColumn("page", F.when(F.col("parts").isNotNull(), _page(reports, SOURCE_ORDER)))
-    return _folded(paged, ["product_id", "page"], SOURCE_ORDER)
+    calm, busy, busy_products = split_by_crowding(product_reports(status), "product_id")
+    span = f"report_no DIV {ROWS_PER_KEY.get(status.sparkSession)} AS _range"
+    paged = busy.withColumn("page", F.expr(f"struct({', '.join([*order, span])})"))
+    return Split(_folded(calm, ["product_id"], order), _folded(paged, ["product_id", "page"], order), busy_products)
 
 
 def joined_pages(pages: DataFrame) -> DataFrame:
@@ -46,17 +45,9 @@ def joined_pages(pages: DataFrame) -> DataFrame:
 
 
 def status_lists(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """One row per product, with report_no and the status columns as whole lists.
-
-    Ordinary products take one shuffle. Only crowded ones take the detour over pages.
-    """
-    reports = product_reports(status)
-    crowded = stage(crowded_keys(reports, "product_id"))
-    if not crowded.count:
-        return _folded(reports, ["product_id"], order)
-    calm, busy = (reports.join(F.broadcast(crowded.rows), "product_id", how) for how in ("left_anti", "left_semi"))
-    pages = _folded(busy.withColumn("page", _page(reports, order)), ["product_id", "page"], order)
-    return _folded(calm, ["product_id"], order).unionByName(joined_pages(pages))
+    """One row per product, with report_no and the status columns as whole lists."""
+    pages = status_pages(status, order)
+    return pages.calm.unionByName(joined_pages(pages.busy))
 
 
 def merge_status_lists(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -90,11 +81,6 @@ def weekly_sales_rates(status: DataFrame) -> DataFrame:
     return weeks.groupBy("product_id").agg(F.avg("units_sold").alias("rate")).where("rate IS NOT NULL")
 
 
-def _page(reports: DataFrame, order: tuple[str, ...]) -> Column:
-    span = f"report_no DIV {ROWS_PER_KEY.get(reports.sparkSession)} AS _range"
-    return F.expr(f"struct({', '.join([*order, span])})")
-
-
 def _folded(reports: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:
     in_order = F.expr(f"sort_array(collect_list(struct({', '.join([*order, *_LISTED])}))) AS reports")
     # Lists don't shrink in a partial aggregation, so the rows are shuffled as they are.

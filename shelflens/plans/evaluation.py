@@ -62,10 +62,10 @@ def title_retrieval_quality(
     """Per product type, how often a search for a product's title finds its own picture, and the mean 1/rank."""
     shop = ShopData(spark, data_dir)
     model, vectors = encoder_and_vectors(shop, encoder, bundle_dir)
-    corpus = stage(vectors).rows
+    corpus = stage(vectors)
     current = current_rows(shop.catalog, "product_type", "product_title", "image").where("product_title IS NOT NULL")
     products = current.withColumns({"product_type": cleaned("product_type"), "target": picture_path("image")})
-    pictured = lookup(products, {"target": corpus.toDF("target", "picture")}, "inner")
+    pictured = lookup(products, {"target": corpus.rows.toDF("target", "picture")}, "inner")
 
     tests = model.embed_texts(pictured, "product_title", "embedding").select(
         "product_id", "product_type", "embedding", "target", score("embedding", "picture").alias("target_score")

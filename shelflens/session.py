@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs of many steps, and every micro-batch of a stream, would else compile the same code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -53,7 +53,7 @@ def test_a_busy_product_is_folded_in_bounded_pages_that_join_up_in_order(spark,
     keys = ["id AS report_no", "IF(id % 3 = 0, -1, id % 90 + 90) AS product_id"]
     status = spark.range(-50, 550).selectExpr(*keys, *values)
     with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": partitions}):
-        assert status_pages(status).agg(F.max(F.size("week_no"))).first()[0] <= 10
+        assert status_pages(status).busy.agg(F.max(F.size("week_no"))).first()[0] <= 10
         lists = status_lists(status).join(spark.range(-1, 200).toDF("product_id"), "product_id")
         expected = status.groupBy("product_id").agg(F.sort_array(F.collect_list("week_no")))
         assert_rows(lists.select("product_id", "week_no"), None, rows_of(expected))
