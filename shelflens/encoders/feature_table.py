@@ -32,7 +32,7 @@ class FeatureTableEncoder(Encoder, kind="feature_table"):
 
     def embed_pictures(self, rows: DataFrame, content: str, into: str) -> DataFrame:
         shared = self._pixel_weights
-        sums = picture_vector(content, lambda pixels: _pixel_feature_counts(pixels) @ shared.value)
+        sums = picture_vector(content, lambda pixels: _summed_over_pixels(pixels, shared.value))
         return rows.withColumn(into, sums)
 
     def weight_rows(self, spark: SparkSession) -> DataFrame:
@@ -61,11 +61,13 @@ class FeatureTableEncoder(Encoder, kind="feature_table"):
         return self.weights.sparkSession.sparkContext.broadcast(matrix.reshape(_PIXEL_FEATURES, self.width))
 
 
-def _pixel_feature_counts(pixels: np.ndarray) -> np.ndarray:
-    """For equally shaped RGB pictures, how often each has each pixel feature."""
+def _summed_over_pixels(pixels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For equally shaped RGB pictures, how often each has each pixel feature, times that feature's weights."""
     count, height, width, _ = pixels.shape
     square = (8 * np.arange(height) // height)[:, None] * 8 + 8 * np.arange(width) // width
-    level = pixels // 64
-    features = 64 * square + (16 * level[..., 0] + 4 * level[..., 1] + level[..., 2])
-    features += _PIXEL_FEATURES * np.arange(count)[:, None, None]
-    return np.bincount(features.ravel(), minlength=count * _PIXEL_FEATURES).reshape(count, -1).astype(np.float64)
+    level = pixels >> 6
+    features = (64 * square + (16 * level[..., 0] + 4 * level[..., 1] + level[..., 2])).reshape(count, -1)
+    counts = np.empty((count, _PIXEL_FEATURES))
+    for picture, own in enumerate(features):
+        counts[picture] = np.bincount(own, minlength=_PIXEL_FEATURES)
+    return counts @ weights

@@ -26,6 +26,7 @@ _ROW, _COLUMN = np.divmod(np.arange(64), 8)
 _ZIGZAG = np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN))
 _BLOCK_DCT = np.kron(_DCT, _DCT)[_ZIGZAG]
 _END_OF_BLOCK, _SIXTEEN_ZEROS = 0x00, 0xF0
+_LONGEST_SIDE = 2**16 - 1
 
 
 class _Huffman:
@@ -49,9 +50,14 @@ _AC = _Huffman(
 _DC = _Huffman(list(range(12)), {2: 1, 3: 5, 4: 1, 7: 5})
 
 
-def encode_jpegs(pixels: np.ndarray, quality: int) -> list[bytes]:
-    """One three-channel JPEG file for each picture in `pixels` (picture, row, column, channel)."""
+def encode_jpegs(pixels: np.ndarray, quality: int) -> list[bytes | None]:
+    """One three-channel JPEG file for each picture in `pixels` (picture, row, column, channel).
+
+    Pictures with a side longer than the format allows give None.
+    """
     count, height, width, _ = pixels.shape
+    if max(height, width) > _LONGEST_SIDE:
+        return [None] * count
     percent = 5000 // quality if quality < 50 else 200 - 2 * quality
     steps = np.array([_LUMA_STEPS, _CHROMA_STEPS, _CHROMA_STEPS]).reshape(3, 64)[:, _ZIGZAG]
     steps = np.clip((steps * percent + 50) // 100, 1, 255)

@@ -108,19 +108,30 @@ def _to_rgb(pending: dict[tuple, dict[int, _Inflated]]) -> Iterator[tuple[np.nda
 
 
 def _unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
-    """Undo the row filters of equally shaped pictures.
+    """Undo the row filters of equally shaped pictures. Sub and Up are plain sums along a row or a column."""
+    count, height, _ = scanlines.shape
+    filters, samples = scanlines[:, :, 0], scanlines[:, :, 1:].reshape(count, height, -1, channels).copy()
+    tangled = filters.max(axis=1) >= _AVERAGE
+    if tangled.any():
+        samples[tangled] = _unfilter_by_diagonals(samples[tangled], filters[tangled])
+    by_sub, by_up = ((filters == kind) & ~tangled[:, None] for kind in (_SUB, _UP))
+    samples[by_sub] = samples[by_sub].cumsum(axis=1, dtype=np.uint8)
+    for row in np.flatnonzero(by_up[:, 1:].any(axis=0)) + 1:
+        samples[by_up[:, row], row] += samples[by_up[:, row], row - 1]
+    return samples
+
+
+def _unfilter_by_diagonals(stored: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Undo any row filters.
 
     A pixel is predicted from its left, upper and upper-left neighbours, so all pixels of one
     anti-diagonal, in all pictures, can be restored in one step.
     """
-    count, height, _ = scanlines.shape
-    stored = scanlines[:, :, 1:].reshape(count, height, -1, channels)
-    width = stored.shape[2]
+    count, height, width, channels = stored.shape
     framed = np.zeros((height + 1, width + 1, channels, count), np.int16)
     framed[1:, 1:] = stored.transpose(1, 2, 3, 0)
     pixels = framed.reshape(-1, channels * count)
-    filters = np.tile(scanlines[:, :, 0].T, channels)
-    uses = np.array([filters == kind for kind in (_SUB, _UP, _AVERAGE, _PAETH)], np.int16)
+    uses = np.array([np.tile(filters.T == kind, channels) for kind in (_SUB, _UP, _AVERAGE, _PAETH)], np.int16)
 
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
@@ -132,7 +143,7 @@ def _unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
         by_sub, by_up, by_average, by_paeth = uses[:, top : bottom + 1]
         predicted = by_sub * left + by_up * up + by_average * ((left + up) >> 1) + by_paeth * _paeth(left, up, corner)
         here[:] = (predicted + here) & 0xFF
-    return np.ascontiguousarray(framed[1:, 1:].transpose(3, 0, 1, 2), np.uint8)
+    return framed[1:, 1:].transpose(3, 0, 1, 2)
 
 
 def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:

@@ -34,7 +34,9 @@ class SearchBundle:
         return read_manifest(spark, path) is not None
 
     @staticmethod
-    def publish(shop: ShopData, encoder: Encoder, path: str, indexed: bool = False) -> None:
+    def publish(
+        shop: ShopData, encoder: Encoder, path: str, indexed: bool = False, jpeg_quality: int | None = None
+    ) -> None:
         """Write a new release under `path`; if `indexed`, with an index for approximate search.
 
         The list of artifacts is written last. Until then, scorers load the release before, or none.
@@ -42,7 +44,7 @@ class SearchBundle:
         spark = shop.spark
 
         def write_corpus(folder: str) -> None:
-            entries = corpus_entries(catalog_pictures(shop.files, shop.catalog), encoder)
+            entries = corpus_entries(catalog_pictures(shop.files, shop.catalog), encoder, jpeg_quality)
             corpus = ScreenedTable(spark, f"{folder}/corpus").replace(entries).accepted()
             first = lookup(corpus.select("path").orderBy("path").limit(1), {"path": corpus.select("path", "bs64")})
             side_by_side(

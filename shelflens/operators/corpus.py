@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflens.encoders.base import Encoder
 from shelflens.functions.paths import file_name, is_listed, product_of_path
+from shelflens.functions.pictures import as_jpeg
 from shelflens.functions.text import to_base64
 from shelflens.operators.skew import is_small
 from shelflens.operators.store import indexable, named_paths
@@ -60,13 +61,15 @@ def corpus_vectors(files: DataFrame, catalog: DataFrame, encoder: Encoder) -> Da
     return screened_vectors(files, catalog, encoder).where("error IS NULL").drop("error")
 
 
-def corpus_entries(pictures: DataFrame, encoder: Encoder) -> DataFrame:
+def corpus_entries(pictures: DataFrame, encoder: Encoder, jpeg_quality: int | None = None) -> DataFrame:
     """Turn path and content into the corpus columns and an `error`, keeping any further columns.
 
-    One row holds all that belongs to a picture, so paths, vectors and pictures cannot drift apart.
+    One row holds all that belongs to a picture, so paths, vectors and pictures cannot drift apart. `bs64`
+    holds the stored bytes, or with a `jpeg_quality` the picture as an RGB JPEG.
     """
     further = [name for name in pictures.columns if name not in ("path", "content")]
-    names = {"image_name": file_name("path"), "product_id": product_of_path("path"), "bs64": to_base64("content")}
+    shown = "content" if jpeg_quality is None else F.coalesce(as_jpeg("content", jpeg_quality)["jpeg"], "content")
+    names = {"image_name": file_name("path"), "product_id": product_of_path("path"), "bs64": to_base64(shown)}
     return embedded(pictures, encoder).withColumns(names).select(*CORPUS_COLUMNS, *further, "error")
 
 

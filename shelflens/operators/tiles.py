@@ -140,14 +140,17 @@ def _grid_per_group(queries: Staged, corpus: Staged) -> DataFrame:
     cores, total = spark.sparkContext.defaultParallelism, queries.count + corpus.count
     block_rows = min(TILE_ROWS.get(spark), max(_LEAST_BLOCK_ROWS, total // cores))
     rows = _both_sides(queries, corpus).withColumn("group", F.explode(GROUPS)).drop(GROUPS)
-    shapes = rows.groupBy("group").agg(
-        F.ceil(F.count_if("is_query") / block_rows).alias("query_blocks"),
-        F.ceil(F.count_if(~F.col("is_query")) / block_rows).alias("corpus_blocks"),
+    sizes = rows.groupBy("group").agg(
+        F.count_if("is_query").alias("query_rows"), F.count_if(~F.col("is_query")).alias("corpus_rows")
     )
-    largest = stage(shapes.orderBy(F.expr("query_blocks + corpus_blocks").desc()).limit(MOST_CROWDED_KEYS)).rows
-    count = largest.selectExpr("coalesce(sum(query_blocks * corpus_blocks), 0)").first()[0]
-    shaped = rows.join(F.broadcast(largest), "group", "left").fillna({"query_blocks": 1, "corpus_blocks": 1})
-    tasks = min(_MOST_TASKS, max(2 * cores, count // 4, total // block_rows))
+    blocks = {f"{side}_blocks": F.ceil(F.col(f"{side}_rows") / block_rows) for side in ("query", "corpus")}
+    largest = sizes.orderBy(F.expr("query_rows + corpus_rows").desc()).limit(MOST_CROWDED_KEYS)
+    shapes = stage(largest.withColumns(blocks)).rows
+    copies = shapes.selectExpr("coalesce(sum(query_rows * corpus_blocks + corpus_rows * query_blocks), 0)").first()[0]
+    tasks = min(_MOST_TASKS, max(2 * cores, 2 * max(copies, total) // block_rows))
+
+    # A group that is not among the largest is a single tile.
+    shaped = rows.join(F.broadcast(shapes.select("group", *blocks)), "group", "left").fillna(1, list(blocks))
     return _to_tiles(shaped.where("query_blocks > 0 AND corpus_blocks > 0")).repartition(tasks, "tile", "group")
 
 

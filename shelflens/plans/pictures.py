@@ -102,7 +102,7 @@ def reencode_corpus_jpeg(
         "picture.width",
         "picture.height",
         to_base64("picture.jpeg").alias("bs64"),
-        F.when(F.col("picture").isNull(), UNREADABLE).alias("error"),
+        F.when(F.col("picture").isNull(), UNREADABLE).when(F.col("picture.jpeg").isNull(), "too_large").alias("error"),
     )
     return ScreenedTable(spark, f"{output_folder(spark, out_dir)}/corpus_jpeg").replace(rows).accepted()
 

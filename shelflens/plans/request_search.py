@@ -72,7 +72,7 @@ def approx_request_search(
 ) -> DataFrame:
     """Answer every valid request from a few cells of the corpus, for when both are too large for exact search.
 
-    About the share `recall` of the distinct requests' hits are the exact ones.
+    About the share `recall` of all hits are the exact ones.
     """
     shop = ShopData(spark, data_dir)
     model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)

@@ -27,15 +27,16 @@ def publish_search_bundle(
     *,
     encoder: EncoderChoice = None,
     indexed: bool = False,
+    jpeg_quality: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Publish encoder, corpus and product lookup as ``bundle``, and describe them as loaded back.
 
     The counts and totals let an operator compare two releases at a glance. With `indexed`, the bundle also
-    holds an index for approximate scoring.
+    holds an index for approximate scoring. With a `jpeg_quality`, responses carry JPEGs whatever is stored.
     """
     shop, path = ShopData(spark, data_dir), f"{output_folder(spark, out_dir)}/bundle"
-    SearchBundle.publish(shop, choose_encoder(shop, encoder), path, indexed)
+    SearchBundle.publish(shop, choose_encoder(shop, encoder), path, indexed, jpeg_quality)
     bundle = SearchBundle.load(spark, path)
 
     def describe(artifact: str, rows: DataFrame, entries: str, values: str, numbers: str) -> DataFrame:

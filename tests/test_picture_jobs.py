@@ -5,7 +5,7 @@ import numpy as np
 from shelflens.plans import pictures
 from shelflens.sources.saved import SavedTable, ScreenedTable
 from tests.support.checks import assert_rows, assert_same, decode_in_jvm, files_under, rows_of
-from tests.support.made_up import START, archive, write_shop
+from tests.support.made_up import START, archive, catalog_row, png, write_shop
 from tests.support.plain import members_of, pixels_of, sha256
 
 
@@ -91,3 +91,10 @@ def test_jpegs_of_pure_noise_decode_and_unreadable_files_are_quarantined(spark,
     assert max(jpeg_errors(spark, awkward, tmp_path)) <= 25
     quarantined = ScreenedTable(spark, f"{tmp_path}/corpus_jpeg").quarantined().select("path")
     assert_rows(quarantined, None, zip(awkward.unreadable))
+
+
+def test_a_picture_too_wide_for_jpeg_is_quarantined(spark, tmp_path):
+    banner = "all_images/1.jpg", START, png(np.zeros((1, 2**16, 3), int))
+    shop = write_shop(tmp_path, product_catalog=[catalog_row(1, 1, "1.jpg")], image_files=[banner])
+    assert pictures.reencode_corpus_jpeg(spark, shop, out_dir=shop).count() == 0
+    assert_rows(ScreenedTable(spark, f"{shop}/corpus_jpeg").quarantined().select("error"), None, [("too_large",)])

@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from shelflens.operators import bundle
 from shelflens.operators.bundle import SearchBundle
-from shelflens.plans import request_search, scoring
+from shelflens.plans import pictures, request_search, scoring
 from shelflens.sources.saved import SavedTable, ScreenedTable
 from tests.support.checks import assert_rows, rows_of, stop_here
 from tests.support.plain import b64, name_of, product_of
@@ -36,6 +36,14 @@ def test_the_bundle_describes_what_was_loaded_back(spark, shop, tmp_path):
     assert_rows(SearchBundle.load(spark, f"{tmp_path}/bundle").example_request, "text string", zip(pictures[:1]))
 
 
+def test_a_bundle_can_hold_its_pictures_as_jpeg(spark, open_shop, tmp_path):
+    lone = open_shop("lone")
+    scoring.publish_search_bundle(spark, lone.folder, jpeg_quality=75, out_dir=str(tmp_path))
+    corpus = SearchBundle.load(spark, f"{tmp_path}/bundle").corpus
+    assert_rows(corpus.select("path", "embedding"), None, lone.corpus.vectors.items())
+    assert_rows(corpus.select("bs64"), None, rows_of(pictures.reencode_corpus_jpeg(spark, lone.folder).select("bs64")))
+
+
 def test_a_stopped_release_is_never_loaded(spark, awkward, open_shop, tmp_path, monkeypatch):
     def publish_and_stop():
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
