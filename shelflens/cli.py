@@ -16,14 +16,15 @@ from shelflens.streaming.runner import Pace
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that take a session first, by name."""
+    """The public functions of the job packages that take a session first and return a DataFrame, by name."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(entry.name)).items():
-                is_own = inspect.isfunction(value) and value.__module__ == entry.name and not name.startswith("_")
-                if is_own and next(iter(inspect.signature(value).parameters)) == "spark":
-                    found[name] = value
+            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+                signature = inspect.signature(function)
+                is_job = list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
+                if is_job and function.__module__ == entry.name and not name.startswith("_"):
+                    found[name] = function
     return found
 
 

@@ -21,6 +21,7 @@ Veto = Callable[[slice, slice], np.ndarray]
 
 _SLAB_ROWS, _SLAB_COLUMNS = 512, 2048
 _PAIRS_AT_ONCE = 256
+_LARGE_OWNER = 32
 
 
 class Directions:
@@ -47,8 +48,8 @@ def pairs_above(queries: Directions, corpus: Directions, threshold: float) -> It
     floor = np.full(len(queries), threshold - corpus.margin, np.float32)
     for rows in slabs(len(queries), _SLAB_ROWS):
         for columns in slabs(len(corpus), _SLAB_COLUMNS):
-            rough = queries.rough[rows] @ corpus.rough[columns].T
-            row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], rough, floor[rows])
+            live, close = _reaching(queries.rough[rows] @ corpus.rough[columns].T, floor[rows])
+            row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], live, close)
             keep = score >= threshold
             if keep.any():
                 yield row[keep] + rows.start, column[keep] + columns.start, score[keep]
@@ -87,9 +88,14 @@ def _best_of_slab(
         rough = queries.rough[rows] @ corpus.rough[columns].T
         if veto:
             rough[veto(rows, columns)] = -np.inf
-        if not found:
-            floor = np.maximum(floor, _reached_by(k, rough, owner[columns]) - 2 * corpus.margin)
-        row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], rough, floor)
+        live, close = _reaching(rough, floor)
+        if np.count_nonzero(close) > 4 * k.sum():
+            # At the start, and on meeting a crowd of look-alikes, the floor is too low to be of use.
+            starts = np.flatnonzero(np.diff(owner[columns], prepend=-1))
+            _keep_peaks_of_large_owners(rough, starts, 2 * corpus.margin)
+            floor = np.maximum(floor, _reached_by(k, rough, starts) - 2 * corpus.margin)
+            live, close = _reaching(rough, floor)
+        row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], live, close)
         found.append((row, column + columns.start, score))
         unmerged += len(row)
         if unmerged > k.sum():
@@ -101,20 +107,32 @@ def _best_of_slab(
     return row + rows.start, column, score
 
 
-def _reached_by(k: np.ndarray, rough: np.ndarray, owner: np.ndarray) -> np.ndarray:
+def _reaching(rough: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in which any score reaches the row's `floor`, and for those rows, which scores do."""
+    live = np.flatnonzero(rough.max(axis=1) >= floor)
+    return live, (rough if len(live) == len(rough) else rough[live]) >= floor[live, None]
+
+
+def _keep_peaks_of_large_owners(rough: np.ndarray, starts: np.ndarray, tolerance: float) -> None:
+    """Strike out the scores that cannot be their owner's best. Each owner's columns begin at one of `starts`."""
+    lengths = np.diff(starts, append=rough.shape[1])
+    for start, length in zip(starts[lengths > _LARGE_OWNER], lengths[lengths > _LARGE_OWNER]):
+        owned = rough[:, start : start + length]
+        owned[owned < owned.max(axis=1, keepdims=True) - tolerance] = -np.inf
+
+
+def _reached_by(k: np.ndarray, rough: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each row, a score that k owners reach: the k-th highest peak among runs of whole owners."""
-    starts = np.flatnonzero(np.diff(owner, prepend=-1))
     starts = starts[:: max(1, len(starts) // (4 * int(k.max())))]
     peaks = np.sort(np.maximum.reduceat(rough, starts, axis=1), axis=1)
     return np.where(k <= len(starts), peaks[np.arange(len(k)), -np.minimum(k, len(starts))], -np.inf)
 
 
-def _rescore(queries: np.ndarray, corpus: np.ndarray, rough: np.ndarray, floor: np.ndarray) -> Pairs:
-    """The exact scores of the pairs whose `rough` score reaches the `floor` of their row."""
-    live = np.flatnonzero(rough.max(axis=1) >= floor)
-    row, column = np.divmod(np.flatnonzero(rough[live] >= floor[live, None]), rough.shape[1])
+def _rescore(queries: np.ndarray, corpus: np.ndarray, live: np.ndarray, close: np.ndarray) -> Pairs:
+    """The exact scores of the pairs that `_reaching` has found."""
+    row, column = np.divmod(np.flatnonzero(close), len(corpus))
     row = live[row]
-    if len(row) > rough.size // 32:
+    if len(row) > len(queries) * len(corpus) // 32:
         return row, column, rounded((queries @ corpus.T)[row, column])
     cosines = np.empty(len(row))
     for some in slabs(len(row), _PAIRS_AT_ONCE):

@@ -53,7 +53,7 @@ class CellIndex:
         trial = stage(trial.withColumnRenamed(query_key, "trial"))
         entries = rows_of(self.entries).select(self.key, "embedding", "cell")
         hits = nearest(trial, entries, k, query_key="trial", corpus_key=self.key).select("trial", "cell")
-        needed = hits.join(F.broadcast(trial.rows), "trial").toArrow()
+        needed = hits.join(trial.for_join, "trial").toArrow()
         if not needed.num_rows:
             return [0.0] * len(recalls)
         gaps = self.cells.gaps_to(to_matrix(needed["embedding"]), needed["cell"].to_numpy())

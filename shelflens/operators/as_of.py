@@ -11,8 +11,8 @@ def highest_known(probes: DataFrame, facts: DataFrame, key: str, time: str, valu
     """Give each probe, as `name`, the highest `value` among its key's facts that are not later than it.
 
     Both frames have the columns `key` and `time`. Probes and facts are never paired: they lie on one timeline
-    per key, along which a maximum runs. The timeline of a crowded key is cut into minutes, each of which starts
-    from the maximum of all minutes before, so that even this key is spread over many tasks.
+    per key, along which a maximum runs. A crowded key's facts are reduced to one per moment, and its timeline
+    is cut into minutes, each starting from the maximum of all before. So even this key is spread over many tasks.
     """
     others = [column for column in probes.columns if column not in (key, time)]
     asked = stage(probes.select(key, time, F.struct(*others).alias("_probe")))
@@ -20,7 +20,8 @@ def highest_known(probes: DataFrame, facts: DataFrame, key: str, time: str, valu
     calm, busy, _ = split_by_crowding(asked.rows.unionByName(relevant, allowMissingColumns=True), key)
 
     minute = (F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
-    busy = busy.withColumn("_minute", minute)
+    moments = busy.where("_probe IS NULL").groupBy(key, time).agg(F.max("_fact").alias("_fact"))
+    busy = busy.where("_probe IS NOT NULL").unionByName(moments, allowMissingColumns=True).withColumn("_minute", minute)
     earlier_minutes = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     by_minute = busy.groupBy(key, "_minute").agg(F.max("_fact").alias("_fact"))
     # What the earlier minutes knew enters each minute as a fact without a time, which sorts first.

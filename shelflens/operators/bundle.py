@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.encoders import Encoder, EncoderChoice, choose_encoder
 from shelflens.operators.approximate import CellIndex, SavedCellIndex
-from shelflens.operators.catalog import product_pages
+from shelflens.operators.catalog import bounded_records
 from shelflens.operators.corpus import catalog_pictures, corpus_entries, corpus_vectors, require_aligned
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import distinct_encoded
@@ -59,7 +59,7 @@ class SearchBundle:
             side_by_side(
                 spark,
                 lambda: write_corpus(folder),
-                lambda: SavedTable(spark, f"{folder}/products").replace(product_pages(shop.catalog, shop.status)),
+                lambda: SavedTable(spark, f"{folder}/products").replace(bounded_records(shop.catalog, shop.status)),
                 lambda: encoder.save(spark, f"{folder}/encoder"),
             )
 

@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.operators.skew import latest_per_key, lookup, narrowed
-from shelflens.operators.status import STATUS_COLUMNS, status_lists, status_pages
+from shelflens.operators.skew import latest_per_key, lookup, narrowed, split_by_crowding
+from shelflens.operators.status import (
+    STATUS_COLUMNS,
+    as_lists_of_one,
+    from_lists_of_one,
+    long_lists,
+    product_reports,
+    short_lists,
+    status_lists,
+)
 from shelflens.sources.staging import stage
 
 # The descriptive catalog columns, and the names under which clients receive them.
@@ -48,15 +56,30 @@ def enriched(catalog: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def last_record_per_product(enriched_catalog: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
-    """The product lookup, from an enriched catalog. Winners are chosen on the two key columns alone."""
+    """The product lookup, from an enriched catalog.
+
+    Winners are chosen on the two key columns alone. If few rows lose, the records are not shuffled at all.
+    """
     winners = enriched_catalog.groupBy("product_id").agg(F.max("row_no").alias("row_no")).select("row_no")
-    return enriched_catalog.join(winners, "row_no", "left_semi").select(*columns)
+    superseded = stage(enriched_catalog.select("row_no").join(winners, "row_no", "left_anti"))
+    return enriched_catalog.join(superseded.for_join, "row_no", "left_anti").select(*columns)
+
+
+def bounded_records(catalog: DataFrame, status: DataFrame) -> DataFrame:
+    """Each product's current description with its reports, in rows of bounded size.
+
+    An ordinary product is one `whole` row. A product with too many reports for one task keeps a row per report,
+    which is never shuffled. `whole_records` folds those, should the product ever be shown.
+    """
+    calm, busy, busy_products = split_by_crowding(product_reports(status), "product_id")
+    current = current_rows(described(catalog))
+    records = short_lists(calm).join(current, "product_id").withColumn("whole", F.lit(True))
+    if not busy_products.count:
+        return records
+    reports = lookup(busy, {"product_id": stage(narrowed(current, "product_id", busy_products))}, "inner")
+    return records.unionByName(as_lists_of_one(reports).withColumn("whole", F.lit(False)))
 
 
-def product_pages(catalog: DataFrame, status: DataFrame) -> DataFrame:
-    """The enriched catalog in rows of bounded size: each product's current row with each page of its lists."""
-    pages, current = status_pages(status), current_rows(described(catalog))
-    records, busy = pages.calm.join(current, "product_id"), pages.busy
-    if pages.busy_keys.count:
-        busy = lookup(busy, {"product_id": stage(narrowed(current, "product_id", pages.busy_keys))}, "inner")
-    return records.unionByName(busy, allowMissingColumns=True)
+def whole_records(bounded: DataFrame) -> DataFrame:
+    """One row for each product among `bounded_records`."""
+    return bounded.where("whole").unionByName(long_lists(from_lists_of_one(bounded.where("NOT whole")))).drop("whole")

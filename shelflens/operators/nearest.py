@@ -1,5 +1,6 @@
 """Exact cosine search: each query's k best corpus rows, and the place of a given row among all."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Any
@@ -21,7 +22,7 @@ from shelflens.functions.matrices import (
     unit_rows,
     value_ids,
 )
-from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, rounded
+from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs
 from shelflens.functions.vectors import fingerprint
 from shelflens.operators.pruning import FLOOR, pruned
 from shelflens.operators.skew import lookup
@@ -209,11 +210,16 @@ class _Search:
     def _veto(self, asked: pa.Table, candidates: Directions) -> Callable[[slice, slice], np.ndarray] | None:
         if self.alike_from is None:
             return None
+        # The lowest cosine whose rounded score reaches the limit.
+        least = (math.ceil(round(self.alike_from / SCORE_STEP, 3)) - 0.5) * SCORE_STEP
 
         def too_alike(rows: slice, columns: slice) -> np.ndarray:
             query, avoided = flatten_lists(asked[_AVOID][rows])
-            alike = rounded(unit_rows(to_matrix(avoided)) @ candidates.exact[columns].T) >= self.alike_from
-            return np.logical_or.reduceat(alike, np.flatnonzero(place_in_run(query) == 0))
+            alike, place = unit_rows(to_matrix(avoided)) @ candidates.exact[columns].T >= least, place_in_run(query)
+            vetoed = alike[place == 0]
+            for later in range(1, place.max() + 1):
+                vetoed[query[place == later]] |= alike[place == later]
+            return vetoed
 
         return too_alike
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.paths import file_name, product_of_path
 from shelflens.operators.approximate import DEFAULT_RECALL, CellIndex
+from shelflens.operators.catalog import whole_records
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.skew import lookup, with_keys_of
-from shelflens.operators.status import joined_pages
 from shelflens.sources.staging import stage
 
 # The columns of a product record, and the names under which clients receive them.
@@ -62,7 +62,7 @@ def responses(
     """The request_id, error and JSON `response` of each encoded request, given the `hits` of its question.
 
     :param pictures: path and bs64. Only the pictures that are hits are fetched.
-    :param products: product pages. Only the products that are hits have their pages joined.
+    :param products: as `bounded_records` gives them. Only the products that are hits are made whole.
     :param info: 'all' for one product record per hit, or 'last' for that of the last hit alone.
     :param strict: fail on a hit without a product record, instead of writing null for it.
     """
@@ -70,7 +70,7 @@ def responses(
         raise ValueError(f"info must be one of {sorted(_INFO_MODES)}, got {info!r}")
     fields = ", ".join(f"{column} AS {field}" for column, field in _INFO_FIELDS.items())
     found = stage(hits.select("question", "rank", "path", product_of_path("path").alias("product_id")))
-    records = joined_pages(with_keys_of(products, "product_id", found))
+    records = whole_records(with_keys_of(products, "product_id", found))
     infos = records.selectExpr("product_id", f"struct({fields}) AS info")
     shown = lookup(found, {"product_id": infos, "path": pictures.select("path", "bs64")})
     if strict:

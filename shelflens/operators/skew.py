@@ -53,7 +53,7 @@ def lookup(rows: DataFrame | Staged, tables: dict[str, DataFrame | Staged], how:
     joined = rows.numbered if isinstance(rows, Staged) else rows
     for key, table in tables.items():
         if key in small:
-            joined = joined.join(F.broadcast(table.rows) if isinstance(table, Staged) else table, key, how)
+            joined = joined.join(table.for_join if isinstance(table, Staged) else table, key, how)
         else:
             joined = _balanced_join(joined, narrowed(rows_of(table), key, rows), key, rows, how)
     return joined.drop(SERIAL)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.operators.skew import Split, latest_per_key, split_by_crowding
+from shelflens.operators.skew import latest_per_key, split_by_crowding
 from shelflens.settings import ROWS_PER_KEY
 
 STATUS_COLUMNS = ["week_no", "units_sold", "units_onhand", "status", "oos"]
@@ -20,34 +20,41 @@ def product_reports(status: DataFrame) -> DataFrame:
     return status.where("product_id IS NOT NULL").select("product_id", *_LISTED)
 
 
-def status_pages(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> Split:
-    """Each product's reports as parallel lists. Nulls and repeated rows stay.
+def status_lists(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    """One row per product, with report_no and the status columns as parallel lists. Nulls and repeated rows stay."""
+    calm, busy, _ = split_by_crowding(product_reports(status), "product_id")
+    return short_lists(calm, order).unionByName(long_lists(busy, order))
 
-    An ordinary product is one row, after one shuffle. A product with too many reports for one task has several
-    rows that sort by the column `page`. They cover ranges of report_no, so they are bounded and sorted in parallel.
-    """
-    calm, busy, busy_products = split_by_crowding(product_reports(status), "product_id")
-    span = f"report_no DIV {ROWS_PER_KEY.get(status.sparkSession)} AS _range"
-    paged = busy.withColumn("page", F.expr(f"struct({', '.join([*order, span])})"))
-    return Split(_folded(calm, ["product_id"], order), _folded(paged, ["product_id", "page"], order), busy_products)
+
+def short_lists(reports: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    """Fold the reports that agree in all unlisted columns into lists, in one shuffle."""
+    keys = reports.drop(*_LISTED).columns
+    in_order = F.expr(f"sort_array(collect_list(struct({', '.join([*order, *_LISTED])}))) AS reports")
+    # Lists don't shrink in a partial aggregation, so the rows are shuffled as they are.
+    folded = reports.repartition(*keys).groupBy(*keys).agg(in_order)
+    return folded.selectExpr(*keys, *(f"reports.{name} AS {name}" for name in _LISTED))
 
 
-def joined_pages(pages: DataFrame) -> DataFrame:
-    """One row per product, with its pages laid end to end. Further columns must be equal on all its pages.
+def long_lists(reports: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    """Like `short_lists`, for products with too many reports for one task to sort.
 
-    This is the one step that holds a product's whole history, so leave it to results that need it in one row.
+    Many tasks fold and sort pages that cover ranges of report_no. Only laying the finished pages end to end
+    is left to one task, which a result with one row per product cannot avoid.
     """
-    further = [name for name in pages.columns if name not in ("product_id", "page", *_LISTED)]
+    keys, span = reports.drop(*_LISTED).columns, ROWS_PER_KEY.get(reports.sparkSession)
+    page = F.expr(f"struct({', '.join([*order, f'report_no DIV {span} AS _range'])})")
+    pages = short_lists(reports.withColumn("page", page), order)
     in_order = F.expr(f"sort_array(collect_list(struct(page, {', '.join(_LISTED)}))) AS pages")
-    products = pages.repartition("product_id").groupBy("product_id")
-    joined = products.agg(in_order, *(F.first(name).alias(name) for name in further))
-    return joined.selectExpr("product_id", *further, *(f"flatten(pages.{name}) AS {name}" for name in _LISTED))
+    joined = pages.repartition(*keys).groupBy(*keys).agg(in_order)
+    return joined.selectExpr(*keys, *(f"flatten(pages.{name}) AS {name}" for name in _LISTED))
 
 
-def status_lists(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """One row per product, with report_no and the status columns as whole lists."""
-    pages = status_pages(status, order)
-    return pages.calm.unionByName(joined_pages(pages.busy))
+def as_lists_of_one(reports: DataFrame) -> DataFrame:
+    return reports.withColumns({name: F.array(name) for name in _LISTED})
+
+
+def from_lists_of_one(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(name)[0] for name in _LISTED})
 
 
 def merge_status_lists(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -79,10 +86,3 @@ def weekly_sales_rates(status: DataFrame) -> DataFrame:
     dated = product_reports(status).where("week_no IS NOT NULL")
     weeks = dated.groupBy("product_id", "week_no").agg(F.max_by("units_sold", "report_no").alias("units_sold"))
     return weeks.groupBy("product_id").agg(F.avg("units_sold").alias("rate")).where("rate IS NOT NULL")
-
-
-def _folded(reports: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:
-    in_order = F.expr(f"sort_array(collect_list(struct({', '.join([*order, *_LISTED])}))) AS reports")
-    # Lists don't shrink in a partial aggregation, so the rows are shuffled as they are.
-    folded = reports.repartition(*keys).groupBy(*keys).agg(in_order)
-    return folded.selectExpr(*keys, *(f"reports.{name} AS {name}" for name in _LISTED))

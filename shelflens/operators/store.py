@@ -54,6 +54,12 @@ def newest_versions(files: DataFrame) -> DataFrame:
     return latest_per_key(counted, ["path"], order, F.sum("n_versions").alias("n_versions"))
 
 
+def newest_versions_and_problems(members: DataFrame) -> DataFrame:
+    """The `newest_versions` among screened members, along with all rows that have an error."""
+    problems = members.where("error IS NOT NULL")
+    return newest_versions(members.where("error IS NULL")).unionByName(problems, allowMissingColumns=True)
+
+
 def overlaid(files: DataFrame, delivered: DataFrame, *columns: Column | str) -> DataFrame:
     """The store after `delivered` files have overwritten it: path, `columns`, and archive_path if delivered."""
     untouched = files.select("path", *columns).join(delivered.select("path"), "path", "left_anti")

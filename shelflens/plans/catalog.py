@@ -13,8 +13,9 @@ from shelflens.operators.status import (
     status_lists,
 )
 from shelflens.plans import sql_terms as sql
+from shelflens.plans.saved_tables import upserted_table
 from shelflens.sources.item_csv import read_item_csv, write_item_csv
-from shelflens.sources.saved import SavedTable, combined, replaced_by_key
+from shelflens.sources.saved import SavedTable
 from shelflens.sources.staging import side_by_side, stage
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
@@ -82,7 +83,7 @@ def refresh_enriched_catalog(
     written. A `batch` number is merged once; give later reports a higher one.
     """
     shop, is_new = ShopData(spark, data_dir), _reported_since(since)
-    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/refreshed_catalog", replaced_by_key("row_no"))
+    table = upserted_table(spark, output_folder(spark, out_dir), "refreshed_catalog")
 
     def earlier() -> DataFrame:
         lists = status_lists(shop.status.where(~is_new))
@@ -144,7 +145,7 @@ def merge_weekly_stock(reports: DataFrame, batch: int, out_dir: str) -> DataFram
     once. Rows without a product or week go to ``weekly_stock_quarantine``.
     """
     spark = reports.sparkSession
-    stock = SavedTable(spark, f"{out_dir}/weekly_stock", combined(final_weekly_reports))
+    stock = upserted_table(spark, out_dir, "weekly_stock")
     seen = SavedTable(spark, f"{out_dir}/weekly_stock_seen")
     quarantine = SavedTable(spark, f"{out_dir}/weekly_stock_quarantine")
     if seen.last_batch() < batch:

@@ -11,8 +11,9 @@ from shelflens.operators.numbering import number_rows
 from shelflens.operators.saved_vectors import distinct_usable
 from shelflens.operators.store import existing_picture_paths, indexable, newest_versions, screened_members
 from shelflens.plans import sql_terms as sql
+from shelflens.plans.saved_tables import upserted_table
 from shelflens.sources.database import Database
-from shelflens.sources.saved import SavedTable, ScreenedTable, replaced_by_key
+from shelflens.sources.saved import SavedTable, ScreenedTable
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import output_folder, unique_name
 from shelflens.sources.tables import ShopData
@@ -84,7 +85,7 @@ def refresh_corpus_from_archives(
     """
     shop = ShopData(spark, data_dir)
     model = choose_encoder(shop, encoder)
-    table = ScreenedTable(spark, f"{output_folder(spark, out_dir)}/delivered_corpus", replaced_by_key("path"))
+    table = upserted_table(spark, output_folder(spark, out_dir), "delivered_corpus")
     digest = F.sha2("content", 256)
 
     def stored() -> DataFrame:

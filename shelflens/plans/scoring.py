@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflens.encoders import EncoderChoice, choose_encoder
 from shelflens.functions.paths import file_name, product_of_path
 from shelflens.operators.bundle import SearchBundle
-from shelflens.operators.catalog import product_pages
+from shelflens.operators.catalog import bounded_records
 from shelflens.operators.corpus import corpus_entries
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import distinct_encoded
@@ -127,14 +127,14 @@ def rebuild_and_score(
     corpus, records, asked = side_by_side(
         spark,
         picture_stages,
-        lambda: saved("enriched_catalog", lambda: product_pages(catalog, status)),
+        lambda: saved("enriched_catalog", lambda: bounded_records(catalog, status)),
         lambda: screened("encoded_requests", lambda: distinct_encoded(requests, model)),
     )
     return saved("hits", lambda: _described_hits(asked, corpus, records, k))
 
 
-def _described_hits(requests: DataFrame, corpus: DataFrame, pages: DataFrame, k: int) -> DataFrame:
-    titled = pages.groupBy("product_id", F.col("information.ProductTitle").alias("product_title"))
+def _described_hits(requests: DataFrame, corpus: DataFrame, records: DataFrame, k: int) -> DataFrame:
+    titled = records.groupBy("product_id", F.col("information.ProductTitle").alias("product_title"))
     products = titled.agg(F.sum(F.size("week_no")).alias("n_reports"))
     names = {"product_id": product_of_path("path"), "image_name": file_name("path")}
     answers = lookup(question_hits(requests, corpus, k).withColumns(names), {"product_id": products})

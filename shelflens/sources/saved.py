@@ -32,13 +32,13 @@ def combined(combine: Callable[[DataFrame], DataFrame]) -> Merge:
 
 
 def replaced_by_key(key: str) -> Merge:
-    """A row replaces the one with its key in earlier batches. The large first batch is only anti-joined."""
+    """A batch has one row per key, which replaces earlier ones. The large first batch is only anti-joined."""
 
     def merge(batches: list[DataFrame]) -> DataFrame:
         base, *later = batches
         changes = appended([rows.withColumn("_batch", F.lit(number)) for number, rows in enumerate(later)])
-        newest = changes.groupBy(key).agg(F.max_by(F.struct(*base.columns), "_batch").alias("row"))
-        return newest.select("row.*").unionByName(base.join(changes.select(key), key, "left_anti"))
+        newest = changes.groupBy(key).agg(F.max_by(F.struct(*base.columns), "_batch").alias("row")).select("row.*")
+        return (newest if len(later) > 1 else later[0]).unionByName(base.join(changes.select(key), key, "left_anti"))
 
     return merge
 
@@ -63,6 +63,8 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         manifest = self._manifest()
+        if manifest["upserted"] and self.merge is appended:
+            raise ValueError(f"the batches in {self.path} need their merge rule; read it with read_saved_table")
         return self._read(manifest["parts"], StructType.fromJson(manifest["schema"]))
 
     def replace(self, rows: DataFrame) -> Self:
@@ -109,7 +111,7 @@ class SavedTable:
         rows.write.parquet(folder)
 
     def _commit(self, parts: list[dict], schema: StructType, batch: int, previous: dict | None) -> Self:
-        content = {"parts": parts, "batch": batch, "schema": schema.jsonValue()}
+        content = {"parts": parts, "batch": batch, "upserted": self.merge is not appended, "schema": schema.jsonValue()}
         write_manifest(self.spark, self.path, content, after=previous)
         return self
 

@@ -35,6 +35,11 @@ class Staged:
     def fits_broadcast(self) -> bool:
         return self.size <= BROADCAST_BYTES.get(self.numbered.sparkSession)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit one."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Staged":
         """A view that keeps the measures, so `change` may rename, drop or add constants but not multiply data."""
         return Staged(change(self.numbered), self.count, self.size)

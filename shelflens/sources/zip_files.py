@@ -59,8 +59,7 @@ def zip_file_members(paths: DataFrame, root: str) -> DataFrame:
 
     # One damaged member, whichever task met it, makes its whole archive broken.
     broken = stage(members.where("NOT sound").selectExpr("archive_path", "sound", "0 AS member_no").distinct())
-    unwanted = F.broadcast(broken.rows) if broken.fits_broadcast else broken.rows
-    sound = members.join(unwanted, "archive_path", "left_anti")
+    sound = members.join(broken.for_join, "archive_path", "left_anti")
     return with_kind(sound.unionByName(broken.rows, allowMissingColumns=True))
 
 

@@ -1,6 +1,6 @@
 """Streams that follow the picture store: deliveries, new files and new vectors."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.encoders import EncoderChoice, choose_encoder
@@ -8,10 +8,11 @@ from shelflens.functions.paths import PICTURE_FOLDER, is_listed
 from shelflens.operators.corpus import corpus_entries, named_pictures
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.saved_vectors import searchable, usable_queries
-from shelflens.operators.store import newest_versions, screened_members, size_and_digest
+from shelflens.operators.store import newest_versions_and_problems, screened_members, size_and_digest
 from shelflens.plans import sql_terms as sql
+from shelflens.plans.saved_tables import upserted_table
 from shelflens.sources.folders import stream_files
-from shelflens.sources.saved import SavedTable, ScreenedTable, combined
+from shelflens.sources.saved import ScreenedTable
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
@@ -25,14 +26,9 @@ def stream_unpack_archives(
 
     Newest goes by delivery time, not by arrival. Broken archives and unsafe members go to the table's quarantine.
     """
-
-    def keep_newest(members: DataFrame) -> DataFrame:
-        problems = members.where("error IS NOT NULL")
-        return newest_versions(members.where("error IS NULL")).unionByName(problems, allowMissingColumns=True)
-
-    table = ScreenedTable(spark, f"{output_folder(spark, out_dir)}/delivered_files", combined(keep_newest))
+    table = upserted_table(spark, output_folder(spark, out_dir), "delivered_files")
     archives = pace.read(spark, data_dir, "image_archives")
-    run_into(table, archives, lambda arrived: keep_newest(stage(screened_members(arrived)).rows), pace)
+    run_into(table, archives, lambda new: newest_versions_and_problems(stage(screened_members(new)).rows), pace)
     return table.accepted().select("path", "archive_path", *size_and_digest(), "n_versions")
 
 
@@ -69,13 +65,8 @@ def stream_standing_queries(
 
     Only the new vectors are searched: the best of all are among the saved best and the best of the new.
     """
-
-    def best_so_far(hits: DataFrame) -> DataFrame:
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "path"))
-        return hits.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
-
-    queries = usable_queries(ShopData(spark, data_dir).query_vectors)
-    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/standing_hits", combined(best_so_far))
+    queries = usable_queries(ShopData(spark, data_dir).query_vectors).withColumn("k", F.lit(k))
+    table = upserted_table(spark, output_folder(spark, out_dir), "standing_hits")
     run_into(table, pace.read(spark, data_dir, "image_vectors"), lambda new: nearest(queries, searchable(new), k), pace)
     return table.read().select("query_id", "rank", "path", "score")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.operators.catalog import current_rows, described
 from shelflens.operators.status import STATUS_COLUMNS, latest_status
 from shelflens.plans import sql_terms as sql
-from shelflens.sources.saved import SavedTable, combined
+from shelflens.plans.saved_tables import upserted_table
 from shelflens.sources.storage import output_folder
 from shelflens.streaming.runner import Pace, run_into
 
@@ -17,7 +17,7 @@ def stream_catalog_upserts(
     spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), out_dir: str | None = None
 ) -> DataFrame:
     """Keep ``product_descriptions`` at each product's catalog row with the highest row_no."""
-    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/product_descriptions", combined(current_rows))
+    table = upserted_table(spark, output_folder(spark, out_dir), "product_descriptions")
     run_into(table, described(pace.read(spark, data_dir, "product_catalog")), current_rows, pace)
     return table.read()
 
@@ -31,9 +31,10 @@ def stream_current_stock(
     spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), out_dir: str | None = None
 ) -> DataFrame:
     """Keep ``current_stock`` at each product's report for its latest week, which a late report cannot overwrite."""
-    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/current_stock", combined(latest_status))
-    run_into(table, pace.read(spark, data_dir, "product_status"), latest_status, pace)
-    return table.read().select("product_id", "week_no", "report_no", *STATUS_COLUMNS[1:])
+    table = upserted_table(spark, output_folder(spark, out_dir), "current_stock")
+    columns = "product_id", "week_no", "report_no", *STATUS_COLUMNS[1:]
+    run_into(table, pace.read(spark, data_dir, "product_status"), lambda new: latest_status(new).select(*columns), pace)
+    return table.read()
 
 
 CURRENT_STOCK_SQL = f"""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import checked
+from shelflens.plans.saved_tables import upserted_table
 from shelflens.plans.scoring import open_bundle
-from shelflens.sources.saved import SavedTable, combined
+from shelflens.sources.saved import SavedTable
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
 from shelflens.streaming.runner import Pace, first_arrivals, run_into
@@ -53,10 +54,7 @@ def stream_request_traffic(
         days = requests.groupBy(F.to_date("received_at").alias("day"))
         return days.agg(*(F.expr(counter).alias(name) for name, counter in _TRAFFIC_COUNTS.items()))
 
-    def add_up(days: DataFrame) -> DataFrame:
-        return days.groupBy("day").agg(*(F.sum(name).alias(name) for name in _TRAFFIC_COUNTS))
-
-    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/request_traffic", combined(add_up))
+    table = upserted_table(spark, output_folder(spark, out_dir), "request_traffic")
     judged = checked(pace.read(spark, data_dir, "search_requests")).drop("text", "picture")
     run_into(table, first_arrivals(judged, "request_id"), count, pace, stateful=True)
     return table.read()

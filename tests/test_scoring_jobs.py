@@ -131,7 +131,7 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(spark, awkwar
         rebuild()
     assert not SavedTable(spark, f"{tmp_path}/rebuild/search_corpus").exists()
 
-    for finished in ("screened_members", "overlaid", "existing_picture_paths", "product_pages", "distinct_encoded"):
+    for finished in ("screened_members", "overlaid", "existing_picture_paths", "bounded_records", "distinct_encoded"):
         monkeypatch.setattr(scoring, finished, stop_here)
     assert_rows(rebuild(), None, rebuilt_hits(awkward))
     for stage in ("archive_members", "search_corpus", "encoded_requests"):

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens.operators import skew
+from shelflens.operators.catalog import bounded_records, whole_records
 from shelflens.operators.components import connected_components
 from shelflens.operators.numbering import number_rows
 from shelflens.operators.skew import lookup, narrowed, with_keys_of
-from shelflens.operators.status import status_lists, status_pages
+from shelflens.operators.status import status_lists
 from shelflens.operators.tiles import GROUPS, compare
 from shelflens.sources.staging import stage
+from shelflens.sources.tables import ShopData
 from tests.support.checks import AS_IF_HUGE, assert_rows, plan_of, rows_of, settings
 
 # Partitions are left as the operator made them, so that their sizes can be seen.
@@ -48,17 +50,28 @@ def test_a_sieve_keeps_every_wanted_row_and_drops_most_others(spark, monkeypatch
 
 
 @pytest.mark.parametrize("partitions", ["4", "200"])
-def test_a_busy_product_is_folded_in_bounded_pages_that_join_up_in_order(spark, partitions):
+def test_a_busy_product_is_folded_in_pages_that_join_up_in_order(spark, partitions):
     values = ["int(id) AS week_no", "1 AS units_sold", "int(NULL) AS units_onhand", "'x' AS status", "0 AS oos"]
     keys = ["id AS report_no", "IF(id % 3 = 0, -1, id % 90 + 90) AS product_id"]
     status = spark.range(-50, 550).selectExpr(*keys, *values)
     with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": partitions}):
-        assert status_pages(status).busy.agg(F.max(F.size("week_no"))).first()[0] <= 10
         lists = status_lists(status).join(spark.range(-1, 200).toDF("product_id"), "product_id")
         expected = status.groupBy("product_id").agg(F.sort_array(F.collect_list("week_no")))
         assert_rows(lists.select("product_id", "week_no"), None, rows_of(expected))
 
 
+def test_saved_records_stay_bounded_even_if_one_report_is_resent_over_and_over(spark, awkward):
+    shop = ShopData(spark, awkward.folder)
+    with settings(spark, AS_IF_HUGE):
+        records = bounded_records(shop.catalog, shop.status)
+        assert records.agg(F.max(F.size("week_no"))).first()[0] <= 10
+        assert_rows(
+            whole_records(records).select("product_id", "image", "week_no"),
+            None,
+            [(key, row.image, one["Week"]) for key, row in awkward.current.items() if (one := awkward.record(row))],
+        )
+
+
 def test_a_crowded_group_is_cut_into_tiles_in_which_each_pair_meets_once(spark):
     def count_pairs(queries, corpus, _group):
         yield pa.table({"queries": [len(queries)], "corpus": [len(corpus)]})

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelflens.plans.saved_tables import read_saved_table
 from shelflens.sources.saved import SavedTable, ScreenedTable
 from shelflens.streaming import pictures, products, requests
 from shelflens.streaming.runner import Pace
@@ -101,6 +102,15 @@ def test_a_stream_without_any_file_yet_gives_an_empty_table(spark, tmp_path):
     assert products.stream_current_stock(spark, str(tmp_path)).count() == 0
 
 
+def test_an_upserted_table_is_read_merged_or_not_at_all(spark, awkward, tmp_path):
+    for number, part in enumerate(awkward.arrow("product_status").to_batches(300)):
+        pq.write_to_dataset(part, tmp_path / "product_status.parquet", basename_template=f"{number}-{{i}}.parquet")
+    products.stream_current_stock(spark, str(tmp_path), pace=Pace(files_per_batch=1), out_dir=str(tmp_path))
+    assert_matches_sql(read_saved_table(spark, str(tmp_path), "current_stock"), awkward, products.CURRENT_STOCK_SQL)
+    with pytest.raises(ValueError, match="need their merge rule"):
+        SavedTable(spark, f"{tmp_path}/current_stock").read()
+
+
 def test_pictures_are_embedded_as_they_land_in_a_real_folder(spark, awkward, tmp_path):
     root, out = tmp_path / "the [store]", str(tmp_path / "out")
     (root / "all_images" / "sub").mkdir(parents=True)
