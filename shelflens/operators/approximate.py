@@ -74,7 +74,7 @@ class CellIndex:
         entries = self.entries
         if probing.count < len(self.sizes):
             probed = probing.rows.select(F.explode("cell").alias("cell")).distinct().toArrow()["cell"].to_pylist()
-            entries = rows_of(entries).where(F.col("cell").isin(probed))
+            entries = entries.transform(lambda rows: rows.where(F.col("cell").isin(probed)))
         return nearest(probing, entries, k, query_key=query_key, corpus_key=self.key, within="cell")
 
 

@@ -83,8 +83,10 @@ def nearest(
     # With many queries it pays to search once for all that are equal, and to hand the hits out afterwards.
     defining = [name for name in asked.rows.columns if name in _SEARCH_COLUMNS]
     marked = asked.rows.withColumn(_SAME, fingerprint(*defining))
-    distinct, once = stage(marked.select(_SAME, *defining).dropDuplicates([_SAME])), replace(search, query_keys=[_SAME])
-    if not (within or per or distinct.fits_broadcast) and decode is to_matrix:
+    distinct = stage(marked.select(_SAME, *defining).dropDuplicates([_SAME]))
+    once = replace(search, query_keys=[_SAME])
+    # Pruning needs plain vectors, and one ranking of the whole corpus per query.
+    if decode is to_matrix and not (within or per or distinct.fits_broadcast):
         distinct, corpus = pruned(distinct, stage(corpus), once.with_floor)
     return lookup(marked.drop(*defining), {_SAME: once.run(distinct, corpus)}, "inner").drop(_SAME)
 

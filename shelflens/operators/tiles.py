@@ -47,7 +47,7 @@ def compare(
     if not (isinstance(corpus, Staged) and corpus.fits_broadcast):
         queries = stage(queries)
         if queries.fits_broadcast:
-            return Compared(_scan(rows_of(corpus), queries, kernel, schema), False)
+            return Compared(_scan(_in_group_order(corpus), queries, kernel, schema), False)
         corpus = stage(corpus)
     grouped = GROUPS in corpus.numbered.columns
     if corpus.fits_broadcast:
@@ -81,6 +81,17 @@ def packed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("embedding", pack("embedding"))
 
 
+def _in_group_order(corpus: DataFrame | Staged) -> DataFrame:
+    """Sort a large staged corpus by group, as a block would else hold only a few rows of each of very many groups.
+
+    A corpus that is read from a table is taken in the order in which it was saved.
+    """
+    rows = rows_of(corpus)
+    if isinstance(corpus, Staged) and GROUPS in rows.columns and corpus.count > 8 * TILE_ROWS.get(rows.sparkSession):
+        return corpus.numbered.orderBy(GROUPS, SERIAL).drop(SERIAL)
+    return rows
+
+
 def _scan(large: DataFrame, small: Staged, kernel: Kernel, schema: StructType | str) -> DataFrame:
     """Call kernel(small side, block of the large side, group) without shuffling the large side."""
     spark = large.sparkSession

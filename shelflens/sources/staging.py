@@ -41,7 +41,7 @@ class Staged:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Staged":
-        """A view that keeps the measures, so `change` may rename, drop or add constants but not multiply data."""
+        """A view that keeps the measures, so `change` may filter, rename or add constants but not multiply data."""
         return Staged(change(self.numbered), self.count, self.size)
 
 

@@ -65,7 +65,7 @@ def stream_standing_queries(
 
     Only the new vectors are searched: the best of all are among the saved best and the best of the new.
     """
-    queries = usable_queries(ShopData(spark, data_dir).query_vectors).withColumn("k", F.lit(k))
+    queries = stage(usable_queries(ShopData(spark, data_dir).query_vectors).withColumn("k", F.lit(k)))
     table = upserted_table(spark, output_folder(spark, out_dir), "standing_hits")
     run_into(table, pace.read(spark, data_dir, "image_vectors"), lambda new: nearest(queries, searchable(new), k), pace)
     return table.read().select("query_id", "rank", "path", "score")

@@ -72,13 +72,24 @@ def test_saved_records_stay_bounded_even_if_one_report_is_resent_over_and_over(s
         )
 
 
-def test_a_crowded_group_is_cut_into_tiles_in_which_each_pair_meets_once(spark):
-    def count_pairs(queries, corpus, _group):
-        yield pa.table({"queries": [len(queries)], "corpus": [len(corpus)]})
+def tile_sizes(queries, corpus):
+    def measure(asked, entries, _group):
+        yield pa.table({"queries": [len(asked)], "corpus": [len(entries)]})
+
+    return rows_of(compare(queries, corpus, measure, "queries long, corpus long").rows)
+
 
+def test_few_queries_meet_the_scattered_groups_of_a_large_corpus_in_few_tiles(spark):
+    rows = spark.range(5000).selectExpr("array(1.0F) AS embedding", f"array(id % 100) AS {GROUPS}")
+    with settings(spark, AS_IF_HUGE | {"spark.shelflens.broadcastBytes": "10000"}):
+        tiles = tile_sizes(rows.distinct(), stage(rows))
+    assert sum(queries * corpus for queries, corpus in tiles) == 5000 and len(tiles) < 250
+
+
+def test_a_crowded_group_is_cut_into_tiles_in_which_each_pair_meets_once(spark):
     rows = spark.range(900).selectExpr("array(1.0F) AS embedding", f"array(IF(id % 3 = 0, -1, id DIV 30)) AS {GROUPS}")
     with settings(spark, AS_IF_HUGE):
-        tiles = rows_of(compare(rows, rows, count_pairs, "queries long, corpus long").rows)
+        tiles = tile_sizes(rows, rows)
     assert sum(queries * corpus for queries, corpus in tiles) == 300**2 + 30 * 20**2
     assert max(map(max, tiles)) < 2 * 48
 
