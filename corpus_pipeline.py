@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`. Each result is saved under `out_dir` and read by the next stage."""
+    """Apply the stages to the documents in `sf_dir`. Each result is saved under `out_dir` and read back."""
     folder, docs = output_folder(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         with new_release(spark, f"{folder}/{name}") as release:

@@ -16,8 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.llm.prefix_bpe import PrefixEncoder, compile_merges
+from shelflens.llm.slices import bounded_slices
 from shelflens.llm.text import whole_text
-from shelflens.llm.token_ids import WordCache, bounded_slices, id_lists, load_tokenizer, splits_before_spaces
+from shelflens.llm.token_ids import WordCache, id_lists, load_tokenizer, splits_before_spaces
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")

@@ -108,7 +108,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     placed = lookup(placed, {"source_key": stage(_rings(targets, recipe))})
 
     # A document passes by once per lap around its ring. It meets the runs of the shards in the stretches it touches.
-    laps = F.expr(f"transform(sequence(0, {math.ceil(recipe.max_repeats)}), lap -> offset - origin + lap * source_size)")
+    last_lap = math.ceil(recipe.max_repeats)
+    laps = F.expr(f"transform(sequence(0, {last_lap}), lap -> offset - origin + lap * source_size)")
     passes = placed.withColumn("at", F.explode_outer(F.filter(laps, lambda at: _is_within_room(at, recipe))))
     passes = passes.withColumn("stretch", _stretches(F.greatest("at", F.lit(0)), F.expr("at + size"), recipe))
     met = lookup(passes, {"stretch": stage(_runs(shard_quotas(targets, recipe), recipe))})

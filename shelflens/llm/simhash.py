@@ -80,8 +80,8 @@ def link_fingerprints(distinct: Staged, radius: int, tile_rows: int) -> DataFram
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(forests))
 
     tiles = stage(_tiles(distinct, radius, tile_rows)).rows
-    reach = F.explode(F.sequence("ones", F.col("ones") + radius))
-    left = tiles.select("region", F.struct("ones", "part").alias("left"), F.col("tile").alias("other"), reach.alias("ones"))
+    reach = F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones")
+    left = tiles.select("region", F.struct("ones", "part").alias("left"), F.col("tile").alias("other"), reach)
     pairs = left.join(tiles, ["region", "ones"]).where(F.col("left") <= F.struct("ones", "part"))
     return pairs.select(compare("other", "tile").alias("edges")).select(F.inline_outer("edges")).dropna()
 
@@ -100,7 +100,8 @@ def _members(prints: Staged, radius: int, tile_rows: int) -> DataFrame:
     distinct = stage(prints.rows.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("n_rows")))
     components = connected_components(link_fingerprints(distinct, radius, tile_rows))
     members = distinct.rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return members.withColumns({"linked": F.isnotnull("component"), "component": F.coalesce("component", "fingerprint")})
+    members = members.withColumn("linked", F.isnotnull("component"))
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _tiles(distinct: Staged, radius: int, tile_rows: int) -> DataFrame:

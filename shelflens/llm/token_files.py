@@ -24,20 +24,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelflens.llm.rows import sum_before
+from shelflens.llm.slices import bounded_slices
 from shelflens.llm.text import whole_text
-from shelflens.llm.token_ids import (
-    PACKED,
-    WordCache,
-    bounded_slices,
-    id_lists,
-    load_tokenizer,
-    packed_lists,
-    splits_before_spaces,
-)
+from shelflens.llm.token_ids import PACKED, WordCache, id_lists, load_tokenizer, packed_lists, splits_before_spaces
 from shelflens.sources.folders import file_system
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import current_release, new_release, qualified, without_wildcards
 
+_INDEX_ROW = "part int, file string, n_docs long, n_sequences long, n_tokens long"
 _STRINGS_PER_CALL = 256
 
 
@@ -109,10 +103,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, layout:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, memory = shared.value
             words = WordCache(lambda strings: _encode_each(model, strings), by_word, memory)
-            parts = ((one["doc_id"], id_lists(words.packed_ids(one["text"]))) for one in bounded_slices(batches, "text"))
+            slices = bounded_slices(batches, "text")
+            parts = ((some["doc_id"], id_lists(words.packed_ids(some["text"]))) for some in slices)
             yield from _write_file(location, _pack(parts, layout, id_type))
 
-        written = stage(ordered.mapInArrow(write, "part int, file string, n_docs long, n_sequences long, n_tokens long"))
+        written = stage(ordered.mapInArrow(write, _INDEX_ROW))
         before = {"first_sequence": "n_sequences", "first_token": "n_tokens"}
         index = written.rows.withColumns({new: sum_before(old, Window.orderBy("part")) for new, old in before.items()})
         index.drop("part").write.parquet(f"{release}/index")

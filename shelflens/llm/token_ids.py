@@ -1,12 +1,10 @@
 """What the tokenizing operators share: tokenizer files, packed ids, and encoding each distinct word only once."""
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,7 +13,6 @@ from shelflens.sources.storage import read_bytes
 # Packed ids are little-endian unsigned 32-bit integers, back to back.
 PACKED = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _MOST_CACHED_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 150
 # The second last byte of every white space character beyond ASCII is one of these.
@@ -40,18 +37,10 @@ def splits_before_spaces(tokenizer: Tokenizer) -> bool:
     return whole == [token for part in parts for token in part]
 
 
-def bounded_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold a few megabytes of `column`, so that what is made from them stays small."""
-    for batch in batches:
-        filled = pc.binary_length(batch[column]).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
-        for start, end in pairwise([*np.unique(filled, return_index=True)[1], len(batch)]):
-            yield batch[start:end]
-
-
 class WordCache:
     """Encodes texts word by word, and asks `encode` only for the words that it has not met lately.
 
-    `encode` gives the packed ids of each string in a list. `memory` is a dict, empty at first, that may outlive the task.
+    `encode` gives the packed ids of each string in a list. `memory` starts empty and may outlive the task.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], by_word: bool, memory: dict):
