@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.llm import bpe, mixing, quality, secret_scan, sharding, simhash, token_files
+from shelflens.llm import bpe, html_extraction, mixing, quality, secret_scan, sharding, simhash, token_files, toxicity
+from shelflens.llm.embedding_dedup import embedding_groups
+from shelflens.llm.starter_pages import starter_pages
 from shelflens.llm.text import whole_text
 from shelflens.sources.staging import spread, stage
 from shelflens.sources.storage import output_folder, without_wildcards
@@ -18,7 +20,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """Say how many words of each document go into a mix of 150% of the corpus, with sources weighing 5, 2, 1 in turn."""
+    """Say how many words of each document go into a mix of 150% of the corpus, sources weighing 5, 2, 1 in turn."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), mixing.Recipe(seed=seed))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
@@ -45,12 +47,25 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_similar_embeddings(spark: SparkSession, data_dir: str, *, threshold: float = 0.98) -> DataFrame:
+    """Count each vector's near duplicates within its label, and keep the lowest id of each connected group."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
 def group_similar_texts(spark: SparkSession, data_dir: str, *, radius: int = 3) -> DataFrame:
     """Give each document its SimHash fingerprint and the lowest id among its near duplicates."""
     groups = simhash.simhash_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, radius=radius)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from four fifths of the labels and holding out the rest."""
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str, *, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
     """Encode each document with a BPE tokenizer and decode it again, and give digests of both results."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -81,6 +96,28 @@ def judge_quality(
     )
 
 
+QUALITY_MEASUREMENTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+           unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS passage
+    FROM split),
+repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT word) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 8)) AS word FROM repeated) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def shard_by_bytes(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
     """Give each document a slot in one of several shards of nearly equal bytes, with equal texts side by side."""
     described = read_corpus_table(spark, data_dir, "documents").select(
@@ -94,6 +131,14 @@ def shard_by_bytes(spark: SparkSession, data_dir: str, *, shards: int = 16) -> D
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, having learnt from the starter pages and pages that label themselves."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labelled = stage(starter_pages(spark).union(html_extraction.label_by_markup(pages))).rows
+    extracted = html_extraction.extract_main_text(pages, html_extraction.train_extractor(labelled))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def export_token_files(
     spark: SparkSession, data_dir: str, *, tokenizer: str = BYTE_TOKENIZER, out_dir: str | None = None
 ) -> DataFrame:
