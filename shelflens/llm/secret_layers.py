@@ -104,8 +104,7 @@ def _substitute(layer: Layer, name: str, escapes: re.Pattern, decode: Callable[[
         if plain != escape[0]:
             pieces += layer.text[done:start], plain
             stays[start + len(plain) : end], ends[start:end], done = False, ends[end - 1], end
-    if pieces:
-        text = "".join(pieces) + layer.text[done:]
+    if pieces and (text := "".join(pieces) + layer.text[done:]):
         widths = _byte_widths(text)
         starts, ends = layer.starts[stays].repeat(widths), ends[stays].repeat(widths)
         yield _from_bytes(_as_bytes(text), (*layer.route, name), starts, ends)
