@@ -187,7 +187,7 @@ def _link(shards: list[_Shard], threshold: float, recall: float) -> pa.RecordBat
 def _verified(asking: _Shard, asked: _Shard, threshold: float, recall: float) -> Iterator[tuple[np.ndarray, ...]]:
     """The positions in both shards of the links that one shard's vectors find in the other's graph."""
     beam = audited_beam(asked.graph, asking.vectors, threshold, recall)
-    for rows, nodes in asked.graph.within(asking.vectors, 1 - threshold + _ROUNDING, beam):
+    for rows, nodes in asked.graph.within(asking.vectors, 1 - threshold + _ROUNDING, beam, asking is asked):
         for some in slabs(len(rows), _NUMBERS_PER_SHARD // asked.vectors.shape[1] + 1):
             close = np.vecdot(asking.vectors[rows[some]], asked.vectors[nodes[some]]) >= threshold
             yield rows[some][close], nodes[some][close].astype(np.int64)

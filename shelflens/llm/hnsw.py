@@ -38,11 +38,13 @@ class Graph(NamedTuple):
             start = end
         return graph
 
-    def within(self, queries: np.ndarray, reach: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def within(
+        self, queries: np.ndarray, reach: float, beam: int, own_nodes: bool = False
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of query and node at a cosine distance of up to `reach` that the graph leads to, each once.
 
         The beam finds a way into a query's neighbourhood, which is then flooded, so there is no limit to its size.
-        A beam as wide as the graph holds every node.
+        A beam as wide as the graph holds every node. Queries that are the graph's `own_nodes` flood from there too.
         """
         queries = queries.astype(np.float32)
         for some in slabs(len(queries), _QUERIES_AT_ONCE):
@@ -52,7 +54,11 @@ class Graph(NamedTuple):
                 nearest = self._entries(queries[some])
                 for links in self.layers[::-1]:
                     nearest = self._walk(queries[some], nearest, links, beam if links is self.layers[0] else 1)
-                found = self._flood(queries[some], _nodes(nearest), reach)
+                seeds = _nodes(nearest)
+                if own_nodes:
+                    own = np.arange(some.start, some.stop)[:, None]
+                    seeds = np.hstack([own, np.where(seeds == own, _NO_NODE, seeds)])
+                found = self._flood(queries[some], seeds, reach)
             for rows, nodes in found:
                 yield some.start + rows, nodes
 
