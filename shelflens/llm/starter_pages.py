@@ -40,11 +40,17 @@ class _Composer:
         self.styles = random.choice([["tag"], ["class"], ["tag", "class"], ["tag", "class", "bare"], ["bare"]])
 
     def body(self) -> str:
+        if self.random.random() < 0.05:
+            return self.random.choice([self.article, self.paragraph, lambda: self.main("span", self.sentence(3, 80))])()
         before = self.some(0.6, self.header, self.menu, self.notice, self.advert)
         column = self.article() + self.some(0.4, self.related, self.comments, self.form)
         middle = [self.marked("main", column) if self.random.random() < 0.5 else column, self.some(0.6, self.sidebar)]
         self.random.shuffle(middle)
-        return self.wrapped(before + self.wrapped("".join(middle)) + self.some(0.7, self.advert, self.footer))
+        after = self.some(0.7, self.advert, self.footer)
+        if self.random.random() < 0.15:
+            last = self.random.choice([after, f"© {self.words(2, 8)}"])
+            return f"<table><tr><td>{before}<tr><td>{middle[0]}<td>{middle[1]}<tr><td>{last}</table>"
+        return self.wrapped(before + self.wrapped("".join(middle)) + after)
 
     def article(self) -> str:
         title = self.some(0.9, lambda: self.main("h1", self.words(2, 12) + self.random.choice(["", "", "."])))
