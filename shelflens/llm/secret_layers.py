@@ -5,6 +5,7 @@ import bz2
 import html
 import lzma
 import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -31,7 +32,9 @@ _MAGIC = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<bzip2>BZh[1-9]1AY)|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
     rb"|(?P<zlib>\x78[\x01\x5e\x9c\xda])"
 )
+_PRINTABLE = string.printable.encode()
 _BINARY = re.compile("[\udc80-\udcff]")
+_TEXT_STRETCH = re.compile("[^\udc80-\udcff\x01-\x08\x0e-\x1f]{12,}")
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
     "bzip2": lambda: bz2.BZ2Decompressor(),
@@ -66,14 +69,18 @@ class Layer(NamedTuple):
 
 def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """All that lies one decoding step below `layer`. Decompression stops soon after `most_bytes`."""
+    if layer.route and _BINARY.search(layer.text):
+        # What looks like an escape amid binary data is chance, so only the stretches of text are decoded further.
+        yield from _decompressed(layer, most_bytes)
+        for part in (slice(*stretch.span()) for stretch in _TEXT_STRETCH.finditer(layer.text)):
+            yield Layer(layer.text[part], layer.route, layer.starts[part], layer.ends[part])
+        return
     if "%" in layer.text:
         yield from _substitute(layer, "url", _URL_ESCAPE, _url_character)
     if _DISGUISE_START.search(layer.text):
         yield from _substitute(layer, "unicode", _UNICODE_DISGUISE, _undisguised)
     for run in _BASE64_RUN.finditer(layer.text):
         yield from _base64_payloads(layer, run)
-    if layer.route and _BINARY.search(layer.text):
-        yield from _decompressed(layer, most_bytes)
 
 
 def _url_character(escape: str) -> str:
@@ -125,7 +132,10 @@ def _base64_payloads(layer: Layer, run: re.Match) -> Iterator[Layer]:
 
 
 def _decompressed(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    """The content of each compressed stream, as far as it is intact. All of it maps to the whole stream."""
+    """The content of each compressed stream, all of which maps to the whole stream.
+
+    A damaged stream is read as far as it goes, and taken to end where plain text resumes.
+    """
     data, done = _as_bytes(layer.text), 0
     character_at = np.arange(len(layer.text), dtype=np.int32).repeat(_byte_widths(layer.text))
     while magic := _MAGIC.search(data, done):
@@ -136,8 +146,12 @@ def _decompressed(layer: Layer, most_bytes: int) -> Iterator[Layer]:
                 end = min(end + _FEED_BYTES, len(data))
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             pass
-        end = end - len(stream.unused_data) if stream.eof else len(data)
-        done = end if stream.eof or len(content) > most_bytes else magic.end()
+        if stream.eof:
+            done = end = end - len(stream.unused_data)
+        elif len(content) > most_bytes:
+            done = end = len(data)
+        else:
+            done, end = magic.end(), magic.end() + len(data[magic.end() : end].rstrip(_PRINTABLE))
         if text := _as_text(content):
             span = layer.origin(character_at[magic.start()], character_at[end - 1] + 1)
             starts, ends = (np.broadcast_to(np.int32(border), len(text)) for border in span)

@@ -8,6 +8,7 @@ import lzma
 import re
 import zlib
 from collections import Counter
+from random import Random
 from urllib.parse import quote
 
 import pytest
@@ -50,10 +51,10 @@ def test_the_job_reports_the_plain_matches(spark, sample_dir, sample_rows):
     assert_rows(scan_for_secrets(spark, sample_dir), None, expected)
 
 
-_PIECES = "token|TOKEN|toKen|ſecret|api_key|=| : |'|\"|AKIA|ABCDEFGH|0123456789ab|😀| |\n|%|%3D|\\u0041|&amp;|\0|%c3|%a9"
+PARTS = "token|TOKEN|toKen|ſecret|api_key|=| : |'|\"|AKIA|ABCDEFGH|0123456789ab|😀| |\n|%|%3D|\\u0041|&amp;|\0|%c3|%a9"
 
 
-@given(st.lists(st.sampled_from(_PIECES.split("|")), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(PARTS.split("|")), max_size=25).map("".join))
 def test_decoding_only_adds_spans_within_the_text(text):
     found = find_secrets(text)
     assert [span[:3] for span in found if not span[3]] == plain_spans(text)
@@ -113,3 +114,7 @@ def test_redaction_leaves_nothing_to_find(spark):
     assert redacted.dtypes == docs.dtypes
     assert rows_of(redacted.select("text", "n_chars")) == [(clean, len(clean))]
     assert not find_secrets(clean)
+
+
+def test_an_embedded_binary_file_is_left_alone():
+    assert not find_secrets(base64.b64encode(Random(0).randbytes(300_000)).decode(), spare_chars=0)
