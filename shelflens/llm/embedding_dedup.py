@@ -144,18 +144,15 @@ def _build_shards(distinct: Staged, shard_rows: int) -> DataFrame:
 def _search_all(shards: DataFrame, threshold: float, recall: float) -> DataFrame:
     """For each pair of shards and each `node` that has links in it: its `n_links`, and a `leader` that it reaches."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch["pair"]:
-                yield _link([_Shard.from_bytes(one.as_py()) for one in pair], threshold, recall)
+    def search(pair: pa.Table) -> pa.Table:
+        return _link([_Shard.from_bytes(one.as_py()) for one in pair["packed"]], threshold, recall)
 
     met = shards.withColumn("other", F.explode(F.expr("sequence(0, n_shards - 1)")))
-    pairs = met.groupBy("space", F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high"))
-    pairs = pairs.agg(F.collect_list("packed").alias("pair"))
-    return pairs.select("pair").mapInArrow(search, "node long, n_links long, leader long")
+    pairs = met.selectExpr("space", "least(shard, other) AS low", "greatest(shard, other) AS high", "packed")
+    return pairs.groupBy("space", "low", "high").applyInArrow(search, "node long, n_links long, leader long")
 
 
-def _link(shards: list[_Shard], threshold: float, recall: float) -> pa.RecordBatch:
+def _link(shards: list[_Shard], threshold: float, recall: float) -> pa.Table:
     """The links within one shard or between two. A link that is found from both of its ends counts once."""
     left, right = shards[0], shards[-1]
     nodes, copies = np.concatenate([one.nodes for one in shards]), np.concatenate([one.copies for one in shards])
@@ -181,7 +178,7 @@ def _link(shards: list[_Shard], threshold: float, recall: float) -> pa.RecordBat
         for b, a in _verified(right, left, threshold, recall):
             add(a, b)
     linked = n_links > 0
-    return pa.record_batch({"node": nodes[linked], "n_links": n_links[linked], "leader": nodes[labels[linked]]})
+    return pa.table({"node": nodes[linked], "n_links": n_links[linked], "leader": nodes[labels[linked]]})
 
 
 def _verified(asking: _Shard, asked: _Shard, threshold: float, recall: float) -> Iterator[tuple[np.ndarray, ...]]:
