@@ -105,13 +105,12 @@ class Pages(Forest):
         return _VALUES_PER_FEATURE * np.arange(len(values))[:, None] + 2 * np.array(values) + self.is_text
 
     def _trusted(self, hints: np.ndarray) -> np.ndarray:
-        """Drop the boilerplate hint of a wrapper around most of the page, and of an article's own header."""
-        holds_main = self.sum_below((self.tags == "h1") | (self.tags == "main")) > 0
-        wraps = (2 * self.chars > self.chars[self.root]) & (self.sum_below(self.tags == "p") > 1)
+        """Drop the boilerplate hint of an article's own header, and of a wrapper that would leave the page no title."""
+        is_main, suspect = (self.tags == "h1") | (self.tags == "main"), hints == BOILERPLATE
         heads = (self.tags == "header") & self.nearest_above((self.tags == "article") | (self.tags == "main"))
-        holds_main |= (self.sum_below(self.tags == "article") == 1) & (self.tags == "form")
-        wraps |= self.sum_below(hints == CONTENT) * (self.tags == "form") > 0
-        return np.where((hints == BOILERPLATE) & holds_main & (wraps | heads), PLAIN, hints)
+        untitled = self.sum_below((self.tags == "h1") & ~self.nearest_above(suspect & ~heads))[self.root] == 0
+        wraps = untitled & (2 * self.chars > self.chars[self.root]) & (self.sum_below(self.tags == "p") > 1)
+        return np.where(suspect & (self.sum_below(is_main) > 0) & (heads | wraps), PLAIN, hints)
 
 
 def content_chances(forest: Forest, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
