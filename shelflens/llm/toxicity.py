@@ -95,7 +95,7 @@ def train_toxicity(
     labels: DataFrame,
     most_per_class: int = 10_000,
     most_features: int = 4096,
-    pairing: float = 1.0,
+    pairing: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the `text` of those `docs` whose `doc_id` has a `toxic` flag in `labels`.

@@ -34,7 +34,7 @@ def scores(spark, model, texts: list[str | None]) -> np.ndarray:
 
 
 def test_pairing_stops_blaming_the_mention_of_a_group(spark, biased, model):
-    texts = ["My neighbour is gay.", "A Muslim baker lives here.", "A tall baker lives here.", "You oaf!", "A gay dolt."]
+    texts = ["My neighbour is gay.", "A Muslim lives here.", "A tall baker lives here.", "You oaf!", "A gay dolt."]
     plain, paired = scores(spark, train_toxicity(*biased, pairing=0), texts), scores(spark, model, texts)
     assert (plain[:2] > 0.5).all()
     assert (paired[:3] < 0.1).all() and np.ptp(paired[:3]) < 0.02 and (paired[3:] > 0.5).all()
