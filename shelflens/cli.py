@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +14,31 @@ from shelflens import plans, streaming
 from shelflens.session import build_session
 from shelflens.streaming.runner import Pace
 
+_JOB_MODULES = [
+    module.name
+    for package in (plans, streaming)
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that take a session first and return a DataFrame, by name."""
+
+def jobs(modules: Sequence[str] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of `modules` that take a session first and return a DataFrame, by name."""
     found = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
-                if is_job and function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
+            signature = inspect.signature(function)
+            is_job = list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
+            if is_job and function.__module__ == module and not name.startswith("_"):
+                found[name] = function
     return found
 
 
-def parser() -> argparse.ArgumentParser:
-    root = argparse.ArgumentParser("shelflens", description="Search a product catalog by text or picture, on Spark.")
+def parser(package: str = "shelflens", modules: Sequence[str] = _JOB_MODULES) -> argparse.ArgumentParser:
+    root = argparse.ArgumentParser(package, description=importlib.import_module(package).__doc__)
     commands = root.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job).replace("`", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
@@ -55,8 +60,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(show, truncate=60)
 
 
-def main() -> None:
-    arguments = parser().parse_args()
+def main(commands: argparse.ArgumentParser | None = None) -> None:
+    arguments = (commands or parser()).parse_args()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelflens").setLevel(logging.INFO)
     with build_session() as spark:
