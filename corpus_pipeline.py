@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.llm.bpe import encode_documents
 from shelflens.llm.mixing import mix_documents
 from shelflens.llm.quality import keep_passing
-from shelflens.llm.queries import WORD_TOKENIZER, read_corpus_table
+from shelflens.llm.queries import WORD_TOKENIZER
 from shelflens.llm.secret_scan import redact_secrets
 from shelflens.llm.simhash import drop_near_duplicates
+from shelflens.llm.tables import read_corpus_table
 from shelflens.sources.storage import current_release, new_release, output_folder, without_wildcards
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]

@@ -6,19 +6,15 @@ from pyspark.sql import functions as F
 from shelflens.llm import bpe, html_extraction, mixing, quality, secret_scan, sharding, simhash, token_files, toxicity
 from shelflens.llm.embedding_dedup import embedding_groups
 from shelflens.llm.starter_pages import starter_pages
+from shelflens.llm.tables import read_corpus_table
 from shelflens.llm.text import whole_text
-from shelflens.sources.staging import spread, stage
-from shelflens.sources.storage import output_folder, without_wildcards
+from shelflens.sources.staging import stage
+from shelflens.sources.storage import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, dealt out to all cores if it has too few files to keep them busy."""
-    return spread(spark.read.parquet(without_wildcards(f"{data_dir}/{table}.parquet")))
-
-
 def mix_sources(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """Say how many words of each document go into a mix of 150% of the corpus, sources weighing 5, 2, 1 in turn."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), mixing.Recipe(seed=seed))

@@ -10,7 +10,8 @@ from tests.llm.test_bpe import library_results
 
 def test_every_stage_takes_effect(spark, tmp_path):
     long = prose(1, 3000)
-    clean = [(1, long, "a"), (2, f"{prose(2)} [REDACTED]", "a"), *((key, prose(key, 100), "b") for key in range(10, 60))]
+    clean = [(1, long, "a"), (2, f"{prose(2)} [REDACTED]", "a")]
+    clean += [(key, prose(key, 100), "b") for key in range(10, 60)]
     rows = [clean[0], (2, f"{prose(2)} token=made-up", "a"), *clean[2:]]
     rows += [(3, long.upper() + " more", "a"), (4, long, "b"), (5, "too short", "a"), (6, "spam " * 50, "a")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
