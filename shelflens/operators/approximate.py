@@ -1,7 +1,7 @@
 """Approximate search: the corpus is filed into cells, and a query is compared with a few cells only.
 
-Scores are true cosines. How many cells a query probes follows from the wanted recall: a small trial of
-exact searches shows how far from a query's best cell its true hits lie.
+Scores are true cosines. Which cells a query probes follows from the wanted recall, and from how near the query
+lies to its own centre and to the borders of the others.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.matrices import to_matrix
 from shelflens.operators.cells import Cells
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.tiles import packed
@@ -23,7 +22,7 @@ from shelflens.sources.storage import current_release, new_release, read_manifes
 
 DEFAULT_RECALL = 0.97
 
-_TRIAL_QUERIES = 512
+_CANDIDATES_PER_HIT = 16
 
 
 @dataclass
@@ -47,31 +46,20 @@ class CellIndex:
         counts = rows_of(self.entries).groupBy("cell").count().toArrow()
         return np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), max(1, len(self.cells.centres)))
 
-    def gaps_for(self, queries: DataFrame, k: int, recalls: list[float], query_key: str = "query_id") -> list[float]:
-        """For each wanted recall, the `gap` to search with. It costs one scan of the index."""
-        trial = queries.select(query_key, "embedding").orderBy(F.xxhash64(query_key)).limit(_TRIAL_QUERIES)
-        trial = stage(trial.withColumnRenamed(query_key, "trial"))
-        entries = rows_of(self.entries).select(self.key, "embedding", "cell")
-        hits = nearest(trial, entries, k, query_key="trial", corpus_key=self.key).select("trial", "cell")
-        needed = hits.join(trial.for_join, "trial").toArrow()
-        if not needed.num_rows:
-            return [0.0] * len(recalls)
-        gaps = self.cells.gaps_to(to_matrix(needed["embedding"]), needed["cell"].to_numpy())
-        return np.quantile(gaps, recalls, method="higher").tolist()
-
     def search(
-        self, queries: DataFrame, k: int = DEFAULT_K, recall: float = DEFAULT_RECALL, query_key: str = "query_id"
+        self,
+        queries: DataFrame,
+        k: int = DEFAULT_K,
+        recall: float = DEFAULT_RECALL,
+        query_key: str | list[str] = "query_id",
     ) -> DataFrame:
-        """`k` hits per query, as `nearest` returns them, of which about the share `recall` are exact."""
-        return self.probe(queries, k, self.gaps_for(queries, k, [recall], query_key)[0], query_key)
-
-    def probe(self, queries: DataFrame, k: int, gap: float, query_key: str = "query_id") -> DataFrame:
-        """Search with a known `gap`, as for later batches of the same kind of queries.
+        """`k` hits per query, as `nearest` returns them, of which about the share `recall` are exact.
 
-        A batch with fewer queries than there are cells reads only the cells that it probes.
+        A query's hits don't depend on the other queries. A batch with fewer queries than there are cells reads only
+        the cells that it probes.
         """
-        probing = stage(packed(queries.withColumn("cell", self.cells.probes(gap, self.sizes, least_rows=k))))
-        entries = self.entries
+        probes = self.cells.probes(recall, self.sizes, least_rows=_CANDIDATES_PER_HIT * k)
+        probing, entries = stage(packed(queries.withColumn("cell", probes))), self.entries
         if probing.count < len(self.sizes):
             probed = probing.rows.select(F.explode("cell").alias("cell")).distinct().toArrow()["cell"].to_pylist()
             entries = entries.transform(lambda rows: rows.where(F.col("cell").isin(probed)))
@@ -111,19 +99,17 @@ class SavedCellIndex:
             self._entries(folder).replace(rows_of(index.entries).orderBy("cell", "path"))
         return self
 
-    def update(self, added: DataFrame, removed: DataFrame, batch: int) -> Self:
-        """File the `added` rows under the saved centres, and strike out the `removed` paths.
+    def update(self, corpus: DataFrame) -> Self:
+        """Make the index hold just the distinct rows of `corpus`, which should be staged, under the saved centres.
 
-        Removal wins over addition. Only the changes are written, and a batch number is applied once.
+        Only the paths that are new, changed or gone are written, and nothing if there are none.
         """
-        folder = current_release(self.spark, self.path)
-
-        def changes() -> DataFrame:
-            gone = removed.select("path").distinct()
-            new = added.select("path", "embedding").join(gone, "path", "left_anti")
-            return _filed(new, self._cells(folder)).unionByName(gone, allowMissingColumns=True)
-
-        self._entries(folder).apply(batch, changes)
+        folder, index = current_release(self.spark, self.path), self.load()
+        wanted, version = packed(corpus.select("path", "embedding")), F.xxhash64("embedding").alias("version")
+        new = wanted.select("*", version).join(index.entries.select("path", version), ["path", "version"], "left_anti")
+        gone = index.entries.select("path").join(corpus, "path", "left_anti")
+        filed = _filed(new.drop("version"), index.cells)
+        self._entries(folder).upsert(filed.unionByName(gone, allowMissingColumns=True))
         return self
 
     def load(self) -> CellIndex:

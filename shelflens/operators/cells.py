@@ -2,21 +2,23 @@
 
 import math
 from collections.abc import Callable
+from statistics import NormalDist
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.matrices import slabs, to_matrix, true_columns
 from shelflens.functions.scoring import Directions
-from shelflens.operators.clustering import improve_centres, random_directions, training_rows
+from shelflens.operators.clustering import improve_centres, random_directions
 from shelflens.sources.staging import Staged
 
-# With 128 numbers per centre, this many centres are a broadcast of 16 MiB.
-_MOST_CELLS = 32_768
-_TRAINING_ROWS_PER_CELL = 256
+# Centres grow with the root of the corpus. With 128 numbers each, this is enough for two million million vectors.
+_MOST_CENTRE_BYTES = 256 * 2**20
+# Real vectors scatter about twice as far towards other centres as they would if all directions were alike.
+_SCATTER = 2.2
 _TRAINING_PASSES = 3
 _SCORES_AT_ONCE = 2**22
 
@@ -29,26 +31,17 @@ class Cells:
 
     def __init__(self, spark: SparkSession, centres: np.ndarray):
         self.centres = centres.astype(np.float32)
+        if self.centres.nbytes > _MOST_CENTRE_BYTES:
+            raise ValueError(f"{len(centres)} centres are too many to broadcast; index the corpus in parts")
         self.shared = spark.sparkContext.broadcast(self.centres)
 
     @classmethod
-    def train(cls, vectors: Staged) -> Self:
-        """Learn cells for `vectors`."""
-        return cls.train_on_sample(vectors)[0]
-
-    @classmethod
-    def train_on_sample(cls, vectors: Staged) -> tuple[Self, DataFrame]:
-        """Learn cells for `vectors`, and return them with the rows that they were learnt from.
-
-        Sending a vector to a cell costs as much as thousands of comparisons there, so cells are fewer and
-        larger than in an index that lives in memory.
-        """
-        count = min(_MOST_CELLS, math.isqrt(vectors.count) // 3 + 1)
-        rows = training_rows(vectors, count * _TRAINING_ROWS_PER_CELL)
-        centres = random_directions(rows, count).astype(np.float32)
+    def train(cls, vectors: Staged, count: int | None = None) -> Self:
+        """Learn `count` cells from all `vectors`, by default as many as suit their number."""
+        centres = random_directions(vectors.rows, count or cell_count(vectors.count)).astype(np.float32)
         for _ in range(_TRAINING_PASSES if len(centres) > 1 else 0):
-            centres = improve_centres(rows, centres)
-        return cls(rows.sparkSession, centres), rows
+            centres = improve_centres(vectors.rows, centres)
+        return cls(vectors.rows.sparkSession, centres)
 
     def home(self) -> Column:
         """The number of the vector's own cell."""
@@ -59,19 +52,24 @@ class Cells:
 
         def choose(cosines: np.ndarray, centres: np.ndarray, margin: float) -> pa.Array:
             home = cosines.argmax(axis=1).astype(np.int32)
-            spacing = np.sqrt(2 + 4 * margin - 2 * centres[home] @ centres.T)
-            near = _gaps(cosines) <= reach * spacing + 2 * margin
+            near = _borders_within(reach, cosines, centres, margin)
             near[np.arange(len(home)), home] = False
             return pa.StructArray.from_arrays([home, true_columns(near)], ["home", "near"])
 
         return self.from_cosines("struct<home: int, near: array<int>>", choose)
 
-    def probes(self, gap: float, sizes: np.ndarray, least_rows: int) -> Column:
-        """The cells whose centre is within `gap` of the best cosine, and more until they hold `least_rows`."""
+    def probes(self, recall: float, sizes: np.ndarray, least_rows: int) -> Column:
+        """The cells in which about the share `recall` of the vector's neighbours lie, and more up to `least_rows`.
+
+        Each vector decides alone. Its neighbours are taken to scatter around it, normally, about as far as its own
+        centre lies away, and it probes every cell whose border is within that quantile of the scatter.
+        """
+        deviations = _SCATTER * NormalDist().inv_cdf(min(max(recall, 0.5), 1 - 1e-12))
 
-        def choose(cosines: np.ndarray, _centres: np.ndarray, margin: float) -> pa.Array:
+        def choose(cosines: np.ndarray, centres: np.ndarray, margin: float) -> pa.Array:
+            reach = deviations * np.sqrt((2 + 2 * margin - 2 * cosines.max(axis=1, keepdims=True)) / centres.shape[1])
             # A vector of zeros ties with everything, so any cells will do for it.
-            chosen = (_gaps(cosines) <= gap + 2 * margin) & cosines.any(axis=1, keepdims=True)
+            chosen = _borders_within(reach, cosines, centres, margin) & cosines.any(axis=1, keepdims=True)
             for row in np.flatnonzero(chosen @ sizes < least_rows):
                 order = np.argsort(-cosines[row], kind="stable")
                 chosen[row, order[: np.searchsorted(sizes[order].cumsum(), least_rows) + 1]] = True
@@ -79,14 +77,6 @@ class Cells:
 
         return self.from_cosines("array<int>", choose)
 
-    def gaps_to(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """The least `gap` with which each vector would probe the cell that is given for it."""
-        directions, gaps = Directions(vectors), np.zeros(len(cells))
-        centres = _or_single_cell(self.centres, vectors.shape[1])
-        for rows in slabs(len(cells)):
-            gaps[rows] = np.take_along_axis(_gaps(directions.rough[rows] @ centres.T), cells[rows, None], 1)[:, 0]
-        return gaps
-
     def from_cosines(self, result_type: str, choose: Callable[..., pa.Array], *columns: str) -> Column:
         """What `choose` makes of the cosines with all centres, the centres, the cosines' error, and `columns`."""
         shared = self.shared
@@ -103,8 +93,15 @@ class Cells:
         return cells("embedding", *columns)
 
 
-def _gaps(cosines: np.ndarray) -> np.ndarray:
-    return cosines.max(axis=1, keepdims=True) - cosines
+def cell_count(n_vectors: int) -> int:
+    """Sending a vector to a cell costs as much as thousands of comparisons there, so cells are few and large."""
+    return math.isqrt(n_vectors) // 3 + 1
+
+
+def _borders_within(reach: float | np.ndarray, cosines: np.ndarray, centres: np.ndarray, margin: float) -> np.ndarray:
+    """Whether each cell's border with a vector's home is within `reach` of the vector. The home itself counts."""
+    spacing = np.sqrt(2 + 4 * margin - 2 * centres[cosines.argmax(axis=1)] @ centres.T)
+    return cosines.max(axis=1, keepdims=True) - cosines <= reach * spacing + 2 * margin
 
 
 def _or_single_cell(centres: np.ndarray, width: int) -> np.ndarray:

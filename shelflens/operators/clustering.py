@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelflens.functions.matrices import slabs, sum_rows, to_matrix, unit_rows
 from shelflens.functions.vectors import is_zero
 from shelflens.operators.sums import sum_over_batches
-from shelflens.sources.staging import SERIAL, Staged, stage
 
 _SCORES_AT_ONCE = 2**22
 
@@ -21,18 +20,9 @@ def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return labels
 
 
-def training_rows(vectors: Staged, wanted: int) -> DataFrame:
-    """About `wanted` vectors, drawn at random, to fit a model of fixed size that all rows then go through."""
-    if vectors.count <= 2 * wanted:
-        return vectors.numbered.select("embedding", SERIAL)
-    cores = vectors.numbered.sparkSession.sparkContext.defaultParallelism
-    drawn = vectors.rows.select("embedding").sample(wanted / vectors.count, seed=0)
-    return stage(drawn.repartition(min(cores, wanted // 4096 + 1))).numbered
-
-
-def random_directions(rows: DataFrame, count: int, shuffle_by: str = SERIAL) -> np.ndarray:
-    """Up to `count` different unit vectors from `rows`, to start a clustering from."""
-    drawn = rows.where(~is_zero("embedding")).orderBy(F.xxhash64(shuffle_by)).limit(count)
+def random_directions(rows: DataFrame, count: int) -> np.ndarray:
+    """Up to `count` different unit vectors to start a clustering from, drawn by a hash of the whole row."""
+    drawn = rows.where(~is_zero("embedding")).orderBy(F.xxhash64(*rows.columns)).limit(count)
     return np.unique(unit_rows(to_matrix(drawn.select("embedding").toArrow()["embedding"])), axis=0)
 
 
@@ -55,7 +45,7 @@ def fit_clusters(
 
     Returns the directions that decide membership, and the centres of the clusters that they make. It
     starts from the vectors with the first keys, and stops once at most `unsettled_share` of the vectors
-    lie nearer to another cluster's centre than to their own.
+    lie nearer to another cluster's centre than to their own. It fails if `most_passes` don't get there.
     """
     first = vectors.orderBy(key).limit(count).select("embedding").toArrow()["embedding"]
     deciders = np.unique(unit_rows(to_matrix(first)), axis=0)
@@ -63,7 +53,7 @@ def fit_clusters(
         return deciders, deciders
     deciders = improve_centres(vectors, deciders)
     if len(deciders) < count:
-        spare = random_directions(vectors.select("embedding").distinct(), count - len(deciders), "embedding")
+        spare = random_directions(vectors.select("embedding").distinct(), count - len(deciders))
         deciders = np.unique(np.vstack([deciders, _repeatable(spare)]), axis=0)
 
     sums, _ = _assess(vectors, deciders, deciders, deciders)
@@ -71,9 +61,9 @@ def fit_clusters(
         following = _repeatable(sums) if sums.any() else deciders
         following_sums, unsettled = _assess(vectors, deciders, unit_rows(sums), following)
         if unsettled <= unsettled_share:
-            break
+            return deciders, unit_rows(sums)
         deciders, sums = following, following_sums
-    return deciders, unit_rows(sums)
+    raise RuntimeError(f"over {unsettled_share:.0%} of the vectors are still unsettled after {most_passes} passes")
 
 
 def cluster_membership(spark: SparkSession, deciders: np.ndarray, centres: np.ndarray) -> Column:

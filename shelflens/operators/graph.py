@@ -16,15 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.vectors import fingerprint
-from shelflens.operators.approximate import approximate_nearest
-from shelflens.operators.nearest import nearest
+from shelflens.operators.approximate import CellIndex
 from shelflens.operators.skew import lookup
 from shelflens.sources.saved import appended
 from shelflens.sources.staging import Staged, side_by_side, stage
 
 _THINNING = 16
-# A walk makes up for a missed neighbour by way of the others, so large layers are joined at this recall.
-_LINK_RECALL = 0.9
+# A walk makes up for a missed neighbour by way of the others, so the joins need no more recall than this.
+LINK_RECALL = 0.9
 
 
 def graph_nodes(vectors: DataFrame) -> DataFrame:
@@ -43,17 +42,17 @@ def entry_node(nodes: DataFrame) -> DataFrame:
     return nodes.where("path = node").orderBy(_draw("node")).limit(1)
 
 
-def graph_links(nodes: DataFrame, most_links: int) -> DataFrame:
+def graph_links(nodes: DataFrame, most_links: int, recall: float = LINK_RECALL) -> DataFrame:
     """For each `layer` and node `path`, up to `most_links` `neighbours`, nearest first, and their `scores`."""
     layers = [stage(nodes.where("path = node"))]
     while (above := stage(layers[-1].rows.where(F.col("level") >= len(layers)))).count > 1:
         layers.append(above)
     # The entry node stands in for a layer above the top one, and so is the root of the tree.
     root = stage(entry_node(layers[-1].rows))
+    members = [rows.rows.select(F.lit(layer).alias("layer"), "path", "embedding") for layer, rows in enumerate(layers)]
     joins = [
-        partial(_nearest_links, layer, members, targets, max(1, most_links // 4))
-        for layer, members in enumerate(layers)
-        for targets in [*layers, root][layer : layer + 2]
+        partial(_nearest_links, appended(members[max(0, layer - 1) : layer + 1]), targets, most_links // 4 or 1, recall)
+        for layer, targets in enumerate([*layers, root])
     ]
     found = appended(side_by_side(nodes.sparkSession, *joins))
 
@@ -81,9 +80,8 @@ def _draw(node: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(node), 11) + 1) / 2.0**53
 
 
-def _nearest_links(layer: int, members: Staged, targets: Staged, k: int) -> DataFrame:
-    queries = members.transform(lambda rows: rows.drop("node", "level"))
+def _nearest_links(members: DataFrame, targets: Staged, k: int, recall: float) -> DataFrame:
+    """Index one layer, and search it for its own members and those of the layer below."""
     corpus = targets.transform(lambda rows: rows.drop("node", "level").withColumnRenamed("path", "neighbour"))
-    search = nearest if corpus.fits_broadcast else partial(approximate_nearest, recall=_LINK_RECALL)
-    hits = search(queries, corpus, k + 1, query_key="path", corpus_key="neighbour")
-    return hits.where("path <> neighbour").select(F.lit(layer).alias("layer"), "path", "neighbour", "score")
+    hits = CellIndex.build(corpus, "neighbour").search(members, k + 1, recall, query_key=["layer", "path"])
+    return hits.where("path <> neighbour").select("layer", "path", "neighbour", "score")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.matrices import to_matrix, true_columns, unit_rows
 from shelflens.functions.scoring import SCORE_STEP
-from shelflens.operators.cells import Cells
+from shelflens.operators.cells import Cells, cell_count
 from shelflens.operators.tiles import GROUPS, packed
 from shelflens.settings import TILE_ROWS
 from shelflens.sources.staging import SERIAL, Staged, stage
@@ -31,6 +31,7 @@ FLOOR = "_floor"
 FloorFinder = Callable[[Staged, Staged], DataFrame]
 
 _LEAST_TILES = 4
+_ROWS_PER_CONE = 512
 _TRIAL_QUERIES = 256
 
 
@@ -57,9 +58,12 @@ class _Cones:
     """Cells with their estimated `sizes`, and as `rims` the least cosine of a member with its centre."""
 
     def __init__(self, corpus: Staged):
-        self.cells, sample = Cells.train_on_sample(corpus)
+        n_cells = cell_count(corpus.count)
+        share = min(1.0, n_cells * _ROWS_PER_CONE / corpus.count)
+        sample = stage(corpus.rows.select("embedding").sample(share, seed=0))
+        self.cells = Cells.train(sample, n_cells)
         closeness = self.cells.from_cosines("float", lambda cosines, *_: pa.array(cosines.max(axis=1)))
-        placed = sample.select(self.cells.home().alias("cell"), closeness.alias("cosine"))
+        placed = sample.rows.select(self.cells.home().alias("cell"), closeness.alias("cosine"))
         rim = F.expr("coalesce(min(cosine) FILTER (WHERE cosine > 0), 1)")
         measured = placed.groupBy("cell").agg(F.count("*"), rim).toArrow()
         cell, count, least = (column.to_numpy() for column in measured.columns)

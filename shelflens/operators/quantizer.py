@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.matrices import contiguous, from_bytes, slabs, sum_rows, to_bytes, to_matrix, unit_rows
-from shelflens.operators.clustering import random_directions, training_rows
+from shelflens.operators.clustering import random_directions
 from shelflens.operators.nearest import nearest
 from shelflens.operators.sums import sum_over_batches
 from shelflens.sources.models import load_matrices, save_matrices
 from shelflens.sources.staging import Staged
 
 _CODEWORDS = 256
-_TRAINING_ROWS = 32_768
 _TRAINING_PASSES = 5
 
 
@@ -27,10 +26,10 @@ class ProductQuantizer:
 
     @classmethod
     def train(cls, vectors: Staged, width: int, code_bytes: int) -> Self:
-        """Run k-means on every slice of the unit vectors at once, one Spark job per pass."""
+        """Run k-means on every slice of all unit vectors at once, one Spark job per pass."""
         if width % code_bytes:
             raise ValueError(f"{width} numbers cannot be cut into {code_bytes} equal slices")
-        rows = training_rows(vectors, _TRAINING_ROWS)
+        rows = vectors.rows
         seeds = random_directions(rows, _CODEWORDS - 1).reshape(-1, code_bytes, width // code_bytes)
         quantizer = cls(np.pad(seeds, ((1, _CODEWORDS - 1 - len(seeds)), (0, 0), (0, 0))).swapaxes(0, 1))
         for _ in range(_TRAINING_PASSES):

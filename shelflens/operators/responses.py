@@ -33,13 +33,11 @@ def question_hits(
 ) -> DataFrame:
     """The question, path, score and rank of the `k` best pictures for each distinct question.
 
-    Plain vectors are searched exactly, and an index at the wanted `recall`. That is a share of the requests'
-    hits, so a frequent question weighs more than a rare one.
+    Plain vectors are searched exactly, and an index at the wanted `recall`.
     """
     questions = valid_requests.select("question", "embedding").dropDuplicates(["question"])
     if isinstance(corpus, CellIndex):
-        (gap,) = corpus.gaps_for(valid_requests, k, [recall], query_key="request_id")
-        return corpus.probe(questions, k, gap, query_key="question")
+        return corpus.search(questions, k, recall, query_key="question")
     return nearest(questions, corpus.select("path", "embedding"), k, query_key="question")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.operators.approximate import DEFAULT_RECALL, CellIndex, SavedCellIndex, approximate_nearest
-from shelflens.operators.graph import entry_node, graph_links, graph_nodes
+from shelflens.operators.graph import LINK_RECALL, entry_node, graph_links, graph_nodes
 from shelflens.operators.nearest import DEFAULT_K, nearest, nearest_others
 from shelflens.operators.quantizer import ProductQuantizer
 from shelflens.operators.saved_vectors import distinct_usable, usable_queries
@@ -21,12 +21,24 @@ EFFORTS = {"low": 0.8, "high": 0.99}
 
 
 def approx_vector_search(
-    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, recall: float = DEFAULT_RECALL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = DEFAULT_K,
+    recall: float = DEFAULT_RECALL,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """`k` hits per query from a few cells of the corpus, of which about the share `recall` are the exact ones."""
+    """`k` hits per query from a few cells of the corpus, of which about the share `recall` are the exact ones.
+
+    With an `index_dir`, the index is built there once, and later calls read only that and the queries.
+    """
     shop = ShopData(spark, data_dir)
-    queries, corpus = usable_queries(shop.query_vectors), distinct_usable(shop.image_vectors)
-    return approximate_nearest(queries, corpus, k, recall=recall).select("query_id", "rank", "path", "score")
+    if index_dir is None:
+        index = CellIndex.build(distinct_usable(shop.image_vectors))
+    else:
+        saved = SavedCellIndex(spark, index_dir)
+        index = (saved if saved.exists() else saved.build(distinct_usable(shop.image_vectors))).load()
+    return index.search(usable_queries(shop.query_vectors), k, recall).select("query_id", "rank", "path", "score")
 
 
 def approx_similar_images(
@@ -42,22 +54,21 @@ def approx_index_update(
     data_dir: str,
     *,
     since: str = "2025-06-01",
-    batch: int = 1,
     k: int = DEFAULT_K,
     recall: float = DEFAULT_RECALL,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Bring the saved ``cell_index`` up to date without rebuilding it, and search it as loaded.
 
-    Pictures modified from `since` on are added, and paths that have no file are removed. The index is
-    first built from the other vectors if it is missing. A `batch` number is applied once.
+    New and changed vectors are added, and paths that have no file or no vector are removed. If the index is
+    missing, it is first built without the pictures modified from `since` on.
     """
     shop, index = ShopData(spark, data_dir), SavedCellIndex(spark, f"{output_folder(spark, out_dir)}/cell_index")
     files = shop.files.select("path", (F.col("modified_at") >= F.lit(since).cast("timestamp_ntz")).alias("recent"))
     vectors = stage(distinct_usable(shop.image_vectors).join(files, "path", "left")).rows
     if not index.exists():
         index.build(vectors.where("recent IS NOT TRUE"))
-    index.update(added=vectors.where("recent"), removed=vectors.where("recent IS NULL"), batch=batch)
+    index.update(vectors.where("recent IS NOT NULL"))
     hits = index.load().search(usable_queries(shop.query_vectors), k, recall)
     return hits.select("query_id", "rank", "path", "score")
 
@@ -66,11 +77,10 @@ def approx_recall_report(spark: SparkSession, data_dir: str, *, k: int = DEFAULT
     """Compare approximate with exact search, query by query, at a cheap and a thorough `effort`."""
     shop = ShopData(spark, data_dir)
     queries, index = usable_queries(shop.query_vectors), CellIndex.build(distinct_usable(shop.image_vectors))
-    gaps = index.gaps_for(queries, k, list(EFFORTS.values()))
     exact, *found = side_by_side(
         spark,
         partial(nearest, queries, rows_of(index.entries).drop("cell"), k),
-        *(partial(index.probe, queries, k, gap) for gap in gaps),
+        *(partial(index.search, queries, k, recall) for recall in EFFORTS.values()),
     )
 
     def listed(hits: DataFrame, name: str) -> DataFrame:
@@ -90,31 +100,34 @@ def approx_recall_report(spark: SparkSession, data_dir: str, *, k: int = DEFAULT
 def compressed_vector_search(
     spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, code_bytes: int = 32, out_dir: str | None = None
 ) -> DataFrame:
-    """Save ``compressed_corpus``, at `code_bytes` per vector, with its ``codebook``, and search that form alone."""
-    shop, out = ShopData(spark, data_dir), output_folder(spark, out_dir)
-    corpus, compressed = stage(distinct_usable(shop.image_vectors)), SavedTable(spark, f"{out}/compressed_corpus")
+    """Save ``compressed_corpus``, ``codes`` of `code_bytes` each with their ``codebook``, and search that alone."""
+    shop = ShopData(spark, data_dir)
+    corpus = stage(distinct_usable(shop.image_vectors))
     quantizer = ProductQuantizer.train(corpus, VECTOR_WIDTH.get(spark), code_bytes)
-    side_by_side(
-        spark,
-        lambda: quantizer.save(spark, f"{out}/codebook"),
-        lambda: compressed.replace(corpus.rows.select("path", quantizer.code("embedding").alias("code"))),
-    )
-    loaded = ProductQuantizer.load(spark, f"{out}/codebook")
-    hits = loaded.search(usable_queries(shop.query_vectors), compressed.read(), k)
+    with new_release(spark, f"{output_folder(spark, out_dir)}/compressed_corpus") as folder:
+        codes = SavedTable(spark, f"{folder}/codes")
+        side_by_side(
+            spark,
+            lambda: quantizer.save(spark, f"{folder}/codebook"),
+            lambda: codes.replace(corpus.rows.select("path", quantizer.code("embedding").alias("code"))),
+        )
+    loaded = ProductQuantizer.load(spark, f"{folder}/codebook")
+    hits = loaded.search(usable_queries(shop.query_vectors), codes.read(), k)
     return hits.selectExpr("query_id", "rank", "path", "score AS estimate")
 
 
 def navigable_graph_index(
-    spark: SparkSession, data_dir: str, *, most_links: int = 32, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, most_links: int = 32, recall: float = LINK_RECALL, out_dir: str | None = None
 ) -> DataFrame:
     """Save ``graph_index``, a layered neighbour graph that an online service can walk to answer a single query.
 
     Its table ``nodes`` gives each path its vector and its node, which equal vectors share. Its table ``links``,
     which is returned, lists the neighbours of each node on each layer. Its table ``entry`` says where to start.
+    On every layer, about the share `recall` of the links that a node chooses are to its exact nearest.
     """
     vectors = distinct_usable(ShopData(spark, data_dir).image_vectors)
     with new_release(spark, f"{output_folder(spark, out_dir)}/graph_index") as folder:
         nodes = SavedTable(spark, f"{folder}/nodes").replace(graph_nodes(vectors))
         SavedTable(spark, f"{folder}/entry").replace(entry_node(nodes.read()).select("node"))
-        links = SavedTable(spark, f"{folder}/links").replace(graph_links(nodes.read(), most_links))
+        links = SavedTable(spark, f"{folder}/links").replace(graph_links(nodes.read(), most_links, recall))
     return links.read()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflens.sources.staging import stage
 from shelflens.sources.storage import read_manifest, unique_name, without_wildcards, write_manifest
 
 # Turns consecutive batches, oldest first, into the rows that they stand for together.
@@ -91,6 +92,11 @@ class SavedTable:
             parts[-_COMPACT_AFTER:] = [self._write_part(merged, batches=_COMPACT_AFTER * parts[-1]["batches"])]
         return self._commit(parts, rows.schema, batch, previous)
 
+    def upsert(self, changes: DataFrame) -> Self:
+        """Merge in `changes` as the next batch. If there are none, the table is left untouched."""
+        changes = stage(changes)
+        return self.apply(self.last_batch() + 1, lambda: changes.rows) if changes.count or not self.exists() else self
+
     def _manifest(self) -> dict:
         manifest = read_manifest(self.spark, self.path)
         if manifest is None:

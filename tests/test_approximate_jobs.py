@@ -1,10 +1,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from shelflens.plans import approximate, lookalikes, request_search
 from shelflens.sources.saved import SavedTable
-from tests.support.checks import assert_rows, assert_same, rows_of
+from shelflens.sources.storage import current_release
+from tests.support.checks import AS_IF_HUGE, assert_rows, assert_same, rows_of, settings
 from tests.support.plain import Space, score
 
 HITS = "query_id bigint, rank int, path string, score double"
@@ -49,6 +51,17 @@ def test_approximate_neighbours_are_mostly_the_exact_ones(spark, shop):
     assert_mostly_exact(rows, shop.saved.vectors, shop.saved, 10, others=True)
 
 
+@pytest.mark.parametrize(
+    "job", [approximate.approx_vector_search, approximate.compressed_vector_search, approximate.navigable_graph_index]
+)
+def test_approximate_results_depend_on_neither_plan_nor_partitioning(spark, open_shop, job):
+    folder = open_shop("sf0.01").folder
+    first = rows_of(job(spark, folder))
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, AS_IF_HUGE | unmerged | {"spark.shelflens.tileRows": "400"}):
+        assert_rows(job(spark, folder), None, first)
+
+
 def test_an_updated_index_holds_exactly_the_paths_with_a_file(spark, shop):
     final = Space({path: vector for path, vector in shop.saved.vectors.items() if path in shop.files})
     assert_mostly_exact(rows_of(approximate.approx_index_update(spark, shop.folder), HITS), shop.queries, final, 3)
@@ -96,5 +109,6 @@ def test_codes_of_32_bytes_estimate_cosines_well(spark, shop, tmp_path):
             losses.append(best - true)
     assert np.sum(errors) <= 0.05 * len(rows) and np.sum(losses) <= 0.03 * len(rows)
 
-    stored = rows_of(SavedTable(spark, f"{tmp_path}/compressed_corpus").read(), "path string, code binary")
+    folder = current_release(spark, f"{tmp_path}/compressed_corpus")
+    stored = rows_of(SavedTable(spark, f"{folder}/codes").read(), "path string, code binary")
     assert_same([(path, len(code)) for path, code in stored], [(path, 32) for path in shop.saved.names])

@@ -8,7 +8,7 @@ import numpy as np
 from shelflens.plans.approximate import navigable_graph_index
 from shelflens.sources.saved import SavedTable
 from shelflens.sources.storage import current_release
-from tests.support.checks import rows_of, settings
+from tests.support.checks import rows_of
 from tests.support.plain import Space, score, unit
 
 
@@ -63,6 +63,5 @@ def test_layers_are_nested_links_are_bounded_and_copies_share_a_node(spark, shop
 
 def test_a_graph_built_by_approximate_joins_is_navigable(spark, open_shop, tmp_path):
     shop = open_shop("sf0.1")
-    with settings(spark, {"spark.shelflens.broadcastBytes": "1000000"}):
-        recall, share_visited = recall_and_visits(shop, *build(spark, shop, tmp_path))
+    recall, share_visited = recall_and_visits(shop, *build(spark, shop, tmp_path))
     assert recall >= 0.95 and share_visited <= 0.15
