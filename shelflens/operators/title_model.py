@@ -1,10 +1,12 @@
 """A linear model from the words of a title to a picture vector.
 
-The model is a table of word and weights, so the vocabulary may be of any size. The frequent words, which
-occur together often enough to compete, are fitted jointly by ridge regression. Each rarer word then takes
-its share of what the frequent ones leave unexplained.
+All words are fitted jointly by ridge regression. The solver is conjugate gradients, each step of which is one pass of
+the tasks over the titles. It is preconditioned by the exact equations of the most frequent words, which compete the
+most; how many those are changes the number of passes, not the solution.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,34 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.encoders.words import WordVectors
-from shelflens.functions.matrices import contiguous, flatten_lists, slabs, to_lists, to_matrix, unit_rows
+from shelflens.functions.matrices import contiguous, flatten_lists, slabs, sum_rows, to_lists, to_matrix, unit_rows
 from shelflens.functions.text import words
-from shelflens.functions.vectors import divided, norm
-from shelflens.operators.sums import sum_over_batches, sum_vectors
+from shelflens.operators.sums import sum_over_batches
+from shelflens.sources.saved import appended
 from shelflens.sources.staging import stage
 
 # Every title has this word. Its weights are the intercept, which is not penalised.
 _INTERCEPT = "*"
+# The most weights that a pass sends out. A large vocabulary is solved for a few output numbers at a time.
+_WEIGHTS_PER_PASS = 2**24
+_TOLERANCE = 1e-6
+_MOST_PASSES = 1000
 
 
 def fit_title_model(examples: DataFrame, width: int, penalty: float = 1.0, frequent_words: int = 1024) -> DataFrame:
     """Learn word and weights from rows of `title` and a non-zero `embedding`, which is scaled to length 1."""
+    spark = examples.sparkSession
     examples = stage(examples.select(_present_words("title").alias("words"), "embedding")).rows
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    frequent = contiguous(counts.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()["word"])
-    weights = _ridge(examples, frequent, width, penalty)
-    model = examples.sparkSession.createDataFrame(pa.table({"word": frequent, "weights": to_lists(weights)}))
-    if len(frequent) < frequent_words:
-        return model
-
-    explained = WordVectors(model, width).add_sums(examples, F.col("words"), "explained")
-    rare = F.array_except("words", F.split(F.lit(" ".join(frequent.to_pylist())), " "))
-    unexplained = explained.withColumns({"rare": rare, "length": norm("embedding")}).where("size(rare) > 0")
-    share = F.expr("zip_with(target, explained, (wanted, got) -> try_divide(wanted - got, size(rare)))")
-    shares = unexplained.withColumn("target", divided("embedding", F.col("length"))).withColumn("weights", share)
-    sums = sum_vectors(shares.select(F.explode("rare").alias("word"), "weights"), "word", "weights")
-    shrunk = sums.join(counts, "word").select("word", divided("weights", F.col("count") + penalty).alias("weights"))
-    return model.unionByName(shrunk)
+    counts = stage(examples.select(F.explode("words").alias("word")).groupBy("word").count())
+    if counts.count > _WEIGHTS_PER_PASS:
+        raise ValueError(f"the titles have {counts.count} different words; at most {_WEIGHTS_PER_PASS} can be fitted")
+    counts = counts.rows.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    ridge = _Ridge(examples, contiguous(counts["word"]), counts["count"].to_numpy(), penalty, frequent_words)
+
+    def solved(outputs: slice) -> DataFrame:
+        rows = spark.createDataFrame(pa.table({"word": counts["word"], "weights": to_lists(ridge.solve(outputs))}))
+        return stage(rows.withColumn("first", F.lit(outputs.start))).rows
+
+    parts = appended([solved(outputs) for outputs in slabs(width, _WEIGHTS_PER_PASS // max(1, len(counts)))])
+    in_order = F.sort_array(F.collect_list(F.struct("first", "weights")))
+    return parts.groupBy("word").agg(F.flatten(in_order["weights"]).alias("weights"))
 
 
 def predict_from_titles(model: DataFrame, width: int, rows: DataFrame, title: str, into: str) -> DataFrame:
@@ -51,21 +56,76 @@ def _present_words(title: str) -> Column:
     return F.array_prepend(F.array_distinct(words(title)), _INTERCEPT)
 
 
-def _ridge(examples: DataFrame, vocabulary: pa.Array, width: int, penalty: float) -> np.ndarray:
-    """Solve the normal equations, which the tasks add up over all examples."""
-    size = len(vocabulary)
-
-    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        totals = np.zeros((size, size + width))
-        for some in (batch[rows] for rows in slabs(batch.num_rows)):
-            rows, used = flatten_lists(some["words"])
-            ids = pc.index_in(used, vocabulary).fill_null(-1).to_numpy()
-            present = np.zeros((some.num_rows, size), np.float32)
-            present[rows[ids >= 0], ids[ids >= 0]] = 1
-            totals[:, :size] += present.T @ present
-            totals[:, size:] += present.T @ unit_rows(to_matrix(some["embedding"]))
-        return totals
-
-    totals = sum_over_batches(examples, normal_equations, (size, size + width))
-    penalties = penalty * pc.not_equal(vocabulary, _INTERCEPT).to_numpy(zero_copy_only=False)
-    return np.linalg.solve(totals[:, :size] + np.diag(penalties), totals[:, size:])
+class _Ridge:
+    """The normal equations of the examples, for a `vocabulary` that starts with the most frequent words."""
+
+    def __init__(self, examples: DataFrame, vocabulary: pa.Array, counts: np.ndarray, penalty: float, frequent: int):
+        shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
+
+        @F.arrow_udf("array<int>")
+        def numbered(titles: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(titles.offsets, pc.index_in(titles.values, shared.value))
+
+        self.examples = stage(examples.withColumn("words", numbered("words"))).rows
+        self.penalties = penalty * pc.not_equal(vocabulary, _INTERCEPT).to_numpy(zero_copy_only=False)[:, None]
+        self.diagonal = counts[:, None] + self.penalties
+        frequent = min(frequent, len(counts))
+        self.head = self._co_occurrences(frequent) + np.diag(self.penalties[:frequent, 0])
+
+    def solve(self, outputs: slice) -> np.ndarray:
+        """The weights of all words for some of the output numbers, which are independent of one another."""
+        weights = np.zeros((len(self.diagonal), outputs.stop - outputs.start))
+
+        def targets(batch: pa.RecordBatch) -> np.ndarray:
+            return unit_rows(to_matrix(batch["embedding"]))[:, outputs]
+
+        residual = _sum_per_word(self.examples, targets, weights.shape)
+        direction, progress, enough = 0.0, 0.0, _TOLERANCE * np.linalg.norm(residual)
+        for _ in range(_MOST_PASSES):
+            if np.linalg.norm(residual) <= enough:
+                return weights
+            guess = residual / self.diagonal
+            guess[: len(self.head)] = np.linalg.solve(self.head, residual[: len(self.head)])
+            earlier, progress = progress, (residual * guess).sum(axis=0)
+            direction = guess + _ratio(progress, earlier) * direction
+            effect = self._times(direction)
+            step = _ratio(progress, (direction * effect).sum(axis=0))
+            weights, residual = weights + step * direction, residual - step * effect
+        raise RuntimeError(f"the title model has not converged in {_MOST_PASSES} passes")
+
+    def _times(self, weights: np.ndarray) -> np.ndarray:
+        shared = self.examples.sparkSession.sparkContext.broadcast(weights)
+
+        def predictions(batch: pa.RecordBatch) -> np.ndarray:
+            rows, used = flatten_lists(batch["words"])
+            return sum_rows(shared.value[used.to_numpy()], rows, batch.num_rows)
+
+        product = _sum_per_word(self.examples.select("words"), predictions, weights.shape)
+        shared.destroy()
+        return product + self.penalties * weights
+
+    def _co_occurrences(self, size: int) -> np.ndarray:
+        def count(batch: pa.RecordBatch) -> np.ndarray:
+            totals = np.zeros((size, size))
+            for some in (batch[rows] for rows in slabs(batch.num_rows)):
+                rows, used = flatten_lists(some["words"])
+                present = np.zeros((some.num_rows, size + 1), np.float32)
+                present[rows, np.minimum(used.to_numpy(), size)] = 1
+                totals += present[:, :size].T @ present[:, :size]
+            return totals
+
+        return sum_over_batches(self.examples.select("words"), count, (size, size))
+
+
+def _sum_per_word(examples: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
+    """For each word, the sum of the `values` of the examples that have it."""
+
+    def sums(batch: pa.RecordBatch) -> np.ndarray:
+        rows, used = flatten_lists(batch["words"])
+        return sum_rows(values(batch)[rows], used.to_numpy(), shape[0])
+
+    return sum_over_batches(examples, sums, shape)
+
+
+def _ratio(above: np.ndarray, below: np.ndarray | float) -> np.ndarray:
+    return np.divide(above, below, out=np.zeros_like(above), where=np.asarray(below) > 0)

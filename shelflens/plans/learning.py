@@ -20,7 +20,7 @@ from shelflens.settings import VECTOR_WIDTH
 from shelflens.sources.models import save_matrices
 from shelflens.sources.saved import SavedTable
 from shelflens.sources.staging import stage
-from shelflens.sources.storage import output_folder
+from shelflens.sources.storage import new_release, output_folder
 from shelflens.sources.tables import ShopData
 
 # Every fifth product is kept out of training, so that its prediction shows how well a model generalises.
@@ -123,13 +123,15 @@ def reduce_vector_width(
 ) -> DataFrame:
     """Cut the saved vectors to `width` numbers that keep most of their variance, as ``reduced_corpus``.
 
-    The ``projection`` is saved as well, to reduce queries in the same way.
+    Its ``vectors`` and their ``projection``, which reduces queries in the same way, change over together.
     """
-    vectors, out = _directed_corpus(spark, data_dir), output_folder(spark, out_dir)
+    vectors = _directed_corpus(spark, data_dir)
     projection = Projection.fit(vectors, VECTOR_WIDTH.get(spark), width)
-    projection.save(spark, f"{out}/projection")
     reduced = vectors.withColumn("projected", projection.apply("embedding")).select("path", "projected.*")
-    return SavedTable(spark, f"{out}/reduced_corpus").replace(reduced).read()
+    with new_release(spark, f"{output_folder(spark, out_dir)}/reduced_corpus") as folder:
+        projection.save(spark, f"{folder}/projection")
+        table = SavedTable(spark, f"{folder}/vectors").replace(reduced)
+    return table.read()
 
 
 def _typed_products(shop: ShopData) -> DataFrame:

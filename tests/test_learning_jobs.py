@@ -3,13 +3,16 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from shelflens.operators import title_model
+from shelflens.operators.clustering import fit_clusters
 from shelflens.operators.projection import Projection
-from shelflens.operators.title_model import fit_title_model, predict_from_titles
 from shelflens.plans import learning
 from shelflens.sources.models import load_matrices
 from shelflens.sources.saved import SavedTable
+from shelflens.sources.storage import current_release
 from tests.support.checks import assert_rows, assert_same, rows_of, settings
-from tests.support.plain import Space, clean, unit, words_of
+from tests.support.made_up import catalog_row, write_shop
+from tests.support.plain import PlainShop, Space, clean, unit, words_of
 
 
 def directions(vectors):
@@ -48,6 +51,12 @@ def test_clusters_do_not_depend_on_how_rows_are_split(spark, open_shop):
         assert_rows(learning.cluster_corpus(spark, folder), None, first)
 
 
+def test_clusters_that_do_not_settle_fail_the_job(spark):
+    rows = enumerate(np.random.default_rng(0).normal(size=(500, 4)).tolist())
+    with pytest.raises(RuntimeError, match="still unsettled"):
+        fit_clusters(spark.createDataFrame(rows, "id long, embedding array<float>"), "id", 16, 0, most_passes=1)
+
+
 def test_pictures_get_the_tags_whose_names_they_match_best(spark, shop):
     expected = []
     for attribute in ("product_type", "colour"):
@@ -97,17 +106,20 @@ def test_the_title_encoder_equals_ridge_regression_on_the_training_products(spar
     )
 
 
-def test_words_beyond_the_frequent_ones_still_carry_their_weight(spark, open_shop):
-    shop = open_shop("sf0.01")
-    units, predicted = ridge_predictions(shop)
-    products = spark.createDataFrame(
-        [(product, shop.current[product].product_title, vector.tolist()) for product, vector in units.items()],
-        "product_id long, title string, embedding array<float>",
-    )
-    model = fit_title_model(products.where("product_id % 5 <> 0"), 128, frequent_words=30)
-    held_out = predict_from_titles(model, 128, products.where("product_id % 5 = 0"), "title", "predicted").collect()
-    shortfall = [(unit(predicted[row.product_id]) - unit(row.predicted)) @ units[row.product_id] for row in held_out]
-    assert np.mean(shortfall) <= 0.05
+def test_a_large_vocabulary_gets_the_same_ridge_regression(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(0)
+    vocabulary = ["".join(random.choice(list("abcdefghij"), 8)) for _ in range(1600)]
+    titles = [[*random.integers(20, size=2), *random.integers(1600, size=2)] for _ in range(1200)]
+    meanings = random.normal(size=(1600, 128))
+    listed = [catalog_row(n, n, f"{n}.jpg", " ".join(vocabulary[word] for word in one)) for n, one in enumerate(titles)]
+    vectors = [(f"all_images/{n}.jpg", meanings[one].sum(axis=0).tolist()) for n, one in enumerate(titles)]
+    shop = PlainShop(write_shop(tmp_path, product_catalog=listed, image_vectors=vectors))
+
+    monkeypatch.setattr(title_model, "_WEIGHTS_PER_PASS", 100_000)
+    result = learning.learn_title_encoder(spark, shop.folder, out_dir=str(tmp_path)).collect()
+    assert SavedTable(spark, f"{tmp_path}/title_model").read().count() > 1024
+    _, predicted = ridge_predictions(shop)
+    assert all(np.allclose(row.predicted, predicted[row.product_id], atol=1e-4) for row in result)
 
 
 def test_typed_requests_search_the_saved_vectors_through_the_title_model(spark, shop, tmp_path):
@@ -128,7 +140,8 @@ def test_typed_requests_search_the_saved_vectors_through_the_title_model(spark,
 def test_reduced_vectors_keep_the_most_variance(spark, shop, tmp_path):
     result = learning.reduce_vector_width(spark, shop.folder, out_dir=str(tmp_path))
     rows = sorted(rows_of(result, "path string, reduced array<double>, residual double"))
-    units, projection = directions(shop.saved.vectors), Projection.load(spark, f"{tmp_path}/projection")
+    folder = current_release(spark, f"{tmp_path}/reduced_corpus")
+    units, projection = directions(shop.saved.vectors), Projection.load(spark, f"{folder}/projection")
     assert [path for path, _, _ in rows] == list(units)
     assert np.allclose(projection.directions @ projection.directions.T, np.eye(32))
 
