@@ -5,17 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.operators.skew import latest_per_key, lookup, narrowed, split_by_crowding
-from shelflens.operators.status import (
-    STATUS_COLUMNS,
-    as_lists_of_one,
-    from_lists_of_one,
-    long_lists,
-    product_reports,
-    short_lists,
-    status_lists,
-)
-from shelflens.sources.staging import stage
+from shelflens.operators.skew import latest_per_key, lookup, narrowed
+from shelflens.operators.status import STATUS_COLUMNS, Pages, status_pages, whole_lists
+from shelflens.sources.staging import estimated_size, stage
 
 # The descriptive catalog columns, and the names under which clients receive them.
 INFORMATION_FIELDS = {
@@ -45,14 +37,14 @@ def current_rows(catalog: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(rows.where("product_id IS NOT NULL"), ["product_id"], ["row_no"])
 
 
-def with_lists(catalog: DataFrame, lists: DataFrame) -> DataFrame:
-    """The described catalog rows of the products in `lists`, with all columns of `lists`."""
-    return lookup(described(catalog), {"product_id": lists}, "inner")
+def with_pages(listings: DataFrame, pages: Pages) -> Pages:
+    """Join `listings`, of which a product may have many, with the pages of their product."""
+    return Pages(lookup(listings, {"product_id": pages.single}, "inner"), _with_listings(pages.several, listings))
 
 
 def enriched(catalog: DataFrame, status: DataFrame) -> DataFrame:
     """Every catalog row whose product has reports, with its description and its lists in source order."""
-    return with_lists(catalog, status_lists(status)).select(*ENRICHED_COLUMNS)
+    return whole_lists(with_pages(described(catalog), status_pages(status))).select(*ENRICHED_COLUMNS)
 
 
 def last_record_per_product(enriched_catalog: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
@@ -66,20 +58,23 @@ def last_record_per_product(enriched_catalog: DataFrame, columns: Sequence[str]
 
 
 def bounded_records(catalog: DataFrame, status: DataFrame) -> DataFrame:
-    """Each product's current description with its reports, in rows of bounded size.
+    """Each product's current description with its reports, as one row per `page` of bounded length.
 
-    An ordinary product is one `whole` row. A product with too many reports for one task keeps a row per report,
-    which is never shuffled. `whole_records` folds those, should the product ever be shown.
+    `whole_records` joins up the pages of a busy product, should it ever be shown.
     """
-    calm, busy, busy_products = split_by_crowding(product_reports(status), "product_id")
-    current = current_rows(described(catalog))
-    records = short_lists(calm).join(current, "product_id").withColumn("whole", F.lit(True))
-    if not busy_products.count:
-        return records
-    reports = lookup(busy, {"product_id": stage(narrowed(current, "product_id", busy_products))}, "inner")
-    return records.unionByName(as_lists_of_one(reports).withColumn("whole", F.lit(False)))
+    pages, current = status_pages(status), current_rows(described(catalog))
+    return Pages(pages.single.join(current, "product_id"), _with_listings(pages.several, current)).rows
 
 
 def whole_records(bounded: DataFrame) -> DataFrame:
     """One row for each product among `bounded_records`."""
-    return bounded.where("whole").unionByName(long_lists(from_lists_of_one(bounded.where("NOT whole")))).drop("whole")
+    return whole_lists(Pages.of(bounded))
+
+
+def _with_listings(several: DataFrame, listings: DataFrame) -> DataFrame:
+    """The pages of busy products stay where they lie, and the listings of just those products come to them."""
+    if not estimated_size(several):
+        return several.join(listings, "product_id")
+    several = stage(several)
+    busy = stage(several.rows.select("product_id").distinct())
+    return lookup(several, {"product_id": stage(narrowed(listings, "product_id", busy))}, "inner")

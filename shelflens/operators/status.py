@@ -1,74 +1,83 @@
 """Weekly stock reports: folded into lists per product, or reduced to the one that counts."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.operators.skew import latest_per_key, split_by_crowding
 from shelflens.settings import ROWS_PER_KEY
+from shelflens.sources.staging import SERIAL, stage
 
 STATUS_COLUMNS = ["week_no", "units_sold", "units_onhand", "status", "oos"]
 
 # What a product's lists are ordered by before report_no: nothing, or the week with nulls last.
 SOURCE_ORDER: tuple[str, ...] = ()
-WEEK_ORDER = ("week_no IS NULL AS _no_week", "week_no AS _week")
+WEEK_ORDER = ("week_no IS NULL", "week_no")
 
 _LISTED = ["report_no", *STATUS_COLUMNS]
 
 
-def product_reports(status: DataFrame) -> DataFrame:
-    """The reports that name a product, without their time."""
-    return status.where("product_id IS NOT NULL").select("product_id", *_LISTED)
+class Pages(NamedTuple):
+    """Rows with a `page` of a product's lists. The only page of a product has the number 0."""
 
+    single: DataFrame
+    several: DataFrame
 
-def status_lists(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """One row per product, with report_no and the status columns as parallel lists. Nulls and repeated rows stay."""
-    calm, busy, _ = split_by_crowding(product_reports(status), "product_id")
-    return short_lists(calm, order).unionByName(long_lists(busy, order))
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        return cls(rows.where("page = 0"), rows.where("page > 0"))
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.single.unionByName(self.several)
 
-def short_lists(reports: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """Fold the reports that agree in all unlisted columns into lists, in one shuffle."""
-    keys = reports.drop(*_LISTED).columns
-    in_order = F.expr(f"sort_array(collect_list(struct({', '.join([*order, *_LISTED])}))) AS reports")
-    # Lists don't shrink in a partial aggregation, so the rows are shuffled as they are.
-    folded = reports.repartition(*keys).groupBy(*keys).agg(in_order)
-    return folded.selectExpr(*keys, *(f"reports.{name} AS {name}" for name in _LISTED))
 
+def product_reports(status: DataFrame) -> DataFrame:
+    """The reports that name a product, without their time."""
+    return status.where("product_id IS NOT NULL").select("product_id", *_LISTED)
 
-def long_lists(reports: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """Like `short_lists`, for products with too many reports for one task to sort.
 
-    Many tasks fold and sort pages that cover ranges of report_no. Only laying the finished pages end to end
-    is left to one task, which a result with one row per product cannot avoid.
-    """
-    keys, span = reports.drop(*_LISTED).columns, ROWS_PER_KEY.get(reports.sparkSession)
-    page = F.expr(f"struct({', '.join([*order, f'report_no DIV {span} AS _range'])})")
-    pages = short_lists(reports.withColumn("page", page), order)
-    in_order = F.expr(f"sort_array(collect_list(struct(page, {', '.join(_LISTED)}))) AS pages")
-    joined = pages.repartition(*keys).groupBy(*keys).agg(in_order)
-    return joined.selectExpr(*keys, *(f"flatten(pages.{name}) AS {name}" for name in _LISTED))
+def status_lists(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    """One row per product, with report_no and the status columns as parallel lists. Nulls and repeated rows stay."""
+    return whole_lists(status_pages(status, order))
 
 
-def as_lists_of_one(reports: DataFrame) -> DataFrame:
-    return reports.withColumns({name: F.array(name) for name in _LISTED})
+def status_pages(status: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> Pages:
+    """Every product's reports in sorted pages of bounded length, however sparse or repeated its report numbers are."""
+    calm, busy, crowded = split_by_crowding(product_reports(status), "product_id")
+    single = _folded(calm, order).withColumn("page", F.lit(0).cast("bigint"))
+    if not crowded.count:
+        return Pages(single, single.limit(0))
+    return Pages(single, _folded(numbered_pages(busy, ["product_id", *order, "report_no"]), order))
 
 
-def from_lists_of_one(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.col(name)[0] for name in _LISTED})
+def numbered_pages(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Sort `rows` by the expressions `order` in many tasks, and give runs of bounded length a rising `page` above 0."""
+    tied = rows.withColumn("_origin", F.spark_partition_id())
+    ordered = stage(tied.orderBy(*map(F.expr, order), "_origin").drop("_origin")).numbered
+    return ordered.withColumn("page", F.expr(f"{SERIAL} DIV {ROWS_PER_KEY.get(rows.sparkSession)} + 1")).drop(SERIAL)
 
 
-def merge_status_lists(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The lists of the products in `later`, with their `earlier` lists, if any, woven in by report_no.
+def whole_lists(pages: Pages) -> DataFrame:
+    """Lay the pages that agree in all other unlisted columns end to end.
 
-    Further columns of `earlier` are kept, and are null for a product that is new.
+    That takes one task for a busy product, which a result with one row per product cannot avoid. So do it last.
     """
+    keys = pages.several.drop("page", *_LISTED).columns
+    in_order = F.expr(f"sort_array(collect_list(struct(page, {', '.join(_LISTED)}))) AS pages")
+    joined = pages.several.repartition(*keys).groupBy(*keys).agg(in_order)
+    flat = joined.selectExpr(*keys, *(f"flatten(pages.{name}) AS {name}" for name in _LISTED))
+    return pages.single.drop("page").unionByName(flat)
 
-    def zipped(lists: DataFrame, name: str) -> DataFrame:
-        return lists.withColumn(name, F.arrays_zip(*_LISTED)).drop(*_LISTED)
 
-    both = zipped(later, "_new").join(zipped(earlier, "_old"), "product_id", "left")
-    woven = both.withColumn("_all", F.coalesce(F.sort_array(F.concat("_old", "_new")), "_new"))
-    return woven.selectExpr("* EXCEPT (_old, _new, _all)", *(f"_all.{name} AS {name}" for name in _LISTED))
+def _folded(reports: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Fold the reports that agree in all unlisted columns into lists, in one shuffle."""
+    keys, sort_keys = reports.drop(*_LISTED).columns, (f"{one} AS _order{place}" for place, one in enumerate(order))
+    in_order = F.expr(f"sort_array(collect_list(struct({', '.join([*sort_keys, *_LISTED])}))) AS reports")
+    # Lists don't shrink in a partial aggregation, so the rows are shuffled as they are.
+    folded = reports.repartition(*keys).groupBy(*keys).agg(in_order)
+    return folded.selectExpr(*keys, *(f"reports.{name} AS {name}" for name in _LISTED))
 
 
 def latest_status(status: DataFrame) -> DataFrame:

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.operators.catalog import enriched, last_record_per_product, with_lists
+from shelflens.operators.catalog import described, enriched, last_record_per_product, with_pages
+from shelflens.operators.report_pages import as_status_pages, changed_pages
+from shelflens.operators.skew import lookup, narrowed
 from shelflens.operators.status import (
     STATUS_COLUMNS,
     WEEK_ORDER,
+    Pages,
     final_weekly_reports,
-    merge_status_lists,
     product_reports,
     status_lists,
+    whole_lists,
 )
 from shelflens.plans import sql_terms as sql
 from shelflens.plans.saved_tables import upserted_table
@@ -74,35 +77,41 @@ QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY row_no DESC) = 1
 
 
 def refresh_enriched_catalog(
-    spark: SparkSession, data_dir: str, *, since: str = "2025-06-30", batch: int = 1, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, since: str = "2025-06-30", out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the reports from `since` on into ``refreshed_catalog``, and tell for each record what that did.
+    """Merge all reports that it lacks into ``refreshed_catalog``, and tell what those from `since` on did to a record.
 
-    The table is first built from the earlier reports if it is missing. It keeps each list entry's report_no,
-    so late reports find their place without the old ones being read again. Only touched records are
-    written. A `batch` number is merged once; give later reports a higher one.
+    The table is first built from the earlier reports if it is missing. Reports are merged in ``refreshed_reports``,
+    page by page, so a late one finds its place without the others being sorted again. Only the records whose reports
+    or description changed are then written, and a run that finds nothing new writes nothing.
     """
-    shop, is_new = ShopData(spark, data_dir), _reported_since(since)
-    table = upserted_table(spark, output_folder(spark, out_dir), "refreshed_catalog")
-
-    def earlier() -> DataFrame:
-        lists = status_lists(shop.status.where(~is_new))
-        return with_lists(shop.catalog, lists.withColumns({"first_batch": F.lit(0), "last_batch": F.lit(0)}))
-
-    def touched() -> DataFrame:
-        saved = table.read()
-        kept = ["product_id", "report_no", *STATUS_COLUMNS, "first_batch"]
-        lists = merge_status_lists(last_record_per_product(saved, kept), status_lists(shop.status.where(is_new)))
-        stamped = lists.fillna({"first_batch": batch}).withColumn("last_batch", F.lit(batch))
-        return with_lists(shop.catalog, stamped).select(*saved.columns)
+    shop, out = ShopData(spark, data_dir), output_folder(spark, out_dir)
+    pages, records = (upserted_table(spark, out, name) for name in ("refreshed_reports", "refreshed_catalog"))
+    pages.ensure(lambda: changed_pages(shop.status.where(F.col("reported_at") < _moment(since))))
+    records.ensure(lambda: _changed_records(shop.catalog, pages.read(), None))
 
+    pages.upsert(changed_pages(shop.status, pages.read()))
+    merged = records.upsert(_changed_records(shop.catalog, pages.read(), records.read())).read()
     change = (
-        F.when(F.col("last_batch") < batch, "unchanged")
-        .when(F.col("first_batch") < batch, "updated")
+        F.when(F.col("last_at") < _moment(since), "unchanged")
+        .when(F.col("first_at") < _moment(since), "updated")
         .otherwise("inserted")
     )
-    merged = table.ensure(earlier).apply(batch, touched).read()
-    return merged.select("row_no", "product_id", change.alias("change"), "information", "image", *STATUS_COLUMNS)
+    columns = "row_no", "product_id", change.alias("change"), "information", "image", *STATUS_COLUMNS
+    return merged.where("product_id IS NOT NULL").select(*columns)
+
+
+def _changed_records(catalog: DataFrame, pages: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """The records whose `version` differs from the `saved` one, and a bare row_no for each record that is gone."""
+    summary = map(F.expr, ["sum(checksum) AS checksum", "min(first_at) AS first_at", "max(last_at) AS last_at"])
+    wanted = lookup(described(catalog), {"product_id": pages.groupBy("product_id").agg(*summary)}, "inner")
+    wanted = wanted.withColumn("version", F.xxhash64(F.to_json(F.struct("*")))).drop("checksum")
+    if saved is None:
+        return whole_lists(with_pages(wanted, Pages.of(as_status_pages(pages))))
+    due = stage(wanted.join(saved, ["row_no", "version"], "left_anti"))
+    records = whole_lists(with_pages(due.rows, Pages.of(as_status_pages(narrowed(pages, "product_id", due)))))
+    gone = saved.where("product_id IS NOT NULL").select("row_no").join(wanted, "row_no", "left_anti")
+    return records.unionByName(gone, allowMissingColumns=True)
 
 
 REFRESHED_CATALOG_SQL = f"""
@@ -117,16 +126,16 @@ FROM ({ENRICHED_CATALOG_SQL}) JOIN changes USING (product_id)
 
 
 def merge_status_corrections(
-    spark: SparkSession, data_dir: str, *, since: str = "2025-04-07", batch: int = 1, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, since: str = "2025-04-07", out_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``weekly_stock`` at one row per product and week, merging in the reports from `since` on.
+    """Keep ``weekly_stock`` at one row per product and week, merging in all reports that it has not seen.
 
-    The table is first loaded from the earlier reports if it is missing. The highest report_no wins whole.
-    A `batch` number is merged once; give later reports a higher one.
+    The table is first loaded from the reports before `since` if it is missing. The highest report_no wins whole.
     """
-    status, is_new, out = ShopData(spark, data_dir).status, _reported_since(since), output_folder(spark, out_dir)
-    merge_weekly_stock(status.where(~is_new), 0, out)
-    merged = merge_weekly_stock(status.where(is_new), batch, out)
+    status, out = ShopData(spark, data_dir).status, output_folder(spark, out_dir)
+    if not upserted_table(spark, out, "weekly_stock").exists():
+        merge_weekly_stock(status.where(F.col("reported_at") < _moment(since)), out)
+    merged = merge_weekly_stock(status, out)
     return merged.select("product_id", "week_no", "report_no", *STATUS_COLUMNS[1:], "n_reports")
 
 
@@ -138,28 +147,30 @@ QUALIFY row_number() OVER (PARTITION BY product_id, week_no ORDER BY report_no D
 """
 
 
-def merge_weekly_stock(reports: DataFrame, batch: int, out_dir: str) -> DataFrame:
-    """Upsert one numbered batch of reports into ``weekly_stock``, and return the table.
+def merge_weekly_stock(reports: DataFrame, out_dir: str) -> DataFrame:
+    """Upsert the `reports` that are new into ``weekly_stock``, and return the table.
 
-    ``weekly_stock_seen`` remembers every report_no, so a report that is resent in any later batch counts
-    once. Rows without a product or week go to ``weekly_stock_quarantine``.
+    New reports first go to ``weekly_stock_log`` as a numbered batch, so one that is resent at any later time counts
+    once. The table, and ``weekly_stock_quarantine`` for rows without a product or week, then catch up with the log
+    from wherever an earlier run left them.
     """
     spark = reports.sparkSession
     stock = upserted_table(spark, out_dir, "weekly_stock")
-    seen = SavedTable(spark, f"{out_dir}/weekly_stock_seen")
-    quarantine = SavedTable(spark, f"{out_dir}/weekly_stock_quarantine")
-    if seen.last_batch() < batch:
-        fresh = product_reports(reports).where("week_no IS NOT NULL").distinct()
-        fresh = stage(fresh.join(seen.read(), "report_no", "left_anti") if seen.exists() else fresh).rows
-        side_by_side(
-            spark,
-            lambda: stock.apply(batch, lambda: final_weekly_reports(fresh.withColumn("n_reports", F.lit(1)))),
-            lambda: quarantine.apply(batch, lambda: reports.where("product_id IS NULL OR week_no IS NULL")),
-        )
-        # Written last: a run that stops before this finds the same fresh reports again.
-        seen.apply(batch, lambda: fresh.select("report_no"))
+    log, quarantine = (SavedTable(spark, f"{out_dir}/weekly_stock_{name}") for name in ("log", "quarantine"))
+    fresh = reports.join(log.read(), "report_no", "left_anti") if log.exists() else reports
+    newest = log.upsert(fresh.distinct().withColumn("batch", F.lit(log.last_batch() + 1))).last_batch()
+
+    def missed_by(table: SavedTable) -> DataFrame:
+        return log.read().where(F.col("batch") > table.last_batch()).drop("batch")
+
+    dated = product_reports(missed_by(stock)).where("week_no IS NOT NULL").withColumn("n_reports", F.lit(1))
+    side_by_side(
+        spark,
+        lambda: stock.apply(newest, lambda: final_weekly_reports(dated)),
+        lambda: quarantine.apply(newest, lambda: missed_by(quarantine).where("product_id IS NULL OR week_no IS NULL")),
+    )
     return stock.read()
 
 
-def _reported_since(moment: str) -> Column:
-    return F.col("reported_at") >= F.lit(moment).cast("timestamp_ntz")
+def _moment(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

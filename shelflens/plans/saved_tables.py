@@ -36,6 +36,7 @@ _UPSERTED = {
     "delivered_files": (ScreenedTable, combined(newest_versions_and_problems)),
     "product_descriptions": (SavedTable, combined(current_rows)),
     "refreshed_catalog": (SavedTable, replaced_by_key("row_no")),
+    "refreshed_reports": (SavedTable, replaced_by_key("page_id")),
     "request_traffic": (SavedTable, combined(_daily_totals)),
     "standing_hits": (SavedTable, combined(_best_hits)),
     "weekly_stock": (SavedTable, combined(final_weekly_reports)),

@@ -3,17 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelflens.encoders import EncoderChoice, choose_encoder
 from shelflens.functions.paths import file_name, product_of_path
 from shelflens.operators.bundle import SearchBundle
-from shelflens.operators.catalog import bounded_records
+from shelflens.operators.catalog import enriched
 from shelflens.operators.corpus import corpus_entries
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import distinct_encoded
 from shelflens.operators.responses import question_hits
-from shelflens.operators.skew import lookup
+from shelflens.operators.skew import latest_per_key, lookup
 from shelflens.operators.store import existing_picture_paths, newest_versions, overlaid, screened_members
 from shelflens.sources.saved import SavedTable, ScreenedTable, appended
 from shelflens.sources.staging import side_by_side, spread
@@ -127,15 +126,15 @@ def rebuild_and_score(
     corpus, records, asked = side_by_side(
         spark,
         picture_stages,
-        lambda: saved("enriched_catalog", lambda: bounded_records(catalog, status)),
+        lambda: saved("enriched_catalog", lambda: enriched(catalog, status)),
         lambda: screened("encoded_requests", lambda: distinct_encoded(requests, model)),
     )
     return saved("hits", lambda: _described_hits(asked, corpus, records, k))
 
 
 def _described_hits(requests: DataFrame, corpus: DataFrame, records: DataFrame, k: int) -> DataFrame:
-    titled = records.groupBy("product_id", F.col("information.ProductTitle").alias("product_title"))
-    products = titled.agg(F.sum(F.size("week_no")).alias("n_reports"))
+    shown = "information.ProductTitle AS product_title", "bigint(size(week_no)) AS n_reports"
+    products = latest_per_key(records.selectExpr("product_id", "row_no", *shown), ["product_id"], ["row_no"])
     names = {"product_id": product_of_path("path"), "image_name": file_name("path")}
     answers = lookup(question_hits(requests, corpus, k).withColumns(names), {"product_id": products})
     answered = lookup(requests.select("request_id", "question"), {"question": answers}, "inner")

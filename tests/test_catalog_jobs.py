@@ -50,8 +50,8 @@ def test_repeating_a_merge_leaves_the_table_as_it_is(spark, awkward, tmp_path, j
 
 def test_weekly_stock_counts_a_report_once_when_batches_overlap(spark, awkward, tmp_path):
     status = ShopData(spark, awkward.folder).status
-    catalog.merge_weekly_stock(status.where("report_no > 100"), 0, str(tmp_path))
-    merged = catalog.merge_weekly_stock(status.where("report_no < 300"), 1, str(tmp_path))
+    catalog.merge_weekly_stock(status.where("report_no > 100"), str(tmp_path))
+    merged = catalog.merge_weekly_stock(status.where("report_no < 300"), str(tmp_path))
     assert_matches_sql(merged, awkward, catalog.WEEKLY_STOCK_SQL)
 
     quarantined = SavedTable(spark, f"{tmp_path}/weekly_stock_quarantine").read()

@@ -11,7 +11,7 @@ from shelflens.operators.catalog import bounded_records, whole_records
 from shelflens.operators.components import connected_components
 from shelflens.operators.numbering import number_rows
 from shelflens.operators.skew import lookup, narrowed, with_keys_of
-from shelflens.operators.status import status_lists
+from shelflens.operators.status import status_lists, status_pages
 from shelflens.operators.tiles import GROUPS, compare
 from shelflens.sources.staging import stage
 from shelflens.sources.tables import ShopData
@@ -52,12 +52,14 @@ def test_a_sieve_keeps_every_wanted_row_and_drops_most_others(spark, monkeypatch
 @pytest.mark.parametrize("partitions", ["4", "200"])
 def test_a_busy_product_is_folded_in_pages_that_join_up_in_order(spark, partitions):
     values = ["int(id) AS week_no", "1 AS units_sold", "int(NULL) AS units_onhand", "'x' AS status", "0 AS oos"]
-    keys = ["id AS report_no", "IF(id % 3 = 0, -1, id % 90 + 90) AS product_id"]
+    keys = ["id * id * id * 100000 AS report_no", "IF(id % 3 = 0, -1, id % 90 + 90) AS product_id"]
     status = spark.range(-50, 550).selectExpr(*keys, *values)
     with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": partitions}):
         lists = status_lists(status).join(spark.range(-1, 200).toDF("product_id"), "product_id")
         expected = status.groupBy("product_id").agg(F.sort_array(F.collect_list("week_no")))
         assert_rows(lists.select("product_id", "week_no"), None, rows_of(expected))
+        sizes = [len(page.week_no) for page in status_pages(status).several.collect()]
+        assert sum(sizes) == 200 and max(sizes) <= 10 and len(sizes) <= 25
 
 
 def test_saved_records_stay_bounded_even_if_one_report_is_resent_over_and_over(spark, awkward):
