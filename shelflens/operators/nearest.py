@@ -17,7 +17,6 @@ from shelflens.functions.matrices import (
     positions_by_value,
     row_ids,
     slabs,
-    to_bytes,
     to_matrix,
     unit_rows,
     value_ids,
@@ -35,7 +34,8 @@ _VECTOR, _K, _AVOID, _SAME = "embedding", "_k", "_avoid", "_same_search"
 # The columns that define a search. All others are only carried along into the hits.
 _SEARCH_COLUMNS = (_VECTOR, _K, _AVOID, GROUPS)
 _NOT_IN_HITS = (_VECTOR, _AVOID, GROUPS, FLOOR)
-_SCORES_AT_ONCE = 2**23
+_SCORES_AT_ONCE = 2**22
+_NO_LIMIT = 2**31 - 1
 
 
 def nearest(
@@ -71,12 +71,14 @@ def nearest(
     if within:
         queries, corpus = (side.transform(lambda rows: _with_groups(rows, within)) for side in (queries, corpus))
     keys = [query_key] if isinstance(query_key, str) else query_key
-    limit = str(k) if isinstance(k, int) else _K
-    search = _Search(keys, corpus_key, limit, one_per or corpus_key, per, unlike and unlike[1], decode)
+    deepest = k if isinstance(k, int) else _NO_LIMIT
+    search = _Search(keys, corpus_key, deepest, one_per or corpus_key, per, unlike and unlike[1], decode)
 
     if isinstance(corpus, Staged) and corpus.fits_broadcast:
         return search.run(queries, corpus)
     asked = stage(queries)
+    if not isinstance(k, int):
+        search = replace(search, deepest=asked.rows.agg(F.max(_K)).first()[0] or 0)
     if asked.fits_broadcast:
         return search.run(asked, corpus)
 
@@ -118,14 +120,12 @@ def place_of_target(queries: DataFrame, corpus: Staged, corpus_key: str = "path"
         # Rows before the target are ahead from an equal score on, rows after it from the next higher score.
         equal = asked["target_score"].to_numpy() - SCORE_STEP / 2
         left, right = to_matrix(asked[_VECTOR]), unit_rows(to_matrix(entries[_VECTOR]))
-        # Queries with equal vectors share one row of cosines.
-        alike, ahead = list(positions_by_value(to_bytes(left)).values()), np.zeros(len(left), np.int64)
-        for some in slabs(len(alike), max(1, _SCORES_AT_ONCE // len(right))):
-            distinct = unit_rows(left[[rows[0] for rows in alike[some]]])
-            for rows, cosines in zip(alike[some], distinct @ right.T):
-                for row in rows:
-                    ahead[row] += np.count_nonzero(cosines[: before[row]] >= equal[row])
-                    ahead[row] += np.count_nonzero(cosines[after[row] :] >= equal[row] + SCORE_STEP)
+        ahead, columns = np.zeros(len(left), np.int64), np.arange(len(right))
+        for rows in slabs(len(left), max(1, _SCORES_AT_ONCE // len(right))):
+            cosines, least = unit_rows(left[rows]) @ right.T, equal[rows, None]
+            earlier = (columns < before[rows, None]) & (cosines >= least)
+            later = (columns >= after[rows, None]) & (cosines >= least + SCORE_STEP)
+            ahead[rows] = np.count_nonzero(earlier | later, axis=1)
         yield asked.select(carried.names).append_column("ahead", pa.array(ahead))
 
     def with_floor(asked: Staged, _corpus: Staged) -> DataFrame:
@@ -147,8 +147,8 @@ class _Search:
 
     query_keys: list[str]
     corpus_key: str
-    # SQL for k. With a constant, Spark cuts each task's hits down to k before the shuffle.
-    limit: str
+    # A constant that no k exceeds. Spark cuts each task's hits down to it before the shuffle.
+    deepest: int
     owner: str
     per: str | None
     alike_from: float | None
@@ -178,7 +178,7 @@ class _Search:
         ranked = hits.withColumns(
             {"rank": F.dense_rank().over(order), "_copy": F.row_number().over(order) - F.rank().over(order)}
         )
-        return ranked.where(f"rank <= {self.limit} AND _copy = 0").drop("_copy")
+        return ranked.where(f"rank <= {min(self.deepest, _NO_LIMIT)} AND rank <= {_K} AND _copy = 0").drop("_copy")
 
     def _search_tile(self, asked: pa.Table, entries: pa.Table, _group: Any) -> Iterator[pa.Table]:
         entries = entries.sort_by([(self.owner, "ascending"), (self.corpus_key, "ascending")])

@@ -45,6 +45,19 @@ def test_enriching_shuffles_reports_and_catalog_once_each(spark, awkward):
     assert plan_of(enriched(shop.catalog, shop.status)).count("Exchange hashpartitioning") == 2
 
 
+def test_nothing_is_shuffled_once_a_busy_products_pages_are_joined_up(spark, awkward):
+    shop = ShopData(spark, awkward.folder)
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(enriched(shop.catalog, shop.status))
+    busy_branch = plan[plan.index("\n   +- ") :]
+    assert "Union" in plan.splitlines()[1]
+    assert busy_branch.index("collect_list(struct(page") < busy_branch.index("Exchange")
+
+
+def test_hits_are_cut_to_the_largest_k_before_they_are_shuffled(spark, awkward):
+    assert "WindowGroupLimit" in plan_of(vector_search.vector_search_top_k(spark, awkward.folder))
+
+
 def test_one_search_fetches_only_the_pictures_that_it_shows(spark, awkward):
     assert re.search(r"PushedFilters: \[.*In\(path", plan_of(request_search.search_one_text(spark, awkward.folder)))
 
@@ -52,7 +65,7 @@ def test_one_search_fetches_only_the_pictures_that_it_shows(spark, awkward):
 def test_one_query_reads_only_the_cells_that_it_probes(spark, awkward, tmp_path):
     shop = ShopData(spark, awkward.folder)
     index = SavedCellIndex(spark, str(tmp_path)).build(distinct_usable(shop.image_vectors)).load()
-    hits = index.probe(usable_queries(shop.query_vectors).where("query_id = 0"), k=3, gap=0)
+    hits = index.search(usable_queries(shop.query_vectors).where("query_id = 0"), k=3)
     assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(cell", plan_of(hits)) and hits.count() == 3
 
 
