@@ -12,9 +12,8 @@ from shelflens.operators.corpus import catalog_pictures, corpus_entries, corpus_
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import distinct_encoded
 from shelflens.operators.responses import question_hits, responses
-from shelflens.operators.skew import lookup
 from shelflens.sources.saved import SavedTable, ScreenedTable
-from shelflens.sources.staging import side_by_side, spread, stage
+from shelflens.sources.staging import Staged, side_by_side, spread, stage
 from shelflens.sources.storage import current_release, new_release, read_manifest
 from shelflens.sources.tables import ShopData
 
@@ -45,11 +44,12 @@ class SearchBundle:
 
         def write_corpus(folder: str) -> None:
             entries = corpus_entries(catalog_pictures(shop.files, shop.catalog), encoder, jpeg_quality)
-            corpus = ScreenedTable(spark, f"{folder}/corpus").replace(entries).accepted()
-            first = lookup(corpus.select("path").orderBy("path").limit(1), {"path": corpus.select("path", "bs64")})
+            table = ScreenedTable(spark, f"{folder}/corpus").replace(entries)
+            corpus = table.accepted()
+            first = corpus.select("path", "bs64").orderBy("path").limit(1)
             side_by_side(
                 spark,
-                lambda: require_aligned(corpus),
+                lambda: require_aligned(table.read()),
                 lambda: SavedTable(spark, f"{folder}/example_request").replace(first.selectExpr("bs64 AS text")),
             )
             if indexed:
@@ -81,6 +81,10 @@ class SearchBundle:
         """The corpus without its pictures, which a search need not read."""
         return spread(self.corpus.select("path", "embedding"))
 
+    def cell_index(self) -> CellIndex:
+        """The bundle's index, or else one that is built for this call."""
+        return self.index.load() if self.index else CellIndex.build(self.vectors)
+
     def score(
         self,
         requests: DataFrame,
@@ -91,15 +95,24 @@ class SearchBundle:
     ) -> DataFrame:
         """Answer rows of request_id and text with request_id, error and a JSON response, each request once.
 
-        With a `recall`, the search is approximate. It uses the bundle's index, or else builds one for this call.
+        With a `recall`, the search is approximate.
         """
-        asked = stage(distinct_encoded(requests.select("request_id", "text"), self.encoder)).rows
-        valid = asked.where("error IS NULL")
+        return self.respond(self.encode(requests), k, info, strict, recall)
+
+    def encode(self, requests: DataFrame) -> Staged:
+        """The distinct requests as vectors, or with their error."""
+        return stage(distinct_encoded(requests.select("request_id", "text"), self.encoder))
+
+    def respond(
+        self, asked: Staged, k: int = DEFAULT_K, info: str = "all", strict: bool = False, recall: float | None = None
+    ) -> DataFrame:
+        """Like `score`, for requests that are encoded already."""
+        valid = asked.rows.where("error IS NULL")
         if recall is None:
             hits = question_hits(valid, self.vectors, k)
         else:
-            hits = question_hits(valid, self.index.load() if self.index else CellIndex.build(self.vectors), k, recall)
-        return responses(asked, hits, self.corpus, self.products, info, strict)
+            hits = question_hits(valid, self.cell_index(), k, recall)
+        return responses(asked.rows, hits, self.corpus, self.products, info, strict)
 
 
 def encoder_and_vectors(shop: ShopData, encoder: EncoderChoice, bundle_dir: str | None) -> tuple[Encoder, DataFrame]:

@@ -1,5 +1,7 @@
 """The search corpus: the catalog's pictures with their vectors, and the pictures in base64 to show."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +75,25 @@ def corpus_entries(pictures: DataFrame, encoder: Encoder, jpeg_quality: int | No
     return embedded(pictures, encoder).withColumns(names).select(*CORPUS_COLUMNS, *further, "error")
 
 
-def require_aligned(corpus: DataFrame) -> None:
-    """Fail unless `corpus` has equally many rows, distinct paths, embeddings and pictures, of one width."""
-    counts = corpus.selectExpr(
-        "count(*) AS rows",
-        "count(DISTINCT path) AS paths",
-        "count(embedding) AS embeddings",
-        "count(bs64) AS pictures",
-        "min(array_size(embedding)) AS min_width",
-        "max(array_size(embedding)) AS max_width",
-    ).first()
+def require_aligned(entries: DataFrame, most_unreadable: float = 1.0) -> None:
+    """Fail unless the entries without an `error` are as many as their paths, vectors and pictures, and of one width.
+
+    The share of entries with an error is logged, and fails the check if it is above `most_unreadable`.
+    """
+    measures = {
+        "rows": "count(*)",
+        "paths": "count(DISTINCT path)",
+        "embeddings": "count(embedding)",
+        "pictures": "count(bs64)",
+        "min_width": "min(array_size(embedding))",
+        "max_width": "max(array_size(embedding))",
+    }
+    accepted = (f"{measure} FILTER (WHERE error IS NULL) AS {name}" for name, measure in measures.items())
+    counts = entries.selectExpr(*accepted, "count(error) AS unreadable").first()
     if len(set(counts[:4])) > 1 or counts.min_width != counts.max_width:
         raise CorpusError(f"the corpus is not aligned: {counts.asDict()}")
+    if counts.unreadable:
+        finding = f"{counts.unreadable} of {counts.unreadable + counts.rows} catalog pictures are unreadable"
+        if counts.unreadable > most_unreadable * (counts.unreadable + counts.rows):
+            raise CorpusError(finding)
+        logging.getLogger(__name__).log(logging.INFO if counts.rows else logging.WARNING, finding)

@@ -60,6 +60,20 @@ def newest_versions_and_problems(members: DataFrame) -> DataFrame:
     return newest_versions(members.where("error IS NULL")).unionByName(problems, allowMissingColumns=True)
 
 
+def delivered_pictures(archives: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The path, content and archive_path of the newest delivered version of each indexable file."""
+    members = indexable(screened_members(archives).where("error IS NULL"), catalog)
+    return newest_versions(members).select("path", "content", "archive_path")
+
+
+def also_folders(files: DataFrame) -> DataFrame:
+    """The paths in `files` under which others lie. No store can hold both, so the folder wins."""
+    depths = "sequence(1, regexp_count(path, '/'))"
+    folders = files.where(F.col("path").contains("/")).selectExpr("path", f"explode({depths}) AS depth")
+    folders = folders.selectExpr("substring_index(path, '/', depth) AS path").distinct()
+    return files.select("path").join(folders, "path", "left_semi")
+
+
 def overlaid(files: DataFrame, delivered: DataFrame, *columns: Column | str) -> DataFrame:
     """The store after `delivered` files have overwritten it: path, `columns`, and archive_path if delivered."""
     untouched = files.select("path", *columns).join(delivered.select("path"), "path", "left_anti")

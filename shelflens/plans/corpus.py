@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.encoders import EncoderChoice, choose_encoder
-from shelflens.functions.paths import is_listed, picture_path
+from shelflens.functions.paths import PICTURE_FOLDER, is_listed, picture_path
+from shelflens.functions.pictures import rgb_digest
 from shelflens.functions.vectors import divided, norm
 from shelflens.operators.corpus import catalog_pictures, corpus_entries, require_aligned, screened_vectors
 from shelflens.operators.numbering import number_rows
 from shelflens.operators.saved_vectors import distinct_usable
-from shelflens.operators.store import existing_picture_paths, indexable, newest_versions, screened_members
+from shelflens.operators.skew import with_keys_of
+from shelflens.operators.store import delivered_pictures, existing_picture_paths, indexable, overlaid
 from shelflens.plans import sql_terms as sql
 from shelflens.plans.saved_tables import upserted_table
-from shelflens.sources.database import Database
+from shelflens.sources.database import Database, TableExistsError
+from shelflens.sources.folders import list_files, read_files
 from shelflens.sources.saved import SavedTable, ScreenedTable
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import output_folder, unique_name
@@ -65,50 +68,81 @@ def build_image_embeddings(
 
 
 def build_search_corpus(
-    spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    encoder: EncoderChoice = None,
+    most_unreadable: float = 1.0,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Save ``search_corpus``, with each picture's path, vector and base64 in one row, and check it as read back."""
+    """Save ``search_corpus``, with each picture's path, vector and base64 in one row, and check it as read back.
+
+    Unreadable files go to its quarantine. The job fails if their share is above `most_unreadable`.
+    """
     shop = ShopData(spark, data_dir)
     entries = corpus_entries(catalog_pictures(shop.files, shop.catalog), choose_encoder(shop, encoder))
-    corpus = ScreenedTable(spark, f"{output_folder(spark, out_dir)}/search_corpus").replace(entries).accepted()
-    require_aligned(corpus)
-    return corpus
+    table = ScreenedTable(spark, f"{output_folder(spark, out_dir)}/search_corpus").replace(entries)
+    require_aligned(table.read(), most_unreadable)
+    return table.accepted()
+
+
+def build_corpus_from_folder(
+    spark: SparkSession,
+    data_dir: str,
+    store_root: str,
+    *,
+    encoder: EncoderChoice = None,
+    most_unreadable: float = 1.0,
+    overwrite: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Save ``search_corpus`` straight from the real picture folder under `store_root`, without importing it first.
+
+    Every catalog picture found there is returned with its `state`: saved, or quarantined as unreadable. The job fails
+    if the corpus exists, unless `overwrite` is set, or if the share of unreadable files is above `most_unreadable`.
+    """
+    shop, table = ShopData(spark, data_dir), ScreenedTable(spark, f"{output_folder(spark, out_dir)}/search_corpus")
+    if table.exists() and not overwrite:
+        raise TableExistsError(f"the corpus {table.path} exists; pass overwrite=True to replace it")
+    pictures = read_files(indexable(list_files(spark, store_root, PICTURE_FOLDER), shop.catalog), store_root)
+    entries = table.replace(corpus_entries(pictures.select("path", "content"), choose_encoder(shop, encoder))).read()
+    require_aligned(entries, most_unreadable)
+    return entries.selectExpr(
+        "path", "nvl2(error, 'quarantined', 'saved') AS state", "embedding", "nvl2(error, NULL, bs64) AS bs64"
+    )
 
 
 def refresh_corpus_from_archives(
-    spark: SparkSession, data_dir: str, *, batch: int = 1, encoder: EncoderChoice = None, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, encoder: EncoderChoice = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the delivered pictures into ``delivered_corpus``, and tell for each path what the merge did.
+    """Bring ``delivered_corpus`` in line with the store as unpacked, and tell for each path what the deliveries did.
 
-    The table is first built from the store if it is missing. Only pictures whose bytes differ from the
-    saved ones are embedded and written. A `batch` number is merged once; give later deliveries a higher one.
+    The table is first built from the store if it is missing. Only pictures whose bytes differ from the saved ones
+    are embedded and written, and paths that have left the store or the catalog are struck out.
     """
     shop = ShopData(spark, data_dir)
     model = choose_encoder(shop, encoder)
     table = upserted_table(spark, output_folder(spark, out_dir), "delivered_corpus")
-    digest = F.sha2("content", 256)
-
-    def stored() -> DataFrame:
-        history = {"sha256": digest, "batch": F.lit(0), "was_served": F.lit(False)}
-        return corpus_entries(catalog_pictures(shop.files, shop.catalog).withColumns(history), model)
-
-    def changed() -> DataFrame:
-        delivered = newest_versions(screened_members(shop.archives).where("error IS NULL"))
-        pictures = indexable(delivered.select("path", "content", digest.alias("sha256")), shop.catalog)
-        saved = table.read().selectExpr("path", "sha256 AS saved_sha256", "error IS NULL AS was_served")
-        differing = pictures.join(saved, "path", "left").where("sha256 IS DISTINCT FROM saved_sha256")
-        rows = differing.select("path", "content", "sha256", F.lit(batch).alias("batch"), "was_served")
-        return corpus_entries(rows.fillna({"was_served": False}), model)
-
-    merged = table.ensure(stored).apply(batch, changed).read()
-    touched, served = F.col("batch") >= batch, F.col("error").isNull()
-    change = (
-        F.when(served & ~touched, "unchanged")
-        .when(served & F.col("was_served"), "updated")
-        .when(served, "inserted")
-        .when(touched & F.col("was_served"), "deleted")
-    )
-    return merged.select("path", change.alias("change"), "embedding").where("change IS NOT NULL")
+    stored = catalog_pictures(shop.files, shop.catalog).withColumn("sha256", F.sha2("content", 256))
+    delivered = stage(delivered_pictures(shop.archives, shop.catalog).withColumn("sha256", F.sha2("content", 256))).rows
+    saved = table.ensure(lambda: corpus_entries(stored, model)).read().where("sha256 IS NOT NULL")
+
+    # Digests settle what has changed, so only the bytes of changed pictures are moved.
+    versions = stored.selectExpr("path", "sha256 AS before").join(delivered.select("path", "sha256"), "path", "full")
+    versions = stage(versions.withColumn("sha256", F.coalesce("sha256", "before"))).rows
+    due = stage(versions.select("path", "sha256").join(saved, ["path", "sha256"], "left_anti"))
+    pictures = overlaid(*(with_keys_of(rows, "path", due) for rows in (stored, delivered)), "content", "sha256")
+    gone = saved.join(versions, "path", "left_anti").selectExpr("path", "'removed' AS error")
+    table.upsert(corpus_entries(pictures.drop("archive_path"), model).unionByName(gone, allowMissingColumns=True))
+
+    replaced = stage(versions.where("before IS DISTINCT FROM sha256").select("path"))
+    served = with_keys_of(stored, "path", replaced).withColumn("was_served", rgb_digest("content").isNotNull())
+    history = replaced.rows.join(served.select("path", "was_served"), "path", "left").fillna({"was_served": False})
+    change = """
+        CASE WHEN error IS NOT NULL THEN if(was_served, 'deleted', NULL) WHEN was_served IS NULL THEN 'unchanged'
+             WHEN was_served THEN 'updated' ELSE 'inserted' END AS change
+    """
+    return table.read().join(history, "path", "left").selectExpr("path", change, "embedding").dropna(subset="change")
 
 
 def assign_corpus_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from shelflens.functions.paths import PICTURE_FOLDER, is_listed
 from shelflens.functions.pictures import JPEG_QUALITY, as_jpeg, rgb_digest
 from shelflens.functions.text import to_base64
 from shelflens.operators.corpus import UNREADABLE, catalog_pictures
-from shelflens.operators.store import folder_counts, newest_versions, overlaid, screened, size_and_digest
+from shelflens.operators.store import also_folders, folder_counts, newest_versions, overlaid, screened, size_and_digest
 from shelflens.plans import sql_terms as sql
 from shelflens.sources.archives import archive_members
 from shelflens.sources.folders import list_files, read_files, write_files
@@ -59,7 +59,8 @@ def unpack_image_archives(
     """Unpack all sound deliveries over the store, later ones overwriting, and describe the resulting store.
 
     The last version of each name is chosen first, so every file is written once, by one task, to
-    `store_root` (default ``<out_dir>/store``). What was skipped is saved as ``archive_problems``.
+    `store_root` (default ``<out_dir>/store``). What was skipped is saved as ``archive_problems``, such as a
+    file whose name is also that of a delivered folder.
     """
     shop = ShopData(spark, data_dir)
     delivered = _unpack(stage(archive_members(shop.archives)).rows, store_root, out_dir)
@@ -108,14 +109,21 @@ def reencode_corpus_jpeg(
 
 
 def _unpack(members: DataFrame, store_root: str | None, out_dir: str | None) -> DataFrame:
-    """Write the newest version of each file among the staged `members`, record the problems, and return the files."""
+    """Write the newest version of each file among the staged `members`, record the problems, and return those written.
+
+    Winners and clashes are settled on the names alone, so the bytes are not moved if few members lose.
+    """
     spark = members.sparkSession
     members, out = screened(members), output_folder(spark, out_dir)
-    delivered = stage(newest_versions(members.where("error IS NULL"))).rows
+    files, identity = members.where("error IS NULL"), ["archive_path", "member_no", "path"]
+    names = stage(files.select(*identity, "delivered_at")).rows
+    winners = stage(newest_versions(names).select(identity)).rows
+    clashing = stage(also_folders(winners))
+    losers = stage(names.join(winners.join(clashing.for_join, "path", "left_anti"), identity, "left_anti"))
+    delivered = files.join(losers.for_join, identity, "left_anti")
 
     refused = write_files(delivered, store_root or f"{out}/store")
-    unwritable = delivered.join(refused, "path", "left_semi").withColumn("error", F.lit("unwritable_name"))
-    columns = ["archive_path", "member_no", "path", "error"]
-    problems = members.where("error IS NOT NULL").select(*columns).union(unwritable.select(*columns))
+    unwritable = winners.join(refused.rows.union(clashing.rows), "path").selectExpr(*identity, "'unwritable_name'")
+    problems = members.where("error IS NOT NULL").select(*identity, "error").union(unwritable)
     SavedTable(spark, f"{out}/archive_problems").replace(problems)
-    return delivered
+    return delivered.join(refused.for_join, "path", "left_anti")

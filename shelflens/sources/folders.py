@@ -2,7 +2,7 @@
 
 Spark's file sources leave out empty files and names that start with an underscore, and hold the whole listing
 in one process. A store has to be checked against its catalog file by file, so they are used only for what they
-alone can do: following a folder as a stream, and decoding pictures in the JVM.
+alone can do: decoding pictures in the JVM.
 """
 
 import errno
@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from shelflens.functions.paths import file_name, is_unsafe
 from shelflens.functions.png import encode_png
 from shelflens.schemas import conform
-from shelflens.sources.staging import stage
-from shelflens.sources.storage import qualified, without_wildcards
-from shelflens.sources.tables import file_stream_reader
+from shelflens.sources.staging import Staged, stage
+from shelflens.sources.storage import output_folder, qualified, without_wildcards
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_TASK = 20_000
 _NAMES_PER_BATCH = 10_000
 _CONTENTS_PER_BATCH = 256
@@ -75,22 +73,24 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
     return names.rows.repartition(tasks, "path").mapInArrow(read, schema)
 
 
-def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
-    """The files directly in `folder` as a stream, including those that are added later."""
-    reader = file_stream_reader(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
-    location = qualified(spark, root)
-    files = reader.load(without_wildcards(f"{location}/{folder}"), schema=_BINARY_FILE)
-    relative = F.substr("path", F.lit(len(location) + 2)).alias("path")
-    arrived = conform(files.select(relative, F.col("modificationTime").alias("modified_at"), "content"), "image_files")
-    return arrived.where(F.col("path") == F.concat(F.lit(f"{folder}/"), file_name("path")))
-
-
 def read_pictures_as_png(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The pictures directly in `folder`, decoded by the JVM from JPEG, GIF, BMP or PNG and stored again as PNG.
 
-    A file that is no such picture has empty content.
+    A file that is no such picture has empty content. The files that Spark's reader passes over for their name are
+    decoded from copies under another.
     """
-
+    seen = _decoded_folder(spark, root, folder)
+    missed = stage(read_files(list_files(spark, root, folder).join(seen, "path", "left_anti"), root))
+    if not missed.count:
+        return seen
+    alias, scratch = F.concat(F.lit("copies/"), F.sha1("path")).alias("alias"), output_folder(spark, None)
+    # Spark refuses a folder without any readable file, so an empty one is given a byte.
+    write_files(missed.rows.select(alias, F.expr("nvl(nullif(content, X''), X'00')")).toDF("path", "content"), scratch)
+    copies = _decoded_folder(spark, scratch, "copies").selectExpr("path AS alias", "content")
+    return seen.unionByName(missed.rows.select("path", "modified_at", alias).join(copies, "alias").drop("alias"))
+
+
+def _decoded_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     @F.arrow_udf("binary")
     def as_png(images: pa.Array) -> pa.Array:
         return pa.array([_as_png(**image.as_py()) for image in images], pa.binary())
@@ -105,7 +105,7 @@ def read_pictures_as_png(spark: SparkSession, root: str, folder: str) -> DataFra
     return conform(files, "image_files")
 
 
-def write_files(rows: DataFrame, root: str) -> DataFrame:
+def write_files(rows: DataFrame, root: str) -> Staged:
     """Write each row's `content` to its `path` under `root`, overwriting, and return the paths refused.
 
     A path is refused if it could leave `root`, or if the file system can't hold its name. Writing is
@@ -124,7 +124,7 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
             yield pa.record_batch({"path": pa.array(refused, pa.string())})
 
     marked = rows.select("path", "content", (is_unsafe("path") | F.col("path").contains("\0")).alias("unsafe"))
-    return stage(marked.mapInArrow(write, "path string")).rows
+    return stage(marked.mapInArrow(write, "path string"))
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:

@@ -8,15 +8,15 @@ from shelflens.functions.paths import PICTURE_FOLDER, is_listed
 from shelflens.operators.corpus import corpus_entries, named_pictures
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.saved_vectors import searchable, usable_queries
-from shelflens.operators.store import newest_versions_and_problems, screened_members, size_and_digest
+from shelflens.operators.store import indexable, newest_versions_and_problems, screened_members, size_and_digest
 from shelflens.plans import sql_terms as sql
 from shelflens.plans.saved_tables import upserted_table
-from shelflens.sources.folders import stream_files
+from shelflens.sources.folders import list_files, read_files
 from shelflens.sources.saved import ScreenedTable
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
-from shelflens.streaming.runner import Pace, first_arrivals, run_into
+from shelflens.streaming.runner import Pace, poll_into, run_into
 
 
 def stream_unpack_archives(
@@ -44,17 +44,23 @@ def stream_embed_new_images(
     """Embed catalog pictures as they arrive and append them to ``streamed_corpus``, each path once.
 
     The stream follows the table image_files, or the real picture folder under `store_root` if that is given.
-    Unreadable files go to the table's quarantine.
+    A folder is listed and compared with the corpus, since Spark's file stream passes over some names. Unreadable
+    files go to the table's quarantine.
     """
     shop = ShopData(spark, data_dir)
     model, catalog = choose_encoder(shop, encoder), shop.catalog
     table = ScreenedTable(spark, f"{output_folder(spark, out_dir)}/streamed_corpus")
+
+    def landed() -> DataFrame:
+        paths = indexable(list_files(spark, store_root, PICTURE_FOLDER), catalog)
+        unseen = paths.join(table.read(), "path", "left_anti") if table.exists() else paths
+        return corpus_entries(read_files(unseen, store_root).select("path", "content"), model)
+
     if store_root:
-        files = stream_files(spark, store_root, PICTURE_FOLDER, pace.files_per_batch)
+        poll_into(table, landed, pace)
     else:
-        files = pace.read(spark, data_dir, "image_files")
-    unseen = first_arrivals(files.where(is_listed("path")).select("path", "content"), "path")
-    run_into(table, unseen, lambda new: corpus_entries(named_pictures(new, catalog), model), pace, stateful=True)
+        files = pace.read(spark, data_dir, "image_files").where(is_listed("path")).select("path", "content")
+        run_into(table, files, lambda new: corpus_entries(named_pictures(new, catalog), model), pace)
     return table.accepted().select("path", "image_name", "embedding", "bs64")
 
 

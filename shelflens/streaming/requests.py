@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from shelflens.operators.nearest import DEFAULT_K
 from shelflens.operators.requests import checked
+from shelflens.operators.skew import narrowed
 from shelflens.plans.saved_tables import upserted_table
 from shelflens.plans.scoring import open_bundle
 from shelflens.sources.saved import SavedTable
+from shelflens.sources.staging import stage
 from shelflens.sources.storage import output_folder
 from shelflens.sources.tables import ShopData
 from shelflens.streaming.runner import Pace, first_arrivals, run_into
@@ -32,13 +34,22 @@ def stream_score_requests(
 ) -> DataFrame:
     """Append a JSON response, or an error, to ``streamed_responses`` for each request as it arrives.
 
-    Responses are those of the batch scorer, from the same saved bundle.
+    Responses are those of the batch scorer, from the same saved bundle. Requests are encoded where they lie, and
+    the saved responses tell which are resent, so the stream keeps no state and shuffles no picture.
     """
     out = output_folder(spark, out_dir)
     bundle = open_bundle(ShopData(spark, data_dir), bundle_dir, out)
     table = SavedTable(spark, f"{out}/streamed_responses")
-    requests = first_arrivals(pace.read(spark, data_dir, "search_requests"), "request_id")
-    run_into(table, requests, lambda new: bundle.score(new, k, info), pace, stateful=True)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        asked = bundle.encode(requests)
+        if table.exists():
+            lowest, highest = asked.rows.agg(F.min("request_id"), F.max("request_id")).first()
+            nearby = table.read().select("request_id").where(F.col("request_id").between(lowest, highest))
+            asked = stage(asked.rows.join(narrowed(nearby, "request_id", asked), "request_id", "left_anti"))
+        return bundle.respond(asked, k, info)
+
+    run_into(table, pace.read(spark, data_dir, "search_requests"), answer, pace)
     return table.read()
 
 

@@ -59,16 +59,28 @@ def run_into(
         rows = stage(rows).rows if stateful else rows
         table.apply(batch, lambda: changes(rows))
 
+    _run(stream, merge, pace, f"{table.path}/_stream")
+    if not table.exists():
+        # No file has arrived yet. An empty table stands before the stream's first batch, number 0.
+        table.apply(-1, lambda: changes(table.spark.createDataFrame([], stream.schema)))
+
+
+def poll_into(table: SavedTable, changes: Callable[[], DataFrame], pace: Pace) -> None:
+    """Merge `changes` into `table` once, or at every tick of `pace`. They must follow from what the table lacks."""
+    table.upsert(changes())
+    if pace.follow_every:
+        ticks = table.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        _run(ticks, lambda *_: table.upsert(changes()), pace, f"{table.path}/_ticks")
+
+
+def _run(stream: DataFrame, handle: Callable[[DataFrame, int], object], pace: Pace, progress: str) -> None:
     trigger = {"processingTime": pace.follow_every} if pace.follow_every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge).trigger(**trigger)
-    query = _start(table.spark, writer.option("checkpointLocation", f"{table.path}/_stream"))
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    query = _start(stream.sparkSession, writer.option("checkpointLocation", progress))
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.exists():
-        # No file has arrived yet. An empty table stands before the stream's first batch, number 0.
-        table.apply(-1, lambda: changes(table.spark.createDataFrame([], stream.schema)))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

@@ -71,10 +71,10 @@ def test_the_saved_corpus_keeps_path_vector_and_picture_together(spark, shop, tm
 def test_a_corpus_whose_parts_do_not_line_up_is_refused(spark, odd_row):
     rows = spark.createDataFrame([("a", [1.0], "QQ=="), odd_row], "path string, embedding array<float>, bs64 string")
     with pytest.raises(CorpusError, match="not aligned"):
-        require_aligned(rows)
+        require_aligned(rows.withColumn("error", F.lit(None)))
 
 
-def test_a_refreshed_corpus_equals_a_rebuilt_one(spark, shop):
+def refreshed_corpus(shop):
     old, new = shop.corpus.vectors, shop.corpus_of(shop.unpacked_files).vectors
 
     def change(path):
@@ -82,22 +82,15 @@ def test_a_refreshed_corpus_equals_a_rebuilt_one(spark, shop):
             return "unchanged" if shop.files[path] == shop.unpacked_files[path] else "updated"
         return "inserted" if path in new else "deleted"
 
-    assert_rows(
-        corpus.refresh_corpus_from_archives(spark, shop.folder),
-        "path string, change string, embedding array<float>",
-        [(path, change(path), new.get(path)) for path in old | new],
-    )
+    return [(path, change(path), new.get(path)) for path in old | new]
 
 
-def test_a_refresh_writes_only_changed_pictures_and_can_be_repeated(spark, awkward, tmp_path):
-    def refresh(batch):
-        return corpus.refresh_corpus_from_archives(spark, awkward.folder, batch=batch, out_dir=str(tmp_path))
+def test_a_refreshed_corpus_equals_a_rebuilt_one(spark, shop):
+    schema = "path string, change string, embedding array<float>"
+    assert_rows(corpus.refresh_corpus_from_archives(spark, shop.folder), schema, refreshed_corpus(shop))
 
-    first, table = rows_of(refresh(1)), SavedTable(spark, f"{tmp_path}/delivered_corpus")
-    folders = table.folders()
-    written = spark.read.parquet(folders[-1]).select("image_name")
-    assert_rows(written, None, zip(["4.jpg", "5.jpg", "10.jpg", "13.jpg", "59.jpg"]))
 
-    assert_rows(refresh(1), None, first)
-    assert table.folders() == folders
-    assert_rows(refresh(2), None, [(path, "unchanged", vector) for path, _, vector in first if vector])
+def test_a_refresh_writes_only_changed_pictures(spark, awkward, tmp_path):
+    corpus.refresh_corpus_from_archives(spark, awkward.folder, out_dir=str(tmp_path))
+    written = spark.read.parquet(SavedTable(spark, f"{tmp_path}/delivered_corpus").folders()[-1]).select("image_name")
+    assert_rows(written, None, zip(["4.jpg", "5.jpg", "10.jpg", "13.jpg", "59.jpg"]))

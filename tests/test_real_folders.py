@@ -55,6 +55,15 @@ def test_real_zip_files_unpack_like_archives_in_a_table(spark, shop, tmp_path):
     assert_rows(broken.select("archive_path"), None, expected)
 
 
+def test_just_the_files_on_disk_are_reported_and_a_folder_wins_over_a_file(spark, tmp_path):
+    members = [("a", b"file"), ("a/b.jpg", b"kept"), ("c/d/e", b"kept"), ("c/d", b"file"), ("x" * 300, b"too long")]
+    inbox = lay_out(tmp_path / "inbox", {"1.zip": archive(*members)})
+    result = pictures.unpack_zip_folder(spark, inbox, out_dir=str(tmp_path))
+    assert {row.path for row in result.collect()} == files_under(tmp_path / "store").keys() == {"a/b.jpg", "c/d/e"}
+    problems = SavedTable(spark, f"{tmp_path}/archive_problems").read()
+    assert_rows(problems.select("path", "error"), None, [(name, "unwritable_name") for name in ("a", "c/d", "x" * 300)])
+
+
 def test_one_zip_file_is_unpacked_by_several_tasks(spark, tmp_path):
     files = [(f"all_images/{number}.jpg", str(number).encode() * 50) for number in range(400)]
     root = lay_out(tmp_path, {"all.zip": archive(*files, compression=zipfile.ZIP_BZIP2)})

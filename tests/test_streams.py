@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from shelflens.plans.saved_tables import read_saved_table
 from shelflens.sources.saved import SavedTable, ScreenedTable
 from shelflens.streaming import pictures, products, requests
-from shelflens.streaming.runner import Pace
+from shelflens.streaming.runner import Pace, poll_into
 from tests.support.checks import assert_matches_sql, assert_rows, stop_here
 from tests.support.made_up import noise_picture
 from tests.support.plain import b64, name_of, sha256
@@ -121,9 +121,16 @@ def test_pictures_are_embedded_as_they_land_in_a_real_folder(spark, awkward, tmp
         return pictures.stream_embed_new_images(spark, awkward.folder, store_root=str(root), out_dir=out)
 
     land({"1.jpg": noise_picture(1), "not in the catalog.jpg": noise_picture(2), "sub/67.jpg": noise_picture(3)})
-    result = land({"62 (1).jpg": noise_picture(4), "2.jpg": b"damaged"})
+    result = land({"62 (1).jpg": noise_picture(4), "_61.jpg": noise_picture(5), "2.jpg": b"damaged", "3.jpg": b""})
 
-    embedded = {"all_images/1.jpg": noise_picture(1), "all_images/62 (1).jpg": noise_picture(4)}
+    embedded = {f"all_images/{name}.jpg": noise_picture(seed) for name, seed in {"1": 1, "62 (1)": 4, "_61": 5}.items()}
     assert_rows(result.select("path", "embedding"), None, zip(embedded, map(awkward.encode, embedded.values())))
     quarantined = ScreenedTable(spark, f"{out}/streamed_corpus").quarantined()
-    assert_rows(quarantined.select("path"), None, [("all_images/2.jpg",)])
+    assert_rows(quarantined.select("path"), None, [("all_images/2.jpg",), ("all_images/3.jpg",)])
+
+
+def test_polling_goes_on_until_it_is_stopped(spark, tmp_path):
+    table = SavedTable(spark, str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        poll_into(table, lambda: spark.range(1) if table.last_batch() < 2 else stop_here(), Pace(1, "1 second"))
+    assert table.read().count() == 3
