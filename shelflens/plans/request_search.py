@@ -1,5 +1,7 @@
 """Jobs that search the catalog's pictures with typed text or with other pictures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,17 @@ from shelflens.encoders import Encoder, EncoderChoice, choose_encoder
 from shelflens.functions.text import plain_words, to_base64
 from shelflens.operators.approximate import DEFAULT_RECALL, CellIndex
 from shelflens.operators.bundle import SearchBundle, encoder_and_vectors
-from shelflens.operators.corpus import embedded
+from shelflens.operators.corpus import corpus_vectors, embedded
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.requests import LONGEST_TYPED_TEXT, checked, distinct_encoded, encoded
 from shelflens.operators.responses import request_hits
 from shelflens.operators.skew import lookup
-from shelflens.operators.store import indexable
-from shelflens.sources.saved import ScreenedTable
+from shelflens.operators.store import delivered_pictures, indexable
+from shelflens.plans.corpus import build_search_corpus
+from shelflens.sources.saved import SavedTable, ScreenedTable
 from shelflens.sources.staging import side_by_side, spread, stage
 from shelflens.sources.storage import output_folder
-from shelflens.sources.tables import ShopData
+from shelflens.sources.tables import DATABASE_PREFIX, ShopData
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,76 @@ def search_by_text_or_image(
     return hits.select("request_id", "rank", "path", "score")
 
 
+def search_saved_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = DEFAULT_K,
+    corpus: str | None = None,
+    encoder: EncoderChoice = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Answer every valid request with the `k` best pictures of a saved corpus, reading no store, catalog or stock.
+
+    `corpus` is the folder of a saved table or ``database:<name>.<table>``. If it holds only paths and embeddings,
+    the hits have no pictures. The default is ``<out_dir>/search_corpus``, which is saved first if it is missing.
+    Invalid requests are set aside with their error in the quarantine of ``encoded_requests``.
+    """
+    shop, out = ShopData(spark, data_dir), output_folder(spark, out_dir)
+    model, location = choose_encoder(shop, encoder), corpus or f"{out}/search_corpus"
+    if not corpus and not SavedTable(spark, location).exists():
+        build_search_corpus(spark, data_dir, encoder=model, out_dir=out)
+    if location.startswith(DATABASE_PREFIX):
+        saved = spark.table(location.removeprefix(DATABASE_PREFIX))
+    else:
+        saved = SavedTable(spark, location).read()
+
+    vectors = spread(saved.select("path", "embedding").where("embedding IS NOT NULL"))
+    hits = request_hits(save_encoded_requests(shop, model, out), vectors, k)
+    if "bs64" not in saved.columns:
+        return hits.selectExpr("request_id", "rank", "path", "score", "string(NULL) AS bs64")
+    return lookup(hits, {"path": saved.select("path", "bs64")}).select("request_id", "rank", "path", "score", "bs64")
+
+
+def replay_requests_before_release(
+    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, encoder: EncoderChoice = None, out_dir: str | None = None
+) -> DataFrame:
+    """Show for every valid request how its `k` hits would `change` if the delivered pictures went live.
+
+    Nothing in the store or a saved corpus is altered. The pictures that no delivery touches, which are nearly all,
+    are embedded and searched once for both corpora.
+    """
+    shop = ShopData(spark, data_dir)
+    model = choose_encoder(shop, encoder)
+    valid, delivered = side_by_side(
+        spark,
+        lambda: save_encoded_requests(shop, model, out_dir),
+        lambda: stage(embedded(delivered_pictures(shop.archives, shop.catalog), model).select("path", "embedding")),
+    )
+    replaced = delivered.transform(lambda rows: rows.selectExpr("path", "'old' AS shelf")).for_join
+    stored = corpus_vectors(shop.files, shop.catalog, model).join(replaced, "path", "left").fillna({"shelf": "both"})
+    pictures = stored.unionByName(delivered.rows.dropna().withColumn("shelf", F.lit("new")))
+    questions = valid.select("question", "embedding").dropDuplicates(["question"])
+    hits = nearest(questions, pictures, k, query_key="question", per="shelf")
+    best_first = F.expr("sort_array(collect_list(struct(-score, path, score, shelf))) AS hits")
+    ranked = hits.groupBy("question").agg(best_first)
+
+    def best(side: str) -> str:
+        return f"slice(filter(coalesce(hits, array()), hit -> hit.shelf IN ('both', '{side}')), 1, {k}) AS {side}"
+
+    change = """
+        CASE WHEN old.path = new.path THEN 'same' WHEN sort_array(old.path) = sort_array(new.path) THEN 'reordered'
+             ELSE 'different' END AS change
+    """
+    answered = lookup(valid.select("request_id", "question"), {"question": ranked})
+    return answered.selectExpr("request_id", best("old"), best("new")).selectExpr(
+        "request_id",
+        change,
+        *(f"{side}.path AS {side}_paths" for side in ("old", "new")),
+        *(f"get({side}.score, 0) AS {side}_score" for side in ("old", "new")),
+    )
+
+
 def approx_request_search(
     spark: SparkSession,
     data_dir: str,
@@ -72,13 +145,16 @@ def approx_request_search(
 ) -> DataFrame:
     """Answer every valid request from a few cells of the corpus, for when both are too large for exact search.
 
-    About the share `recall` of all hits are the exact ones.
+    About the share `recall` of all hits are the exact ones. A bundle's own index is used if it has one.
     """
     shop = ShopData(spark, data_dir)
-    model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
-    valid, index = side_by_side(
-        spark, lambda: save_encoded_requests(shop, model, out_dir), lambda: CellIndex.build(corpus)
-    )
+    if bundle_dir and encoder is None:
+        bundle = SearchBundle.load(spark, bundle_dir)
+        model, open_index = bundle.encoder, bundle.cell_index
+    else:
+        model, corpus = encoder_and_vectors(shop, encoder, bundle_dir)
+        open_index = partial(CellIndex.build, corpus)
+    valid, index = side_by_side(spark, lambda: save_encoded_requests(shop, model, out_dir), open_index)
     return request_hits(valid, index, k, recall).select("request_id", "rank", "path", "score")
 
 
