@@ -1,7 +1,7 @@
 """Jobs that fill `data_dir` with the input tables, from what a shop has: exported tables and a picture folder.
 
 A `source` is ``database:<name>.<table>``, a ``.csv`` file or folder with a header, or Parquet. Each job fails
-if its table exists, and returns the table as written.
+if its table exists, and returns the table as written. Rows are numbered from 1 in the order of the export.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.paths import PICTURE_FOLDER
 from shelflens.operators.numbering import number_rows
+from shelflens.sources.csv_exports import csv_records
 from shelflens.sources.exports import POSITION, read_export, with_declared_columns
 from shelflens.sources.folders import list_files, read_files, read_pictures_as_png
-from shelflens.sources.tables import create_table
+from shelflens.sources.saved import SavedTable
+from shelflens.sources.storage import output_folder
+from shelflens.sources.tables import create_table, read_table
+
+# The columns of a catalog export.
+_HEADER = "ProductId,Gender,Category,SubCategory,ProductType,Colour,Usage,ProductTitle,Image,ImageURL".split(",")
 
 
 def import_catalog(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
@@ -20,6 +26,20 @@ def import_catalog(spark: SparkSession, source: str, data_dir: str) -> DataFrame
     return create_table(_numbered(rows, "row_no"), data_dir, "product_catalog")
 
 
+def import_catalog_exports(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Turn the CSV files in the table ``catalog_exports`` into a new ``product_catalog`` in `out_dir`, in their order.
+
+    An id that is not 1 to 18 digits becomes null. Records with too few or too many fields are saved, with their
+    file, as ``catalog_export_quarantine``.
+    """
+    out, records = output_folder(spark, out_dir), csv_records(read_table(spark, data_dir, "catalog_exports"), _HEADER)
+    refused = records.where("error IS NOT NULL").select("file_no", "record_no", "line", "error")
+    SavedTable(spark, f"{out}/catalog_export_quarantine").replace(refused)
+    rows = records.where("error IS NULL").select(*_HEADER, F.struct("file_no", "record_no").alias(POSITION))
+    rows = rows.withColumn("ProductId", F.when(F.col("ProductId").rlike(r"\A[0-9]{1,18}\z"), F.col("ProductId")))
+    return create_table(_numbered(with_declared_columns(rows, "product_catalog"), "row_no"), out, "product_catalog")
+
+
 def import_status(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
     """Import stock reports with columns such as ProductId, Week and OOS. Undated reports count as made now."""
     rows = with_declared_columns(read_export(spark, source), "product_status")
@@ -28,9 +48,10 @@ def import_status(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
 
 
 def import_requests(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
-    """Import requests whose text is in the column `text`, or else in the first one. Undated ones count as sent now."""
-    rows = with_declared_columns(read_export(spark, source), "search_requests")
-    dated = _with_default(_with_default(rows, "text", rows[0]), "received_at", F.current_timestamp())
+    """Import a payload whose first column, whatever its name, holds the requests. Undated ones count as sent now."""
+    payload = read_export(spark, source)
+    rows = payload.select(payload[0].alias("text"), POSITION, *({"received_at"} & set(payload.columns[1:])))
+    dated = _with_default(with_declared_columns(rows, "search_requests"), "received_at", F.current_timestamp())
     return create_table(_numbered(dated, "request_id"), data_dir, "search_requests")
 
 
@@ -48,7 +69,7 @@ def import_picture_folder(spark: SparkSession, store_root: str, data_dir: str, *
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    return rows if name in rows.columns else number_rows(rows, POSITION, name)
+    return rows if name in rows.columns else number_rows(rows, POSITION, name).withColumn(name, F.col(name) + 1)
 
 
 def _with_default(rows: DataFrame, name: str, value: Column) -> DataFrame:

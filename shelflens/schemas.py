@@ -44,6 +44,7 @@ SCHEMAS = {
     "encoder_weights": _schema(feature=_TEXT, weights=T.ArrayType(_INT)),
     "image_vectors": _schema(path=_TEXT, embedding=_VECTOR),
     "query_vectors": _schema(query_id=_LONG, top_k=_INT, embedding=_VECTOR),
+    "catalog_exports": _schema(file_no=_LONG, content=_BYTES),
 }
 
 

@@ -1,5 +1,8 @@
 """Inputs are checked against their declared schemas, and a shop's own exports can be brought into them."""
 
+import csv
+import io
+import re
 from datetime import datetime
 
 import numpy as np
@@ -8,9 +11,10 @@ import pytest
 from shelflens.functions.jpeg import encode_jpegs
 from shelflens.plans import catalog, imports, validation
 from shelflens.schemas import SchemaError, conform
+from shelflens.sources.saved import SavedTable
 from shelflens.sources.storage import unique_name
 from tests.support.checks import assert_rows, decode_in_jvm, rows_of, settings
-from tests.support.made_up import GREY, RGBA, png
+from tests.support.made_up import GREY, RGBA, png, write_shop
 from tests.support.plain import pixels_of
 
 # A made-up export, with a product that is listed twice.
@@ -58,16 +62,48 @@ def test_exports_are_enriched_in_their_own_row_order(spark, tmp_path, in_databas
     )
 
 
+def test_csv_files_in_a_table_keep_their_order_and_every_oddity(spark, tmp_path):
+    header = CATALOG_CSV.splitlines()[0]
+    long = '""x' * 50_000
+    first = f'\ufeff{header}\r\n007,NA,null, a ,"",,\\,"say ""é"",\r\nok\n","{long}",\r\n\r\n""\r\n1,2\r\n'
+    second = f'"ImageURL",{header.removesuffix(",ImageURL")}\n\nurl,{"9" * 19},,,,,,,,\n{"," * 10}\n,"5\n",,,,,,,,end'
+    folder = write_shop(tmp_path, catalog_exports=[(10, second.encode()), (3, header.encode()), (-2, first.encode())])
+    assert sorted(rows_of(imports.import_catalog_exports(spark, folder, out_dir=f"{tmp_path}/out"))) == [
+        (1, 7, "NA", "null", " a ", "", None, "\\", 'say "é",\r\nok\n', '"x' * 50_000, None),
+        (2, *[None] * 9, "url"),
+        (3, *[None] * 8, "end", None),
+    ]
+    quarantine = SavedTable(spark, f"{tmp_path}/out/catalog_export_quarantine").read()
+    assert_rows(quarantine.drop("error"), None, [(-2, 2, '""'), (-2, 3, "1,2"), (10, 2, "," * 10)])
+
+
+def test_the_sample_export_is_read_as_by_the_standard_library(spark, open_shop):
+    shop = open_shop("sf0.01")
+    files = [one.as_py().decode("utf-8-sig") for one in shop.arrow("catalog_exports").sort_by("file_no")["content"]]
+    records = [row for file in files for row in list(csv.reader(io.StringIO(file, newline="")))[1:] if len(row) == 10]
+    expected = [(int(key) if re.fullmatch("[0-9]{1,18}", key) else None, *rest) for key, *rest in records]
+    rows = sorted(rows_of(imports.import_catalog_exports(spark, shop.folder).fillna("")))
+    assert rows == [(number, *record) for number, record in enumerate(expected, 1)]
+
+
+def test_a_header_must_name_every_column_but_there_need_be_no_file(spark, open_shop, tmp_path):
+    assert imports.import_catalog_exports(spark, open_shop("empty").folder).count() == 0
+    header = CATALOG_CSV.splitlines()[0].replace("Colour", "Shade")
+    with pytest.raises(SchemaError, match="the header of file 4 lacks the columns Colour"):
+        imports.import_catalog_exports(spark, write_shop(tmp_path, catalog_exports=[(4, header.encode())]))
+
+
 def test_requests_are_taken_from_the_first_column(spark, tmp_path):
-    spark.createDataFrame([("red shoes", 1), (None, 2)], "question string, page int").createOrReplaceTempView("asked")
+    spark.createDataFrame([("red shoes", 1), (None, 2)], "question string, text int").createOrReplaceTempView("asked")
     requests = imports.import_requests(spark, "database:asked", str(tmp_path))
-    assert_rows(requests.where("received_at IS NOT NULL").drop("received_at"), None, [(0, "red shoes"), (1, None)])
+    assert_rows(requests.where("received_at IS NOT NULL").drop("received_at"), None, [(1, "red shoes"), (2, None)])
 
 
 def test_a_folder_of_jpegs_is_imported_with_the_pixels_that_they_decode_to(spark, tmp_path):
     pixels = np.random.default_rng(0).integers(0, 256, (9, 14, 4), np.uint8)
     (jpeg,) = encode_jpegs(pixels[None, ..., :3], 90)
     files = {"1 + é%20.jpg": jpeg, "2.jpg": png(pixels[..., :1], GREY), "3.jpg": png(pixels, RGBA), "4.jpg": b"junk"}
+    files |= {"5.jpg": b"", "_6.jpg": files["3.jpg"]}
     (tmp_path / "all_images" / "sub").mkdir(parents=True)
     for name, content in (files | {"sub/5.jpg": jpeg}).items():
         (tmp_path / "all_images" / name).write_bytes(content)
@@ -76,6 +112,7 @@ def test_a_folder_of_jpegs_is_imported_with_the_pixels_that_they_decode_to(spark
     paths, contents = zip(*sorted(rows_of(converted.select("path", "content"))))
     assert list(paths) == [f"all_images/{name}" for name in files]
     expected = [*decode_in_jvm(spark, tmp_path / "jvm", [jpeg]), pixels[..., [0, 0, 0]], pixels[..., :3], None]
+    expected += [None, pixels[..., :3]]
     assert all(map(np.array_equal, map(pixels_of, contents), expected))
 
     unchanged = imports.import_picture_folder(spark, str(tmp_path), str(tmp_path / "unchanged"))
