@@ -13,7 +13,7 @@ from tests.support.plain import PlainShop
 _MADE_UP = {"awkward": awkward_shop, "lone": lone_product_shop, "empty": dict}
 
 # Made-up shops or folders in TEST_DATA_DIR. With ":huge", a shop is run with the plans for huge tables.
-_SHOPS = os.environ.get("TEST_SHOPS", "sf0.01,awkward:huge").split(",")
+SHOPS = os.environ.get("TEST_SHOPS", "sf0.01,awkward:huge").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "local[4, 2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
@@ -45,7 +45,7 @@ def open_shop(tmp_path_factory):
     return by_name
 
 
-@pytest.fixture(params=_SHOPS)
+@pytest.fixture(params=SHOPS)
 def shop(request, spark, open_shop):
     name, _, huge = request.param.partition(":")
     with settings(spark, AS_IF_HUGE if huge else {}):

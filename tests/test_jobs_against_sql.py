@@ -10,6 +10,7 @@ from shelflens.streaming.products import (
     stream_catalog_upserts,
     stream_current_stock,
 )
+from tests.conftest import SHOPS
 from tests.support.checks import assert_matches_sql
 
 STATEMENTS = {
@@ -49,6 +50,7 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.parametrize("shop", dict.fromkeys([*SHOPS, "lone", "empty"]), indirect=True)
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_sql_states(spark, shop, job):
     assert_matches_sql(job(spark, shop.folder), shop, STATEMENTS[job])
