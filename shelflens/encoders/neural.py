@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.encoders.base import Encoder
 from shelflens.functions.matrices import slabs, to_lists
 from shelflens.functions.pictures import per_distinct_value, picture_vector
-from shelflens.sources.storage import read_bytes, write_bytes
+from shelflens.sources.storage import file_size, read_bytes, write_bytes
 
 _VISION, _TEXT = "vision_model.onnx", "text_model.onnx"
 _TOKENIZER, _PREPROCESSOR = "tokenizer.json", "preprocessor_config.json"
@@ -28,15 +28,17 @@ _ITEMS_PER_RUN = 32
 
 
 class NeuralEncoder(Encoder, kind="neural"):
-    """The model in `model_dir`. It is broadcast, and each Python worker starts a tower once.
+    """The model in `model_dir`. It is broadcast if it has at most `most_bytes`, and refused if not.
 
     A text of more than `context_length` tokens is read in several windows, whose vectors are averaged.
     """
 
-    def __init__(self, spark: SparkSession, model_dir: str, context_length: int = 77):
+    def __init__(self, spark: SparkSession, model_dir: str, context_length: int = 77, most_bytes: int = 2**30):
         names = _VISION, _TEXT, _TOKENIZER, _PREPROCESSOR
+        if (size := sum(file_size(spark, f"{model_dir}/{name}") for name in names)) > most_bytes:
+            raise ValueError(f"the model in {model_dir} has {size} bytes, more than the {most_bytes} to be broadcast")
         self.files = {name: read_bytes(spark, f"{model_dir}/{name}") for name in names}
-        self.context_length = context_length
+        self.context_length, self.most_bytes = context_length, most_bytes
         self._shared = spark.sparkContext.broadcast(self.files)
 
     def embed_texts(self, rows: DataFrame, text: str, into: str) -> DataFrame:
@@ -59,7 +61,7 @@ class NeuralEncoder(Encoder, kind="neural"):
     def write(self, spark: SparkSession, folder: str) -> dict:
         for name, content in self.files.items():
             write_bytes(spark, f"{folder}/{name}", content)
-        return {"context_length": self.context_length}
+        return {"context_length": self.context_length, "most_bytes": self.most_bytes}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, settings: dict) -> Self:

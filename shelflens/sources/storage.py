@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="shelflens-")
     if context.getCheckpointDir() is None:
@@ -52,6 +52,11 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    files, target = _locate(spark, path)
+    return files.getFileStatus(target).getLen()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one file of bounded size, such as a manifest or a model."""
     files, target = _locate(spark, path)

@@ -78,6 +78,11 @@ def test_a_text_longer_than_the_context_is_read_to_its_end(spark, model_dir):
     assert vectors[1] is None and np.allclose(vectors[2], read([]))
 
 
+def test_a_model_too_large_to_broadcast_is_refused(spark, model_dir):
+    with pytest.raises(ValueError, match="more than the 100 to be broadcast"):
+        NeuralEncoder(spark, model_dir, most_bytes=100)
+
+
 def test_preparing_takes_the_central_square_and_standardises_each_channel():
     pixels = RANDOM.integers(0, 256, (2, 4, 10, 3), np.uint8)
     expected = (pixels[:, :, 3:7] / 255 - CONFIG["image_mean"]) / CONFIG["image_std"]
