@@ -5,6 +5,7 @@ error. Only those pairs are scored in double precision, so results are exact at
 """
 
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 
@@ -68,43 +69,64 @@ def best_pairs(
     `owner` numbers the corpus rows in ascending order, and only an owner's best row counts. Pairs that score
     less than `least[row]` may be left out.
     """
-    least = np.full(len(k), -1.0) if least is None else least
-    pieces = slabs(len(k), _SLAB_ROWS)
-    return _joined([_best_of_slab(queries, rows, corpus, k[rows], owner, veto, least[rows]) for rows in pieces])
-
-
-def _best_of_slab(
-    queries: Directions,
-    rows: slice,
-    corpus: Directions,
-    k: np.ndarray,
-    owner: np.ndarray,
-    veto: Veto | None,
-    least: np.ndarray,
-) -> Pairs:
-    """Walk through the corpus with a floor for each query, below which a rough score cannot be among its best."""
-    found, unmerged, floor = [], 0, np.float32(least - corpus.margin)
-    for columns in slabs(len(corpus), _SLAB_COLUMNS):
-        rough = queries.rough[rows] @ corpus.rough[columns].T
-        if veto:
-            rough[veto(rows, columns)] = -np.inf
-        live, close = _reaching(rough, floor)
+    least, found = np.full(len(k), -1.0) if least is None else least, []
+    for rows in slabs(len(k), _SLAB_ROWS):
+        best = _BestOfSlab(queries, rows, corpus, k[rows], owner, least[rows])
+        for columns in slabs(len(corpus), _SLAB_COLUMNS):
+            rough = queries.rough[rows] @ corpus.rough[columns].T
+            if veto:
+                rough[veto(rows, columns)] = -np.inf
+            best.offer(rough, columns)
+        found.append(best.pairs())
+    return _joined(found)
+
+
+def mutual_best_pairs(left: Directions, right: Directions, k: int) -> list[Pairs]:
+    """`best_pairs` of `left` in `right` and of `right` in `left`, with each product computed once for both."""
+
+    def searches(queries: Directions, corpus: Directions) -> list[_BestOfSlab]:
+        depth, least, owner = np.full(len(queries), k), np.full(len(queries), -1.0), np.arange(len(corpus))
+        return [_BestOfSlab(queries, rows, corpus, depth[rows], owner, least[rows]) for rows in slabs(len(queries))]
+
+    across, down = searches(left, right), searches(right, left)
+    for row, column in product(across, down):
+        rough = left.rough[row.rows] @ right.rough[column.rows].T
+        row.offer(rough, column.rows)
+        column.offer(rough.T, row.rows)
+    return [_joined([best.pairs() for best in side]) for side in (across, down)]
+
+
+class _BestOfSlab:
+    """The best pairs so far of some query rows, with a floor for each below which a rough score can't join them."""
+
+    def __init__(
+        self, queries: Directions, rows: slice, corpus: Directions, k: np.ndarray, owner: np.ndarray, least: np.ndarray
+    ):
+        self.queries, self.rows, self.corpus, self.k, self.owner = queries.exact[rows], rows, corpus, k, owner
+        self.found, self.unmerged, self.floor = [], 0, np.float32(least - corpus.margin)
+
+    def offer(self, rough: np.ndarray, columns: slice) -> None:
+        """Take in the `rough` scores with the corpus rows `columns`."""
+        k, margin = self.k, self.corpus.margin
+        live, close = _reaching(rough, self.floor)
         if np.count_nonzero(close) > 4 * k.sum():
             # At the start, and on meeting a crowd of look-alikes, the floor is too low to be of use.
-            starts = np.flatnonzero(np.diff(owner[columns], prepend=-1))
-            _keep_peaks_of_large_owners(rough, starts, 2 * corpus.margin)
-            floor = np.maximum(floor, _reached_by(k, rough, starts) - 2 * corpus.margin)
-            live, close = _reaching(rough, floor)
-        row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], live, close)
-        found.append((row, column + columns.start, score))
-        unmerged += len(row)
-        if unmerged > k.sum():
-            row, column, score = _keep_best(found, k, owner)
-            found, unmerged = [(row, column, score)], 0
+            starts = np.flatnonzero(np.diff(self.owner[columns], prepend=-1))
+            _keep_peaks_of_large_owners(rough, starts, 2 * margin)
+            self.floor = np.maximum(self.floor, _reached_by(k, rough, starts) - 2 * margin)
+            live, close = _reaching(rough, self.floor)
+        row, column, score = _rescore(self.queries, self.corpus.exact[columns], live, close)
+        self.found.append((row, column + columns.start, score))
+        self.unmerged += len(row)
+        if self.unmerged > k.sum():
+            row, column, score = _keep_best(self.found, k, self.owner)
+            self.found, self.unmerged = [(row, column, score)], 0
             last = place_in_run(row) == k[row] - 1
-            floor[row[last]] = score[last] - corpus.margin
-    row, column, score = _keep_best(found, k, owner) if unmerged else _joined(found)
-    return row + rows.start, column, score
+            self.floor[row[last]] = score[last] - margin
+
+    def pairs(self) -> Pairs:
+        row, column, score = _keep_best(self.found, self.k, self.owner) if self.unmerged else _joined(self.found)
+        return row + self.rows.start, column, score
 
 
 def _reaching(rough: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

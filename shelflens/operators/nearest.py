@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -21,11 +22,11 @@ from shelflens.functions.matrices import (
     unit_rows,
     value_ids,
 )
-from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs
+from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, mutual_best_pairs
 from shelflens.functions.vectors import fingerprint
 from shelflens.operators.pruning import FLOOR, pruned
 from shelflens.operators.skew import lookup
-from shelflens.operators.tiles import GROUPS, compare
+from shelflens.operators.tiles import GROUPS, compare, compare_with_itself
 from shelflens.sources.staging import Staged, rows_of, stage
 
 DEFAULT_K = 3
@@ -50,6 +51,7 @@ def nearest(
     one_per: str | None = None,
     unlike: tuple[str, float] | None = None,
     decode: Callable[[pa.ChunkedArray], np.ndarray] = to_matrix,
+    itself: bool = False,
 ) -> DataFrame:
     """The `k` corpus rows with the highest cosine for each query, ties going to the lower `corpus_key`.
 
@@ -64,6 +66,7 @@ def nearest(
     :param one_per: a corpus column. Only the best row of each value is a hit, and ties go to the lower value.
     :param unlike: a query column with a non-empty list of vectors, and the score with one that rules a row out.
     :param decode: turns the corpus's `embedding` column into a matrix, for vectors that are stored compressed.
+    :param itself: both sides hold the same distinct keys and vectors and nothing else, so a pair is scored only once.
     """
     queries = queries.transform(lambda rows: rows.withColumn(_K, F.lit(k).cast("bigint")).where(f"{_K} > 0"))
     if unlike:
@@ -90,16 +93,18 @@ def nearest(
     # Pruning needs plain vectors, and one ranking of the whole corpus per query.
     if decode is to_matrix and not (within or per or distinct.fits_broadcast):
         distinct, corpus = pruned(distinct, stage(corpus), once.with_floor)
+        if itself and GROUPS not in corpus.rows.columns:
+            return search.run_on_itself(asked)
     return lookup(marked.drop(*defining), {_SAME: once.run(distinct, corpus)}, "inner").drop(_SAME)
 
 
 def nearest_others(
-    items: DataFrame | Staged, k: int, key: str, other: str, search: Callable[..., DataFrame] = nearest
+    items: DataFrame | Staged, k: int, key: str, other: str, search: Callable[..., DataFrame] | None = None
 ) -> DataFrame:
     """For distinct rows of `key` and embedding, the `k` nearest others of each: `key`, rank, `other` and score."""
     vectors = stage(items)
     others = vectors.transform(lambda rows: rows.withColumnRenamed(key, other))
-    hits = search(vectors, others, k + 1, query_key=key, corpus_key=other)
+    hits = (search or partial(nearest, itself=True))(vectors, others, k + 1, query_key=key, corpus_key=other)
     rank = F.row_number().over(Window.partitionBy(key).orderBy("rank"))
     ranked = hits.where(F.col(key) != F.col(other)).select(key, rank.alias("rank"), other, "score")
     return ranked.where(F.col("rank") <= k)
@@ -161,6 +166,11 @@ class _Search:
         hits, complete = compare(queries, corpus, self._search_tile, schema)
         return (hits if complete else self._merge(hits)).drop(_K)
 
+    def run_on_itself(self, items: Staged) -> DataFrame:
+        (key,), keys = self.query_keys, items.rows.select(*self.query_keys)
+        schema = keys.withColumn(self.corpus_key, F.col(key)).schema.add(_K, "long").add("score", "double")
+        return self._merge(compare_with_itself(items, self._search_both_ways, schema)).drop(_K)
+
     def with_floor(self, queries: Staged, corpus: Staged) -> DataFrame:
         """Give each query the score of its k-th hit in its own groups, which its k-th hit overall can only beat."""
         found = self.run(queries, corpus).groupBy(*self.query_keys)
@@ -209,6 +219,26 @@ class _Search:
             columns = {name: side[name] for side in sides for name in side.column_names}
             yield pa.table(columns | {"score": score[hit], "rank": (place + 1).astype(np.int32)})
 
+    def _search_both_ways(self, blocks: list[pa.Table]) -> Iterator[pa.Table]:
+        """The hits within one block, or those of two blocks in each other."""
+        (key,), k = self.query_keys, self.deepest
+        blocks = [block.sort_by(key) for block in blocks]
+        vectors = [to_matrix(block[_VECTOR]) for block in blocks]
+        useful = [_useful_copies(matrix, np.arange(len(matrix)), k) for matrix in vectors]
+        first, *second = (Directions(matrix[rows]) for matrix, rows in zip(vectors, useful))
+        if second:
+            found = mutual_best_pairs(first, *second, k)
+        else:
+            found = [best_pairs(first, first, np.full(len(first), k), np.arange(len(first)))]
+        for side, (_, column, score) in enumerate(found):
+            # Every row gets the hits of the first that equals it.
+            same, depth = row_ids(vectors[side]), min(k, len(useful[side - 1]))
+            searched = np.searchsorted(useful[side], np.unique(same, return_index=True)[1])[same]
+            hit = (depth * searched[:, None] + np.arange(depth)).ravel()
+            asked = blocks[side].select([key, _K]).take(np.arange(len(same)).repeat(depth))
+            others = blocks[side - 1][key].take(useful[side - 1][column[hit]])
+            yield pa.table({key: asked[key], self.corpus_key: others, _K: asked[_K], "score": score[hit]})
+
     def _veto(self, asked: pa.Table, candidates: Directions) -> Callable[[slice, slice], np.ndarray] | None:
         if self.alike_from is None:
             return None

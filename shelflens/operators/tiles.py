@@ -66,6 +66,24 @@ def compare(
     return Compared(tiles.groupBy(["tile", "group"] if grouped else "tile").applyInArrow(run_tile, schema), False)
 
 
+def compare_with_itself(
+    items: Staged, kernel: Callable[[list[pa.Table]], Iterator[pa.Table]], schema: StructType | str
+) -> DataFrame:
+    """Run `kernel` once on each block of `items` and once on each pair of blocks, which is half of a full grid."""
+
+    def run_tile(_key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        for found in kernel([tile.take(rows) for rows in positions_by_value(tile["_block"]).values()]):
+            yield from found.to_batches()
+
+    blocks = math.ceil(items.count / TILE_ROWS.get(items.numbered.sparkSession))
+    dealt = packed(items.numbered).withColumn("_block", F.pmod(F.xxhash64(SERIAL), F.lit(blocks))).drop(SERIAL)
+    number = "greatest(_block, other) * (greatest(_block, other) + 1) DIV 2 + least(_block, other)"
+    tiles = dealt.withColumn("_tile", F.explode(F.expr(f"transform(sequence(0, {blocks - 1}), other -> {number})")))
+    tasks = min(blocks * (blocks + 1) // 2, _MOST_TASKS)
+    return tiles.repartition(tasks, "_tile").groupBy("_tile").applyInArrow(run_tile, schema)
+
+
 def packed(rows: DataFrame) -> DataFrame:
     """Hold a single-precision `embedding` as plain bytes, for vectors that will be sent to tasks many times.
 
