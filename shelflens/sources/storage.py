@@ -5,6 +5,7 @@ import logging
 import re
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -74,15 +75,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_manifest(spark: SparkSession, folder: str) -> dict | None:
     """The newest manifest in `folder`, or None if nothing was ever completed there."""
-    files, pattern = _locate(spark, f"{without_wildcards(folder)}/_manifests/*.json")
-    found = files.globStatus(pattern)
-    return json.loads(read_bytes(spark, found[len(found) - 1].getPath().toString())) if found else None
+
+    def is_missing(version: int) -> bool:
+        files, target = _locate(spark, _manifest_path(folder, version))
+        return not files.exists(target)
+
+    # Versions count from 1 without gaps, so the newest is found by doubling and halving rather than by a listing.
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+    return json.loads(read_bytes(spark, _manifest_path(folder, newest))) if newest else None
 
 
 def write_manifest(spark: SparkSession, folder: str, content: dict, after: dict | None) -> None:
     """Publish `content` as the manifest that follows `after`. It appears whole or not at all."""
     version = after["version"] + 1 if after else 1
-    files, final = _locate(spark, f"{folder}/_manifests/{version:010d}.json")
+    files, final = _locate(spark, _manifest_path(folder, version))
     draft = final.suffix("." + unique_name("draft"))
     write_bytes(spark, draft.toString(), json.dumps(content | {"version": version}, indent=1).encode())
     if files.exists(final) or not files.rename(draft, final):
@@ -108,6 +117,10 @@ def current_release(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{manifest['release']}"
 
 
+def _manifest_path(folder: str, version: int) -> str:
+    return f"{folder}/_manifests/{version:010d}.json"
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for `path`."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
