@@ -23,7 +23,7 @@ _MARKS = {
 }
 
 
-def starter_pages(spark: SparkSession, n_pages: int = 600) -> DataFrame:
+def starter_pages(spark: SparkSession, n_pages: int = 800) -> DataFrame:
     """`html` and `main_text` of pages in many layouts."""
     return spark.createDataFrame(map(compose_page, range(n_pages)), "html string, main_text string")
 
@@ -37,11 +37,13 @@ def compose_page(seed: int) -> tuple[str, str]:
 class _Composer:
     def __init__(self, random: Random):
         self.random, self.main_blocks = random, []
-        self.styles = random.choice([["tag"], ["class"], ["tag", "class"], ["tag", "class", "bare"], ["bare"]])
+        self.styles = random.choice([["tag"], ["class"], ["tag", "class"], ["tag", "class", "bare"], ["bare"], ["bare"]])
+        self.title_tag, self.text_tag = random.choice(["h1"] * 4 + ["h2", "div"]), random.choice(["p"] * 3 + ["div"])
 
     def body(self) -> str:
         if self.random.random() < 0.05:
-            return self.random.choice([self.article, self.paragraph, lambda: self.main("span", self.sentence(3, 80))])()
+            alone = [self.article, self.paragraph, lambda: self.main("span", self.sentence(3, 80))]
+            return self.random.choice(alone)()
         before = self.some(0.6, self.header, self.menu, self.notice, self.advert)
         column = self.article() + self.some(0.4, self.related, self.comments, self.form)
         middle = [self.marked("main", column) if self.random.random() < 0.5 else column, self.some(0.6, self.sidebar)]
@@ -53,19 +55,21 @@ class _Composer:
         return self.wrapped(before + self.wrapped("".join(middle)) + after)
 
     def article(self) -> str:
-        title = self.some(0.9, lambda: self.main("h1", self.words(2, 12) + self.random.choice(["", "", "."])))
+        title = self.some(0.9, lambda: self.main(self.title_tag, self.words(2, 12) + self.random.choice(["", "", "."])))
         parts = [self.paragraph] * 12 + [self.heading] * 2 + [self.bullets, self.table, self.quote, self.loose_text]
         if "bare" not in self.styles:
             parts += [self.advert, self.related, self.form, self.comments]
         body = [self.paragraph, *self.random.choices(parts, k=self.random.choice([0, 1, 3, 6, 10, 16]))]
-        return self.marked("article", title + self.wrapped("".join(part() for part in body)))
+        cut = self.random.choice([len(body), len(body) // 2 + 1])
+        first, rest = (self.wrapped("".join(part() for part in half)) for half in (body[:cut], body[cut:]))
+        return self.marked("article", title + first + self.some(0.15, self.related) + rest)
 
     def paragraph(self) -> str:
         if self.random.random() < 0.2:
             start, link, end = self.words(3, 30), self.words(1, 6), self.sentence(1, 30)
             self.main_blocks.append(f"{start} {link} {end}")
             return f"<p>{start} <a href='/'>{link}</a> {end}</p>"
-        return self.main("p", self.sentence(1, self.random.choice([6, 40, 120, 120])))
+        return self.main(self.text_tag, self.sentence(1, self.random.choice([6, 40, 120, 120])))
 
     def heading(self) -> str:
         return self.main("h2", self.words(1, 8)) + self.paragraph()
@@ -85,24 +89,24 @@ class _Composer:
         return self.main("div", self.sentence(10, 80))
 
     def header(self) -> str:
-        tag = self.random.choice(["div", "p", "h1" if "bare" not in self.styles else "h2"])
+        tag = self.random.choice(["span", "p", "h1", "h2"])
         return self.marked("header", f"<{tag}>{self.words(1, 5)}</{tag}>" + self.some(0.5, self.menu))
 
     def menu(self) -> str:
         return self.marked("menu", self.links(1, 2))
 
     def notice(self) -> str:
-        return self.marked("notice", f"<p>{self.sentence(6, 30)} <a href='/'>{self.words(1, 2)}</a></p>")
+        return self.marked("notice", f"<p>{self.sentence(6, 30)} {self.some(0.4, lambda: self.link(1, 2))}</p>")
 
     def advert(self) -> str:
         frame = self.random.choice(["{}", "<p>{}</p>", "<a href='/'>{}</a>"])
         return self.marked("advert", frame.format(self.sentence(2, 15)))
 
     def related(self) -> str:
-        return self.marked("related", f"<h3>{self.words(1, 3)}</h3>{self.links(3, 10)}")
+        return self.marked("related", self.caption() + self.links(3, 10))
 
     def sidebar(self) -> str:
-        return self.marked("sidebar", f"<h3>{self.words(1, 2)}</h3><p>{self.sentence(5, 50)}</p>{self.links(1, 5)}")
+        return self.marked("sidebar", f"{self.caption()}<p>{self.sentence(5, 50)}</p>{self.links(1, 5)}")
 
     def form(self) -> str:
         return self.marked("form", f"<p>{self.sentence(3, 15)}</p><label>{self.words(1, 2)}</label><input>")
@@ -110,9 +114,10 @@ class _Composer:
     def comments(self) -> str:
         def comment() -> str:
             tag = self.random.choice(["div", "li"] + ["article"] * ("bare" not in self.styles))
-            return f"<{tag}><div><a href='/'>{self.words(1, 2)}</a></div><p>{self.sentence(2, 70)}</p></{tag}>"
+            author = self.random.choice([f"<div>{self.link(1, 2)}</div>", self.words(1, 4), ""])
+            return f"<{tag}>{author}<p>{self.sentence(2, 60)}</p></{tag}>"
 
-        return self.marked("comments", f"<h3>{self.words(1, 2)}</h3>{self.times(1, 7, comment)}")
+        return self.marked("comments", self.caption() + self.times(1, 7, comment))
 
     def footer(self) -> str:
         line = self.random.choice(["© ", ""]) + self.sentence(3, 20)
@@ -127,9 +132,15 @@ class _Composer:
         self.main_blocks.append(text)
         return f"<{tag}>{text}</{tag}>"
 
+    def caption(self) -> str:
+        return self.some(0.6, lambda: f"<h3>{self.words(1, 3)}</h3>")
+
+    def link(self, fewest_words: int, most_words: int) -> str:
+        return f"<a href='/'>{self.words(fewest_words, most_words)}</a>"
+
     def links(self, fewest_words: int, most_words: int) -> str:
-        item, outer = self.random.choice([("<li><a href='/'>{}</a></li>", "ul"), ("<a href='/'>{}</a> | ", "div")])
-        return f"<{outer}>{self.times(2, 7, lambda: item.format(self.words(fewest_words, most_words)))}</{outer}>"
+        outer, item = self.random.choice([("<ul>{}</ul>", "<li>{}</li>"), ("<div>{}</div>", "{} | "), ("{}", "{} ")])
+        return outer.format(self.times(1, 7, lambda: item.format(self.link(fewest_words, most_words))))
 
     def wrapped(self, inner: str) -> str:
         return f"<div>{inner}</div>" if self.random.random() < 0.3 else inner

@@ -95,6 +95,7 @@ class Pages(Forest):
             placed(in_content),
             placed(in_article),
             placed(titles_before > titles_before[self.root]),
+            self._place_beside_densest(np.where(self.is_text, prose, 0), self.parent[block]),
             holds_title + 2 * holds_title[self.parent[block]],
             np.digitize(self.chars, [10, 25, 50, 100, 200, 500, 1500]),
             np.digitize(self.sum_below(self.own_link_chars) / np.maximum(self.chars, 1), [0.01, 0.3, 0.6, 0.9]),
@@ -104,6 +105,16 @@ class Pages(Forest):
         ]
         return _VALUES_PER_FEATURE * np.arange(len(values))[:, None] + 2 * np.array(values) + self.is_text
 
+    def _place_beside_densest(self, prose: np.ndarray, container: np.ndarray) -> np.ndarray:
+        """Whether a node is in, around, before or after the element with the most prose directly in its blocks."""
+        mass = np.bincount(container, prose, len(prose))
+        mass += np.bincount(self.parent, mass * (self.depth > 0), len(prose)) / 2
+        densest = np.lexsort((-mass, self.page))[self.root]
+        is_densest, later = np.arange(len(prose)) == densest, np.arange(len(prose)) > densest
+        near = self.nearest_above(np.arange(len(prose)) == self.parent[densest])
+        places = [self.in_boilerplate, self.nearest_above(is_densest), self.sum_below(is_densest) > 0]
+        return np.select(places, [4, 5, 6], later + 2 * near)
+
     def _trusted(self, hints: np.ndarray) -> np.ndarray:
         """Drop the boilerplate hint of an article's own header, and of a wrapper that would leave the page no title."""
         is_main, suspect = (self.tags == "h1") | (self.tags == "main"), hints == BOILERPLATE
