@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.llm.prefix_bpe import PrefixEncoder, compile_merges
 from shelflens.llm.slices import bounded_slices
 from shelflens.llm.text import whole_text
-from shelflens.llm.token_ids import WordCache, id_lists, load_tokenizer, splits_before_spaces
+from shelflens.llm.token_ids import WordCache, id_lists, load_tokenizer, splits_at_words
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -91,7 +91,7 @@ def _broadcast_codec(spark: SparkSession, tokenizer_path: str) -> Broadcast:
         "special": {token["content"]: token["id"] for token in added},
         "strings": [tokenizer.id_to_token(token) for token in range(tokenizer.get_vocab_size())],
         "steps": (tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.decoder),
-        "by_word": splits_before_spaces(tokenizer),
+        "by_word": splits_at_words(tokenizer),
         "memory": {},
     }
     return spark.sparkContext.broadcast(codec)

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from shelflens.llm.rows import sum_before
 from shelflens.llm.slices import bounded_slices
 from shelflens.llm.text import whole_text
-from shelflens.llm.token_ids import PACKED, WordCache, id_lists, load_tokenizer, packed_lists, splits_before_spaces
+from shelflens.llm.token_ids import PACKED, WordCache, id_lists, load_tokenizer, packed_lists, splits_at_words
 from shelflens.sources.folders import file_system
 from shelflens.sources.staging import stage
 from shelflens.sources.storage import current_release, new_release, qualified, without_wildcards
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, layout:
     spark = docs.sparkSession
     tokenizer = load_tokenizer(spark, tokenizer_path)
     id_type = np.uint16 if max(tokenizer.get_vocab_size() - 1, layout.end_id) < 2**16 else np.uint32
-    by_word, shared = splits_before_spaces(tokenizer), spark.sparkContext.broadcast((tokenizer, {}))
+    by_word, shared = splits_at_words(tokenizer), spark.sparkContext.broadcast((tokenizer, {}))
 
     # The input partition breaks ties, so that even very many equal rows are spread over several files.
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("tie"))

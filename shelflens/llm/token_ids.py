@@ -1,6 +1,7 @@
 """What the tokenizing operators share: tokenizer files, packed ids, and encoding each distinct word only once."""
 
 import os
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -15,9 +16,11 @@ PACKED = np.dtype("<u4")
 
 _MOST_CACHED_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 150
+_MAY_START_WORD = np.isin(np.arange(256), list(b" \n,."))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The second last byte of every white space character beyond ASCII is one of these.
 _BEFORE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
-_PROBE = "It's  a probe,\n\n with 12 345 naïve\u00a0 words ... \t and 日本語 too "
+_PROBE = "It's  a probe,\n\n with 12 345 naïve\u00a0 words ... \t and 日本語 too.\nAn example.com,no\nless "
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -30,10 +33,11 @@ def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     return tokenizer
 
 
-def splits_before_spaces(tokenizer: Tokenizer) -> bool:
+def splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words in a row, each word taken with the space before it."""
-    words, _ = _cut_into_words(pa.array([_PROBE], pa.large_string()))
-    whole, *parts = (one.ids for one in tokenizer.encode_batch([_PROBE, *words.to_pylist()], add_special_tokens=False))
+    probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+    words, _ = _cut_into_words(pa.array([probe], pa.large_string()))
+    whole, *parts = (one.ids for one in tokenizer.encode_batch([probe, *words.to_pylist()], add_special_tokens=False))
     return whole == [token for part in parts for token in part]
 
 
@@ -80,12 +84,16 @@ def packed_lists(lists: pa.ListArray) -> pa.BinaryArray:
 
 
 def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """Cut before every space that surely follows no white space. Also gives each text's first word, and the count."""
+    """Cut where white space surely begins, and between a letter and a comma or full stop.
+
+    Also gives the position of each text's first word, and the number of all words.
+    """
     borders, data = _buffers(texts)
-    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
-    last, second_last = data[spaces - 1], data[spaces - 2]
+    at = np.flatnonzero(_MAY_START_WORD[data[1:]]) + 1
+    last, second_last = data[at - 1], data[at - 2]
+    after_word = (last > ord(" ")) & ((last < 0x80) | ~_BEFORE_WIDE_SPACE[second_last])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > ord(" ")) & ((last < 0x80) | ~_BEFORE_WIDE_SPACE[second_last])]] = is_cut[borders] = True
+    is_cut[at[np.where(data[at] <= ord(" "), after_word, _IS_LETTER[last])]] = is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     return _from_buffers(pa.large_string(), cuts, data), np.searchsorted(cuts, borders)
 
