@@ -5,6 +5,8 @@
    which gives every shard a whole number of blocks from each source.
 3. A seed shuffles each source's documents into a ring of blocks and picks the block to start from. The shards then
    take their quotas in turn, so nothing is repeated before all of the source is used, and few documents are cut.
+
+Documents are never grouped by source. Only one row of totals per source meets in a single task.
 """
 
 import math

@@ -88,7 +88,7 @@ def save_ledger(ledger: DataFrame, folder: str) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """Add the verdict `kept`, and the `policy_version` that gave it."""
+    """Add the decision `kept`, and the `policy_version` that gave it."""
     return ledger.withColumns({"kept": policy.keeps(F.col("failed_rules")), "policy_version": F.lit(policy.version)})
 
 

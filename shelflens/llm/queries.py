@@ -76,7 +76,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str, *, tokenizer: str = WO
 def judge_quality(
     spark: SparkSession, data_dir: str, *, policy: int = quality.CURRENT_POLICY.version, out_dir: str | None = None
 ) -> DataFrame:
-    """Save the quality ledger of all documents, and give each its main measurements and a policy's verdict."""
+    """Save the quality ledger of all documents, and give each its main measurements and a policy's decision."""
     ledger = quality.build_ledger(read_corpus_table(spark, data_dir, "documents"))
     saved = quality.save_ledger(ledger, f"{output_folder(spark, out_dir)}/quality_ledger")
     return quality.apply_policy(saved, quality.POLICIES[policy]).select(

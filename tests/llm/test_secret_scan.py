@@ -51,10 +51,10 @@ def test_the_job_reports_the_plain_matches(spark, sample_dir, sample_rows):
     assert_rows(scan_for_secrets(spark, sample_dir), None, expected)
 
 
-PARTS = "token|TOKEN|toKen|ſecret|api_key|=| : |'|\"|AKIA|ABCDEFGH|0123456789ab|😀| |\n|%|%3D|\\u0041|&amp;|\0|%c3|%a9"
+BITS = "token|TOKEN|toKen|ſecret|api_key|=| : |'|\"|AKIA|ABCDEFGH|0123456789ab|😀| |\n|%|%3D|\\u0041|&amp;|\0|%c3|%a9"
 
 
-@given(st.lists(st.sampled_from(PARTS.split("|")), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(BITS.split("|")), max_size=25).map("".join))
 def test_decoding_only_adds_spans_within_the_text(text):
     found = find_secrets(text)
     assert [span[:3] for span in found if not span[3]] == plain_spans(text)

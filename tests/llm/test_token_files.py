@@ -4,7 +4,9 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from shelflens.llm import token_files
 from shelflens.llm.queries import BYTE_TOKENIZER, export_token_files
 from shelflens.llm.token_files import Layout, TokenFile, read_token_files, write_token_files
 from tests.llm.conftest import documents
@@ -52,9 +54,16 @@ def test_any_sequence_can_be_read_without_copying(spark, tmp_path):
         file[len(file)]
 
 
-def test_files_of_lost_attempts_and_earlier_runs_do_not_count(spark, tmp_path):
+def test_files_of_lost_attempts_and_earlier_runs_do_not_count(spark, tmp_path, monkeypatch):
+    pack = token_files._pack
+
+    def pack_and_fail_once(*arguments):
+        yield from pack(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost for the test")
+
     write_token_files(documents(spark, [(1, "old")]), str(tmp_path), BYTE_TOKENIZER)
+    monkeypatch.setattr(token_files, "_pack", pack_and_fail_once)
     write_token_files(documents(spark, [(2, "new")]), str(tmp_path), BYTE_TOKENIZER)
-    for written in list(tmp_path.rglob("*.arrow")):
-        written.with_stem("part-000000-lost").write_bytes(written.read_bytes()[:100])
-    assert [row.doc_id for row in read_token_files(spark, str(tmp_path)).collect()] == [2]
+    assert len(list(tmp_path.rglob("*.arrow"))) == 3
+    assert [(row.doc_id, row.start) for row in read_token_files(spark, str(tmp_path)).collect()] == [(2, 0)]
