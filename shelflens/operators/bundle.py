@@ -46,11 +46,10 @@ class SearchBundle:
             entries = corpus_entries(catalog_pictures(shop.files, shop.catalog), encoder, jpeg_quality)
             table = ScreenedTable(spark, f"{folder}/corpus").replace(entries)
             corpus = table.accepted()
-            first = corpus.select("path", "bs64").orderBy("path").limit(1)
             side_by_side(
                 spark,
                 lambda: require_aligned(table.read()),
-                lambda: SavedTable(spark, f"{folder}/example_request").replace(first.selectExpr("bs64 AS text")),
+                lambda: SavedTable(spark, f"{folder}/example_request").replace(_first_picture(corpus)),
             )
             if indexed:
                 SavedCellIndex(spark, f"{folder}/index").build(corpus)
@@ -115,6 +114,12 @@ class SearchBundle:
         return responses(asked.rows, hits, self.corpus, self.products, info, strict)
 
 
+def _first_picture(corpus: DataFrame) -> DataFrame:
+    """The picture with the first path as the `text` of a request. The other pictures are not read."""
+    paths = [row.path for row in corpus.select("path").orderBy("path").take(1)]
+    return corpus.where(corpus.path.isin(paths)).selectExpr("bs64 AS text")
+
+
 def encoder_and_vectors(shop: ShopData, encoder: EncoderChoice, bundle_dir: str | None) -> tuple[Encoder, DataFrame]:
     """An encoder, and the path and embedding of every corpus picture by that encoder.
 

@@ -8,7 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -79,9 +79,11 @@ def nearest(
 
     if isinstance(corpus, Staged) and corpus.fits_broadcast:
         return search.run(queries, corpus)
-    asked = stage(queries)
-    if not isinstance(k, int):
-        search = replace(search, deepest=asked.rows.agg(F.max(_K)).first()[0] or 0)
+    if isinstance(k, int):
+        asked = stage(queries)
+    else:
+        asked = stage(rows_of(queries).observe(largest := Observation(), F.max(_K).alias("k")))
+        search = replace(search, deepest=largest.get["k"] or 0)
     if asked.fits_broadcast:
         return search.run(asked, corpus)
 
