@@ -80,16 +80,17 @@ def require_aligned(entries: DataFrame, most_unreadable: float = 1.0) -> None:
 
     The share of entries with an error is logged, and fails the check if it is above `most_unreadable`.
     """
-    measures = {
-        "rows": "count(*)",
-        "paths": "count(DISTINCT path)",
-        "embeddings": "count(embedding)",
-        "pictures": "count(bs64)",
-        "min_width": "min(array_size(embedding))",
-        "max_width": "max(array_size(embedding))",
-    }
-    accepted = (f"{measure} FILTER (WHERE error IS NULL) AS {name}" for name, measure in measures.items())
-    counts = entries.selectExpr(*accepted, "count(error) AS unreadable").first()
+    accepted = (f"if(error IS NULL, {name}, NULL) AS {name}" for name in ("path", "embedding", "bs64"))
+    measures = (
+        "count_if(error IS NULL) AS rows",
+        "count(DISTINCT path) AS paths",
+        "count(embedding) AS embeddings",
+        "count(bs64) AS pictures",
+        "min(array_size(embedding)) AS min_width",
+        "max(array_size(embedding)) AS max_width",
+        "count(error) AS unreadable",
+    )
+    counts = entries.selectExpr("error", *accepted).selectExpr(*measures).first()
     if len(set(counts[:4])) > 1 or counts.min_width != counts.max_width:
         raise CorpusError(f"the corpus is not aligned: {counts.asDict()}")
     if counts.unreadable:
