@@ -123,5 +123,6 @@ def _manifest_path(folder: str, version: int) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for `path`."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its whole name, the class takes one search of the class path rather than one per package.
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
