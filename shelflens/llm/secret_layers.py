@@ -14,6 +14,8 @@ import numpy as np
 import zstandard
 
 _URL_ESCAPE = re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})")
+# Forms write a space as a plus. That matters around the colon or equals sign of an assignment.
+_FORM_SPACES = re.compile(r"\+(?<!\+\+)\+*+(?=%3[ADad])|\+(?<=%3[ADad]\+)\+*")
 _BACKSLASH_ESCAPE = r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,5}\}|U000[0-9A-Fa-f]{5}|[\\\"'/nrt])"
 _CHARACTER_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"
 # NUL as in UTF-16, the soft hyphen, zero-width characters and the byte order mark; then full-width ASCII.
@@ -22,6 +24,10 @@ _FULL_WIDTH = "\uff01-\uff5e"
 _UNICODE_DISGUISE = re.compile(f"{_BACKSLASH_ESCAPE}|{_CHARACTER_REFERENCE}|[{_INVISIBLE}{_FULL_WIDTH}]")
 _DISGUISE_START = re.compile(rf"[\\&{_INVISIBLE}{_FULL_WIDTH}]")
 
+# No secret or escape reaches across the space between two plain words, however often the text is decoded.
+_PLAIN_GAP = re.compile(r" [^\W\d_]++ (?=[^\W\d_]++ )")
+_PASSAGE_CHARS = 2048
+
 # The shortest secret has 12 characters, or 16 in base64. Either alphabet counts, and lines may be wrapped.
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:(?<=[A-Za-z0-9+/_-]{16})\r?\n[A-Za-z0-9+/_-]++)*={0,2}")
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
@@ -66,21 +72,35 @@ class Layer(NamedTuple):
         """The span of the original text that these characters were decoded from."""
         return int(self.starts[start]), int(self.ends[end - 1])
 
+    def part(self, start: int, end: int) -> "Layer":
+        return Layer(self.text[start:end], self.route, self.starts[start:end], self.ends[start:end])
+
 
 def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """All that lies one decoding step below `layer`. Decompression stops soon after `most_bytes`."""
     if layer.route and _BINARY.search(layer.text):
         # What looks like an escape amid binary data is chance, so only the stretches of text are decoded further.
         yield from _decompressed(layer, most_bytes)
-        for part in (slice(*stretch.span()) for stretch in _TEXT_STRETCH.finditer(layer.text)):
-            yield Layer(layer.text[part], layer.route, layer.starts[part], layer.ends[part])
+        yield from (layer.part(*stretch.span()) for stretch in _TEXT_STRETCH.finditer(layer.text))
         return
-    if "%" in layer.text:
-        yield from _substitute(layer, "url", _URL_ESCAPE, _url_character)
+    if _URL_ESCAPE.search(layer.text):
+        for passage in _passages(layer):
+            yield from _substitute(passage, "url", _URL_ESCAPE, _url_character)
+            yield from _substitute(passage, "form", _FORM_SPACES, lambda _: " ")
     if _DISGUISE_START.search(layer.text):
-        yield from _substitute(layer, "unicode", _UNICODE_DISGUISE, _undisguised)
+        for passage in _passages(layer):
+            yield from _substitute(passage, "unicode", _UNICODE_DISGUISE, _undisguised)
     for run in _BASE64_RUN.finditer(layer.text):
-        yield from _base64_payloads(layer, run)
+        yield from _base64_payloads(layer, run, most_bytes)
+
+
+def _passages(layer: Layer) -> Iterator[Layer]:
+    """The whole layer in parts that can be decoded apart, so that one escape doesn't cost a copy of a long text."""
+    start = 0
+    while gap := _PLAIN_GAP.search(layer.text, start + _PASSAGE_CHARS):
+        yield layer.part(start, gap.end())
+        start = gap.end()
+    yield layer.part(start, len(layer.text))
 
 
 def _url_character(escape: str) -> str:
@@ -117,7 +137,7 @@ def _substitute(layer: Layer, name: str, escapes: re.Pattern, decode: Callable[[
         yield _from_bytes(_as_bytes(text), (*layer.route, name), starts, ends)
 
 
-def _base64_payloads(layer: Layer, run: re.Match) -> Iterator[Layer]:
+def _base64_payloads(layer: Layer, run: re.Match, most_bytes: int) -> Iterator[Layer]:
     """What a run holds, if that is text or compressed. It may begin with a path or name, so all alignments count."""
     letters = run[0].encode().translate(_STANDARD_ALPHABET, b"\r\n=")
     for skip in range(min(4, len(letters) - 15)):
@@ -129,6 +149,18 @@ def _base64_payloads(layer: Layer, run: re.Match) -> Iterator[Layer]:
             group = np.arange(len(payload)) // 3 * 4
             first, last = places[group], places[np.minimum(group + 3, len(places) - 1)]
             yield _from_bytes(payload, (*layer.route, "base64"), layer.starts[first], layer.ends[last])
+        if not skip and (content := _inflated(payload, most_bytes)):
+            yield _from_stream(content, (*layer.route, "base64", "deflate"), layer.origin(*run.span()))
+
+
+def _inflated(payload: bytes, most_bytes: int) -> bytes:
+    """Bare deflate has no header, so it is known only by ending just where `payload` does, within `most_bytes`."""
+    stream = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        content = stream.decompress(payload, most_bytes + 1)
+    except zlib.error:
+        return b""
+    return content if stream.eof and not stream.unused_data else b""
 
 
 def _decompressed(layer: Layer, most_bytes: int) -> Iterator[Layer]:
@@ -152,10 +184,15 @@ def _decompressed(layer: Layer, most_bytes: int) -> Iterator[Layer]:
             done = end = len(data)
         else:
             done, end = magic.end(), magic.end() + len(data[magic.end() : end].rstrip(_PRINTABLE))
-        if text := _as_text(content):
+        if content:
             span = layer.origin(character_at[magic.start()], character_at[end - 1] + 1)
-            starts, ends = (np.broadcast_to(np.int32(border), len(text)) for border in span)
-            yield Layer(text, (*layer.route, magic.lastgroup), starts, ends)
+            yield _from_stream(content, (*layer.route, magic.lastgroup), span)
+
+
+def _from_stream(content: bytes, route: tuple[str, ...], span: tuple[int, int]) -> Layer:
+    """The layer for decompressed `content`, all of which has its origin in `span`."""
+    text = _as_text(content)
+    return Layer(text, route, *(np.broadcast_to(np.int32(border), len(text)) for border in span))
 
 
 def _from_bytes(data: bytes, route: tuple[str, ...], starts: np.ndarray, ends: np.ndarray) -> Layer:

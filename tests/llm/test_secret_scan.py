@@ -118,3 +118,24 @@ def test_redaction_leaves_nothing_to_find(spark):
 
 def test_an_embedded_binary_file_is_left_alone():
     assert not find_secrets(base64.b64encode(Random(0).randbytes(300_000)).decode(), spare_chars=0)
+
+
+def test_a_secret_in_a_posted_form_is_found():
+    assert find_secrets("q=password+%3D++%22made-up%22&x=1") == [("assign", 2, 26, "form>url")]
+
+
+def test_a_secret_in_bare_deflate_is_found():
+    packed = base64.b64encode(zlib.compress(b"token=made-up-for-a-test", wbits=-15)).decode()
+    assert find_secrets(f"see {packed} here") == [("assign", 4, 4 + len(packed), "base64>deflate")]
+
+
+def test_deep_escapes_in_a_long_text_leave_the_rest_alone():
+    filler, secret = "plain words " * 20_000, f"token&{'amp;' * 60}#61; made-up"
+    ((kind, start, end, route),) = find_secrets(f"{filler}{secret} {filler}", spare_chars=0)
+    assert (kind, start, end, route.count(">")) == ("assign", len(filler), len(filler) + len(secret), 60)
+
+
+def test_an_escaped_secret_is_found_wherever_passages_are_cut():
+    for shift in range(2020, 2070):
+        text = f"{'.' * shift} the old secret  %253D  madeup words go on"
+        assert [span[:3] for span in find_secrets(text)] == [("assign", shift + 9, shift + 30)]
