@@ -5,12 +5,13 @@ bits as their population counts do, so a pair of tiles whose counts are further
 formed. Every other pair is compared in full by exclusive-or and a bit count, and reduced to a spanning forest.
 
 That alone would grow with the square of the corpus, so the tiles are laid out in regions of bounded expected
-size. Fingerprints within radius r agree on at least one of r + 1 disjoint sets of bits, and so share a region
-in at least one of r + 1 layouts. The regions change only the work, never the result.
+size. Fingerprints within radius r agree on at least k of r + k disjoint blocks of bits. With one layout for each
+choice of k blocks, they share a region in at least one (Manku, Jain and Das Sarma, WWW 2007). The regions change only
+the work, never the result.
 """
 
 import math
-from itertools import batched, islice, repeat
+from itertools import batched, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,25 @@ def link_fingerprints(distinct: Staged, radius: int, tile_rows: int) -> DataFram
     return pairs.select(compare("other", "tile").alias("edges")).select(F.inline_outer("edges")).dropna()
 
 
+def region_masks(n_tiles: float, radius: int) -> list[int]:
+    """For fingerprints that would fill `n_tiles` tiles: the bits that name a region in each layout, as signed longs.
+
+    Keys of more blocks give smaller regions but need more layouts, and the number with the least work is taken. At
+    radius 3, that is one region for a few tiles, then 4 layouts of up to 16 bits, 10 of up to 24, and 20 of up to 30.
+    """
+    wanted_bits = math.log2(max(n_tiles, 1))
+
+    def width(agreeing: int) -> int:
+        return min(math.ceil(wanted_bits / agreeing), 64 // (radius + agreeing)) if agreeing else 0
+
+    def work(agreeing: int) -> float:
+        return math.comb(radius + agreeing, agreeing) * max(n_tiles / 2 ** (agreeing * width(agreeing)), 1)
+
+    best = min(range(64 - radius + 1), key=work)
+    blocks = [(2 ** width(best) - 1) << (place * width(best)) for place in range(radius + best)]
+    return [int.from_bytes(sum(chosen).to_bytes(8), signed=True) for chosen in combinations(blocks, best)]
+
+
 def _record() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
@@ -106,7 +126,8 @@ def _members(prints: Staged, radius: int, tile_rows: int) -> DataFrame:
 
 def _tiles(distinct: Staged, radius: int, tile_rows: int) -> DataFrame:
     """Lists of about `tile_rows` fingerprints at most, by `region`, population count (`ones`) and `part`."""
-    region = F.explode(F.array(*_regions(distinct.count / tile_rows, radius)))
+    masks = region_masks(distinct.count / tile_rows, radius)
+    region = F.explode(F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)))
     placed = distinct.rows.select("fingerprint", region.alias("region"), F.bit_count("fingerprint").alias("ones"))
     placed = placed.withColumn("cell", F.xxhash64("region", "ones"))
     crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
@@ -115,16 +136,6 @@ def _tiles(distinct: Staged, radius: int, tile_rows: int) -> DataFrame:
     return parted.groupBy("region", "ones", "part").agg(F.collect_list("fingerprint").alias("tile"))
 
 
-def _regions(wanted: float, radius: int) -> list[Column]:
-    """A fingerprint's region in each layout. One region serves unless there would be more regions than layouts."""
-    layouts = radius + 1
-    bits = min(math.ceil(math.log2(max(wanted, 1))), 64 // layouts, 32)
-    if 2**bits <= layouts:
-        return [F.lit(0).cast("long")]
-    keys = (F.shiftrightunsigned("fingerprint", layout * bits).bitwiseAND(2**bits - 1) for layout in range(layouts))
-    return [key * layouts + layout for layout, key in enumerate(keys)]
-
-
 def _link_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> pa.StructArray:
     """A spanning forest of the links between two tiles, which has fewer edges than the tiles have members."""
     left, right = left.view(np.uint64), right.view(np.uint64)

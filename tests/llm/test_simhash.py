@@ -1,13 +1,15 @@
 import re
 import string
 from collections import Counter
+from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
 from xxhash import xxh64
 
 from shelflens.llm.queries import group_similar_texts
-from shelflens.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
+from shelflens.llm.simhash import drop_near_duplicates, link_fingerprints, region_masks, simhash_groups
 from shelflens.sources.staging import stage
 from tests.llm.graphs import components_of
 from tests.support.checks import assert_rows, rows_of
@@ -44,8 +46,19 @@ def test_odd_rows_equal_comparing_all_pairs(table, either_size):
     assert Counter(found) == Counter(expected_groups(rows))
 
 
-@pytest.mark.parametrize(("radius", "tile_rows"), [(3, 1000), (3, 16), (0, 16), (7, 16)])
-def test_tiles_lose_no_link_in_chains_and_crowds(spark, radius, tile_rows):
+@pytest.mark.parametrize(("n_prints", "n_layouts"), [(0, 1), (10**4, 1), (10**6, 4), (10**10, 10), (10**12, 20)])
+def test_regions_stay_small_and_some_layout_misses_any_three_bits(n_prints, n_layouts):
+    masks = np.array(region_masks(n_prints / 8192, 3)).view(np.uint64)
+    assert len(masks) == n_layouts and n_prints / 2.0 ** np.bitwise_count(masks).min().item() < 3 * 8192
+    flips = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)], np.uint64)
+    assert (flips[:, None] & masks == 0).any(axis=1).all()
+
+
+@pytest.mark.parametrize(
+    ("radius", "tile_rows", "planned_for"),
+    [(3, 1000, None), (3, 16, None), (0, 16, None), (7, 16, None), (3, 16, 10**6), (3, 16, 10**8), (3, 16, 10**10)],
+)
+def test_tiles_lose_no_link_in_chains_and_crowds(spark, radius, tile_rows, planned_for):
     random, prints = np.random.default_rng(0), [0, 7, 2**64 - 1, 2**64 - 8]
     for step in range(600):
         start = [prints[-1], 0x0123456789ABCDEF, int(random.integers(2**64, dtype=np.uint64))][step % 7 % 3]
@@ -53,6 +66,7 @@ def test_tiles_lose_no_link_in_chains_and_crowds(spark, radius, tile_rows):
     prints = sorted(set(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     distinct = stage(spark.createDataFrame(zip(signed), "fingerprint long"))
+    distinct = replace(distinct, count=planned_for or distinct.count)
     edges = [tuple(map(signed.index, edge)) for edge in rows_of(link_fingerprints(distinct, radius, tile_rows))]
     assert components_of(len(prints), edges) == components_of(len(prints), all_links(prints, radius))
 
