@@ -13,6 +13,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ from shelflens.sources.storage import current_release, new_release, qualified, w
 
 _INDEX_ROW = "part int, file string, n_docs long, n_sequences long, n_tokens long"
 _STRINGS_PER_CALL = 256
+_OPEN_FILES = 256
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,11 @@ class TokenFile:
         source = pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path)
         self._reader = pa.ipc.open_file(source)
         self.layout = Layout(**json.loads(self._reader.schema.metadata[b"layout"]))
+        full = self._reader.num_record_batches - 1
+        self._n_sequences = full * self.layout.sequences_per_batch + len(self._reader.get_batch(full))
 
     def __len__(self) -> int:
-        full = self._reader.num_record_batches - 1
-        return full * self.layout.sequences_per_batch + len(self._reader.get_batch(full))
+        return self._n_sequences
 
     def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids of a sequence, and its mask, which is false for padding."""
@@ -80,6 +83,29 @@ class TokenFile:
                 unfinished, start = [tokens[borders[-1] :]], start + borders[-1]
 
 
+_open_file = lru_cache(_OPEN_FILES)(TokenFile)
+
+
+class TokenSequences:
+    """Random access to the sequences of all files in a `token_file_index`, numbered in the order of their documents.
+
+    It holds one name and number per file and no Spark objects, so it can be pickled for a trainer's workers.
+    """
+
+    def __init__(self, index: DataFrame):
+        entries = index.toArrow().sort_by("first_sequence")
+        self._files, self._borders = entries["file"].to_pylist(), np.append(0, np.cumsum(entries["n_sequences"]))
+
+    def __len__(self) -> int:
+        return int(self._borders[-1])
+
+    def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        if not 0 <= sequence < len(self):
+            raise IndexError(sequence)
+        file = np.searchsorted(self._borders, sequence, "right") - 1
+        return _open_file(self._files[file])[int(sequence - self._borders[file])]
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, layout: Layout = Layout()) -> DataFrame:
     """Encode all `docs` into a new release of token files in `folder`, and return its `token_file_index`.
 

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from itertools import accumulate
 
@@ -8,7 +9,7 @@ from pyspark import TaskContext
 
 from shelflens.llm import token_files
 from shelflens.llm.queries import BYTE_TOKENIZER, export_token_files
-from shelflens.llm.token_files import Layout, TokenFile, read_token_files, write_token_files
+from shelflens.llm.token_files import Layout, TokenFile, TokenSequences, read_token_files, write_token_files
 from tests.llm.conftest import documents
 from tests.llm.test_bpe import jumbled_texts, library_results
 from tests.support.checks import assert_rows, assert_same, settings
@@ -54,6 +55,17 @@ def test_any_sequence_can_be_read_without_copying(spark, tmp_path):
         file[len(file)]
 
 
+@pytest.mark.parametrize("n_docs", [0, 40])
+def test_sequences_are_numbered_across_files(spark, tmp_path, n_docs):
+    rows = jumbled_texts()[:n_docs]
+    with settings(spark, MANY_FILES):
+        index = write_token_files(documents(spark, rows), str(tmp_path), BYTE_TOKENIZER, SMALL)
+    sequences = pickle.loads(pickle.dumps(TokenSequences(index)))
+    assert index.count() != 1 and len(sequences) == sum(entry.n_sequences for entry in index.collect())
+    unpadded = [token for ids, mask in sequences for token in ids[: mask.true_count].tolist()]
+    assert unpadded == [token for _, _, ids, _ in library_results(BYTE_TOKENIZER, rows) for token in [*ids, 0]]
+
+
 def test_files_of_lost_attempts_and_earlier_runs_do_not_count(spark, tmp_path, monkeypatch):
     pack = token_files._pack
 
