@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.matrices import flatten_lists, to_lists, to_matrix
 from shelflens.llm.page_tree import parse_page
 from shelflens.llm.rows import bounded_sample, uniform
+from shelflens.llm.saved_models import load_model, save_model
 from shelflens.llm.slices import in_slices
 from shelflens.llm.text import whole_text
 from shelflens.llm.tree_model import Forest, Pages, content_chances, fit_weights
@@ -56,6 +57,14 @@ def train_extractor(labelled: DataFrame, most_pages: int = 2000, most_nodes: int
     return fit_weights(forest, to_matrix(features).T, is_content.to_numpy(zero_copy_only=False))
 
 
+def save_extractor(spark: SparkSession, folder: str, weights: np.ndarray) -> None:
+    save_model(spark, folder, "extractor", weights=weights.tolist())
+
+
+def load_extractor(spark: SparkSession, folder: str) -> np.ndarray:
+    return np.array(load_model(spark, folder, "extractor")["weights"])
+
+
 def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
     """`pages` with `text` in place of `html`: the blocks whose chance of being content is at least `threshold`.
 

@@ -54,11 +54,23 @@ def group_similar_texts(spark: SparkSession, data_dir: str, *, radius: int = 3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, learning from four fifths of the labels and holding out the rest."""
-    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+def rate_toxicity(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Score every document for toxicity, learning from four fifths of the labels and holding out the rest.
+
+    With an `out_dir`, the model is saved there as ``toxicity_model``. Name that as `model_dir` to score other
+    documents by it, without labels.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels.where(~held_out)))
+    if model_dir:
+        model = toxicity.ToxicityModel.load(spark, model_dir)
+    else:
+        model = toxicity.train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    if out_dir:
+        model.save(spark, f"{out_dir}/toxicity_model")
+    scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
 
 
@@ -127,11 +139,22 @@ def shard_by_bytes(spark: SparkSession, data_dir: str, *, shards: int = 16) -> D
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the main text of every page, having learnt from the starter pages and pages that label themselves."""
+def extract_articles(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Extract the main text of every page, having learnt from the starter pages and pages that label themselves.
+
+    With an `out_dir`, the model is saved there as ``extractor_model``. Name that as `model_dir` to skip the learning.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
-    labelled = stage(starter_pages(spark).union(html_extraction.label_by_markup(pages))).rows
-    extracted = html_extraction.extract_main_text(pages, html_extraction.train_extractor(labelled))
+    if model_dir:
+        weights = html_extraction.load_extractor(spark, model_dir)
+    else:
+        labelled = stage(starter_pages(spark).union(html_extraction.label_by_markup(pages))).rows
+        weights = html_extraction.train_extractor(labelled)
+    if out_dir:
+        html_extraction.save_extractor(spark, f"{out_dir}/extractor_model", weights)
+    extracted = html_extraction.extract_main_text(pages, weights)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -15,12 +15,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.matrices import contiguous, flatten_lists
 from shelflens.llm.descent import minimize, sigmoid
 from shelflens.llm.rows import bounded_sample, uniform
+from shelflens.llm.saved_models import load_model, save_model
 from shelflens.llm.slices import in_slices
 from shelflens.llm.text import whole_text
 from shelflens.sources.staging import stage
@@ -58,6 +59,14 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_model(spark, folder, "toxicity", features=self.features, weights=self.weights.tolist(), bias=self.bias)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        saved = load_model(spark, folder, "toxicity")
+        return cls(tuple(saved["features"]), np.array(saved["weights"]), saved["bias"])
+
 
 class _Passages(NamedTuple):
     """A sparse matrix of passages by features, and how many of the passages belong to each text."""

@@ -64,6 +64,15 @@ def test_held_out_labels_change_no_score(spark, biased, tmp_path):
     assert_same(*(rows_of(rate_toxicity(spark, f"{tmp_path}/{name}")) for name in ("true", "flipped")))
 
 
+def test_a_saved_model_gives_the_same_scores_without_labels(spark, biased, model, tmp_path):
+    biased[0].write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(FileNotFoundError, match="no toxicity model"):
+        rate_toxicity(spark, str(tmp_path), model_dir=f"{tmp_path}/model")
+    model.save(spark, f"{tmp_path}/model")
+    rated = rate_toxicity(spark, str(tmp_path), model_dir=f"{tmp_path}/model")
+    assert_same(rows_of(rated.select("doc_id", "score")), rows_of(score_toxicity(biased[0], model)))
+
+
 def test_odd_rows_and_labels_give_every_row_a_score(spark, table):
     rows, docs = table
     labels = spark.createDataFrame([(key, [0, 1, None, 0][at % 4]) for at, (key, *_) in enumerate(rows)], LABELS)
