@@ -1,7 +1,7 @@
 """A page as a tree of its block elements, with the text between block borders as leaves."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ ROLES = {
 }
 ROLE_OF = {tag: role for role, tags in enumerate(ROLES.values()) for tag in tags.split()}
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "script style title template noscript iframe object svg canvas video audio select textarea button".split()
@@ -91,8 +92,8 @@ class _Open(NamedTuple):
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.nodes, self.stack, self.n_open = [Node(-1, 0, "html")], [_Open("html", 0, True, False)], Counter()
-        self.block_places, self.pieces, self.link_chars = [0], [], 0
+        self.nodes, self.stack = [Node(-1, 0, "html")], [_Open("html", 0, True, False)]
+        self.tag_places, self.block_places, self.pieces, self.link_chars = defaultdict(list), [0], [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -111,18 +112,27 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(outer.block, self.nodes[outer.block].depth + 1, tag, hint))
         block = len(self.nodes) - 1 if is_block else outer.block
         self.stack.append(_Open(tag, block, is_block, outer.unseen or hidden or tag in _UNSEEN))
-        self.n_open[tag] += 1
+        self.tag_places[tag].append(len(self.stack) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.n_open[tag]:
-            self.end_up_to(next(place for place in range(len(self.stack))[::-1] if self.stack[place].tag == tag))
+        if tag in _HEADINGS and (block := self.stack[self.block_places[-1]].tag) in _HEADINGS:
+            tag = block
+        if places := self.tag_places[tag]:
+            element = self.stack[places[-1]]
+            if element.is_block or element.unseen or places[-1] > self.block_places[-1]:
+                self.end_up_to(places[-1])
+            else:
+                # A block that began within an inline element goes on after it.
+                self.stack[places.pop()] = element._replace(tag="")
         elif tag == "p":
             self.end_text()
+        elif tag == "br":
+            self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].unseen and (self.pieces or data.strip()):
             self.pieces.append(data)
-            self.link_chars += len(data) if self.n_open["a"] else 0
+            self.link_chars += len(data) if self.tag_places["a"] else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
@@ -144,7 +154,8 @@ class _TreeBuilder(HTMLParser):
                 if element.block == len(self.nodes) - 1:
                     self.nodes.pop()
                 self.block_places.pop()
-            self.n_open[self.stack.pop().tag] -= 1
+            if self.stack.pop().tag:
+                self.tag_places[element.tag].pop()
 
     def _is_inside_unseen_inline(self) -> bool:
         return self.stack[-1].unseen and (bool(self.pieces) or not self.stack[self.block_places[-1]].unseen)

@@ -7,13 +7,14 @@ from itertools import product
 import numpy as np
 import pytest
 
+from shelflens.llm import html_extraction
 from shelflens.llm.html_extraction import extract_main_text, train_extractor
 from shelflens.llm.page_tree import parse_page
 from shelflens.llm.queries import extract_articles
 from shelflens.llm.starter_pages import compose_page, starter_pages
 from shelflens.llm.tree_model import Forest
 from tests.llm.conftest import prose, with_clashing_columns
-from tests.support.checks import assert_rows, rows_of
+from tests.support.checks import assert_rows, rows_of, stop_here
 
 A, B, C = (prose(seed, 40) for seed in range(3))
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"
@@ -81,6 +82,8 @@ def test_odd_pages(spark, weights):
         ("<p><b>a<br><p>b</b> c</i></div><hr>d", ["a", "b c", "d"]),
         ('a<script>"</p>"</script><!-- <p>x --><style>p{}</style>b<![odd]>c', ["abc"]),
         ("<p>a <button><div>x</div></button>b<p hidden>x<p>c<div style='display: none'><p>x</div>d", ["a b", "c", "d"]),
+        ("<b><a><p>one</b> two</a> three</p></b>four</br>five", ["one two three", "four five"]),
+        ("<h1>a</h2>b<span hidden><p>x</span>c", ["a", "bc"]),
         ("<p>a < b &am", ["a < b &am"]),
         ("<p>a<a href='cut", ["a"]),
         (f"&#{'9' * 5000};", ["�"]),
@@ -90,6 +93,12 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
     assert [node.text for node in parse_page(page) if node.text] == blocks
 
 
+def test_a_saved_model_extracts_the_same_texts_without_learning(spark, sample_dir, tmp_path, monkeypatch):
+    first = rows_of(extract_articles(spark, sample_dir, out_dir=str(tmp_path)))
+    monkeypatch.setattr(html_extraction, "train_extractor", stop_here)
+    assert_rows(extract_articles(spark, sample_dir, model_dir=f"{tmp_path}/extractor_model"), None, first)
+
+
 def test_message_passing_equals_summing_over_all_labellings():
     parent, depth = np.array([0, 0, 1, 1, 0, 5, 5]), np.array([0, 1, 2, 2, 1, 0, 1])
     potentials = np.random.default_rng(0).normal(size=(3, 7))
