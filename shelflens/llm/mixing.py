@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.llm.rows import repeat_records, sum_before, with_offsets
-from shelflens.llm.text import whole_text, words_of
+from shelflens.llm.text import WORD, whole_text, words_of
 from shelflens.operators.skew import lookup
 from shelflens.sources.staging import SERIAL, stage
 
@@ -102,10 +102,41 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     repeated ids are documents like any other, further columns are ignored, and an empty table gives no rows.
     The result does not depend on the order or partitioning of `docs`.
     """
+    return _plan(docs, recipe).select("record.*", "size", "source_size", "target", "taken", "copies", "pieces")
+
+
+def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The mix as whole documents: each row of `docs`, unchanged, as often as `plan_mix` gives it `copies`.
+
+    Around a ring the number of copies changes at most twice, so a few arcs per source state the whole plan. If these
+    fit a broadcast, each document finds its arc where it lies. Only equal rows that the end of an arc tears apart
+    are then joined with the plan.
+    """
+    on_ring = {"source_key": _source_key("record.source"), "draw": _draw(recipe)}
+    planned = _plan(docs, recipe).where("size > 0").withColumns(on_ring)
+    ends = F.min("draw").alias("low"), F.max("draw").alias("high")
+    arcs = stage(planned.groupBy("source_key", "before_origin", "copies").agg(*ends))
+    meetings = arcs.rows.selectExpr("explode(array_distinct(array(low, high))) AS draw").groupBy("draw").count()
+    torn = stage(meetings.where("count > 1").select("draw"))
+
+    rows = docs.where(whole_text().rlike(WORD)).select(_record().alias("record"), F.struct("*").alias("row"))
+    rows = rows.withColumns(on_ring).drop("record")
+    whole = rows.join(torn.for_join, "draw", "left_anti") if torn.count else rows
+    placed = lookup(whole, {"source_key": arcs}, "inner").where("copies > 0 AND draw BETWEEN low AND high")
+    mixed = placed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    if not torn.count:
+        return mixed
+    records = planned.join(torn.for_join, "draw", "left_semi").groupBy("record")
+    wanted = records.agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated"))
+    return mixed.union(repeat_records(rows.join(torn.for_join, "draw", "left_semi").select("row.*"), _record(), wanted))
+
+
+def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows of `plan_mix` by `record`, and whether the middle word lies `before_origin` on the ring."""
     size = F.size(words_of(whole_text())).cast("long").alias("size")
     sized = stage(docs.select(_record().alias("record"), _source_key().alias("source_key"), size))
     targets = stage(source_targets(sized.rows.select("record.source", "size"), recipe)).rows
-    shuffled = ["source_key", F.xxhash64(F.lit(recipe.seed), "record"), "record"]
+    shuffled = ["source_key", _draw(recipe), "record"]
     placed = with_offsets(sized, shuffled, "size", "offset").withColumnRenamed(SERIAL, "row_no")
     placed = lookup(placed, {"source_key": stage(_rings(targets, recipe))})
 
@@ -119,28 +150,26 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     first, end = F.greatest("at", "run_start"), F.least(F.expr("at + size"), "run_end")
     piece = F.struct("shard", (first - F.col("at")).alias("first_word"), (end - first).alias("words"))
     overlaps = F.col("shard").isNotNull() & (first < end)
-    planned = met.groupBy("row_no", "record", "size", "source_size", "target").agg(
+    return met.groupBy("row_no", "record", "size", "source_size", "target").agg(
         F.sum(F.when(overlaps, end - first).otherwise(0)).alias("taken"),
         F.count_if(overlaps & F.expr("at + size DIV 2").between(first, end - 1)).alias("copies"),
         F.sort_array(F.collect_list(F.when(overlaps, piece))).alias("pieces"),
+        F.bool_or(F.expr("offset + size DIV 2 < origin")).alias("before_origin"),
     )
-    return planned.select("record.*", "size", "source_size", "target", "taken", "copies", "pieces")
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mix as whole documents: each row of `docs`, unchanged, as often as `plan_mix` gives it `copies`."""
-    records = plan_mix(docs, recipe).groupBy(F.struct("doc_id", "source", "text_hash").alias("record"))
-    wanted = records.agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated"))
-    return repeat_records(docs, _record(), wanted)
+def _draw(recipe: Recipe) -> Column:
+    """Where the seed puts a `record` on its source's ring."""
+    return F.xxhash64(F.lit(recipe.seed), "record")
 
 
 def _record() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
 
 
-def _source_key() -> Column:
+def _source_key(source: str = "source") -> Column:
     """Sorts as the source does, null last, but is never null and so can be joined on."""
-    return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+    return F.coalesce(F.concat(F.lit("0"), source), F.lit("1"))
 
 
 def _weight(recipe: Recipe) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from shelflens.llm.mixing import Recipe, mix_documents, plan_mix, shard_quotas
 from shelflens.llm.queries import mix_sources
 from tests.llm.conftest import documents, prose
-from tests.support.checks import AS_IF_HUGE, assert_same, rows_of, settings
+from tests.support.checks import AS_IF_HUGE, assert_same, plan_of, rows_of, settings
 
 
 def size_of(text: str | None) -> int:
@@ -75,7 +75,7 @@ def test_named_weights_fill_equal_shards_with_different_words_by_seed(spark):
     assert len(chosen[0]) == len(chosen[1]) == 600 and chosen[0] != chosen[1]
 
 
-def test_the_mix_repeats_whole_rows_as_planned(table):
+def test_the_mix_repeats_whole_rows_as_planned(table, either_size):
     _, docs = table
     mixed = mix_documents(docs)
     assert mixed.dtypes == docs.dtypes
@@ -83,6 +83,21 @@ def test_the_mix_repeats_whole_rows_as_planned(table):
     assert_same([(key, source, size_of(text)) for key, text, _, source, *_ in rows_of(mixed)], planned)
 
 
+@pytest.mark.parametrize("recipe", [Recipe(), Recipe(budget=0.4, max_repeats=3.5, seed=7)])
+def test_distinct_documents_are_mixed_where_they_lie(spark, sample_rows, recipe):
+    docs = documents(spark, sample_rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_documents(docs, recipe)
+        assert "partitioning" not in plan_of(mixed)
+    planned = Counter({row.doc_id: row.copies for row in plan_mix(docs, recipe).collect()})
+    assert Counter(key for key, *_ in rows_of(mixed)) == planned
+
+
+def test_equal_rows_across_the_end_of_an_arc_share_their_copies(spark):
+    docs = documents(spark, [(1, prose(1, 32))] * 40)
+    assert rows_of(mix_documents(docs)) == rows_of(docs)[:1] * 60
+
+
 def test_an_impossible_recipe_is_refused():
     with pytest.raises(ValueError):
         Recipe(weights=(1, -1))
