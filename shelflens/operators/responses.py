@@ -12,7 +12,7 @@ from shelflens.operators.approximate import DEFAULT_RECALL, CellIndex
 from shelflens.operators.catalog import whole_records
 from shelflens.operators.nearest import DEFAULT_K, nearest
 from shelflens.operators.skew import lookup, with_keys_of
-from shelflens.sources.staging import stage
+from shelflens.sources.staging import Staged, stage
 
 # The columns of a product record, and the names under which clients receive them.
 _INFO_FIELDS = {
@@ -50,7 +50,7 @@ def request_hits(
 
 
 def responses(
-    requests: DataFrame,
+    requests: Staged,
     hits: DataFrame,
     pictures: DataFrame,
     products: DataFrame,
@@ -81,7 +81,7 @@ def responses(
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         .select("question", F.to_json(body, {"ignoreNullFields": "false"}).alias("response"))
     )
-    answered = lookup(requests.select("request_id", "error", "question"), {"question": answers})
+    answered = lookup(requests.transform(lambda rows: rows.drop("embedding")), {"question": answers})
     response = F.when(F.col("error").isNull(), F.coalesce("response", F.lit(_NO_HITS)))
     return answered.select("request_id", "error", response.alias("response"))
 
