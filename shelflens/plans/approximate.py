@@ -12,7 +12,7 @@ from shelflens.operators.quantizer import ProductQuantizer
 from shelflens.operators.saved_vectors import distinct_usable, usable_queries
 from shelflens.settings import VECTOR_WIDTH
 from shelflens.sources.saved import SavedTable, appended
-from shelflens.sources.staging import rows_of, side_by_side, stage
+from shelflens.sources.staging import side_by_side, stage
 from shelflens.sources.storage import new_release, output_folder
 from shelflens.sources.tables import ShopData
 
@@ -76,10 +76,11 @@ def approx_index_update(
 def approx_recall_report(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
     """Compare approximate with exact search, query by query, at a cheap and a thorough `effort`."""
     shop = ShopData(spark, data_dir)
-    queries, index = usable_queries(shop.query_vectors), CellIndex.build(distinct_usable(shop.image_vectors))
+    queries, corpus = usable_queries(shop.query_vectors), stage(distinct_usable(shop.image_vectors))
+    index = CellIndex.build(corpus)
     exact, *found = side_by_side(
         spark,
-        partial(nearest, queries, rows_of(index.entries).drop("cell"), k),
+        partial(nearest, queries, corpus, k),
         *(partial(index.search, queries, k, recall) for recall in EFFORTS.values()),
     )
 

@@ -90,6 +90,14 @@ def test_the_recall_report_measures_both_efforts(spark, shop):
         assert sum(row[4] for row in rows if row[1] == effort) >= least * len(queries)
 
 
+def test_the_recall_report_runs_on_a_corpus_large_enough_for_pruning(spark, awkward):
+    with settings(spark, AS_IF_HUGE | {"spark.shelflens.tileRows": "24"}):
+        report = approximate.approx_recall_report(spark, awkward.folder).where("effort = 'high'")
+        rankings = {query: awkward.saved.ranking(vector, 3) for query, vector in awkward.queries.items()}
+        expected = [(query, [path for _, path, _ in hits]) for query, hits in rankings.items()]
+        assert_rows(report.select("query_id", "exact_paths"), None, expected)
+
+
 def test_approximate_pairs_are_true_and_nearly_complete(spark, shop):
     result = lookalikes.approx_lookalike_pairs(spark, shop.folder)
     found = rows_of(result, "product_a bigint, product_b bigint, score double")
