@@ -63,6 +63,10 @@ class CellIndex:
         if probing.count < len(self.sizes):
             probed = probing.rows.select(F.explode("cell").alias("cell")).distinct().toArrow()["cell"].to_pylist()
             entries = entries.transform(lambda rows: rows.where(F.col("cell").isin(probed)))
+        # Numbered by their place in space, the cells that a query probes are shuffled together.
+        place = F.expr(f"array({', '.join(map(str, np.argsort(self.cells.order_in_space())))})")
+        probing = probing.transform(lambda rows: rows.withColumn("cell", F.transform("cell", lambda cell: place[cell])))
+        entries = entries.transform(lambda rows: rows.withColumn("cell", place[F.col("cell")]))
         return nearest(probing, entries, k, query_key=query_key, corpus_key=self.key, within="cell")
 
 

@@ -43,6 +43,20 @@ class Cells:
             centres = improve_centres(vectors.rows, centres)
         return cls(vectors.rows.sparkSession, centres)
 
+    def order_in_space(self) -> np.ndarray:
+        """The cells' numbers, with near cells close together: halved again and again across their widest spread."""
+        pending, order = [np.arange(max(1, len(self.centres)))], []
+        while pending:
+            cells = pending.pop()
+            if len(cells) <= 2:
+                order.extend(cells)
+                continue
+            offsets = self.centres[cells] - self.centres[cells].mean(axis=0)
+            along = offsets @ np.linalg.svd(offsets, full_matrices=False).Vh[0]
+            middle = np.clip(np.count_nonzero(along < 0), 1, len(cells) - 1)
+            pending += np.split(cells[np.argsort(along, kind="stable")], [middle])
+        return np.array(order)
+
     def home(self) -> Column:
         """The number of the vector's own cell."""
         return self.from_cosines("int", lambda cosines, *_: pa.array(cosines.argmax(axis=1), pa.int32()))

@@ -26,7 +26,7 @@ from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, mutu
 from shelflens.functions.vectors import fingerprint
 from shelflens.operators.pruning import FLOOR, pruned
 from shelflens.operators.skew import lookup
-from shelflens.operators.tiles import GROUPS, compare, compare_with_itself
+from shelflens.operators.tiles import GROUPS, Meeting, compare, compare_blocks, compare_with_itself
 from shelflens.sources.staging import Staged, rows_of, stage
 
 DEFAULT_K = 3
@@ -165,7 +165,7 @@ class _Search:
         fields = [*rows_of(queries).schema, *rows_of(corpus).schema]
         schema = StructType([field for field in fields if field.name not in _NOT_IN_HITS])
         schema.add("score", "double").add("rank", "integer")
-        hits, complete = compare(queries, corpus, self._search_tile, schema)
+        hits, complete = compare_blocks(queries, corpus, self._search_block, schema)
         return (hits if complete else self._merge(hits)).drop(_K)
 
     def run_on_itself(self, items: Staged) -> DataFrame:
@@ -192,7 +192,26 @@ class _Search:
         )
         return ranked.where(f"rank <= {min(self.deepest, _NO_LIMIT)} AND rank <= {_K} AND _copy = 0").drop("_copy")
 
-    def _search_tile(self, asked: pa.Table, entries: pa.Table, _group: Any) -> Iterator[pa.Table]:
+    def _search_block(self, block: pa.Table, meetings: Iterator[Meeting]) -> Iterator[pa.Table]:
+        """The hits of all meetings, without those that score less than a query's k-th hit in any of them."""
+        floor = block[FLOOR].to_numpy().copy() if FLOOR in block.column_names else np.full(len(block), -1.0)
+        k, found = block[_K].to_numpy(), []
+        for positions, asked, entries, _ in meetings:
+            for query, hits in self._search_tile(asked, entries, floor[positions]):
+                if self.per:
+                    yield hits
+                    continue
+                row, score = positions[query], hits["score"].to_numpy()
+                last = hits["rank"].to_numpy() == k[row]
+                floor[row[last]] = np.maximum(floor[row[last]], score[last])
+                found.append((row, hits))
+        for row, hits in found:
+            yield hits.filter(hits["score"].to_numpy() >= floor[row] - SCORE_STEP)
+
+    def _search_tile(
+        self, asked: pa.Table, entries: pa.Table, floor: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, pa.Table]]:
+        """Hits, after the positions of their queries. Those below a query's `floor` may be left out."""
         entries = entries.sort_by([(self.owner, "ascending"), (self.corpus_key, "ascending")])
         shelves = map(entries.take, positions_by_value(entries[self.per]).values()) if self.per else [entries]
 
@@ -203,7 +222,7 @@ class _Search:
         depth = np.zeros(len(directions), np.int64)
         np.maximum.at(depth, same, k)
         least = np.ones(len(directions))
-        np.minimum.at(least, same, asked[FLOOR].to_numpy() if FLOOR in asked.column_names else -1.0)
+        np.minimum.at(least, same, floor)
         carried = asked.select([name for name in asked.column_names if name not in _NOT_IN_HITS])
 
         for shelf in shelves:
@@ -219,7 +238,7 @@ class _Search:
             hit = (counts.cumsum() - counts)[same[query]] + place
             sides = carried.take(query), shelf.drop_columns(_VECTOR).take(useful[column[hit]])
             columns = {name: side[name] for side in sides for name in side.column_names}
-            yield pa.table(columns | {"score": score[hit], "rank": (place + 1).astype(np.int32)})
+            yield query, pa.table(columns | {"score": score[hit], "rank": (place + 1).astype(np.int32)})
 
     def _search_both_ways(self, blocks: list[pa.Table]) -> Iterator[pa.Table]:
         """The hits within one block, or those of two blocks in each other."""

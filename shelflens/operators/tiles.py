@@ -2,17 +2,20 @@
 
 Pairs never become rows. A task gets a block of queries and a block of the corpus, scores them with matrix
 products, and emits only what its kernel keeps. If one side is measured to be small it is broadcast, and
-the other is scanned where it lies. Otherwise both are hashed into blocks that meet in a grid, and a group
-of rows that is too large for one tile gets a grid of its own.
+the other is scanned where it lies. Otherwise both are hashed into blocks that meet in a grid, where a task holds
+its block of the corpus and the queries stream past it. Rows that meet in groups are shuffled by bundles of
+consecutive groups, once per bundle and not once per group. A bundle too large for one tile gets a grid of its own.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,15 +25,30 @@ from shelflens.settings import TILE_ROWS
 from shelflens.sources.staging import SERIAL, Staged, rows_of, stage
 
 # An optional list column on both sides. With it, two rows meet once for every group that they share.
+# The least is shuffled if the groups of a row are near each other in their sort order.
 GROUPS = "groups"
 
 # Takes a block of queries, a block of the corpus and their group, if any. Neither block is empty.
 Kernel = Callable[[pa.Table, pa.Table, Any], Iterator[pa.Table]]
 
 _LEAST_BLOCK_ROWS = 2048
+_QUERY_BLOCKS_PER_TASK = 4
 _MOST_TASKS = 200_000
 
 
+class Meeting(NamedTuple):
+    """The queries at `positions` of their block, and corpus rows that share their `group`, if any."""
+
+    positions: np.ndarray
+    queries: pa.Table
+    entries: pa.Table
+    group: Any
+
+
+# Takes a block of queries and its meetings with a block of the corpus.
+BlockKernel = Callable[[pa.Table, Iterator[Meeting]], Iterator[pa.Table]]
+
+
 class Compared(NamedTuple):
     rows: DataFrame
     # Whether each query met all of the corpus in a single call of the kernel.
@@ -44,26 +62,41 @@ def compare(
 
     Stage the corpus beforehand if it is likely to be the small side; the queries are then never staged.
     """
+
+    def run_each(_block: pa.Table, meetings: Iterator[Meeting]) -> Iterator[pa.Table]:
+        for meeting in meetings:
+            yield from kernel(meeting.queries, meeting.entries, meeting.group)
+
+    return compare_blocks(queries, corpus, run_each, schema)
+
+
+def compare_blocks(
+    queries: DataFrame | Staged, corpus: DataFrame | Staged, kernel: BlockKernel, schema: StructType | str
+) -> Compared:
+    """Like `compare`, for a kernel that carries what it has learnt about a query from one meeting to the next."""
+
+    def run(asked: pa.Table, entries: pa.Table) -> Iterator[pa.RecordBatch]:
+        for found in kernel(asked, _meetings(asked, entries)):
+            yield from found.to_batches()
+
     if not (isinstance(corpus, Staged) and corpus.fits_broadcast):
         queries = stage(queries)
         if queries.fits_broadcast:
-            return Compared(_scan(_in_group_order(corpus), queries, kernel, schema), False)
+            return Compared(_scan(_in_group_order(corpus), queries, run, schema), False)
         corpus = stage(corpus)
     grouped = GROUPS in corpus.numbered.columns
     if corpus.fits_broadcast:
-        rows = _scan(rows_of(queries), corpus, lambda held, block, group: kernel(block, held, group), schema)
-        return Compared(rows, not grouped)
+        return Compared(_scan(rows_of(queries), corpus, lambda held, block: run(block, held), schema), not grouped)
+    block_rows = TILE_ROWS.get(corpus.numbered.sparkSession)
 
-    def run_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        sides = [tile[name].drop_null() for name in ("query", "entry")]
-        if all(map(len, sides)):
-            for found in kernel(*map(pa.Table.from_struct_array, sides), key[1].as_py() if grouped else None):
-                yield from found.to_batches()
+    def run_tile(_key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries, passing = _held_and_passing(batches)
+        for asked in _blocks(passing, block_rows):
+            yield from run(asked, entries)
 
     logging.getLogger(__name__).info("tiling %d queries against %d corpus rows", queries.count, corpus.count)
-    tiles = _grid_per_group(queries, corpus) if grouped else _grid(queries, corpus)
-    return Compared(tiles.groupBy(["tile", "group"] if grouped else "tile").applyInArrow(run_tile, schema), False)
+    tiles = _grid_per_bundle(queries, corpus) if grouped else _grid(queries, corpus)
+    return Compared(tiles.groupBy("tile").applyInArrow(run_tile, schema), False)
 
 
 def compare_with_itself(
@@ -110,77 +143,146 @@ def _in_group_order(corpus: DataFrame | Staged) -> DataFrame:
     return rows
 
 
-def _scan(large: DataFrame, small: Staged, kernel: Kernel, schema: StructType | str) -> DataFrame:
-    """Call kernel(small side, block of the large side, group) without shuffling the large side."""
+def _scan(
+    large: DataFrame,
+    small: Staged,
+    run: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Call run(small side, block of the large side) without shuffling the large side."""
     spark = large.sparkSession
     shared, block_rows = spark.sparkContext.broadcast(small.rows.toArrow().combine_chunks()), TILE_ROWS.get(spark)
 
     def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _by_group(shared.value)
         for block in _blocks(batches, block_rows):
-            for group, rows in _by_group(block).items():
-                if group in held:
-                    for found in kernel(held[group](), rows(), group):
-                        yield from found.to_batches()
+            yield from run(shared.value, block)
 
     return large.mapInArrow(run_blocks, schema)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    pending, count = [], 0
+    """The same rows in tables of `block_rows`, and one of the rest."""
+    pending, room = [], block_rows
     for batch in batches:
+        while len(batch) >= room:
+            block = pa.Table.from_batches([*pending, batch[:room]]).combine_chunks()
+            pending, batch, room = [], batch[room:], block_rows
+            yield block
         pending.append(batch)
-        count += batch.num_rows
-        if count >= block_rows:
-            yield pa.Table.from_batches(pending).combine_chunks()
-            pending, count = [], 0
-    if count:
+        room -= len(batch)
+    if room < block_rows:
         yield pa.Table.from_batches(pending).combine_chunks()
 
 
-def _by_group(table: pa.Table) -> dict[Any, Callable[[], pa.Table]]:
-    """For each group, a function that gathers its rows. A row of many groups is not copied up front."""
-    if GROUPS not in table.column_names:
-        return {None: lambda: table} if table.num_rows else {}
-    (rows, groups), plain = flatten_lists(table[GROUPS]), table.drop_columns(GROUPS)
-    return {group: lambda at=at: plain.take(rows[at]) for group, at in positions_by_value(groups).items()}
+def _held_and_passing(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
+    """A tile's corpus rows, which come first, and its queries as they arrive."""
+
+    def side(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
+        own = pa.RecordBatch.from_struct_array(batch[name])
+        return own.append_column(GROUPS, batch[GROUPS]) if GROUPS in batch.column_names else own
+
+    def passing(rest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rest:
+            if batch["query"].null_count:
+                raise RuntimeError("the corpus rows of a tile must come before its queries")
+            yield side(batch, "query")
+
+    held = []
+    for batch in batches:
+        count = batch["query"].null_count
+        held.append(side(batch[:count], "entry"))
+        if count < len(batch):
+            return pa.Table.from_batches(held).combine_chunks(), passing(chain([batch[count:]], batches))
+    return pa.Table.from_batches(held), iter(())
+
+
+def _meetings(queries: pa.Table, corpus: pa.Table) -> Iterator[Meeting]:
+    """One meeting for each group that both blocks have. A row of many groups is not copied up front."""
+    if not (len(queries) and len(corpus)):
+        return
+    if GROUPS not in corpus.column_names:
+        yield Meeting(np.arange(len(queries)), queries, corpus, None)
+        return
+    asking, filed = _positions_by_group(queries), _positions_by_group(corpus)
+    queries, corpus = queries.drop_columns(GROUPS), corpus.drop_columns(GROUPS)
+    for group, positions in asking.items():
+        if group in filed:
+            yield Meeting(positions, queries.take(positions), corpus.take(filed[group]), group)
+
+
+def _positions_by_group(block: pa.Table) -> dict[Any, np.ndarray]:
+    rows, groups = flatten_lists(block[GROUPS])
+    return {group: rows[at] for group, at in positions_by_value(groups).items()}
 
 
 def _grid(queries: Staged, corpus: Staged) -> DataFrame:
     """One task per tile, with blocks cut smaller until every core has work."""
     spark = queries.numbered.sparkSession
     counts = [queries.count, corpus.count]
-    blocks = [math.ceil(count / TILE_ROWS.get(spark)) for count in counts]
+    blocks = [math.ceil(count / TILE_ROWS.get(spark)) for count in (counts[0] / _QUERY_BLOCKS_PER_TASK, counts[1])]
     while math.prod(blocks) < 2 * spark.sparkContext.defaultParallelism:
         block_rows, side = max((counts[side] / blocks[side], side) for side in (0, 1))
         if block_rows < 2 * _LEAST_BLOCK_ROWS:
             break
-        blocks[side] *= 2
-    shape = {"query_blocks": F.lit(blocks[0]), "corpus_blocks": F.lit(blocks[1])}
-    tiles, count = _to_tiles(_both_sides(queries, corpus).withColumns(shape)), math.prod(blocks)
-    if count > _MOST_TASKS:
-        return tiles.repartition(_MOST_TASKS, "tile")
-    return tiles.withColumn("tile", F.col("tile").cast("int")).repartitionById(count, "tile")
+        blocks[side] += 1
+    shape = {"first_tile": F.lit(0), "query_blocks": F.lit(blocks[0]), "corpus_blocks": F.lit(blocks[1])}
+    return _to_tiles(_both_sides(queries, corpus).withColumns(shape), math.prod(blocks))
 
 
-def _grid_per_group(queries: Staged, corpus: Staged) -> DataFrame:
-    """One tile per ordinary group, and a grid of tiles for each crowded one."""
+def _grid_per_bundle(queries: Staged, corpus: Staged) -> DataFrame:
+    """One tile per ordinary bundle of groups, and a grid of tiles for each crowded one."""
     spark = queries.numbered.sparkSession
-    cores, total = spark.sparkContext.defaultParallelism, queries.count + corpus.count
-    block_rows = min(TILE_ROWS.get(spark), max(_LEAST_BLOCK_ROWS, total // cores))
-    rows = _both_sides(queries, corpus).withColumn("group", F.explode(GROUPS)).drop(GROUPS)
-    sizes = rows.groupBy("group").agg(
-        F.count_if("is_query").alias("query_rows"), F.count_if(~F.col("is_query")).alias("corpus_rows")
-    )
-    blocks = {f"{side}_blocks": F.ceil(F.col(f"{side}_rows") / block_rows) for side in ("query", "corpus")}
-    largest = sizes.orderBy(F.expr("query_rows + corpus_rows").desc()).limit(MOST_CROWDED_KEYS)
-    shapes = stage(largest.withColumns(blocks)).rows
-    copies = shapes.selectExpr("coalesce(sum(query_rows * corpus_blocks + corpus_rows * query_blocks), 0)").first()[0]
-    tasks = min(_MOST_TASKS, max(2 * cores, 2 * max(copies, total) // block_rows))
-
-    # A group that is not among the largest is a single tile.
-    shaped = rows.join(F.broadcast(shapes.select("group", *blocks)), "group", "left").fillna(1, list(blocks))
-    return _to_tiles(shaped.where("query_blocks > 0 AND corpus_blocks > 0")).repartition(tasks, "tile", "group")
+    cores, tile_rows = spark.sparkContext.defaultParallelism, TILE_ROWS.get(spark)
+    borders = _bundle_borders(corpus, min(tile_rows, max(_LEAST_BLOCK_ROWS, corpus.count // cores)))
+
+    def bundled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(GROUPS, _by_bundle(borders, rows.schema[GROUPS].dataType.simpleString()))
+
+    both = _both_sides(queries.transform(bundled), corpus.transform(bundled))
+    rows = both.select(*both.drop(GROUPS).columns, F.inline_outer(GROUPS))
+    sizes = rows.groupBy("bundle").agg(F.count_if("is_query"), F.count_if(~F.col("is_query"))).toArrow().drop_null()
+    bundle, query_rows, corpus_rows = (column.to_numpy() for column in sizes.columns)
+
+    corpus_blocks = -(-corpus_rows // tile_rows)
+    even_share = max(_LEAST_BLOCK_ROWS, query_rows @ corpus_blocks // (2 * cores))
+    query_blocks = -(-query_rows // min(even_share, _QUERY_BLOCKS_PER_TASK * tile_rows))
+    tiles = query_blocks * corpus_blocks
+    shape = {"first_tile": tiles.cumsum() - tiles, "query_blocks": query_blocks, "corpus_blocks": corpus_blocks}
+    shapes = spark.createDataFrame(pa.table({"bundle": bundle} | shape))
+    return _to_tiles(rows.join(F.broadcast(shapes), "bundle", "left").drop("bundle"), max(1, int(tiles.sum())))
+
+
+def _bundle_borders(corpus: Staged, bundle_rows: int) -> np.ndarray:
+    """The groups, in order, at which a new bundle begins, so that there is about one for each `bundle_rows` rows.
+
+    Only the largest groups are weighed. Any other belongs to the bundle between whose borders it lies.
+    """
+    sizes = corpus.rows.select(F.explode(GROUPS).alias("group")).groupBy("group").count()
+    largest = sizes.orderBy(F.desc("count")).limit(MOST_CROWDED_KEYS).toArrow().sort_by("group")
+    counts = largest["count"].to_pylist()
+    firsts, filled, capacity = [], 0, sum(counts) * bundle_rows / corpus.count
+    for position, count in enumerate(counts):
+        if filled and filled + count > capacity:
+            firsts.append(position)
+            filled = 0
+        filled += count
+    return largest["group"].to_numpy()[firsts]
+
+
+def _by_bundle(borders: np.ndarray, list_type: str) -> Column:
+    """The bundles that a row belongs to, each with the row's groups in it."""
+
+    @F.arrow_udf(f"array<struct<bundle: int, {GROUPS}: {list_type}>>")
+    def split(lists: pa.Array) -> pa.Array:
+        row, groups = flatten_lists(lists)
+        bundle = np.searchsorted(borders, groups.to_numpy(zero_copy_only=False), "right").astype(np.int32)
+        order = np.lexsort((bundle, row))
+        starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(bundle[order], prepend=-1))
+        members = pa.ListArray.from_arrays(np.append(starts, len(row)).astype(np.int32), groups.take(order))
+        parts = pa.StructArray.from_arrays([bundle[order[starts]], members], ["bundle", GROUPS])
+        return pa.ListArray.from_arrays(np.searchsorted(row[starts], np.arange(len(lists) + 1)).astype(np.int32), parts)
+
+    return split(GROUPS)
 
 
 def _both_sides(queries: Staged, corpus: Staged) -> DataFrame:
@@ -195,13 +297,20 @@ def _both_sides(queries: Staged, corpus: Staged) -> DataFrame:
     return folded(queries, "query").unionByName(folded(corpus, "entry"), allowMissingColumns=True)
 
 
-def _to_tiles(rows: DataFrame) -> DataFrame:
-    """Copy each query along its row of the grid, and each corpus entry down its column."""
+def _to_tiles(rows: DataFrame, count: int) -> DataFrame:
+    """Deal out `count` tiles: each corpus entry down its column of the grid, and then each query along its row."""
     tiles = f"""
         IF(is_query,
            sequence(pmod(hash({SERIAL}), query_blocks) * corpus_blocks,
                     (pmod(hash({SERIAL}), query_blocks) + 1) * corpus_blocks - 1),
            sequence(pmod(hash({SERIAL}), corpus_blocks), query_blocks * corpus_blocks - 1, corpus_blocks))
     """
-    wide = rows.withColumns({name: F.col(name).cast("bigint") for name in ("query_blocks", "corpus_blocks")})
-    return wide.withColumn("tile", F.explode(F.expr(tiles))).drop(SERIAL, "is_query", "query_blocks", "corpus_blocks")
+    shape = ("first_tile", "query_blocks", "corpus_blocks")
+    wide = rows.withColumns({name: F.col(name).cast("bigint") for name in shape})
+    copies = wide.withColumn("tile", F.explode(F.when(F.expr("query_blocks * corpus_blocks > 0"), F.expr(tiles))))
+    copies = copies.withColumn("tile", F.col("first_tile") + F.col("tile")).drop(SERIAL, *shape)
+    if count > _MOST_TASKS:
+        dealt = copies.repartition(_MOST_TASKS, "tile")
+    else:
+        dealt = copies.withColumn("tile", F.col("tile").cast("int")).repartitionById(count, "tile")
+    return dealt.sortWithinPartitions("tile", "is_query")

@@ -12,7 +12,7 @@ from shelflens.operators.components import connected_components
 from shelflens.operators.numbering import number_rows
 from shelflens.operators.skew import lookup, narrowed, with_keys_of
 from shelflens.operators.status import status_lists, status_pages
-from shelflens.operators.tiles import GROUPS, compare
+from shelflens.operators.tiles import GROUPS, compare, compare_blocks
 from shelflens.sources.staging import stage
 from shelflens.sources.tables import ShopData
 from tests.support.checks import AS_IF_HUGE, assert_rows, plan_of, rows_of, settings
@@ -96,6 +96,25 @@ def test_a_crowded_group_is_cut_into_tiles_in_which_each_pair_meets_once(spark):
     assert max(map(max, tiles)) < 2 * 48
 
 
+def test_a_query_of_many_groups_is_sent_once_per_bundle_of_them(spark):
+    corpus = spark.range(192).selectExpr("array(1.0F) AS embedding", f"array(id DIV 2) AS {GROUPS}")
+    queries = spark.range(80).selectExpr("array(1.0F) AS embedding", f"sequence(id, id + 15) AS {GROUPS}")
+
+    def measure(block, meetings):
+        yield pa.table({"sent": [len(block)], "pairs": [sum(len(one.queries) * len(one.entries) for one in meetings)]})
+
+    with settings(spark, AS_IF_HUGE):
+        sent, pairs = map(sum, zip(*rows_of(compare_blocks(queries, corpus, measure, "sent long, pairs long").rows)))
+    assert pairs == 80 * 16 * 2 and sent <= 2 * 80
+
+
+def test_sides_without_a_shared_group_never_meet(spark):
+    sides = [spark.range(60).selectExpr("array(1.0F) AS embedding", f"array({n}) AS {GROUPS}") for n in (1, 2)]
+    with settings(spark, AS_IF_HUGE):
+        assert tile_sizes(*sides) == []
+        assert tile_sizes(*(side.withColumn(GROUPS, F.slice(GROUPS, 1, 0)) for side in sides)) == []
+
+
 def test_rows_are_numbered_without_gaps_over_many_partitions(spark):
     with settings(spark, UNMERGED):
         numbered = number_rows(spark.range(500).selectExpr("-id * id AS key"), "key", "number")
