@@ -43,6 +43,12 @@ class Cells:
             centres = improve_centres(vectors.rows, centres)
         return cls(vectors.rows.sparkSession, centres)
 
+    @classmethod
+    def train_in_order(cls, vectors: Staged, count: int | None = None) -> Self:
+        """Like `train`, with near cells given near numbers, so that the cells around a vector are shuffled together."""
+        cells = cls.train(vectors, count)
+        return cls(vectors.rows.sparkSession, cells.centres[cells.order_in_space()]) if len(cells.centres) else cells
+
     def order_in_space(self) -> np.ndarray:
         """The cells' numbers, with near cells close together: halved again and again across their widest spread."""
         pending, order = [np.arange(max(1, len(self.centres)))], []

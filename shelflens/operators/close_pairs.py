@@ -22,15 +22,11 @@ from shelflens.functions.scoring import SCORE_STEP, Directions, Pairs, pairs_abo
 from shelflens.functions.vectors import is_zero
 from shelflens.operators.cells import Cells
 from shelflens.operators.components import merge_labels
-from shelflens.operators.tiles import GROUPS, compare, packed
+from shelflens.operators.tiles import GROUPS, Kernel, compare, packed
 from shelflens.sources.staging import Staged, stage
 
-# Group 2c brings the queries at home in cell c, or visiting it, to the corpus rows at home there.
-# Group 2c + 1 brings the queries at home to the corpus rows that visit.
-_AT_HOME = "array(2 * home)"
-_AT_HOME_AND_VISITING = "transform(array_prepend(near, home), cell -> 2 * cell)"
-_QUERY_GROUPS = f"array_append({_AT_HOME_AND_VISITING}, 2 * home + 1)"
-_CORPUS_GROUPS = f"concat({_AT_HOME}, transform(near, cell -> 2 * cell + 1))"
+# Groups are cells. Tasks hold the side that is at home, which is in one cell only, and the visitors stream past it.
+_AT_HOME, _VISITING, _AT_HOME_AND_VISITING = "array(home)", "near", "array_prepend(near, home)"
 
 
 def matches_above(
@@ -42,9 +38,8 @@ def matches_above(
     if not asked.fits_broadcast:
         entries = stage(entries)
         if not entries.fits_broadcast:
-            cells = Cells.train(entries)
-            asked = _grouped(_located(asked, cells, reach), _QUERY_GROUPS)
-            entries = _grouped(_located(entries, cells, reach), _CORPUS_GROUPS)
+            cells = Cells.train_in_order(entries)
+            asked, entries = (stage(_located(side, cells, reach)) for side in (asked, entries))
             centres = cells.shared
 
     def match(left: pa.Table, right: pa.Table, group: int | None) -> Iterator[pa.Table]:
@@ -52,7 +47,15 @@ def matches_above(
             yield pa.table({query_key: left["key"].take(row), corpus_key: right["key"].take(column), "score": score})
 
     schema = StructType([queries.schema[query_key], corpus.schema[corpus_key]]).add("score", "double")
-    return compare(asked, entries, match, schema).rows
+    if centres is None:
+        return compare(asked, entries, match, schema).rows
+
+    def visits(visitors: Staged, groups: str, hosts: Staged, kernel: Kernel) -> DataFrame:
+        at_home = hosts.transform(lambda rows: _grouped(rows, _AT_HOME))
+        return compare(visitors.transform(lambda rows: _grouped(rows, groups)), at_home, kernel, schema).rows
+
+    returned = visits(entries, _VISITING, asked, lambda right, left, cell: match(left, right, cell))
+    return visits(asked, _AT_HOME_AND_VISITING, entries, match).union(returned)
 
 
 def close_pairs(items: DataFrame, key: str, threshold: float, thoroughness: float = 1.0) -> DataFrame:
@@ -66,7 +69,7 @@ def close_pairs(items: DataFrame, key: str, threshold: float, thoroughness: floa
     def pair_up(left: pa.Table, right: pa.Table, group: int | None) -> Iterator[pa.Table]:
         keys = pa.concat_arrays([*left["key"].chunks, *right["key"].chunks])
         order = np.unique(keys.to_numpy(zero_copy_only=False), return_inverse=True)[1]
-        visiting = np.zeros(len(left), bool) if group is None else left["home"].to_numpy() != group // 2
+        visiting = np.zeros(len(left), bool) if group is None else left["home"].to_numpy() != group
         for row, column, score in _own_pairs(left, right, group, centres, threshold):
             column = column + len(left)
             # Items that share a home meet both ways, and each meets itself.
@@ -120,7 +123,7 @@ def _facing(items: Staged, reach: float, always_cells: bool) -> tuple[DataFrame,
     """The two sides for comparing `items` with themselves, and the centres if cells are worth learning."""
     if items.fits_broadcast and not always_cells:
         return items.rows, items, None
-    cells = Cells.train(items)
+    cells = Cells.train_in_order(items)
     located = stage(_located(items, cells, reach)).rows
     return _grouped(located, _AT_HOME_AND_VISITING), _grouped(located, _AT_HOME), cells.shared
 
@@ -147,5 +150,5 @@ def _own_pairs(
             for at in (straddling[some] for some in slabs(len(straddling))):
                 midpoints = queries.exact[row[at]] + corpus.exact[column[at]]
                 towards_low = (midpoints * (centres.value[low[at]] - centres.value[high[at]])).sum(axis=1)
-                own[at] = np.where(towards_low >= 0, low[at], high[at]) == group // 2
+                own[at] = np.where(towards_low >= 0, low[at], high[at]) == group
         yield row[own], column[own], score[own]
