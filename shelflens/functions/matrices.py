@@ -68,7 +68,14 @@ def value_ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def row_ids(matrix: np.ndarray) -> np.ndarray:
     """Equal numbers for equal matrix rows, counting from 0 in order of first appearance."""
-    return value_ids(to_bytes(matrix))
+    rows = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
+    # Sorting positions brings equal rows together without a copy of the matrix, which a hash table would hold.
+    order, differs = np.argsort(rows), np.zeros(len(rows), bool)
+    for some in slabs(len(rows) - 1):
+        differs[1:][some] = rows[order[1:][some]] != rows[order[:-1][some]]
+    ids = np.empty(len(rows), np.int64)
+    ids[order] = differs.cumsum()
+    return value_ids(pa.array(ids))
 
 
 def positions_by_value(column: pa.Array | pa.ChunkedArray) -> dict:

@@ -9,7 +9,7 @@ from itertools import product
 
 import numpy as np
 
-from shelflens.functions.matrices import place_in_run, slabs, unit_rows
+from shelflens.functions.matrices import place_in_run, slabs
 from shelflens.functions.vectors import SCORE_DECIMALS
 
 SCORE_STEP = 10.0**-SCORE_DECIMALS
@@ -26,16 +26,28 @@ _LARGE_OWNER = 32
 
 
 class Directions:
-    """The vectors of one side of a tile at length 1, in both precisions."""
+    """The vectors of one side of a tile at length 1: the given `rows` of `matrix`, or all.
 
-    def __init__(self, matrix: np.ndarray):
-        self.exact = unit_rows(matrix)
-        self.rough = self.exact.astype(np.float32)
+    Only single precision is held. Double precision is worked out for the few rows that need it.
+    """
+
+    def __init__(self, matrix: np.ndarray, rows: np.ndarray | None = None):
+        self.matrix, self.rows = matrix, np.arange(len(matrix)) if rows is None else rows
+        self.rough = np.empty((len(self), matrix.shape[1]), np.float32)
+        self.lengths = np.empty(len(self))
+        for some in slabs(len(self)):
+            vectors = matrix[self.rows[some]].astype(np.float64)
+            lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+            self.lengths[some] = np.where(lengths > 0, lengths, 1)
+            self.rough[some] = vectors / self.lengths[some, None]
         # More than a rough score can differ from the exact one after rounding.
         self.margin = (matrix.shape[1] + 4) * 2.0**-24 + SCORE_STEP
 
     def __len__(self) -> int:
-        return len(self.exact)
+        return len(self.rows)
+
+    def exact(self, rows: slice | np.ndarray) -> np.ndarray:
+        return self.matrix[self.rows[rows]] / self.lengths[rows, None]
 
 
 def rounded(cosines: np.ndarray) -> np.ndarray:
@@ -50,7 +62,7 @@ def pairs_above(queries: Directions, corpus: Directions, threshold: float) -> It
     for rows in slabs(len(queries), _SLAB_ROWS):
         for columns in slabs(len(corpus), _SLAB_COLUMNS):
             live, close = _reaching(queries.rough[rows] @ corpus.rough[columns].T, floor[rows])
-            row, column, score = _rescore(queries.exact[rows], corpus.exact[columns], live, close)
+            row, column, score = _rescore(queries, rows, corpus, columns, live, close)
             keep = score >= threshold
             if keep.any():
                 yield row[keep] + rows.start, column[keep] + columns.start, score[keep]
@@ -102,7 +114,7 @@ class _BestOfSlab:
     def __init__(
         self, queries: Directions, rows: slice, corpus: Directions, k: np.ndarray, owner: np.ndarray, least: np.ndarray
     ):
-        self.queries, self.rows, self.corpus, self.k, self.owner = queries.exact[rows], rows, corpus, k, owner
+        self.queries, self.rows, self.corpus, self.k, self.owner = queries, rows, corpus, k, owner
         self.found, self.unmerged, self.floor = [], 0, np.float32(least - corpus.margin)
 
     def offer(self, rough: np.ndarray, columns: slice) -> None:
@@ -115,7 +127,7 @@ class _BestOfSlab:
             _keep_peaks_of_large_owners(rough, starts, 2 * margin)
             self.floor = np.maximum(self.floor, _reached_by(k, rough, starts) - 2 * margin)
             live, close = _reaching(rough, self.floor)
-        row, column, score = _rescore(self.queries, self.corpus.exact[columns], live, close)
+        row, column, score = _rescore(self.queries, self.rows, self.corpus, columns, live, close)
         self.found.append((row, column + columns.start, score))
         self.unmerged += len(row)
         if self.unmerged > k.sum():
@@ -150,16 +162,19 @@ def _reached_by(k: np.ndarray, rough: np.ndarray, starts: np.ndarray) -> np.ndar
     return np.where(k <= len(starts), peaks[np.arange(len(k)), -np.minimum(k, len(starts))], -np.inf)
 
 
-def _rescore(queries: np.ndarray, corpus: np.ndarray, live: np.ndarray, close: np.ndarray) -> Pairs:
-    """The exact scores of the pairs that `_reaching` has found."""
-    row, column = np.divmod(np.flatnonzero(close), len(corpus))
+def _rescore(
+    queries: Directions, rows: slice, corpus: Directions, columns: slice, live: np.ndarray, close: np.ndarray
+) -> Pairs:
+    """The exact scores of the pairs that `_reaching` has found among `rows` and `columns`."""
+    row, column = np.divmod(np.flatnonzero(close), close.shape[1])
     row = live[row]
-    if len(row) > len(queries) * len(corpus) // 32:
-        return row, column, rounded((queries @ corpus.T)[row, column])
-    cosines = np.empty(len(row))
+    if len(row) > (rows.stop - rows.start) * close.shape[1] // 32:
+        return row, column, rounded((queries.exact(rows) @ corpus.exact(columns).T)[row, column])
+    cosines, asked, entry = np.empty(len(row)), row + rows.start, column + columns.start
     for some in slabs(len(row), _PAIRS_AT_ONCE):
-        cosines[some] = np.einsum("ij,ij->i", queries[row[some]], corpus[column[some]])
-    return row, column, rounded(cosines)
+        left, right = queries.matrix[queries.rows[asked[some]]], corpus.matrix[corpus.rows[entry[some]]]
+        cosines[some] = np.einsum("ij,ij->i", left.astype(np.float64), right.astype(np.float64))
+    return row, column, rounded(cosines / queries.lengths[asked] / corpus.lengths[entry])
 
 
 def _keep_best(found: list[Pairs], k: np.ndarray, owner: np.ndarray) -> Pairs:

@@ -148,7 +148,7 @@ def _own_pairs(
             low, high = np.sort([left["home"].to_numpy()[row], right["home"].to_numpy()[column]], axis=0)
             straddling = np.flatnonzero(low != high)
             for at in (straddling[some] for some in slabs(len(straddling))):
-                midpoints = queries.exact[row[at]] + corpus.exact[column[at]]
+                midpoints = queries.exact(row[at]) + corpus.exact(column[at])
                 towards_low = (midpoints * (centres.value[low[at]] - centres.value[high[at]])).sum(axis=1)
                 own[at] = np.where(towards_low >= 0, low[at], high[at]) == group
         yield row[own], column[own], score[own]

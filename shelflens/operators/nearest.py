@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -218,7 +219,7 @@ class _Search:
         # Equal queries are searched once, as deep as the largest k among them.
         matrix, k = to_matrix(asked[_VECTOR]), asked[_K].to_numpy()
         same = np.arange(len(k)) if self.alike_from is not None else row_ids(matrix)
-        directions = Directions(matrix[np.unique(same, return_index=True)[1]])
+        directions = Directions(matrix, np.unique(same, return_index=True)[1])
         depth = np.zeros(len(directions), np.int64)
         np.maximum.at(depth, same, k)
         least = np.ones(len(directions))
@@ -227,8 +228,8 @@ class _Search:
 
         for shelf in shelves:
             vectors, owner = self.decode(shelf[_VECTOR]), value_ids(shelf[self.owner])
-            useful = _useful_copies(vectors, owner, depth.max())
-            candidates = Directions(vectors[useful])
+            useful = _useful_copies(row_ids(vectors), owner, depth.max())
+            candidates = Directions(vectors, useful)
             veto = self._veto(asked, candidates)
             row, column, score = best_pairs(directions, candidates, depth, owner[useful], veto, least)
 
@@ -243,22 +244,24 @@ class _Search:
     def _search_both_ways(self, blocks: list[pa.Table]) -> Iterator[pa.Table]:
         """The hits within one block, or those of two blocks in each other."""
         (key,), k = self.query_keys, self.deepest
-        blocks = [block.sort_by(key) for block in blocks]
+        orders = [pc.sort_indices(block[key]).to_numpy().astype(np.int64) for block in blocks]
         vectors = [to_matrix(block[_VECTOR]) for block in blocks]
-        useful = [_useful_copies(matrix, np.arange(len(matrix)), k) for matrix in vectors]
-        first, *second = (Directions(matrix[rows]) for matrix, rows in zip(vectors, useful))
+        copies = [row_ids(matrix)[order] for matrix, order in zip(vectors, orders)]
+        useful = [_useful_copies(same, np.arange(len(same)), k) for same in copies]
+        first, *second = (Directions(matrix, order[rows]) for matrix, order, rows in zip(vectors, orders, useful))
         if second:
             found = mutual_best_pairs(first, *second, k)
         else:
             found = [best_pairs(first, first, np.full(len(first), k), np.arange(len(first)))]
         for side, (_, column, score) in enumerate(found):
             # Every row gets the hits of the first that equals it.
-            same, depth = row_ids(vectors[side]), min(k, len(useful[side - 1]))
+            same, depth = copies[side], min(k, len(useful[side - 1]))
             searched = np.searchsorted(useful[side], np.unique(same, return_index=True)[1])[same]
-            hit = (depth * searched[:, None] + np.arange(depth)).ravel()
-            asked = blocks[side].select([key, _K]).take(np.arange(len(same)).repeat(depth))
-            others = blocks[side - 1][key].take(useful[side - 1][column[hit]])
-            yield pa.table({key: asked[key], self.corpus_key: others, _K: asked[_K], "score": score[hit]})
+            for rows in slabs(len(same)):
+                hit = (depth * searched[rows, None] + np.arange(depth)).ravel()
+                asked = blocks[side].select([key, _K]).take(orders[side][rows].repeat(depth))
+                others = blocks[side - 1][key].take(orders[side - 1][useful[side - 1][column[hit]]])
+                yield pa.table({key: asked[key], self.corpus_key: others, _K: asked[_K], "score": score[hit]})
 
     def _veto(self, asked: pa.Table, candidates: Directions) -> Callable[[slice, slice], np.ndarray] | None:
         if self.alike_from is None:
@@ -268,7 +271,7 @@ class _Search:
 
         def too_alike(rows: slice, columns: slice) -> np.ndarray:
             query, avoided = flatten_lists(asked[_AVOID][rows])
-            alike, place = unit_rows(to_matrix(avoided)) @ candidates.exact[columns].T >= least, place_in_run(query)
+            alike, place = unit_rows(to_matrix(avoided)) @ candidates.exact(columns).T >= least, place_in_run(query)
             vetoed = alike[place == 0]
             for later in range(1, place.max() + 1):
                 vetoed[query[place == later]] |= alike[place == later]
@@ -277,9 +280,8 @@ class _Search:
         return too_alike
 
 
-def _useful_copies(vectors: np.ndarray, owner: np.ndarray, k: int) -> np.ndarray:
-    """The rows that can be hits. Equal vectors tie for every query, so only their first k owners can."""
-    same = row_ids(vectors)
+def _useful_copies(same: np.ndarray, owner: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can be hits. Rows of the `same` vector tie for every query, so only their first k owners can."""
     order = np.argsort(same, kind="stable")
     order = order[(np.diff(same[order], prepend=-1) != 0) | (np.diff(owner[order], prepend=-1) != 0)]
     return np.sort(order[place_in_run(same[order]) < k])

@@ -9,7 +9,10 @@ consecutive groups, once per bundle and not once per group. A bundle too large f
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import wraps
+from inspect import signature
 from itertools import chain
 from typing import Any, NamedTuple
 
@@ -96,7 +99,7 @@ def compare_blocks(
 
     logging.getLogger(__name__).info("tiling %d queries against %d corpus rows", queries.count, corpus.count)
     tiles = _grid_per_bundle(queries, corpus) if grouped else _grid(queries, corpus)
-    return Compared(tiles.groupBy("tile").applyInArrow(run_tile, schema), False)
+    return Compared(tiles.groupBy("tile").applyInArrow(_releasing(run_tile), schema), False)
 
 
 def compare_with_itself(
@@ -105,8 +108,11 @@ def compare_with_itself(
     """Run `kernel` once on each block of `items` and once on each pair of blocks, which is half of a full grid."""
 
     def run_tile(_key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        for found in kernel([tile.take(rows) for rows in positions_by_value(tile["_block"]).values()]):
+        parts = defaultdict(list)
+        for batch in batches:
+            for block, rows in positions_by_value(batch["_block"]).items():
+                parts[block].append(batch.take(rows))
+        for found in kernel([pa.Table.from_batches(parts.pop(block)).combine_chunks() for block in list(parts)]):
             yield from found.to_batches()
 
     blocks = math.ceil(items.count / TILE_ROWS.get(items.numbered.sparkSession))
@@ -114,7 +120,7 @@ def compare_with_itself(
     number = "greatest(_block, other) * (greatest(_block, other) + 1) DIV 2 + least(_block, other)"
     tiles = dealt.withColumn("_tile", F.explode(F.expr(f"transform(sequence(0, {blocks - 1}), other -> {number})")))
     tasks = min(blocks * (blocks + 1) // 2, _MOST_TASKS)
-    return tiles.repartition(tasks, "_tile").groupBy("_tile").applyInArrow(run_tile, schema)
+    return tiles.repartition(tasks, "_tile").groupBy("_tile").applyInArrow(_releasing(run_tile), schema)
 
 
 def packed(rows: DataFrame) -> DataFrame:
@@ -132,6 +138,19 @@ def packed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("embedding", pack("embedding"))
 
 
+def _releasing(work: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Hand freed memory back after `work`. Spark keeps idle Python workers, which would else stay at their peak."""
+
+    @wraps(work)
+    def released(*arguments: Any) -> Iterator[pa.RecordBatch]:
+        yield from work(*arguments)
+        pa.default_memory_pool().release_unused()
+
+    # Spark counts a function's parameters to decide what it is given.
+    released.__signature__ = signature(work)
+    return released
+
+
 def _in_group_order(corpus: DataFrame | Staged) -> DataFrame:
     """Sort a large staged corpus by group, as a block would else hold only a few rows of each of very many groups.
 
@@ -157,7 +176,7 @@ def _scan(
         for block in _blocks(batches, block_rows):
             yield from run(shared.value, block)
 
-    return large.mapInArrow(run_blocks, schema)
+    return large.mapInArrow(_releasing(run_blocks), schema)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
