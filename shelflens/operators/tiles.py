@@ -13,7 +13,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import wraps
 from inspect import signature
-from itertools import chain
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ Kernel = Callable[[pa.Table, pa.Table, Any], Iterator[pa.Table]]
 
 _LEAST_BLOCK_ROWS = 2048
 _QUERY_BLOCKS_PER_TASK = 4
+# A kernel makes several copies of what it is given, so a tile is handed to it in pieces.
+_ROWS_AT_ONCE = 16_384
 _MOST_TASKS = 200_000
 
 
@@ -78,8 +81,8 @@ def compare_blocks(
 ) -> Compared:
     """Like `compare`, for a kernel that carries what it has learnt about a query from one meeting to the next."""
 
-    def run(asked: pa.Table, entries: pa.Table) -> Iterator[pa.RecordBatch]:
-        for found in kernel(asked, _meetings(asked, entries)):
+    def run(asked: pa.Table, *pieces: pa.Table) -> Iterator[pa.RecordBatch]:
+        for found in kernel(asked, _meetings(asked, pieces)):
             yield from found.to_batches()
 
     if not (isinstance(corpus, Staged) and corpus.fits_broadcast):
@@ -90,12 +93,19 @@ def compare_blocks(
     grouped = GROUPS in corpus.numbered.columns
     if corpus.fits_broadcast:
         return Compared(_scan(rows_of(queries), corpus, lambda held, block: run(block, held), schema), not grouped)
-    block_rows = TILE_ROWS.get(corpus.numbered.sparkSession)
+    block_rows = min(_ROWS_AT_ONCE, TILE_ROWS.get(corpus.numbered.sparkSession))
 
     def run_tile(_key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, passing = _held_and_passing(batches)
-        for asked in _blocks(passing, block_rows):
-            yield from run(asked, entries)
+        pieces = []
+        for turn, (name, sides) in enumerate(groupby(_unfolded(batches), itemgetter(0))):
+            blocks = _blocks(map(itemgetter(1), sides), block_rows)
+            if name == "query":
+                for asked in blocks:
+                    yield from run(asked, *pieces)
+            elif turn:
+                raise RuntimeError("the corpus rows of a tile must come before its queries")
+            else:
+                pieces = list(blocks)
 
     logging.getLogger(__name__).info("tiling %d queries against %d corpus rows", queries.count, corpus.count)
     tiles = _grid_per_bundle(queries, corpus) if grouped else _grid(queries, corpus)
@@ -193,45 +203,33 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.T
         yield pa.Table.from_batches(pending).combine_chunks()
 
 
-def _held_and_passing(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
-    """A tile's corpus rows, which come first, and its queries as they arrive."""
-
-    def side(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
-        own = pa.RecordBatch.from_struct_array(batch[name])
-        return own.append_column(GROUPS, batch[GROUPS]) if GROUPS in batch.column_names else own
-
-    def passing(rest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rest:
-            if batch["query"].null_count:
-                raise RuntimeError("the corpus rows of a tile must come before its queries")
-            yield side(batch, "query")
-
-    held = []
+def _unfolded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """A tile's rows as they arrive, under the name of their side and with that side's own columns."""
     for batch in batches:
-        count = batch["query"].null_count
-        held.append(side(batch[:count], "entry"))
-        if count < len(batch):
-            return pa.Table.from_batches(held).combine_chunks(), passing(chain([batch[count:]], batches))
-    return pa.Table.from_batches(held), iter(())
-
-
-def _meetings(queries: pa.Table, corpus: pa.Table) -> Iterator[Meeting]:
-    """One meeting for each group that both blocks have. A row of many groups is not copied up front."""
-    if not (len(queries) and len(corpus)):
-        return
-    if GROUPS not in corpus.column_names:
-        yield Meeting(np.arange(len(queries)), queries, corpus, None)
-        return
-    asking, filed = _positions_by_group(queries), _positions_by_group(corpus)
-    queries, corpus = queries.drop_columns(GROUPS), corpus.drop_columns(GROUPS)
-    for group, positions in asking.items():
-        if group in filed:
-            yield Meeting(positions, queries.take(positions), corpus.take(filed[group]), group)
-
-
-def _positions_by_group(block: pa.Table) -> dict[Any, np.ndarray]:
+        for name in ("entry", "query"):
+            rows = batch.filter(batch[name].is_valid()) if batch[name].null_count else batch
+            if len(rows):
+                own = pa.RecordBatch.from_struct_array(rows[name])
+                yield name, own.append_column(GROUPS, rows[GROUPS]) if GROUPS in rows.column_names else own
+
+
+def _meetings(queries: pa.Table, pieces: tuple[pa.Table, ...]) -> Iterator[Meeting]:
+    """One meeting per piece of the corpus and group that it shares. A row of many groups is not copied up front."""
+    asking, queries = _by_group(queries)
+    for piece in pieces:
+        filed, entries = _by_group(piece)
+        for group, rows in filed.items():
+            if group in asking:
+                sides = (queries, entries) if group is None else (queries.take(asking[group]), entries.take(rows))
+                yield Meeting(asking[group], *sides, group)
+
+
+def _by_group(block: pa.Table) -> tuple[dict[Any, np.ndarray], pa.Table]:
+    """The positions of each group's rows, and the rows without their groups."""
+    if GROUPS not in block.column_names:
+        return {None: np.arange(len(block))} if len(block) else {}, block
     rows, groups = flatten_lists(block[GROUPS])
-    return {group: rows[at] for group, at in positions_by_value(groups).items()}
+    return {group: rows[at] for group, at in positions_by_value(groups).items()}, block.drop_columns(GROUPS)
 
 
 def _grid(queries: Staged, corpus: Staged) -> DataFrame:
@@ -332,4 +330,6 @@ def _to_tiles(rows: DataFrame, count: int) -> DataFrame:
         dealt = copies.repartition(_MOST_TASKS, "tile")
     else:
         dealt = copies.withColumn("tile", F.col("tile").cast("int")).repartitionById(count, "tile")
-    return dealt.sortWithinPartitions("tile", "is_query")
+    # In the order of its groups, the corpus is cut into pieces that each hold few of them.
+    by_group = [F.when(~F.col("is_query"), F.get(GROUPS, 0))] if GROUPS in rows.columns else []
+    return dealt.sortWithinPartitions("tile", "is_query", *by_group)
