@@ -180,7 +180,8 @@ def _scan(
 ) -> DataFrame:
     """Call run(small side, block of the large side) without shuffling the large side."""
     spark = large.sparkSession
-    shared, block_rows = spark.sparkContext.broadcast(small.rows.toArrow().combine_chunks()), TILE_ROWS.get(spark)
+    shared = spark.sparkContext.broadcast(small.rows.toArrow().combine_chunks())
+    block_rows = min(_ROWS_AT_ONCE, TILE_ROWS.get(spark))
 
     def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, block_rows):

@@ -115,6 +115,12 @@ def test_a_full_tile_reaches_the_kernel_in_pieces(spark):
     assert sum(queries * corpus for queries, corpus in tiles) == 600_000 and max(map(max, tiles)) <= 16_384
 
 
+def test_a_long_partition_passes_a_broadcast_side_in_pieces(spark):
+    rows = spark.range(60_000, numPartitions=1).selectExpr("array(1.0F) AS embedding")
+    tiles = tile_sizes(rows.limit(10), rows)
+    assert sum(queries * corpus for queries, corpus in tiles) == 600_000 and max(map(max, tiles)) <= 16_384
+
+
 def test_sides_without_a_shared_group_never_meet(spark):
     sides = [spark.range(60).selectExpr("array(1.0F) AS embedding", f"array({n}) AS {GROUPS}") for n in (1, 2)]
     with settings(spark, AS_IF_HUGE):
