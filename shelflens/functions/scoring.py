@@ -68,6 +68,25 @@ def pairs_above(queries: Directions, corpus: Directions, threshold: float) -> It
                 yield row[keep] + rows.start, column[keep] + columns.start, score[keep]
 
 
+def rows_ahead(
+    queries: Directions, corpus: Directions, score: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> np.ndarray:
+    """For each query, the corpus rows up to `before` that reach its `score`, plus those from `after` that beat it."""
+    low, high = np.float32(score - corpus.margin), np.float32(score + corpus.margin)
+    ahead = np.zeros(len(queries), np.int64)
+    for rows, columns in product(slabs(len(queries), _SLAB_ROWS), slabs(len(corpus), _SLAB_COLUMNS)):
+        rough = queries.rough[rows] @ corpus.rough[columns].T
+        above = rough > high[rows, None]
+        ahead[rows] += np.bitwise_count(np.packbits(above, axis=1)).sum(axis=1, dtype=np.uint16)
+        close = (rough >= low[rows, None]) ^ above
+        row, column, exact = _rescore(queries, rows, corpus, columns, np.arange(len(rough)), close)
+        row, column = row + rows.start, column + columns.start
+        earlier = (column < before[row]) & (exact >= score[row] - SCORE_STEP / 2)
+        later = (column >= after[row]) & (exact >= score[row] + SCORE_STEP / 2)
+        np.add.at(ahead, row[earlier | later], 1)
+    return ahead
+
+
 def best_pairs(
     queries: Directions,
     corpus: Directions,

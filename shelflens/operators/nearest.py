@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,11 @@ from shelflens.functions.matrices import (
     unit_rows,
     value_ids,
 )
-from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, mutual_best_pairs
+from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, mutual_best_pairs, rows_ahead
 from shelflens.functions.vectors import fingerprint
 from shelflens.operators.pruning import FLOOR, pruned
 from shelflens.operators.skew import lookup
-from shelflens.operators.tiles import GROUPS, Meeting, compare, compare_blocks, compare_with_itself
+from shelflens.operators.tiles import GROUPS, Meeting, compare_blocks, compare_with_itself
 from shelflens.sources.staging import Staged, rows_of, stage
 
 DEFAULT_K = 3
@@ -121,26 +120,21 @@ def place_of_target(queries: DataFrame, corpus: Staged, corpus_key: str = "path"
     """
     carried = queries.drop(_VECTOR, "target", "target_score").schema
 
-    def count_ahead(asked: pa.Table, entries: pa.Table, _group: Any) -> Iterator[pa.Table]:
-        entries = entries.sort_by(corpus_key)
-        keys, targets = entries[corpus_key].to_numpy(), asked["target"].to_numpy()
-        before, after = np.searchsorted(keys, targets, "left"), np.searchsorted(keys, targets, "right")
-        # Rows before the target are ahead from an equal score on, rows after it from the next higher score.
-        equal = asked["target_score"].to_numpy() - SCORE_STEP / 2
-        left, right = to_matrix(asked[_VECTOR]), unit_rows(to_matrix(entries[_VECTOR]))
-        ahead, columns = np.zeros(len(left), np.int64), np.arange(len(right))
-        for rows in slabs(len(left), max(1, _SCORES_AT_ONCE // len(right))):
-            cosines, least = unit_rows(left[rows]) @ right.T, equal[rows, None]
-            earlier = (columns < before[rows, None]) & (cosines >= least)
-            later = (columns >= after[rows, None]) & (cosines >= least + SCORE_STEP)
-            ahead[rows] = np.count_nonzero(earlier | later, axis=1)
-        yield asked.select(carried.names).append_column("ahead", pa.array(ahead))
+    def count_ahead(block: pa.Table, meetings: Iterator[Meeting]) -> Iterator[pa.Table]:
+        ahead = np.zeros(len(block), np.int64)
+        for positions, asked, entries, _ in meetings:
+            entries = entries.sort_by(corpus_key)
+            keys, targets = entries[corpus_key].to_numpy(), asked["target"].to_numpy()
+            before, after = np.searchsorted(keys, targets, "left"), np.searchsorted(keys, targets, "right")
+            sides = (Directions(to_matrix(side[_VECTOR])) for side in (asked, entries))
+            ahead[positions] += rows_ahead(*sides, asked["target_score"].to_numpy(), before, after)
+        yield block.select(carried.names).append_column("ahead", pa.array(ahead))
 
     def with_floor(asked: Staged, _corpus: Staged) -> DataFrame:
         return asked.rows.withColumn(FLOOR, F.col("target_score"))
 
     schema = StructType(list(carried)).add("ahead", "long")
-    counts = compare(*pruned(stage(queries), corpus, with_floor), count_ahead, schema).rows
+    counts = compare_blocks(*pruned(stage(queries), corpus, with_floor), count_ahead, schema).rows
     return counts.groupBy(*carried.names).agg((F.sum("ahead") + 1).alias("rank"))
 
 

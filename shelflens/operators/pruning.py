@@ -61,7 +61,7 @@ class _Cones:
         n_cells = cell_count(corpus.count)
         share = min(1.0, n_cells * _ROWS_PER_CONE / corpus.count)
         sample = stage(corpus.rows.select("embedding").sample(share, seed=0))
-        self.cells = Cells.train(sample, n_cells)
+        self.cells = Cells.train_in_order(sample, n_cells)
         closeness = self.cells.from_cosines("float", lambda cosines, *_: pa.array(cosines.max(axis=1)))
         placed = sample.rows.select(self.cells.home().alias("cell"), closeness.alias("cosine"))
         rim = F.expr("coalesce(min(cosine) FILTER (WHERE cosine > 0), 1)")

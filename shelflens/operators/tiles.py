@@ -36,7 +36,8 @@ GROUPS = "groups"
 Kernel = Callable[[pa.Table, pa.Table, Any], Iterator[pa.Table]]
 
 _LEAST_BLOCK_ROWS = 2048
-_QUERY_BLOCKS_PER_TASK = 4
+# A task takes up to this many times TILE_ROWS of queries, and of corpus rows that are a fraction of a wide one.
+_BLOCKS_PER_TASK, _WIDE_ROW_BYTES = 4, 1024
 # A kernel makes several copies of what it is given, so a tile is handed to it in pieces.
 _ROWS_AT_ONCE = 16_384
 _MOST_TASKS = 200_000
@@ -236,12 +237,14 @@ def _by_group(block: pa.Table) -> tuple[dict[Any, np.ndarray], pa.Table]:
 def _grid(queries: Staged, corpus: Staged) -> DataFrame:
     """One task per tile, with blocks cut smaller until every core has work."""
     spark = queries.numbered.sparkSession
-    counts = [queries.count, corpus.count]
-    blocks = [math.ceil(count / TILE_ROWS.get(spark)) for count in (counts[0] / _QUERY_BLOCKS_PER_TASK, counts[1])]
+    counts, sizes = [queries.count, corpus.count], [queries.size, corpus.size]
+    per_task = [_BLOCKS_PER_TASK, min(_BLOCKS_PER_TASK, max(1, _WIDE_ROW_BYTES * corpus.count / corpus.size))]
+    blocks = [math.ceil(count / (TILE_ROWS.get(spark) * times)) for count, times in zip(counts, per_task)]
     while math.prod(blocks) < 2 * spark.sparkContext.defaultParallelism:
-        block_rows, side = max((counts[side] / blocks[side], side) for side in (0, 1))
-        if block_rows < 2 * _LEAST_BLOCK_ROWS:
+        divisible = [side for side in (0, 1) if counts[side] / blocks[side] >= 2 * _LEAST_BLOCK_ROWS]
+        if not divisible:
             break
+        side = max(divisible, key=lambda side: sizes[side] / blocks[side])
         blocks[side] += 1
     shape = {"first_tile": F.lit(0), "query_blocks": F.lit(blocks[0]), "corpus_blocks": F.lit(blocks[1])}
     return _to_tiles(_both_sides(queries, corpus).withColumns(shape), math.prod(blocks))
@@ -263,7 +266,7 @@ def _grid_per_bundle(queries: Staged, corpus: Staged) -> DataFrame:
 
     corpus_blocks = -(-corpus_rows // tile_rows)
     even_share = max(_LEAST_BLOCK_ROWS, query_rows @ corpus_blocks // (2 * cores))
-    query_blocks = -(-query_rows // min(even_share, _QUERY_BLOCKS_PER_TASK * tile_rows))
+    query_blocks = -(-query_rows // min(even_share, _BLOCKS_PER_TASK * tile_rows))
     tiles = query_blocks * corpus_blocks
     shape = {"first_tile": tiles.cumsum() - tiles, "query_blocks": query_blocks, "corpus_blocks": corpus_blocks}
     shapes = spark.createDataFrame(pa.table({"bundle": bundle} | shape))

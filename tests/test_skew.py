@@ -121,6 +121,13 @@ def test_a_long_partition_passes_a_broadcast_side_in_pieces(spark):
     assert sum(queries * corpus for queries, corpus in tiles) == 600_000 and max(map(max, tiles)) <= 16_384
 
 
+def test_narrow_rows_are_copied_to_fewer_tiles(spark):
+    rows = spark.range(384).selectExpr("array(1.0F) AS embedding")
+    with settings(spark, AS_IF_HUGE):
+        sent = compare_blocks(rows, rows, lambda block, _: [pa.table({"sent": [len(block)]})], "sent long").rows
+        assert sum(count for (count,) in rows_of(sent)) == 2 * 384
+
+
 def test_sides_without_a_shared_group_never_meet(spark):
     sides = [spark.range(60).selectExpr("array(1.0F) AS embedding", f"array({n}) AS {GROUPS}") for n in (1, 2)]
     with settings(spark, AS_IF_HUGE):
