@@ -1,6 +1,6 @@
 """Encoding texts to BPE token ids and back.
 
-The ids come from `PrefixEncoder`. The tokenizer file supplies the vocabulary and merges, and its own normalizer and
+The ids come from `prefix_bpe`. The tokenizer file supplies the vocabulary and merges, and its own normalizer and
 pre-tokenizer cut a text into words, so that every Unicode detail agrees with what the vocabulary was made for.
 """
 
@@ -10,21 +10,24 @@ from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.llm.prefix_bpe import PrefixEncoder, compile_merges
+from shelflens.llm.prefix_bpe import LockstepEncoder, PrefixEncoder, compile_merges
 from shelflens.llm.slices import bounded_slices
 from shelflens.llm.text import whole_text
-from shelflens.llm.token_ids import WordCache, id_lists, load_tokenizer, splits_at_words
+from shelflens.llm.token_ids import WordCache, id_lists, load_tokenizer, packed_lists, splits_at_words
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _MOST_TOKENS = 2**20
 _WORDS_REMEMBERED = 2**16
 _LONGEST_REMEMBERED = 64
+# A step for all words costs as much as hundreds for one, so the rare longer words are encoded alone.
+_LONGEST_IN_LOCKSTEP = 96
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, packed: bool = False, decode: bool = False) -> DataFrame:
@@ -108,7 +111,10 @@ class _Codec:
         self.split_at_specials = re.compile(f"({specials or '(?!)'})").split
         self.encoder = PrefixEncoder(codec["tables"])
         self.remembered = lru_cache(_WORDS_REMEMBERED)(self._encode_word)
-        self.words = WordCache(lambda texts: list(map(self._encode_text, texts)), codec["by_word"], codec["memory"])
+        if "lockstep" not in codec:
+            codec["lockstep"] = LockstepEncoder(codec["tables"])
+        self.lockstep = codec["lockstep"]
+        self.words = WordCache(self._encode_texts, codec["by_word"], codec["memory"])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         offsets = pc.subtract(lists.offsets, lists.offsets[0])
@@ -117,15 +123,48 @@ class _Codec:
             return pc.binary_join(tokens, " ")
         return pa.array([self.decoder.decode(one.as_py()) for one in tokens], pa.string())
 
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text. The few with a special token or a very long word are encoded one by one."""
+        words, borders, alone = [], [0], []
+        for position, text in enumerate(texts):
+            own = self._words_of(text)
+            if len(self.split_at_specials(text)) > 1 or max(map(len, own), default=0) > _LONGEST_IN_LOCKSTEP:
+                alone.append(position)
+            else:
+                words += own
+            borders.append(len(words))
+        tokens, starts = self.lockstep.encode(*self._symbols_of(words))
+        ids = packed_lists(pa.ListArray.from_arrays(starts[borders].astype(np.int32), tokens))
+        ids = ids.to_numpy(zero_copy_only=False).tolist()
+        for position in alone:
+            ids[position] = self._encode_text(texts[position])
+        return ids
+
+    def _symbols_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The unmerged symbols of all `words` in a row, and the borders of the words among them."""
+        borders = np.cumsum([0, *map(len, words)])
+        # Twice the code point, plus one at the end of a word.
+        letters = 2 * np.frombuffer("".join(words).encode("utf-32-le"), "<i4")
+        letters[borders[1:] - 1] += 1
+        distinct = pa.array(letters).dictionary_encode()
+        names = (chr(letter // 2) + self.word_end * (letter % 2) for letter in distinct.dictionary.to_pylist())
+        symbols = pa.array([self.symbols.get(name, self.unknown) for name in names], pa.int32()).take(distinct.indices)
+        dropped = np.flatnonzero(symbols.is_null().to_numpy(zero_copy_only=False))
+        return symbols.drop_null().to_numpy(), borders - np.searchsorted(dropped, borders)
+
+    def _words_of(self, text: str) -> list[str]:
+        if self.normalizer is not None:
+            text = self.normalizer.normalize_str(text)
+        cut = [(text, None)] if self.pre_tokenizer is None else self.pre_tokenizer.pre_tokenize_str(text)
+        return [word for word, _ in cut if word]
+
     def _encode_text(self, text: str) -> bytes:
         ids = []
         for part in self.split_at_specials(text):
             if part in self.special:
                 ids.append(pack("<I", self.special[part]))
                 continue
-            if self.normalizer is not None:
-                part = self.normalizer.normalize_str(part)
-            for word, _ in [(part, None)] if self.pre_tokenizer is None else self.pre_tokenizer.pre_tokenize_str(part):
+            for word in self._words_of(part):
                 ids.append(self.remembered(word) if len(word) <= _LONGEST_REMEMBERED else self._encode_word(word))
         return b"".join(ids)
 

@@ -6,12 +6,17 @@ last token: the one that ends there and is compatible with the last token of wha
 automaton of the vocabulary lists the tokens that end at a position, longest first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from math import inf
 from typing import NamedTuple
 
-_NONE = -1
+import numpy as np
+import pandas as pd
+
+_NONE, _NEVER = -1, 2**62
+# Above every token id, and with well-mixed bits, so that pairs spread evenly over a hash table.
+_PAIR_BASE = 2_654_435_761
 _PAIRS_REMEMBERED = 2**18
 
 
@@ -113,6 +118,84 @@ class PrefixEncoder:
         return last
 
 
+class LockstepEncoder:
+    """The steps of `PrefixEncoder` for many words at once: first symbols, then second symbols, and so on."""
+
+    def __init__(self, tables: dict):
+        (moves, link, depth), (parts, pair_rank) = tables["automaton"], tables["merges"]
+        self.link, self.depth = np.array(link), np.array(depth)
+        self.longest, self.below, self.shorter, self.length = map(np.array, tables["matches"])
+        self.move = _PairTable(((state, *move) for state, own in enumerate(moves) for move in own.items()), _NONE)
+        self.rank = _PairTable(((*pair, rank) for pair, rank in pair_rank.items()), _NEVER)
+        made = np.array([parts.get(token, (_NONE,) * 3) for token in range(len(self.length))])
+        self.made_at, self.left_part, self.right_part = made.T.copy()
+
+    def encode(self, symbols: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the words that lie between the `borders` of `symbols`, and the borders among those tokens."""
+        last, ends_token = self._last_tokens(symbols, borders), np.zeros(len(symbols), bool)
+        start, end = borders[:-1], borders[1:]
+        while (unfinished := end > start).any():
+            start, end = start[unfinished], end[unfinished]
+            ends_token[end - 1] = True
+            end = end - self.length[last[end - 1]]
+        return last[ends_token], np.searchsorted(np.flatnonzero(ends_token), borders)
+
+    def _last_tokens(self, symbols: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """For each symbol, the last token in the encoding of its word up to there."""
+        last, at, end, read = np.empty(len(symbols), np.int32), borders[:-1], borders[1:], 1
+        state, matched = np.zeros((2, len(at)), np.int64)
+        while (unfinished := at < end).any():
+            at, end, state, matched = (values[unfinished] for values in (at, end, state, matched))
+            target = self.move.get(state, symbols[at])
+            stuck = np.flatnonzero(target == _NONE)
+            while len(stuck):
+                state[stuck] = self.link[state[stuck]]
+                matched[stuck] = self.depth[state[stuck]]
+                target[stuck] = self.move.get(state[stuck], symbols[at[stuck]])
+                stuck = stuck[target[stuck] == _NONE]
+            state, matched = target, matched + 1
+            token = np.where(matched == self.depth[state], self.longest[state], self.below[state])
+            doubtful = np.arange(len(at))
+            while len(doubtful := doubtful[self.length[token[doubtful]] < read]):
+                before = last[at[doubtful] - self.length[token[doubtful]]]
+                doubtful = doubtful[~self._compatible(before, token[doubtful])]
+                token[doubtful] = self.shorter[token[doubtful]]
+            last[at] = token
+            at, read = at + 1, read + 1
+        return last
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        same, pairs = pd.factorize(_paired(left, right))
+        (left, right), undecided = np.divmod(pairs, _PAIR_BASE), np.arange(len(pairs))
+        verdict, (left_until, right_until) = np.ones(len(pairs), bool), np.full((2, len(pairs)), _NEVER)
+        while len(undecided):
+            rank, made_left, made_right = self.rank.get(left, right), self.made_at[left], self.made_at[right]
+            merges = (rank < left_until) & (rank <= right_until)
+            verdict[undecided[merges]] = False
+            on_right, goes_on = made_right >= made_left, ~merges & (np.maximum(made_left, made_right) != _NONE)
+            left_until = np.where(on_right, left_until, made_left)[goes_on]
+            right_until = np.where(on_right, made_right, right_until)[goes_on]
+            left = np.where(on_right, left, self.right_part[left])[goes_on]
+            right = np.where(on_right, self.left_part[right], right)[goes_on]
+            undecided = undecided[goes_on]
+        return verdict[same]
+
+
+class _PairTable:
+    """Rows of two numbers and their value, for looking up many pairs at once."""
+
+    def __init__(self, rows: Iterable[tuple[int, int, int]], missing: int):
+        first, second, values = np.fromiter(rows, np.dtype((np.int64, 3))).T
+        self.keys, self.values = pd.Index(_paired(first, second)), np.append(values, missing)
+
+    def get(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self.values[self.keys.get_indexer(_paired(first, second))]
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.int64) * _PAIR_BASE + second
+
+
 def _compatible(parts: dict, pair_rank: dict, left: int, right: int) -> bool:
     """Whether encoding the text of two tokens gives these two.
 

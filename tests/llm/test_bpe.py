@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelflens.llm.bpe import decode_documents, encode_documents
-from shelflens.llm.prefix_bpe import PrefixEncoder, compile_merges
+from shelflens.llm.prefix_bpe import LockstepEncoder, PrefixEncoder, compile_merges
 from shelflens.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, encode_and_decode
 from tests.llm.conftest import documents
 from tests.support.checks import assert_rows, rows_of
@@ -78,3 +78,16 @@ def test_prefix_encoding_equals_merging_the_best_pair_again_and_again(draws, sym
         tokens[at : at + 2] = [token]
     tables = compile_merges([0, 1], [(*pair, token) for pair, token in merged.items()])
     assert PrefixEncoder(tables).encode(symbols) == tokens
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=14), st.lists(st.lists(st.integers(0, 1))))
+def test_words_encoded_in_lockstep_equal_those_encoded_alone(draws, words):
+    merged = {}
+    for left, right in draws:
+        merged.setdefault((left % (len(merged) + 2), right % (len(merged) + 2)), len(merged) + 2)
+    tables = compile_merges([0, 1], [(*pair, token) for pair, token in merged.items()])
+    symbols = np.array([symbol for word in words for symbol in word], np.int32)
+    tokens, borders = LockstepEncoder(tables).encode(symbols, np.cumsum([0, *map(len, words)]))
+    expected = list(map(PrefixEncoder(tables).encode, words))
+    assert [tokens[start:end].tolist() for start, end in pairwise(borders)] == expected
