@@ -240,8 +240,9 @@ def _grid(queries: Staged, corpus: Staged) -> DataFrame:
     counts, sizes = [queries.count, corpus.count], [queries.size, corpus.size]
     per_task = [_BLOCKS_PER_TASK, min(_BLOCKS_PER_TASK, max(1, _WIDE_ROW_BYTES * corpus.count / corpus.size))]
     blocks = [math.ceil(count / (TILE_ROWS.get(spark) * times)) for count, times in zip(counts, per_task)]
+    worth_dividing = min(2 * _LEAST_BLOCK_ROWS, TILE_ROWS.get(spark) + 1)
     while math.prod(blocks) < 2 * spark.sparkContext.defaultParallelism:
-        divisible = [side for side in (0, 1) if counts[side] / blocks[side] >= 2 * _LEAST_BLOCK_ROWS]
+        divisible = [side for side in (0, 1) if counts[side] / blocks[side] >= worth_dividing]
         if not divisible:
             break
         side = max(divisible, key=lambda side: sizes[side] / blocks[side])

@@ -122,10 +122,10 @@ def test_a_long_partition_passes_a_broadcast_side_in_pieces(spark):
 
 
 def test_narrow_rows_are_copied_to_fewer_tiles(spark):
-    rows = spark.range(384).selectExpr("array(1.0F) AS embedding")
+    rows = spark.range(768).selectExpr("array(1.0F) AS embedding")
     with settings(spark, AS_IF_HUGE):
         sent = compare_blocks(rows, rows, lambda block, _: [pa.table({"sent": [len(block)]})], "sent long").rows
-        assert sum(count for (count,) in rows_of(sent)) == 2 * 384
+        assert sum(count for (count,) in rows_of(sent)) == 4 * 768
 
 
 def test_sides_without_a_shared_group_never_meet(spark):
