@@ -5,7 +5,7 @@ error. Only those pairs are scored in double precision, so results are exact at
 """
 
 from collections.abc import Callable, Iterator
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 
@@ -23,6 +23,8 @@ Veto = Callable[[slice, slice], np.ndarray]
 _SLAB_ROWS, _SLAB_COLUMNS = 512, 2048
 _PAIRS_AT_ONCE = 256
 _LARGE_OWNER = 32
+# Sketches have these shares of a vector's width. One is used if a trial on some rows leaves few enough pairs.
+_SKETCH_WIDTHS, _TRIAL_STEP, _MOST_LEFT = (1 / 8, 1 / 4, 1 / 2), 12, 1 / 128
 
 
 class Directions:
@@ -112,28 +114,58 @@ def best_pairs(
     return _joined(found)
 
 
-def mutual_best_pairs(left: Directions, right: Directions, k: int) -> list[Pairs]:
-    """`best_pairs` of `left` in `right` and of `right` in `left`, with each product computed once for both."""
+def mutual_best_pairs(
+    left: Directions,
+    right: Directions,
+    k: int,
+    least: list[np.ndarray] | None = None,
+    places: list[np.ndarray] | None = None,
+) -> list[Pairs]:
+    """`best_pairs` of `left` in `right` and, unless they are one object, the reverse. Each product serves both.
 
-    def searches(queries: Directions, corpus: Directions) -> list[_BestOfSlab]:
-        depth, least, owner = np.full(len(queries), k), np.full(len(queries), -1.0), np.arange(len(corpus))
-        return [_BestOfSlab(queries, rows, corpus, depth[rows], owner, least[rows]) for rows in slabs(len(queries))]
-
-    across, down = searches(left, right), searches(right, left)
-    for row, column in product(across, down):
-        rough = left.rough[row.rows] @ right.rough[column.rows].T
-        row.offer(rough, column.rows)
-        column.offer(rough.T, row.rows)
-    return [_joined([best.pairs() for best in side]) for side in (across, down)]
+    Each side may have its `least` scores, and `places`, a permutation by which its rows break ties and are named as
+    hits. Most pairs are ruled out by their sketches if those scores are high and near rows stand together.
+    """
+    sides = [left] if right is left else [left, right]
+    least = least or [np.full(len(side), -1.0) for side in sides]
+
+    def searches(side: int) -> list[_BestOfSlab]:
+        queries, corpus, place = sides[side], sides[side - 1], places and places[side - 1]
+        depth, owner = np.full(len(queries), k), np.arange(len(corpus))
+        return [
+            _BestOfSlab(queries, rows, corpus, depth[rows], owner, least[side][rows], place)
+            for rows in slabs(len(queries))
+        ]
+
+    found, sketches = [searches(side) for side in range(len(sides))], _sketches(sides)
+    for across, down in combinations_with_replacement(*found, 2) if right is left else product(*found):
+        if across is not down and (pairs := _not_ruled_out(sketches, across, down)):
+            row, column = pairs
+            rough = _products(left.rough[across.rows], right.rough[down.rows], row, column)
+            across.offer_pairs(row, column, rough, down.rows)
+            down.offer_pairs(column, row, rough, across.rows)
+            continue
+        rough = left.rough[across.rows] @ right.rough[down.rows].T
+        across.offer(rough, down.rows)
+        if across is not down:
+            down.offer(rough.T, across.rows)
+    return [_joined([best.pairs() for best in side]) for side in found]
 
 
 class _BestOfSlab:
     """The best pairs so far of some query rows, with a floor for each below which a rough score can't join them."""
 
     def __init__(
-        self, queries: Directions, rows: slice, corpus: Directions, k: np.ndarray, owner: np.ndarray, least: np.ndarray
+        self,
+        queries: Directions,
+        rows: slice,
+        corpus: Directions,
+        k: np.ndarray,
+        owner: np.ndarray,
+        least: np.ndarray,
+        place: np.ndarray | None = None,
     ):
-        self.queries, self.rows, self.corpus, self.k, self.owner = queries, rows, corpus, k, owner
+        self.queries, self.rows, self.corpus, self.k, self.owner, self.place = queries, rows, corpus, k, owner, place
         self.found, self.unmerged, self.floor = [], 0, np.float32(least - corpus.margin)
 
     def offer(self, rough: np.ndarray, columns: slice) -> None:
@@ -147,18 +179,70 @@ class _BestOfSlab:
             self.floor = np.maximum(self.floor, _reached_by(k, rough, starts) - 2 * margin)
             live, close = _reaching(rough, self.floor)
         row, column, score = _rescore(self.queries, self.rows, self.corpus, columns, live, close)
-        self.found.append((row, column + columns.start, score))
-        self.unmerged += len(row)
-        if self.unmerged > k.sum():
-            row, column, score = _keep_best(self.found, k, self.owner)
-            self.found, self.unmerged = [(row, column, score)], 0
-            last = place_in_run(row) == k[row] - 1
-            self.floor[row[last]] = score[last] - margin
+        self._add(row, column + columns.start, score)
+
+    def offer_pairs(self, row: np.ndarray, column: np.ndarray, rough: np.ndarray, columns: slice) -> None:
+        """Take in the `rough` scores of single pairs with the corpus rows `columns`."""
+        close = rough >= self.floor[row]
+        row, column = row[close], column[close] + columns.start
+        self._add(row, column, _exact_scores(self.queries, row + self.rows.start, self.corpus, column))
 
     def pairs(self) -> Pairs:
         row, column, score = _keep_best(self.found, self.k, self.owner) if self.unmerged else _joined(self.found)
         return row + self.rows.start, column, score
 
+    def _add(self, row: np.ndarray, column: np.ndarray, score: np.ndarray) -> None:
+        self.found.append((row, column if self.place is None else self.place[column], score))
+        self.unmerged += len(row)
+        if self.unmerged > self.k.sum():
+            row, column, score = _keep_best(self.found, self.k, self.owner)
+            self.found, self.unmerged = [(row, column, score)], 0
+            last = place_in_run(row) == self.k[row] - 1
+            self.floor[row[last]] = score[last] - self.corpus.margin
+
+
+def _sketches(sides: list[Directions]) -> list[list[np.ndarray]]:
+    """Short stand-ins for each side's vectors, narrowest first: their main coordinates, and the length of the rest.
+
+    The product of two sketches is never less than that of their vectors, whichever axes are taken for the main ones.
+    """
+    drawn = np.vstack([side.rough[::_TRIAL_STEP] for side in sides]).astype(np.float64)
+    widths = [int(share * drawn.shape[1]) or 1 for share in _SKETCH_WIDTHS]
+    axes = np.linalg.eigh(drawn.T @ drawn).eigenvectors[:, ::-1][:, : widths[-1]].copy()
+    sketches = [[np.empty((len(side), width), np.float32) for side in sides] for width in widths]
+    for number, side in enumerate(sides):
+        for rows in slabs(len(side)):
+            units = side.exact(rows)
+            turned, whole = units @ axes, np.einsum("ij,ij->i", units, units)
+            for sketch in (both[number][rows] for both in sketches):
+                sketch[:, :-1] = main = turned[:, : sketch.shape[1] - 1]
+                sketch[:, -1] = np.sqrt(np.maximum(whole - np.einsum("ij,ij->i", main, main), 0))
+    return sketches
+
+
+def _not_ruled_out(
+    sketches: list[list[np.ndarray]], across: _BestOfSlab, down: _BestOfSlab
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """The pairs of two slabs whose sketches reach the floor of either row, or None if they are too many to pay."""
+
+    def reaching(both: list[np.ndarray], step: int) -> np.ndarray:
+        most = both[0][across.rows][::step] @ both[-1][down.rows][::step].T
+        return (most >= across.floor[::step, None]) | (most >= down.floor[::step])
+
+    for both in sketches:
+        if np.count_nonzero(trial := reaching(both, _TRIAL_STEP)) <= _MOST_LEFT * trial.size:
+            pairs = np.flatnonzero(close := reaching(both, 1))
+            if len(pairs) <= 2 * _MOST_LEFT * close.size:
+                return np.divmod(pairs, close.shape[1])
+    return None
+
+
+def _products(left: np.ndarray, right: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    products = np.empty(len(row), left.dtype)
+    for some in slabs(len(row), _PAIRS_AT_ONCE):
+        products[some] = np.vecdot(left.take(row[some], axis=0), right.take(column[some], axis=0))
+    return products
+
 
 def _reaching(rough: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows in which any score reaches the row's `floor`, and for those rows, which scores do."""
@@ -189,11 +273,15 @@ def _rescore(
     row = live[row]
     if len(row) > (rows.stop - rows.start) * close.shape[1] // 32:
         return row, column, rounded((queries.exact(rows) @ corpus.exact(columns).T)[row, column])
-    cosines, asked, entry = np.empty(len(row)), row + rows.start, column + columns.start
-    for some in slabs(len(row), _PAIRS_AT_ONCE):
+    return row, column, _exact_scores(queries, row + rows.start, corpus, column + columns.start)
+
+
+def _exact_scores(queries: Directions, asked: np.ndarray, corpus: Directions, entry: np.ndarray) -> np.ndarray:
+    cosines = np.empty(len(asked))
+    for some in slabs(len(asked), _PAIRS_AT_ONCE):
         left, right = queries.matrix[queries.rows[asked[some]]], corpus.matrix[corpus.rows[entry[some]]]
         cosines[some] = np.einsum("ij,ij->i", left.astype(np.float64), right.astype(np.float64))
-    return row, column, rounded(cosines / queries.lengths[asked] / corpus.lengths[entry])
+    return rounded(cosines / queries.lengths[asked] / corpus.lengths[entry])
 
 
 def _keep_best(found: list[Pairs], k: np.ndarray, owner: np.ndarray) -> Pairs:

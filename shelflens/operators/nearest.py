@@ -24,7 +24,7 @@ from shelflens.functions.matrices import (
 )
 from shelflens.functions.scoring import SCORE_STEP, Directions, best_pairs, mutual_best_pairs, rows_ahead
 from shelflens.functions.vectors import fingerprint
-from shelflens.operators.pruning import FLOOR, pruned
+from shelflens.operators.pruning import FLOOR, pruned, with_own_floors
 from shelflens.operators.skew import lookup
 from shelflens.operators.tiles import GROUPS, Meeting, compare_blocks, compare_with_itself
 from shelflens.sources.staging import Staged, rows_of, stage
@@ -166,7 +166,8 @@ class _Search:
     def run_on_itself(self, items: Staged) -> DataFrame:
         (key,), keys = self.query_keys, items.rows.select(*self.query_keys)
         schema = keys.withColumn(self.corpus_key, F.col(key)).schema.add(_K, "long").add("score", "double")
-        return self._merge(compare_with_itself(items, self._search_both_ways, schema)).drop(_K)
+        hits = compare_with_itself(with_own_floors(items, self.deepest), self._search_both_ways, schema)
+        return self._merge(hits).drop(_K)
 
     def with_floor(self, queries: Staged, corpus: Staged) -> DataFrame:
         """Give each query the score of its k-th hit in its own groups, which its k-th hit overall can only beat."""
@@ -236,24 +237,26 @@ class _Search:
             yield query, pa.table(columns | {"score": score[hit], "rank": (place + 1).astype(np.int32)})
 
     def _search_both_ways(self, blocks: list[pa.Table]) -> Iterator[pa.Table]:
-        """The hits within one block, or those of two blocks in each other."""
+        """The hits within one block, or those of two blocks in each other. Those below a floor may be left out."""
         (key,), k = self.query_keys, self.deepest
         orders = [pc.sort_indices(block[key]).to_numpy().astype(np.int64) for block in blocks]
         vectors = [to_matrix(block[_VECTOR]) for block in blocks]
         copies = [row_ids(matrix)[order] for matrix, order in zip(vectors, orders)]
         useful = [_useful_copies(same, np.arange(len(same)), k) for same in copies]
-        first, *second = (Directions(matrix, order[rows]) for matrix, order, rows in zip(vectors, orders, useful))
-        if second:
-            found = mutual_best_pairs(first, *second, k)
-        else:
-            found = [best_pairs(first, first, np.full(len(first), k), np.arange(len(first)))]
-        for side, (_, column, score) in enumerate(found):
+        # Rows are compared as they lie, near ones together, and break ties by their place in the order of keys.
+        places = [np.argsort(order[rows]) for order, rows in zip(orders, useful)]
+        lying = [order[rows[place]] for order, rows, place in zip(orders, useful, places)]
+        sides = [Directions(matrix, rows) for matrix, rows in zip(vectors, lying)]
+        floors = [block[FLOOR].to_numpy()[rows] for block, rows in zip(blocks, lying)]
+        for side, (row, column, score) in enumerate(mutual_best_pairs(sides[0], sides[-1], k, floors, places)):
             # Every row gets the hits of the first that equals it.
-            same, depth = copies[side], min(k, len(useful[side - 1]))
-            searched = np.searchsorted(useful[side], np.unique(same, return_index=True)[1])[same]
+            same, counts = copies[side], np.bincount(row, minlength=len(sides[side]))
+            firsts = np.searchsorted(useful[side], np.unique(same, return_index=True)[1])
+            searched, starts = np.argsort(places[side])[firsts][same], counts.cumsum() - counts
             for rows in slabs(len(same)):
-                hit = (depth * searched[rows, None] + np.arange(depth)).ravel()
-                asked = blocks[side].select([key, _K]).take(orders[side][rows].repeat(depth))
+                query = np.repeat(np.arange(rows.start, rows.stop), counts[searched[rows]])
+                hit = starts[searched[query]] + place_in_run(query)
+                asked = blocks[side].select([key, _K]).take(orders[side][query])
                 others = blocks[side - 1][key].take(orders[side - 1][useful[side - 1][column[hit]]])
                 yield pa.table({key: asked[key], self.corpus_key: others, _K: asked[_K], "score": score[hit]})
 

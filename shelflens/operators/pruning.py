@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelflens.functions.matrices import to_matrix, true_columns, unit_rows
-from shelflens.functions.scoring import SCORE_STEP
+from shelflens.functions.matrices import place_in_run, row_ids, to_matrix, true_columns, unit_rows
+from shelflens.functions.scoring import SCORE_STEP, Directions, mutual_best_pairs
 from shelflens.operators.cells import Cells, cell_count
-from shelflens.operators.tiles import GROUPS, packed
+from shelflens.operators.tiles import GROUPS, map_blocks, packed
 from shelflens.settings import TILE_ROWS
 from shelflens.sources.staging import SERIAL, Staged, stage
 
@@ -33,6 +34,7 @@ FloorFinder = Callable[[Staged, Staged], DataFrame]
 _LEAST_TILES = 4
 _ROWS_PER_CONE = 512
 _TRIAL_QUERIES = 256
+_ROWS_PER_CENTRE, _ROWS_AROUND = 128, 8192
 
 
 def pruned(queries: Staged, corpus: Staged, with_floor: FloorFinder) -> tuple[DataFrame | Staged, Staged]:
@@ -54,6 +56,29 @@ def pruned(queries: Staged, corpus: Staged, with_floor: FloorFinder) -> tuple[Da
     return with_floor(at_home, filed).withColumn(GROUPS, cones.groups_in_reach()), filed
 
 
+def with_own_floors(items: Staged, k: int) -> Staged:
+    """`items` with near ones together, each with the score of its k-th hit among the rows around it as FLOOR.
+
+    The order comes from cells that are learnt on a sample. Any order gives true floors, and a good one high floors.
+    """
+
+    def add_floor(block: pa.Table) -> pa.Table:
+        matrix = to_matrix(block["embedding"])
+        same = row_ids(matrix)
+        different = Directions(matrix, np.unique(same, return_index=True)[1])
+        ((row, _, score),) = mutual_best_pairs(different, different, k)
+        floor, last = np.full(len(different), -1.0), place_in_run(row) == k - 1
+        floor[row[last]] = score[last]
+        return block.append_column(FLOOR, pa.array(floor[same]))
+
+    n_cells = cell_count(items.count)
+    sample = items.rows.select("embedding").sample(min(1.0, n_cells * _ROWS_PER_CENTRE / items.count), seed=0)
+    filed = items.numbered.withColumn("_cell", Cells.train_in_order(stage(sample), n_cells).home())
+    ordered = packed(filed).orderBy("_cell", SERIAL).drop("_cell", SERIAL)
+    block_rows = min(_ROWS_AROUND, TILE_ROWS.get(ordered.sparkSession))
+    return stage(map_blocks(ordered, block_rows, add_floor, StructType(list(ordered.schema)).add(FLOOR, "double")))
+
+
 class _Cones:
     """Cells with their estimated `sizes`, and as `rims` the least cosine of a member with its centre."""
 

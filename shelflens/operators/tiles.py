@@ -9,13 +9,14 @@ consecutive groups, once per bundle and not once per group. A bundle too large f
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 from inspect import signature
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
-from typing import Any, NamedTuple
+from tempfile import TemporaryFile
+from typing import IO, Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ _BLOCKS_PER_TASK, _WIDE_ROW_BYTES = 4, 1024
 # A kernel makes several copies of what it is given, so a tile is handed to it in pieces.
 _ROWS_AT_ONCE = 16_384
 _MOST_TASKS = 200_000
+# Blocks are as few as keep the cores busy, until they have this many times TILE_ROWS.
+_LARGEST_BLOCK = 32
 
 
 class Meeting(NamedTuple):
@@ -116,22 +119,42 @@ def compare_blocks(
 def compare_with_itself(
     items: Staged, kernel: Callable[[list[pa.Table]], Iterator[pa.Table]], schema: StructType | str
 ) -> DataFrame:
-    """Run `kernel` once on each block of `items` and once on each pair of blocks, which is half of a full grid."""
+    """Run `kernel` once on each piece of `items` and once on each pair of pieces, which is half of a full grid.
 
-    def run_tile(_key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = defaultdict(list)
-        for batch in batches:
-            for block, rows in positions_by_value(batch["_block"]).items():
-                parts[block].append(batch.take(rows))
-        for found in kernel([pa.Table.from_batches(parts.pop(block)).combine_chunks() for block in list(parts)]):
-            yield from found.to_batches()
+    Rows keep their order within a piece.
+    """
+    spark = items.numbered.sparkSession
+    tile_rows = TILE_ROWS.get(spark)
 
-    blocks = math.ceil(items.count / TILE_ROWS.get(items.numbered.sparkSession))
-    dealt = packed(items.numbered).withColumn("_block", F.pmod(F.xxhash64(SERIAL), F.lit(blocks))).drop(SERIAL)
+    def run_tile(_key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((block, one.take(at)) for one in batches for block, at in positions_by_value(one["_block"]).items())
+        with TemporaryFile() as file:
+            runs = (map(itemgetter(1), run) for _, run in groupby(parts, itemgetter(0)))
+            for pieces in _paired(*[_Pieces(_blocks(run, tile_rows), file) for run in runs]):
+                for found in kernel(pieces):
+                    yield from found.to_batches()
+
+    # Tiles fall to tasks by a hash, so it takes about eight for each core to even out the work.
+    for_cores = min(math.ceil(items.count / tile_rows), math.isqrt(16 * spark.sparkContext.defaultParallelism))
+    blocks = max(for_cores, math.ceil(items.count / (_LARGEST_BLOCK * tile_rows)))
+    dealt = packed(items.numbered).withColumn("_block", F.pmod(F.xxhash64(SERIAL), F.lit(blocks)))
     number = "greatest(_block, other) * (greatest(_block, other) + 1) DIV 2 + least(_block, other)"
     tiles = dealt.withColumn("_tile", F.explode(F.expr(f"transform(sequence(0, {blocks - 1}), other -> {number})")))
     tasks = min(blocks * (blocks + 1) // 2, _MOST_TASKS)
-    return tiles.repartition(tasks, "_tile").groupBy("_tile").applyInArrow(_releasing(run_tile), schema)
+    ordered = tiles.repartition(tasks, "_tile").sortWithinPartitions("_tile", "_block", SERIAL).drop(SERIAL)
+    return ordered.groupBy("_tile").applyInArrow(_releasing(run_tile), schema)
+
+
+def map_blocks(
+    rows: DataFrame, block_rows: int, change: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Apply `change` to each run of up to `block_rows` consecutive rows of a partition."""
+
+    def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, block_rows):
+            yield from change(block).to_batches()
+
+    return rows.mapInArrow(_releasing(run_blocks), schema)
 
 
 def packed(rows: DataFrame) -> DataFrame:
@@ -149,6 +172,31 @@ def packed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("embedding", pack("embedding"))
 
 
+class _Pieces:
+    """Tables that wait in a task's temporary `file`. They can be gone through many times, with one in memory."""
+
+    def __init__(self, tables: Iterable[pa.Table], file: IO[bytes]):
+        self.file, self.starts = file, []
+        for table in tables:
+            self.starts.append(file.seek(0, os.SEEK_END))
+            with pa.ipc.new_stream(file, table.schema) as writer:
+                writer.write_table(table)
+
+    def __iter__(self) -> Iterator[pa.Table]:
+        for start in self.starts:
+            self.file.seek(start)
+            yield pa.ipc.open_stream(self.file).read_all()
+
+
+def _paired(first: _Pieces, second: _Pieces | None = None) -> Iterator[list[pa.Table]]:
+    """Each piece of one block with each of a second. Without a second, each alone and with each before it."""
+    for number, piece in enumerate(first):
+        if second is None:
+            yield [piece]
+        for other in islice(first, number) if second is None else second:
+            yield [piece, other]
+
+
 def _releasing(work: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
     """Hand freed memory back after `work`. Spark keeps idle Python workers, which would else stay at their peak."""
 
