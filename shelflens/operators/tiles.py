@@ -2,9 +2,10 @@
 
 Pairs never become rows. A task gets a block of queries and a block of the corpus, scores them with matrix
 products, and emits only what its kernel keeps. If one side is measured to be small it is broadcast, and
-the other is scanned where it lies. Otherwise both are hashed into blocks that meet in a grid, where a task holds
-its block of the corpus and the queries stream past it. Rows that meet in groups are shuffled by bundles of
-consecutive groups, once per bundle and not once per group. A bundle too large for one tile gets a grid of its own.
+the other is scanned where it lies. Otherwise both are hashed into blocks that meet in a grid, where a task puts
+its block of the corpus into a temporary file and holds one piece of each side at a time. Rows that meet in groups
+are shuffled by bundles of consecutive groups, once per bundle and not once per group. A bundle too large for one
+tile gets a grid of its own.
 """
 
 import logging
@@ -85,31 +86,33 @@ def compare_blocks(
 ) -> Compared:
     """Like `compare`, for a kernel that carries what it has learnt about a query from one meeting to the next."""
 
-    def run(asked: pa.Table, *pieces: pa.Table) -> Iterator[pa.RecordBatch]:
+    def run(asked: pa.Table, pieces: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         for found in kernel(asked, _meetings(asked, pieces)):
             yield from found.to_batches()
 
     if not (isinstance(corpus, Staged) and corpus.fits_broadcast):
         queries = stage(queries)
         if queries.fits_broadcast:
-            return Compared(_scan(_in_group_order(corpus), queries, run, schema), False)
+            scanned = _scan(_in_group_order(corpus), queries, lambda held, block: run(held, [block]), schema)
+            return Compared(scanned, False)
         corpus = stage(corpus)
     grouped = GROUPS in corpus.numbered.columns
     if corpus.fits_broadcast:
-        return Compared(_scan(rows_of(queries), corpus, lambda held, block: run(block, held), schema), not grouped)
+        return Compared(_scan(rows_of(queries), corpus, lambda held, block: run(block, [held]), schema), not grouped)
     block_rows = min(_ROWS_AT_ONCE, TILE_ROWS.get(corpus.numbered.sparkSession))
 
     def run_tile(_key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = []
-        for turn, (name, sides) in enumerate(groupby(_unfolded(batches), itemgetter(0))):
-            blocks = _blocks(map(itemgetter(1), sides), block_rows)
-            if name == "query":
-                for asked in blocks:
-                    yield from run(asked, *pieces)
-            elif turn:
-                raise RuntimeError("the corpus rows of a tile must come before its queries")
-            else:
-                pieces = list(blocks)
+        with TemporaryFile() as file:
+            for turn, (name, sides) in enumerate(groupby(_unfolded(batches), itemgetter(0))):
+                blocks = _blocks(map(itemgetter(1), sides), block_rows)
+                if name == "query":
+                    for asked in blocks:
+                        yield from run(asked, pieces)
+                elif turn:
+                    raise RuntimeError("the corpus rows of a tile must come before its queries")
+                else:
+                    pieces = _Pieces(blocks, file)
 
     logging.getLogger(__name__).info("tiling %d queries against %d corpus rows", queries.count, corpus.count)
     tiles = _grid_per_bundle(queries, corpus) if grouped else _grid(queries, corpus)
@@ -263,7 +266,7 @@ def _unfolded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Recor
                 yield name, own.append_column(GROUPS, rows[GROUPS]) if GROUPS in rows.column_names else own
 
 
-def _meetings(queries: pa.Table, pieces: tuple[pa.Table, ...]) -> Iterator[Meeting]:
+def _meetings(queries: pa.Table, pieces: Iterable[pa.Table]) -> Iterator[Meeting]:
     """One meeting per piece of the corpus and group that it shares. A row of many groups is not copied up front."""
     asking, queries = _by_group(queries)
     for piece in pieces:

@@ -8,7 +8,8 @@ from shelflens.functions import scoring
 from shelflens.functions.matrices import to_lists
 from shelflens.functions.scoring import Directions, best_pairs, mutual_best_pairs
 from shelflens.operators.nearest import nearest_others
-from tests.support.checks import assert_rows, settings
+from shelflens.operators.tiles import compare
+from tests.support.checks import assert_rows, rows_of, settings
 from tests.support.plain import Space
 
 SMALL_TILES = {"spark.shelflens.broadcastBytes": "0", "spark.shelflens.tileRows": "100"}
@@ -49,3 +50,14 @@ def test_a_self_join_copies_rows_by_the_cores_and_not_by_their_number(spark, til
     hits, space = nearest_others(frame_of(spark, "id", vectors), 3, "id", "other"), Space(dict(enumerate(vectors)))
     assert_rows(hits, None, [(key, *hit) for key, one in enumerate(vectors) for hit in space.ranking(one, 3, key)])
     assert tiled[-1].count() <= 8 * len(vectors)
+
+
+def test_a_task_holds_a_piece_of_its_corpus_block_and_not_all(spark):
+    def held(_queries, entries, _group):
+        yield pa.table({"rows": [len(entries)], "bytes": [pa.total_allocated_bytes()]})
+
+    queries = spark.range(1).selectExpr("array(1.0D) AS embedding", "array(0) AS groups")
+    corpus = spark.range(400_000).selectExpr("binary(lpad(id, 256, '0')) AS embedding", "array(0) AS groups")
+    with settings(spark, SMALL_TILES | {"spark.shelflens.tileRows": "400000"}):
+        met, sizes = zip(*rows_of(compare(queries, corpus, held, "rows long, bytes long").rows))
+    assert sum(met) == 400_000 and max(sizes) < 400_000 * 256 / 2
