@@ -36,6 +36,7 @@ _VECTOR, _K, _AVOID, _SAME = "embedding", "_k", "_avoid", "_same_search"
 _SEARCH_COLUMNS = (_VECTOR, _K, _AVOID, GROUPS)
 _NOT_IN_HITS = (_VECTOR, _AVOID, GROUPS, FLOOR)
 _SCORES_AT_ONCE = 2**22
+_HITS_AT_ONCE, _LEAST_QUERIES_AT_ONCE = 2**17, 4096
 _NO_LIMIT = 2**31 - 1
 
 
@@ -160,7 +161,8 @@ class _Search:
         fields = [*rows_of(queries).schema, *rows_of(corpus).schema]
         schema = StructType([field for field in fields if field.name not in _NOT_IN_HITS])
         schema.add("score", "double").add("rank", "integer")
-        hits, complete = compare_blocks(queries, corpus, self._search_block, schema)
+        at_once = max(_LEAST_QUERIES_AT_ONCE, _HITS_AT_ONCE // max(1, self.deepest))
+        hits, complete = compare_blocks(queries, corpus, self._search_block, schema, at_once)
         return (hits if complete else self._merge(hits)).drop(_K)
 
     def run_on_itself(self, items: Staged) -> DataFrame:
@@ -189,21 +191,40 @@ class _Search:
         return ranked.where(f"rank <= {min(self.deepest, _NO_LIMIT)} AND rank <= {_K} AND _copy = 0").drop("_copy")
 
     def _search_block(self, block: pa.Table, meetings: Iterator[Meeting]) -> Iterator[pa.Table]:
-        """The hits of all meetings, without those that score less than a query's k-th hit in any of them."""
+        """Each query's best hits of all meetings. The others are dropped on the way, so they never pile up."""
         floor = block[FLOOR].to_numpy().copy() if FLOOR in block.column_names else np.full(len(block), -1.0)
-        k, found = block[_K].to_numpy(), []
+        k, found, room = block[_K].to_numpy(), [], len(block)
         for positions, asked, entries, _ in meetings:
             for query, hits in self._search_tile(asked, entries, floor[positions]):
                 if self.per:
                     yield hits
                     continue
-                row, score = positions[query], hits["score"].to_numpy()
+                found.append((positions[query], hits))
+                room -= len(hits)
+                if room < 0:
+                    found = [self._best_of(found, k)]
+                    room = max(len(block), len(found[0][0]) // 2)
+                row, hits = found[-1]
                 last = hits["rank"].to_numpy() == k[row]
-                floor[row[last]] = np.maximum(floor[row[last]], score[last])
-                found.append((row, hits))
-        for row, hits in found:
+                floor[row[last]] = np.maximum(floor[row[last]], hits["score"].to_numpy()[last])
+        if found:
+            row, hits = self._best_of(found, k)
             yield hits.filter(hits["score"].to_numpy() >= floor[row] - SCORE_STEP)
 
+    def _best_of(self, found: list[tuple[np.ndarray, pa.Table]], k: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+        """Merge the results of `_search_tile` into one of the same form."""
+        if len(found) == 1:
+            return found[0]
+        row, hits = np.concatenate([row for row, _ in found]), pa.concat_tables([hits for _, hits in found])
+        keys = {"row": row, "loss": pc.negate(hits["score"]), "owner": hits[self.owner], "key": hits[self.corpus_key]}
+        order = pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]).to_numpy().astype(np.int64)
+        owned = row * len(hits) + value_ids(hits[self.owner])
+        order = order[np.sort(np.unique(owned[order], return_index=True)[1])]
+        place = place_in_run(row[order])
+        kept = place < k[row[order]]
+        best = hits.drop_columns("rank").take(order[kept])
+        return row[order[kept]], best.append_column("rank", pa.array(place[kept] + 1, pa.int32()))
+
     def _search_tile(
         self, asked: pa.Table, entries: pa.Table, floor: np.ndarray
     ) -> Iterator[tuple[np.ndarray, pa.Table]]:

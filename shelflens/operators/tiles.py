@@ -82,9 +82,16 @@ def compare(
 
 
 def compare_blocks(
-    queries: DataFrame | Staged, corpus: DataFrame | Staged, kernel: BlockKernel, schema: StructType | str
+    queries: DataFrame | Staged,
+    corpus: DataFrame | Staged,
+    kernel: BlockKernel,
+    schema: StructType | str,
+    queries_at_once: int = _ROWS_AT_ONCE,
 ) -> Compared:
-    """Like `compare`, for a kernel that carries what it has learnt about a query from one meeting to the next."""
+    """Like `compare`, for a kernel that carries what it has learnt about a query from one meeting to the next.
+
+    In a grid it is given no more than `queries_at_once`, which should be the fewer the more it keeps of each.
+    """
 
     def run(asked: pa.Table, pieces: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         for found in kernel(asked, _meetings(asked, pieces)):
@@ -105,14 +112,14 @@ def compare_blocks(
         pieces = []
         with TemporaryFile() as file:
             for turn, (name, sides) in enumerate(groupby(_unfolded(batches), itemgetter(0))):
-                blocks = _blocks(map(itemgetter(1), sides), block_rows)
+                rows = map(itemgetter(1), sides)
                 if name == "query":
-                    for asked in blocks:
+                    for asked in _blocks(rows, min(block_rows, queries_at_once)):
                         yield from run(asked, pieces)
                 elif turn:
                     raise RuntimeError("the corpus rows of a tile must come before its queries")
                 else:
-                    pieces = _Pieces(blocks, file)
+                    pieces = _Pieces(_blocks(rows, block_rows), file)
 
     logging.getLogger(__name__).info("tiling %d queries against %d corpus rows", queries.count, corpus.count)
     tiles = _grid_per_bundle(queries, corpus) if grouped else _grid(queries, corpus)

@@ -5,10 +5,10 @@ import pyarrow as pa
 import pytest
 
 from shelflens.functions import scoring
-from shelflens.functions.matrices import to_lists
+from shelflens.functions.matrices import to_lists, to_matrix
 from shelflens.functions.scoring import Directions, best_pairs, mutual_best_pairs
-from shelflens.operators.nearest import nearest_others
-from shelflens.operators.tiles import compare
+from shelflens.operators.nearest import _Search, nearest_others
+from shelflens.operators.tiles import Meeting, compare
 from tests.support.checks import assert_rows, rows_of, settings
 from tests.support.plain import Space
 
@@ -61,3 +61,15 @@ def test_a_task_holds_a_piece_of_its_corpus_block_and_not_all(spark):
     with settings(spark, SMALL_TILES | {"spark.shelflens.tileRows": "400000"}):
         met, sizes = zip(*rows_of(compare(queries, corpus, held, "rows long, bytes long").rows))
     assert sum(met) == 400_000 and max(sizes) < 400_000 * 256 / 2
+
+
+def test_a_task_keeps_k_hits_for_a_query_however_many_pieces_it_meets():
+    random = np.random.default_rng(0)
+    queries, corpus = (np.float32(random.integers(-2, 3, (count, 4))) for count in (30, 2000))
+    asked = pa.table({"id": np.arange(30), "_k": np.full(30, 16), "embedding": to_lists(queries)})
+    entries = pa.table({"path": np.arange(2000), "embedding": to_lists(corpus)}).take(random.permutation(3000) % 2000)
+    meetings = (Meeting(np.arange(30), asked, entries.slice(start, 100), None) for start in range(0, 3000, 100))
+    hits = pa.concat_tables(_Search(["id"], "path", 16, "path", None, None, to_matrix)._search_block(asked, meetings))
+    space = Space(dict(enumerate(corpus)))
+    expected = [(query, *hit) for query, vector in enumerate(queries) for hit in space.ranking(vector, 16)]
+    assert list(zip(*hits.select(["id", "rank", "path", "score"]).to_pydict().values())) == expected
