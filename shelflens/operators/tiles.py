@@ -310,10 +310,15 @@ def _grid(queries: Staged, corpus: Staged) -> DataFrame:
 
 
 def _grid_per_bundle(queries: Staged, corpus: Staged) -> DataFrame:
-    """One tile per ordinary bundle of groups, and a grid of tiles for each crowded one."""
+    """One tile per ordinary bundle of groups, and a grid of tiles for each crowded one.
+
+    A larger corpus gets larger bundles rather than more, as a query is copied to each bundle that it visits.
+    """
     spark = queries.numbered.sparkSession
-    cores, tile_rows = spark.sparkContext.defaultParallelism, TILE_ROWS.get(spark)
-    borders = _bundle_borders(corpus, min(tile_rows, max(_LEAST_BLOCK_ROWS, corpus.count // cores)))
+    tasks, tile_rows = 2 * spark.sparkContext.defaultParallelism, TILE_ROWS.get(spark)
+    least, most = min(_LEAST_BLOCK_ROWS, tile_rows), _LARGEST_BLOCK * tile_rows
+    bundle_rows = min(most, max(least, corpus.count // tasks))
+    borders = _bundle_borders(corpus, bundle_rows)
 
     def bundled(rows: DataFrame) -> DataFrame:
         return rows.withColumn(GROUPS, _by_bundle(borders, rows.schema[GROUPS].dataType.simpleString()))
@@ -323,9 +328,9 @@ def _grid_per_bundle(queries: Staged, corpus: Staged) -> DataFrame:
     sizes = rows.groupBy("bundle").agg(F.count_if("is_query"), F.count_if(~F.col("is_query"))).toArrow().drop_null()
     bundle, query_rows, corpus_rows = (column.to_numpy() for column in sizes.columns)
 
-    corpus_blocks = -(-corpus_rows // tile_rows)
-    even_share = max(_LEAST_BLOCK_ROWS, query_rows @ corpus_blocks // (2 * cores))
-    query_blocks = -(-query_rows // min(even_share, _BLOCKS_PER_TASK * tile_rows))
+    corpus_blocks = -(-corpus_rows // max(tile_rows, bundle_rows))
+    even_share = max(least, query_rows @ corpus_blocks // tasks)
+    query_blocks = np.maximum(-(-query_rows // most), (query_rows + even_share // 2) // even_share)
     tiles = query_blocks * corpus_blocks
     shape = {"first_tile": tiles.cumsum() - tiles, "query_blocks": query_blocks, "corpus_blocks": corpus_blocks}
     shapes = spark.createDataFrame(pa.table({"bundle": bundle} | shape))
@@ -393,6 +398,6 @@ def _to_tiles(rows: DataFrame, count: int) -> DataFrame:
         dealt = copies.repartition(_MOST_TASKS, "tile")
     else:
         dealt = copies.withColumn("tile", F.col("tile").cast("int")).repartitionById(count, "tile")
-    # In the order of its groups, the corpus is cut into pieces that each hold few of them.
-    by_group = [F.when(~F.col("is_query"), F.get(GROUPS, 0))] if GROUPS in rows.columns else []
+    # In the order of its groups, each side is cut into pieces that each hold few of them.
+    by_group = [F.expr(f"get({GROUPS}, int(size({GROUPS}) / 2))")] if GROUPS in rows.columns else []
     return dealt.sortWithinPartitions("tile", "is_query", *by_group)

@@ -3,11 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelflens.functions import scoring
 from shelflens.functions.matrices import to_lists, to_matrix
 from shelflens.functions.scoring import Directions, best_pairs, mutual_best_pairs
-from shelflens.operators.nearest import _Search, nearest_others
+from shelflens.operators.nearest import _Search, nearest, nearest_others
 from shelflens.operators.tiles import Meeting, compare
 from tests.support.checks import assert_rows, rows_of, settings
 from tests.support.plain import Space
@@ -73,3 +74,16 @@ def test_a_task_keeps_k_hits_for_a_query_however_many_pieces_it_meets():
     space = Space(dict(enumerate(corpus)))
     expected = [(query, *hit) for query, vector in enumerate(queries) for hit in space.ranking(vector, 16)]
     assert list(zip(*hits.select(["id", "rank", "path", "score"]).to_pydict().values())) == expected
+
+
+def test_a_query_is_copied_no_more_often_for_a_larger_corpus(spark, tiled):
+    random, copies = np.random.default_rng(0), []
+    for size in (1024, 8192):
+        queries, corpus = (np.float32(random.normal(size=(count, 8))) for count in (20, size))
+        asked = frame_of(spark, "query_id", queries).withColumn("cell", F.expr("sequence(0L, 127L)"))
+        hits = nearest(asked, frame_of(spark, "path", corpus).withColumn("cell", F.expr("path % 128")), within="cell")
+        space = Space(dict(enumerate(corpus)))
+        expected = [(query, *hit) for query, vector in enumerate(queries) for hit in space.ranking(vector, 3)]
+        assert_rows(hits.select("query_id", "rank", "path", "score"), None, expected)
+        copies.append(tiled[-1].where("is_query").count())
+    assert copies[1] <= copies[0]
