@@ -52,11 +52,12 @@ class CellIndex:
         k: int = DEFAULT_K,
         recall: float = DEFAULT_RECALL,
         query_key: str | list[str] = "query_id",
+        repeats: bool = True,
     ) -> DataFrame:
         """`k` hits per query, as `nearest` returns them, of which about the share `recall` are exact.
 
         A query's hits don't depend on the other queries. A batch with fewer queries than there are cells reads only
-        the cells that it probes.
+        the cells that it probes. `repeats` says whether many queries may be equal, as for `nearest`.
         """
         probes = self.cells.probes(recall, self.sizes, least_rows=_CANDIDATES_PER_HIT * k)
         probing, entries = stage(packed(queries.withColumn("cell", probes))), self.entries
@@ -67,7 +68,7 @@ class CellIndex:
         place = F.expr(f"array({', '.join(map(str, np.argsort(self.cells.order_in_space())))})")
         probing = probing.transform(lambda rows: rows.withColumn("cell", F.transform("cell", lambda cell: place[cell])))
         entries = entries.transform(lambda rows: rows.withColumn("cell", place[F.col("cell")]))
-        return nearest(probing, entries, k, query_key=query_key, corpus_key=self.key, within="cell")
+        return nearest(probing, entries, k, query_key=query_key, corpus_key=self.key, within="cell", repeats=repeats)
 
 
 def approximate_nearest(

@@ -83,5 +83,6 @@ def _draw(node: str) -> Column:
 def _nearest_links(members: DataFrame, targets: Staged, k: int, recall: float) -> DataFrame:
     """Index one layer, and search it for its own members and those of the layer below."""
     corpus = targets.transform(lambda rows: rows.drop("node", "level").withColumnRenamed("path", "neighbour"))
-    hits = CellIndex.build(corpus, "neighbour").search(members, k + 1, recall, query_key=["layer", "path"])
+    index = CellIndex.build(corpus, "neighbour")
+    hits = index.search(members, k + 1, recall, query_key=["layer", "path"], repeats=False)
     return hits.where("path <> neighbour").select("layer", "path", "neighbour", "score")

@@ -53,6 +53,7 @@ def nearest(
     unlike: tuple[str, float] | None = None,
     decode: Callable[[pa.ChunkedArray], np.ndarray] = to_matrix,
     itself: bool = False,
+    repeats: bool = True,
 ) -> DataFrame:
     """The `k` corpus rows with the highest cosine for each query, ties going to the lower `corpus_key`.
 
@@ -68,6 +69,7 @@ def nearest(
     :param unlike: a query column with a non-empty list of vectors, and the score with one that rules a row out.
     :param decode: turns the corpus's `embedding` column into a matrix, for vectors that are stored compressed.
     :param itself: both sides hold the same distinct keys and vectors and nothing else, so a pair is scored only once.
+    :param repeats: whether many queries may be equal. If not, a search `within` values spares a shuffle to find them.
     """
     queries = queries.transform(lambda rows: rows.withColumn(_K, F.lit(k).cast("bigint")).where(f"{_K} > 0"))
     if unlike:
@@ -85,7 +87,7 @@ def nearest(
     else:
         asked = stage(rows_of(queries).observe(largest := Observation(), F.max(_K).alias("k")))
         search = replace(search, deepest=largest.get["k"] or 0)
-    if asked.fits_broadcast:
+    if asked.fits_broadcast or (within and not repeats):
         return search.run(asked, corpus)
 
     # With many queries it pays to search once for all that are equal, and to hand the hits out afterwards.

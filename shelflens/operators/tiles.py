@@ -317,7 +317,9 @@ def _grid_per_bundle(queries: Staged, corpus: Staged) -> DataFrame:
     spark = queries.numbered.sparkSession
     tasks, tile_rows = 2 * spark.sparkContext.defaultParallelism, TILE_ROWS.get(spark)
     least, most = min(_LEAST_BLOCK_ROWS, tile_rows), _LARGEST_BLOCK * tile_rows
-    bundle_rows = min(most, max(least, corpus.count // tasks))
+    # Where the queries outweigh the corpus, it is cheaper to copy few bundles to many blocks of queries.
+    bundles = min(tasks, math.isqrt(4 * tasks * corpus.size // queries.size) or 1)
+    bundle_rows = min(most, max(least, corpus.count // bundles))
     borders = _bundle_borders(corpus, bundle_rows)
 
     def bundled(rows: DataFrame) -> DataFrame:

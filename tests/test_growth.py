@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shelflens.functions import scoring
 from shelflens.functions.matrices import to_lists, to_matrix
 from shelflens.functions.scoring import Directions, best_pairs, mutual_best_pairs
+from shelflens.operators.graph import _nearest_links
 from shelflens.operators.nearest import _Search, nearest, nearest_others
 from shelflens.operators.tiles import Meeting, compare
-from tests.support.checks import assert_rows, rows_of, settings
+from shelflens.sources.staging import stage
+from tests.support.checks import assert_rows, plan_of, rows_of, settings
 from tests.support.plain import Space
 
 SMALL_TILES = {"spark.shelflens.broadcastBytes": "0", "spark.shelflens.tileRows": "100"}
@@ -87,3 +89,10 @@ def test_a_query_is_copied_no_more_often_for_a_larger_corpus(spark, tiled):
         assert_rows(hits.select("query_id", "rank", "path", "score"), None, expected)
         copies.append(tiled[-1].where("is_query").count())
     assert copies[1] <= copies[0]
+
+
+def test_nodes_are_shuffled_once_to_meet_a_much_smaller_layer(spark, tiled):
+    nodes = frame_of(spark, "path", np.random.default_rng(0).normal(size=(8000, 16)))
+    links = _nearest_links(nodes.withColumn("layer", F.lit(0)), stage(nodes.where("path < 500")), 8, 0.9)
+    assert tiled[-1].where("is_query").count() == 8000 and "_same_search" not in plan_of(links)
+    assert links.count() == 9 * 8000 - 500
