@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelflens.operators.cells import Cells
 from shelflens.operators.nearest import DEFAULT_K, nearest
+from shelflens.operators.skew import with_keys_of
 from shelflens.operators.tiles import packed
 from shelflens.sources.models import load_matrices, save_matrices
 from shelflens.sources.saved import SavedTable, replaced_by_key
@@ -107,13 +108,15 @@ class SavedCellIndex:
     def update(self, corpus: DataFrame) -> Self:
         """Make the index hold just the distinct rows of `corpus`, which should be staged, under the saved centres.
 
-        Only the paths that are new, changed or gone are written, and nothing if there are none.
+        Only the paths that are new, changed or gone are written, and nothing if there are none. They are found by
+        hashes, so the vectors that stay as they are need no shuffle.
         """
         folder, index = current_release(self.spark, self.path), self.load()
-        wanted, version = packed(corpus.select("path", "embedding")), F.xxhash64("embedding").alias("version")
-        new = wanted.select("*", version).join(index.entries.select("path", version), ["path", "version"], "left_anti")
+        wanted, version = corpus.select("path", "embedding"), F.xxhash64("embedding").alias("version")
+        now, saved = (rows.select("path", version) for rows in (packed(wanted), index.entries))
+        changed = stage(now.join(saved, ["path", "version"], "left_anti").select("path"))
         gone = index.entries.select("path").join(corpus, "path", "left_anti")
-        filed = _filed(new.drop("version"), index.cells)
+        filed = _filed(with_keys_of(wanted, "path", changed), index.cells)
         self._entries(folder).upsert(filed.unionByName(gone, allowMissingColumns=True))
         return self
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelflens.functions import scoring
 from shelflens.functions.matrices import to_lists, to_matrix
 from shelflens.functions.scoring import Directions, best_pairs, mutual_best_pairs
+from shelflens.operators.approximate import SavedCellIndex
 from shelflens.operators.graph import _nearest_links
 from shelflens.operators.nearest import _Search, nearest, nearest_others
 from shelflens.operators.tiles import Meeting, compare
@@ -96,3 +97,21 @@ def test_nodes_are_shuffled_once_to_meet_a_much_smaller_layer(spark, tiled):
     links = _nearest_links(nodes.withColumn("layer", F.lit(0)), stage(nodes.where("path < 500")), 8, 0.9)
     assert tiled[-1].where("is_query").count() == 8000 and "_same_search" not in plan_of(links)
     assert links.count() == 9 * 8000 - 500
+
+
+def test_updating_an_index_does_not_shuffle_the_unchanged_vectors(spark, tmp_path):
+    def shuffled():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    vectors = np.float32(np.random.default_rng(0).normal(size=(3000, 128)))
+    index = SavedCellIndex(spark, str(tmp_path)).build(frame_of(spark, "path", vectors[:2990]))
+    vectors[7] *= -1
+    wanted = stage(frame_of(spark, "path", vectors).where("path > 0")).rows
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = shuffled()
+        index.update(wanted)
+        assert 0 < shuffled() - before < vectors.nbytes / 4
+    saved = index.load().entries.toArrow().sort_by("path")
+    assert np.array_equal(to_matrix(saved["embedding"]), vectors[1:])
