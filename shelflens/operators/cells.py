@@ -20,7 +20,8 @@ _MOST_CENTRE_BYTES = 256 * 2**20
 # Real vectors scatter about twice as far towards other centres as they would if all directions were alike.
 _SCATTER = 2.2
 _TRAINING_PASSES = 3
-_SCORES_AT_ONCE = 2**22
+# Choosing cells takes several arrays of this size at a time.
+_SCORES_AT_ONCE = 2**19
 
 
 class Cells:
@@ -105,7 +106,7 @@ class Cells:
         def cells(vectors: pa.Array, *further: pa.Array) -> pa.Array:
             directions, chosen = Directions(to_matrix(vectors)), []
             centres = _or_single_cell(shared.value, directions.rough.shape[1])
-            for rows in slabs(len(directions), _SCORES_AT_ONCE // len(centres)):
+            for rows in slabs(len(directions), max(1, _SCORES_AT_ONCE // len(centres))):
                 values = (column[rows].to_numpy() for column in further)
                 chosen.append(choose(directions.rough[rows] @ centres.T, centres, directions.margin, *values))
             return pa.concat_arrays(chosen)

@@ -9,6 +9,7 @@ from shelflens.functions import scoring
 from shelflens.functions.matrices import to_lists, to_matrix
 from shelflens.functions.scoring import Directions, best_pairs, mutual_best_pairs
 from shelflens.operators.approximate import SavedCellIndex
+from shelflens.operators.cells import Cells
 from shelflens.operators.graph import _nearest_links
 from shelflens.operators.nearest import _Search, nearest, nearest_others
 from shelflens.operators.tiles import Meeting, compare
@@ -115,3 +116,15 @@ def test_updating_an_index_does_not_shuffle_the_unchanged_vectors(spark, tmp_pat
         assert 0 < shuffled() - before < vectors.nbytes / 4
     saved = index.load().entries.toArrow().sort_by("path")
     assert np.array_equal(to_matrix(saved["embedding"]), vectors[1:])
+
+
+def test_choosing_among_more_cells_holds_no_more_cosines(spark):
+    random = np.random.default_rng(0)
+    vectors = frame_of(spark, "id", random.normal(size=(10_000, 4))).coalesce(1)
+
+    def most_held(count):
+        cells = Cells(spark, random.normal(size=(count, 4)))
+        held = cells.from_cosines("long", lambda cosines, *_: pa.array(np.full(len(cosines), cosines.size)))
+        return vectors.select(F.max(held)).first()[0]
+
+    assert most_held(512) <= most_held(64)
